@@ -1,0 +1,45 @@
+"""Inputs that several models share."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.operators.ordering import highest_first, top_per_group
+
+# Ages above this are typing errors that would pull a linear model.
+OLDEST_AGE = 100.0
+
+
+def common_value_flags(table: DataFrame, limits: Mapping[str, int]) -> list[Column]:
+    """A 0 or 1 for each of the most frequent values of each column; rare values share all zeros."""
+    counts = (
+        table.unpivot([], list(limits), "name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("name", "value")
+        .count()
+    )
+    order = highest_first("count", "value")
+    leaders = top_per_group(counts, ["name"], order, max(limits.values()), "place").collect()
+    return [
+        F.col(row.name).eqNullSafe(row.value).cast("double")
+        for row in sorted(leaders)
+        if row.place <= limits[row.name]
+    ]
+
+
+def with_missing_flag(value: Column) -> list[Column]:
+    """A number with null as 0, and a flag that lets a linear model learn what null means."""
+    return [F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")]
+
+
+def age_features() -> list[Column]:
+    """The client's age, limited to a plausible range."""
+    age = F.col("age")
+    return with_missing_flag(F.when(age > OLDEST_AGE, OLDEST_AGE).otherwise(age))
+
+
+def holdout_split(key: str, test_endings: str) -> Column:
+    """'test' if the id ends in one of these characters, else 'train'; stable across runs."""
+    is_test = F.substring(key, -1, 1).isin(*test_endings)
+    return F.when(is_test, "test").otherwise("train")
