@@ -114,7 +114,8 @@ STEPS = (
 def _apply_step(backwards: Column, rules: tuple[Rule, ...]) -> Column:
     """Apply one step, with one rewrite for all the rules that add the same letters.
 
-    A rewrite leaves a space in front, which hides the word from the step's other rewrites.
+    A rewrite leaves a space in front, which hides the word from the step's other rewrites. The
+    one that adds nothing comes last, as it holds the fallback rules.
     """
     suffixes = sorted({suffix for rule in rules for suffix in rule.suffixes.split()})
     patterns = defaultdict(list)
@@ -126,7 +127,7 @@ def _apply_step(backwards: Column, rules: tuple[Rule, ...]) -> Column:
             patterns[rule.replacement.removeprefix(kept)].append(
                 f"{suffix.removeprefix(kept)[::-1]}(?={kept[::-1]}{is_longest}{rule.condition})"
             )
-    for added, options in patterns.items():
+    for added, options in sorted(patterns.items(), reverse=True):
         last_letters = "".join(sorted({option[0] for option in options}))
         pattern = f"^(?=[{last_letters}])(?:{'|'.join(options)})"
         backwards = F.regexp_replace(backwards, pattern, " " + added[::-1])

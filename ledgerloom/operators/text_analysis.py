@@ -59,7 +59,7 @@ class Analyzer(ExactWords):
     """
 
     def __init__(self, stop_words: DataFrame, vocabulary: DataFrame | None = None):
-        self._stop_words = stop_words.select("word")
+        self.stop_words = stop_words.select("word")
         self._dictionary = None
         if vocabulary is not None:
             self._dictionary = (
@@ -80,7 +80,7 @@ class Analyzer(ExactWords):
             .where(F.col("occurrences") > 1)
             .withColumn("lexeme", lexeme(F.col("word")))
         )
-        return Analyzer(self._stop_words, vocabulary)
+        return Analyzer(self.stop_words, vocabulary)
 
     def occurrences(self, texts: DataFrame, key: str, column: str) -> DataFrame:
         """`(key, position, word, lexeme)` for every word that is not a stop word."""
@@ -112,7 +112,7 @@ class Analyzer(ExactWords):
         )
 
     def _mark_stop_words(self, rows: DataFrame, salt_by: str) -> DataFrame:
-        listed = self._stop_words.distinct().withColumn("is_stop", F.lit(True))
+        listed = self.stop_words.distinct().withColumn("is_stop", F.lit(True))
         return lookup_join(rows, listed, "word", salt_by=salt_by, how="left")
 
 

@@ -11,9 +11,9 @@ from ledgerloom.sources.folders import read_data_files
 from ledgerloom.sources.store import Snapshot, Store
 
 
-def search_store(stored: Snapshot, searches: DataFrame, analyzer: Analyzer) -> DataFrame:
+def search_store(stored: Snapshot, searches: DataFrame) -> DataFrame:
     """The stored files that hold every term of each `(query_id, query_text)` search."""
-    terms = analyzer.terms(searches)
+    terms = Analyzer(stored.read("stop_words")).terms(searches)
     return search.matching_files(terms, open_index(stored, terms), stored.read("files"))
 
 
@@ -23,7 +23,7 @@ def load_and_search(store: Store, searches: DataFrame, analyzer: Analyzer) -> Da
         csv_files = read_data_files(store.spark, change.export_folder("crawl_csv"))
         load_files(change, csv_files, analyzer)
         change.properties.pop("crawl_to_load", None)
-        return change.replace("search_results", search_store(change, searches, analyzer))
+        return change.replace("search_results", search_store(change, searches))
 
 
 def crawl_load_and_search(

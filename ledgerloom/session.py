@@ -4,7 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -26,8 +26,8 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. `settings` add to the defaults and override them."""
-    conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("ledgerloom").config(conf=conf).getOrCreate()
+    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("ledgerloom").config(map=chosen).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

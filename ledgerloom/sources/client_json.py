@@ -23,17 +23,19 @@ def read_client_files(files: DataFrame, optional: Sequence[str] = ()) -> ParsedF
     to judge. `optional` names further keys to keep.
     """
     text = decode_utf8(F.col("body"))
-    # Spark stops reading after the first value. An envelope makes it notice text after the array.
-    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"is_whole":true}'))
+    # Spark ignores whatever follows the first value. So the text is parsed inside an envelope,
+    # whose seal is the next thing found only if the text is exactly one value.
+    seal = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"'), seal, F.lit('":[]}'))
     parsed = files.select(
         F.col("path").alias("source_path"),
         F.when(F.col("body").isNull(), UNREADABLE).when(text.isNull(), "Not UTF-8").alias("error"),
-        F.from_json(
-            envelope, "records array<map<string,string>>, is_whole boolean", _STRICT_JSON
-        ).alias("json"),
+        F.from_json(envelope, "map<string,array<map<string,string>>>", _STRICT_JSON).alias("json"),
+        seal.alias("seal"),
     )
-    records = F.col("json.records")
-    is_valid = F.col("json.is_whole") & F.forall(records, F.isnotnull)
+    records = F.col("json")["records"]
+    is_sealed = F.map_keys("json") == F.array(F.lit("records"), "seal")
+    is_valid = is_sealed & F.forall(records, F.isnotnull)
     has_client_id = F.exists(records, lambda record: F.map_contains_key(record, "client_id"))
     judged = parsed.select(
         "source_path",
