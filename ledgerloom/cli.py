@@ -77,7 +77,8 @@ def run_compact(store: Store, options: argparse.Namespace) -> None:
 def _analyzer(store: Store, stop_words: str | None) -> Analyzer:
     if stop_words:
         return Analyzer(store.spark.read.parquet(stop_words))
-    listed = [w for name in ("russian", "english") for w in StopWordsRemover.loadDefaultStopWords(name)]
+    default_list = StopWordsRemover.loadDefaultStopWords
+    listed = default_list("russian") + default_list("english")
     return Analyzer(store.spark.range(1).select(F.explode(F.lit(listed)).alias("word")))
 
 

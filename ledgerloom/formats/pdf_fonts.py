@@ -62,8 +62,9 @@ def _unicode_map(cmap: bytes) -> Iterator[tuple[int, str]]:
     for kind, section in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", cmap):
         items = [value for value, _ in values(section)]
         step = 2 if kind == b"char" else 3
-        for low, high, target in zip(items[::step], items[step - 2 :: step], items[step - 1 :: step]):
-            codes = range(int.from_bytes(low[-2:]), int.from_bytes(high[-2:]) + 1)
+        for at in range(0, len(items), step):
+            *ends, target = items[at : at + step]
+            codes = range(int.from_bytes(ends[0][-2:]), int.from_bytes(ends[-1][-2:]) + 1)
             if not isinstance(target, list):
                 first = int.from_bytes(target)
                 target = [(first + n).to_bytes(max(2, len(target))) for n in range(len(codes))]

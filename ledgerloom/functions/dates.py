@@ -24,7 +24,8 @@ def parse_timestamp(text: Column) -> Column:
 
 def in_date_range(moment: Column) -> Column:
     """Whether a time lies in the accepted range, both ends included; false for null."""
-    within = moment.between(timestamp(EARLIEST_DATE), timestamp(LATEST_DATE))
+    # Unlike `Column.between`, the SQL function evaluates a costly argument only once.
+    within = F.call_function("between", moment, timestamp(EARLIEST_DATE), timestamp(LATEST_DATE))
     return F.coalesce(within, F.lit(False))
 
 

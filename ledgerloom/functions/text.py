@@ -20,8 +20,18 @@ NOT_GIVEN_LABEL = "Не указано"
 
 
 def strip(text: Column) -> Column:
-    """Remove white space of every kind from both ends; Spark's `trim` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    """Remove white space of every kind from both ends; Spark's `trim` removes only U+0020.
+
+    Few cells are padded, so a look at the outer bytes spares most of them the pattern.
+    """
+    data, spaces = text.cast("binary"), F.lit(WHITESPACE.encode())
+    may_be_padded = (
+        F.contains(spaces, data.substr(1, 1))
+        | (data.substr(-1, 1) <= b" ")
+        | F.contains(spaces, data.substr(-2, 2))
+    )
+    inner = F.regexp_extract(text, rf"(?s)\A{SPACE_PATTERN}*+(.*(?<!{SPACE_PATTERN}))?", 1)
+    return F.when(may_be_padded, inner).otherwise(text)
 
 
 def padded(pattern: str) -> str:

@@ -39,7 +39,7 @@ def forecast_daily_demand(transactions: DataFrame) -> DataFrame:
         _predict(daily, start).withColumn("split", F.lit(split)) for split, start in starts.items()
     )
     actual = daily.where(F.col("day") >= starts["test"]).toDF("actual_city", "actual_day", "n")
-    same_day = F.col("city").eqNullSafe(F.col("actual_city")) & (F.col("day") == F.col("actual_day"))
+    same_day = [F.col("city").eqNullSafe(F.col("actual_city")), F.col("day") == F.col("actual_day")]
     actual_count = F.when(F.col("split") == "test", F.coalesce("n", F.lit(0)))
     return predicted.join(actual, same_day, "left").select(
         "city", "day", "split", actual_count.alias("actual_count"), "predicted_count"

@@ -1,12 +1,10 @@
 """Estimates for the amounts that cleaning leaves empty."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
-from ledgerloom.models import features
+from ledgerloom.models import linear
 from ledgerloom.sources.scratch import materialize
 
 TEST_ID_ENDINGS = "012"
@@ -17,30 +15,33 @@ def impute_amounts(enriched: DataFrame) -> DataFrame:
     """Every transaction's `split` ('train', 'test' or 'missing') and `predicted_amount`.
 
     Amounts are long-tailed, so the model is linear in their logarithm and predicts a typical
-    amount rather than a mean. It learns from the train rows' service, payment method, net
-    worth and age.
+    amount rather than a mean. Its inputs are the service, the payment method and bands of net
+    worth and age. Train rows with equal inputs are merged into one weighted example, which gives
+    the same fit from a table that hardly grows with the data.
     """
     split = F.when(F.col("amount").isNull(), "missing").otherwise(
-        features.holdout_split("transaction_id", TEST_ID_ENDINGS)
+        linear.holdout_split("transaction_id", TEST_ID_ENDINGS)
     )
-    kept = ["transaction_id", "split", "amount"]
-    rows = materialize(
-        enriched.withColumn("split", split).select(*kept, *_CATEGORY_LIMITS, "net_worth", "age")
+    bands = {
+        "worth_band": F.rint(4 * F.log1p("net_worth")),
+        "age_band": F.rint(linear.plausible_age(F.col("age")) / 5),
+    }
+    kept, described_by = ["transaction_id", "split", "amount"], [*_CATEGORY_LIMITS, *bands]
+    rows = materialize(enriched.withColumns({"split": split, **bands}).select(kept + described_by))
+    examples = materialize(
+        rows.where(F.col("split") == "train")
+        .groupBy(described_by)
+        .agg(F.count("*").alias("n"), F.avg(F.log1p("amount")).alias("log_amount"))
     )
-    is_train = F.col("split") == "train"
-    largest = rows.where(is_train).agg(F.max("amount")).first()[0]
+    largest = examples.agg(F.max("log_amount")).first()[0]
     if largest is None:
         return rows.select(*kept, F.lit(None).cast("double").alias("predicted_amount"))
 
-    inputs = F.array(
-        *features.common_value_flags(rows.where(is_train), _CATEGORY_LIMITS),
-        *features.with_missing_flag(F.log1p("net_worth")),
-        *features.age_features(),
-    )
-    examples = rows.withColumns({"features": array_to_vector(inputs), "label": F.log1p("amount")})
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples.where(is_train))
-    estimate = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(largest))
-    return model.transform(examples).select(*kept, estimate.alias("predicted_amount"))
+    inputs = linear.common_value_flags(examples, _CATEGORY_LIMITS, F.col("n"))
+    inputs += [part for name in bands for part in linear.with_missing_flag(F.col(name))]
+    fitted = linear.fit_linear(examples, inputs, F.col("log_amount"), F.col("n"), penalty=1e-4)
+    estimate = F.expm1(F.least(F.greatest(fitted, F.lit(0.0)), F.lit(largest)))
+    return rows.select(*kept, estimate.alias("predicted_amount"))
 
 
 def missing_revenue(imputed: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Inputs that several models share."""
+"""Linear models as plain column expressions, and the inputs that several of them share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,29 @@ from ledgerloom.operators.ordering import highest_first, top_per_group
 OLDEST_AGE = 100.0
 
 
-def common_value_flags(table: DataFrame, limits: Mapping[str, int]) -> list[Column]:
+def fit_linear(
+    examples: DataFrame, inputs: Sequence[Column], label: Column, weight: Column, penalty: float
+) -> Column:
+    """Fit a ridge regression in one pass, and return its prediction as an expression."""
+    vectors = examples.select(
+        array_to_vector(F.array(*inputs)).alias("features"),
+        label.alias("label"),
+        weight.alias("weight"),
+    )
+    model = LinearRegression(solver="normal", weightCol="weight", regParam=penalty).fit(vectors)
+    terms = (value * factor for value, factor in zip(inputs, model.coefficients.toArray().tolist()))
+    return sum(terms, F.lit(model.intercept))
+
+
+def common_value_flags(table: DataFrame, limits: Mapping[str, int], weight: Column) -> list[Column]:
     """A 0 or 1 for each of the most frequent values of each column; rare values share all zeros."""
     counts = (
-        table.unpivot([], list(limits), "name", "value")
+        table.unpivot([weight.alias("weight")], list(limits), "name", "value")
         .where(F.col("value").isNotNull())
         .groupBy("name", "value")
-        .count()
+        .agg(F.sum("weight").alias("n"))
     )
-    order = highest_first("count", "value")
+    order = highest_first("n", "value")
     leaders = top_per_group(counts, ["name"], order, max(limits.values()), "place").collect()
     return [
         F.col(row.name).eqNullSafe(row.value).cast("double")
@@ -33,10 +49,9 @@ def with_missing_flag(value: Column) -> list[Column]:
     return [F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")]
 
 
-def age_features() -> list[Column]:
-    """The client's age, limited to a plausible range."""
-    age = F.col("age")
-    return with_missing_flag(F.when(age > OLDEST_AGE, OLDEST_AGE).otherwise(age))
+def plausible_age(age: Column) -> Column:
+    """An age limited to a plausible range."""
+    return F.when(age > OLDEST_AGE, OLDEST_AGE).otherwise(age)
 
 
 def holdout_split(key: str, test_endings: str) -> Column:

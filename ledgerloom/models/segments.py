@@ -1,5 +1,7 @@
 """Client segments by how often, how much and how recently clients buy."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,8 +11,13 @@ from ledgerloom.functions import money
 from ledgerloom.functions.identifiers import PLACEHOLDER_ID
 from ledgerloom.operators.ordering import top
 from ledgerloom.operators.reports import measures
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
 
+# The centres are fitted to a grid with this many cells per standard deviation, as long as that
+# leaves enough cells. Its size hardly grows with the clients, so repeated passes are cheap.
+GRID_STEPS = 8
+FEWEST_CELLS = 200
 _SEEDS = (1, 2, 3)
 
 
@@ -28,8 +35,8 @@ def client_segments(transactions: DataFrame, k: int = 5) -> DataFrame:
         (feature - mean) / deviation if extent else F.lit(0.0)
         for feature, (mean, deviation, extent) in zip(features, scales)
     ]
-    points = clients.withColumn("features", array_to_vector(F.array(*standardised)))
-    assigned = _fit(points, k).transform(points)
+    points = clients.withColumn("point", F.array(*standardised))
+    assigned = _fit(_weighted_cells(points), k).transform(_with_vectors(points))
     clusters = assigned.groupBy("prediction").agg(money.mean(F.col("total_revenue")).alias("mean"))
     numbered = top(clusters, ["mean", "prediction"], k, "segment")
     return assigned.join(F.broadcast(numbered), "prediction").select(*clients.columns, "segment")
@@ -45,10 +52,24 @@ def _activity(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
-    """Fit k-means, starting afresh if a cluster ends up empty."""
-    for seed in _SEEDS:
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            break
-    return model
+def _with_vectors(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector("point"))
+
+
+def _weighted_cells(points: DataFrame) -> DataFrame:
+    snapped = F.transform("point", lambda x: F.rint(x * GRID_STEPS) / GRID_STEPS)
+    # A fixed order makes the seeded start, and so the segments, the same on every run.
+    cells = materialize(points.groupBy(snapped.alias("point")).count().orderBy("point"))
+    return cells if cells.count() >= FEWEST_CELLS else points.groupBy("point").count()
+
+
+def _fit(cells: DataFrame, k: int) -> KMeansModel:
+    """The best of several starts: the fewest empty clusters, then the tightest."""
+    starts = [KMeans(k=k, seed=seed, weightCol="count", maxIter=50, tol=0.03) for seed in _SEEDS]
+    fits = [partial(start.fit, _with_vectors(cells)) for start in starts]
+
+    def flaws(model: KMeansModel) -> tuple[int, float]:
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        return k - used, model.summary.trainingCost
+
+    return min(side_by_side(cells.sparkSession, *fits), key=flaws)

@@ -1,66 +1,64 @@
 """Predicting the wealth tier of clients who state no net worth."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.identifiers import PLACEHOLDER_ID
-from ledgerloom.functions.tiers import wealth_tier
-from ledgerloom.models import features
+from ledgerloom.functions.tiers import TIERS, wealth_tier
+from ledgerloom.models import linear
 from ledgerloom.operators.clients import FEMALE
 from ledgerloom.sources.scratch import materialize
 
 TEST_ID_ENDINGS = "0123"
 _CATEGORY_LIMITS = {"service": 16, "payment_method": 6}
+_LABELS = ["client_id", "split", "actual_tier"]
 
 
 def predict_wealth_tier(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     """Each buying client's `split` ('train', 'test' or 'unknown'), actual and predicted tier.
 
-    A logistic regression learns from the train clients' age, gender, typical amount and mix of
-    services and payment methods. Tiers are weighted equally, so the largest does not win by size.
+    Tiers are ordered, so one wealth score is regressed on the train clients' age, gender, typical
+    amount and mix of services and payment methods. A client gets the tier whose mean score is
+    nearest, which keeps the largest tier from winning by its size.
     """
     examples = materialize(_examples(transactions, clients))
-    kept = ["client_id", "split", "actual_tier"]
-    is_train = F.col("split") == "train"
-    sizes = dict(sorted(examples.where(is_train).groupBy("actual_tier").count().collect()))
-    if len(sizes) < 2:
-        only_tier = F.lit(next(iter(sizes), None)).cast("string")
-        return examples.select(*kept, only_tier.alias("predicted_tier"))
+    train = examples.where(F.col("split") == "train")
+    if train.isEmpty():
+        return examples.select(*_LABELS, F.lit(None).cast("string").alias("predicted_tier"))
 
-    tiers, weights = F.lit(list(sizes)), F.lit([1 / size for size in sizes.values()])
-    label = F.array_position(tiers, F.col("actual_tier")) - 1
-    vectors = examples.withColumn("features", array_to_vector("features"))
-    train = vectors.where(is_train).withColumns({"label": label, "weight": weights[label]})
-    model = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=30, tol=1e-3).fit(train)
-    predicted = tiers[F.col("prediction").cast("int")]
-    return model.transform(vectors).select(*kept, predicted.alias("predicted_tier"))
+    inputs = [F.col(name) for name in examples.drop(*_LABELS).columns]
+    tier_order = F.array_position(F.lit(list(TIERS)), F.col("actual_tier"))
+    score = linear.fit_linear(train, inputs, tier_order, F.lit(1.0), penalty=0.01).alias("score")
+    distances = [
+        F.struct(F.abs(F.col("score") - mean).alias("distance"), F.lit(tier).alias("tier"))
+        for tier, mean in train.groupBy("actual_tier").agg(F.avg(score)).collect()
+    ]
+    nearest = F.array_min(F.array(*distances))["tier"]
+    return examples.select(*_LABELS, score).select(*_LABELS, nearest.alias("predicted_tier"))
 
 
 def _examples(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     purchases = materialize(
-        transactions.where(F.col("client_id") != PLACEHOLDER_ID).select(
-            "client_id", "amount", *_CATEGORY_LIMITS
-        )
+        transactions.select("client_id", F.log("amount").alias("log_amount"), *_CATEGORY_LIMITS)
     )
-    flags = features.common_value_flags(purchases, _CATEGORY_LIMITS)
+    flags = linear.common_value_flags(purchases, _CATEGORY_LIMITS, F.lit(1))
     habits = purchases.groupBy("client_id").agg(
+        F.avg("log_amount").alias("log_amount"),
         F.log(F.count("*")).alias("activity"),
-        F.avg(F.log("amount")).alias("typical_amount"),
-        F.array(*map(F.avg, flags)).cast("array<double>").alias("mix"),
+        *(F.avg(flag).alias(f"share_{place}") for place, flag in enumerate(flags)),
     )
-    personal = F.array(
-        "activity",
-        *features.with_missing_flag(F.col("typical_amount")),
-        *features.age_features(),
+    inputs = [
+        *map(F.col, habits.drop("client_id", "log_amount").columns),
+        *linear.with_missing_flag(F.col("log_amount")),
+        *linear.with_missing_flag(linear.plausible_age(F.col("age"))),
         F.col("gender").eqNullSafe(FEMALE).cast("double"),
-    )
+    ]
     has_worth = F.col("net_worth").isNotNull()
-    split = F.when(has_worth, features.holdout_split("client_id", TEST_ID_ENDINGS))
-    return clients.join(habits, "client_id").select(
+    split = F.when(has_worth, linear.holdout_split("client_id", TEST_ID_ENDINGS))
+    buyers = clients.join(habits, "client_id").where(F.col("client_id") != PLACEHOLDER_ID)
+    return buyers.select(
         "client_id",
         split.otherwise("unknown").alias("split"),
         F.when(has_worth, wealth_tier(F.col("net_worth"))).alias("actual_tier"),
-        F.concat(personal, "mix").alias("features"),
+        *(value.alias(f"input_{place}") for place, value in enumerate(inputs)),
     )

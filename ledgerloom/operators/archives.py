@@ -74,16 +74,17 @@ def unpack_nested(archives: DataFrame) -> DataFrame:
     """
     pending = archives.select("path", "body", F.array().cast("array<string>").alias("around"))
     failed, checksum = F.col("error").isNotNull(), F.sha2("body", 256)
+    holds_itself = is_archive() & F.array_contains("around", checksum)
+    error = F.coalesce("error", F.when(holds_itself, "The archive holds itself"))
     levels = []
     for depth in count(1):
         members = unpack(pending.withColumn("around", F.array_append("around", checksum)))
-        holds_itself = is_archive() & F.array_contains("around", checksum)
         level = materialize(
             members.select(
                 "path",
                 F.when(failed, depth - 1).otherwise(depth).alias("depth"),
                 "body",
-                F.coalesce("error", F.when(holds_itself, "The archive holds itself")).alias("error"),
+                error.alias("error"),
                 "around",
             ).hint("rebalance", "path")
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.identifiers import PLACEHOLDER_ID, normalize_id
 from ledgerloom.functions.numbers import negative_to_null, parse_number, round_half_even
-from ledgerloom.operators.columns import rename_key, require_columns
+from ledgerloom.operators.columns import as_text, rename_key, require_columns
 from ledgerloom.operators.counters import combine_counts
 from ledgerloom.operators.ordering import keep_first
 from ledgerloom.operators.repeats import mark_repeats
@@ -49,13 +49,11 @@ class CleanClients:
     """
 
     def __init__(self, raw: DataFrame, order_by: Sequence[str] = ("row_no",)):
-        named = require_columns(rename_key(raw, "id", "client_id"), (*CLIENT_COLUMNS, *order_by))
-        self._order_by = tuple(order_by)
-        self._records = named.withColumns(
-            {name: F.col(name).cast("string") for name in CLIENT_COLUMNS}
-        ).withColumns(
+        named = require_columns(rename_key(raw, "id", "client_id"), order_by)
+        self._records = as_text(named, CLIENT_COLUMNS).withColumns(
             {"client_id": normalize_id(F.col("client_id")), "_raw_id": F.col("client_id")}
         )
+        self._order_by = tuple(order_by)
 
     @cached_property
     def first_records(self) -> DataFrame:

@@ -28,6 +28,12 @@ def require_columns(table: DataFrame, needed: Iterable[str]) -> DataFrame:
     return table
 
 
+def as_text(table: DataFrame, needed: Sequence[str]) -> DataFrame:
+    """Require these columns, and cast those that are typed already to text."""
+    typed = set(needed) - set(text_columns(require_columns(table, needed)))
+    return table.withColumns({name: F.col(name).cast("string") for name in typed})
+
+
 def rename_key(table: DataFrame, alias: str, key: str) -> DataFrame:
     """Accept `alias` as the name of the key column, unless the table has `key` itself."""
     return table if key in table.columns else table.withColumnRenamed(alias, key)

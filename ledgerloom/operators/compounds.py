@@ -46,13 +46,17 @@ def compound_postings(files: DataFrame, analyzer: ExactWords) -> DataFrame:
         F.struct(whole.alias("lexeme"), kind),
         F.when(kind == "url", F.struct(host.alias("lexeme"), F.lit("host").alias("kind"))),
     )
+    positions = F.sort_array(F.collect_set("position"))
     compounds = (
         _placed_compounds(files)
         .withColumn("kind", F.coalesce(*kinds))
         .select("file_id", "position", F.inline(F.array_compact(entries)))
         .groupBy("file_id", "lexeme")
-        .agg(F.min("kind").alias("kind"), F.sort_array(F.collect_set("position")).alias("positions"))
-        .withColumn("occurrences", F.size("positions").cast("bigint"))
+        .agg(
+            F.min("kind").alias("kind"),
+            positions.alias("positions"),
+            F.size(positions).cast("bigint").alias("occurrences"),
+        )
     )
     return compounds.unionByName(analyzer.postings(files).withColumn("kind", F.lit("word")))
 
@@ -62,7 +66,8 @@ def _placed_compounds(files: DataFrame) -> DataFrame:
     text = F.replace(F.lower("content"), F.lit(_MARK), F.lit(" "))
     pieces = F.split(F.regexp_replace(text, _COMPOUND, f"{_MARK}$0{_MARK}"), _MARK)
     n_words = F.regexp_count("token", F.lit(_WORD))
-    before = Window.partitionBy("file_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("file_id").orderBy("piece")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         cluster_by(files.select("file_id", "content"), "file_id")
         .select("file_id", F.posexplode(pieces).alias("piece", "token"))

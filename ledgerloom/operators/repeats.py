@@ -18,12 +18,12 @@ def mark_repeats(table: DataFrame, key: str, order_by: Sequence[str]) -> DataFra
     """Add `repeat_of`: null on each key's first row, and that row's place on the later ones.
 
     A window would send all copies of a key to one task. Here an aggregate finds the keys that
-    repeat, and a join that splits hot keys brings their first places back.
+    repeat, and a join that splits hot keys brings their first places back. Null never repeats.
     """
     placed = table.withColumn("_place", place_of(order_by))
     repeated = materialize(
         placed.groupBy(key)
-        .agg(F.min("_place").alias("_first"), F.count("*").alias("count"))
+        .agg(F.min("_place").alias("_first"), F.count(key).alias("count"))
         .where(F.col("count") > 1)
     )
     joined = lookup_join(

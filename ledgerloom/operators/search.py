@@ -34,10 +34,16 @@ class Index:
         stored = materialize(postings)
         return cls(stored, count_files(stored))
 
-    def join_postings(self, lookup: DataFrame) -> DataFrame:
+    def join_postings(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the postings to a table keyed by lexeme, splitting lexemes that most files have."""
         counts = self.lexemes.withColumnRenamed("n_files", "count")
-        return lookup_join(self.postings, lookup, "lexeme", salt_by="file_id", key_counts=counts)
+        return lookup_join(
+            self.postings, lookup, "lexeme", salt_by="file_id", how=how, key_counts=counts
+        )
+
+    def narrowed_to(self, terms: DataFrame) -> "Index":
+        """A scratch index of just the lexemes in `terms`, from one scan of this one."""
+        return Index.of(self.join_postings(terms.select("lexeme").distinct(), "left_semi"))
 
 
 def count_files(postings: DataFrame) -> DataFrame:
@@ -70,8 +76,9 @@ def match(terms: DataFrame, index: Index, *aggregates: Column) -> DataFrame:
         .withColumn("offsets", F.transform("positions", lambda place: place - F.col("start")))
         .drop("positions")
     )
+    # Postings compress so well that their stored size would wrongly suggest a broadcast.
     return (
-        wanted.join(index.postings, ["file_id", "lexeme"])
+        wanted.join(index.postings.hint("merge"), ["file_id", "lexeme"])
         .groupBy("query_id", "file_id", "n_terms")
         .agg(F.count("*").alias("n_found"), *aggregates)
         .where(F.col("n_found") == F.col("n_terms"))

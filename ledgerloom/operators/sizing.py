@@ -17,18 +17,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
+def cluster_by(table: DataFrame, key: str) -> DataFrame:
+    """Partition a table by a unique key, using all cores even if it is small."""
+    return table.repartition(_cores(table), key) if _is_small(table) else table.repartition(key)
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
-    """Spread a small table over all cores by a unique key, ahead of costly per-row work.
+    """Spread a few small files over all cores by a unique key, ahead of costly per-row work.
 
-    A table large enough to be read by many tasks anyway is not shuffled.
+    A table that is read by many tasks anyway is not shuffled.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(table) >= cores * TASK_BYTES:
-        return table
-    return table.repartition(cores, key)
+    is_narrow = _is_small(table) and 2 * len(table.inputFiles()) < _cores(table)
+    return table.repartition(_cores(table), key) if is_narrow else table
 
 
-def cluster_by(table: DataFrame, key: str) -> DataFrame:
-    """Partition a table of any size by a unique key, using all cores even if it is small."""
-    spread_out = spread(table, key)
-    return table.repartition(key) if spread_out is table else spread_out
+def _cores(table: DataFrame) -> int:
+    return table.sparkSession.sparkContext.defaultParallelism
+
+
+def _is_small(table: DataFrame) -> bool:
+    return estimated_bytes(table) < _cores(table) * TASK_BYTES / 8

@@ -1,16 +1,20 @@
 """From texts to lexemes with positions, for both stored files and searches."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.words import lexeme, word_kind, words
 from ledgerloom.operators.joins import lookup_join
-from ledgerloom.operators.sizing import TASK_BYTES, cluster_by, estimated_bytes
+from ledgerloom.operators.sizing import cluster_by, estimated_bytes
 from ledgerloom.sources.scratch import materialize
 
 # The bounds of the broadcast dictionary: a few megabytes, and 32 MB at the very most.
 COMMON_WORDS = 200_000
 COMMON_WORD_BYTES = 64
+# Beyond this stored size, the sample that a dictionary is learned from grows with the square root.
+WHOLLY_LEARNED_BYTES = 2**20
 
 
 def split_words(texts: DataFrame, key: str, column: str) -> DataFrame:
@@ -72,7 +76,7 @@ class Analyzer(ExactWords):
     def tuned_to(self, files: DataFrame) -> "Analyzer":
         """The same analysis, with a dictionary learned from enough of these files' contents."""
         contents = files.select("file_id", "content")
-        share = min(1.0, TASK_BYTES / max(1, estimated_bytes(contents)))
+        share = min(1.0, math.sqrt(WHOLLY_LEARNED_BYTES / max(1, estimated_bytes(contents))))
         vocabulary = (
             split_words(contents.sample(share, seed=0), "file_id", "content")
             .groupBy("word")

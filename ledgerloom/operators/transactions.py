@@ -6,6 +6,7 @@ whole transaction with it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,53 @@ def with_accepted_date(first_rows: DataFrame) -> DataFrame:
     return first_rows.where(in_date_range(F.col("transaction_date")))
 
 
+def valid_id(cell: Column) -> Column:
+    """A transaction id trimmed and in its own case, or null if it is no UUID."""
+    return F.when(is_uuid(cell), strip(cell))
+
+
+def _parse_id_and_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {
+            "transaction_id": strip(F.col("transaction_id")),
+            "transaction_date": parse_timestamp(F.col("transaction_date")),
+        }
+    )
+
+
+def _parse_other_cells(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    handled = {*PARSED_COLUMNS, *order_by}
+    texts = [name for name in columns.text_columns(rows) if name not in handled]
+    return columns.nullify_blanks(columns.trim_cells(rows, texts), texts).withColumns(
+        {"client_id": normalize_id(F.col("client_id")), "amount": parse_amount(F.col("amount"))}
+    )
+
+
+@dataclass(frozen=True)
+class MarkedTransactions:
+    """Raw rows whose duplicates are known already: `repeat_of` is the place of their first row."""
+
+    marked: DataFrame
+    order_by: Sequence[str] = ("row_no",)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The clean rows."""
+        is_first = is_uuid(F.col("transaction_id")) & F.col("repeat_of").isNull()
+        first_rows = _parse_id_and_date(self.marked.where(is_first).drop("repeat_of"))
+        return _parse_other_cells(with_accepted_date(first_rows), self.order_by)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """All other rows as delivered, with the `reason` of the first rule that each fails."""
+        reason = (
+            F.when(~is_uuid(F.col("transaction_id")), "invalid_id")
+            .when(F.col("repeat_of").isNotNull(), "duplicate")
+            .otherwise(date_fault(parse_timestamp(F.col("transaction_date"))))
+        )
+        return self.marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
 class CleanTransactions:
     """Raw transaction rows validated, deduplicated and typed. Every result is a lazy DataFrame.
 
@@ -57,31 +105,17 @@ class CleanTransactions:
     """
 
     def __init__(self, raw: DataFrame, order_by: Sequence[str] = ("row_no",)):
-        needed = (*TRANSACTION_COLUMNS, *order_by)
+        named = columns.require_columns(columns.trim_headers(raw), order_by)
+        self._raw = columns.as_text(named, TRANSACTION_COLUMNS)
         self._order_by = tuple(order_by)
-        self._raw = columns.require_columns(columns.trim_headers(raw), needed).withColumns(
-            {name: F.col(name).cast("string") for name in TRANSACTION_COLUMNS}
-        )
         self._has_valid_id = is_uuid(F.col("transaction_id"))
 
     @cached_property
     def first_rows(self) -> DataFrame:
         """The first row of each valid id, parsed, whether or not its date is accepted."""
-        keyed = self._raw.where(self._has_valid_id).withColumns(
-            {
-                "transaction_id": strip(F.col("transaction_id")),
-                "transaction_date": parse_timestamp(F.col("transaction_date")),
-            }
-        )
-        handled = {*PARSED_COLUMNS, *self._order_by}
-        texts = [name for name in columns.text_columns(keyed) if name not in handled]
-        return (
-            keep_first(keyed, ["transaction_id"], self._order_by)
-            .transform(columns.trim_cells, texts)
-            .transform(columns.nullify_blanks, texts)
-            .withColumn("client_id", normalize_id(F.col("client_id")))
-            .withColumn("amount", parse_amount(F.col("amount")))
-        )
+        keyed = _parse_id_and_date(self._raw.where(self._has_valid_id))
+        first = keep_first(keyed, ["transaction_id"], self._order_by)
+        return _parse_other_cells(first, self._order_by)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -118,18 +152,11 @@ class CleanTransactions:
             .select(*by, *AUDIT_COUNTERS)
         )
 
-    @cached_property
-    def rejected(self) -> DataFrame:
-        """Every dropped row as delivered, with its `reason` and a duplicate's `repeat_of`."""
-        keyed = self._raw.where(self._has_valid_id).withColumn(
-            "_id", strip(F.col("transaction_id"))
-        )
+    def mark_duplicates(self) -> MarkedTransactions:
+        """Find the repeated ids now, for a job that needs the dropped rows as well."""
+        keyed = self._raw.withColumn("_id", valid_id(F.col("transaction_id")))
         marked = mark_repeats(keyed, "_id", self._order_by).drop("_id")
-        fault = date_fault(parse_timestamp(F.col("transaction_date")))
-        reason = F.when(F.col("repeat_of").isNotNull(), "duplicate").otherwise(fault)
-        dropped = marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-        invalid = self._raw.where(~self._has_valid_id).withColumn("reason", F.lit("invalid_id"))
-        return invalid.unionByName(dropped, allowMissingColumns=True)
+        return MarkedTransactions(marked, self._order_by)
 
     @cached_property
     def id_conflicts(self) -> DataFrame:

@@ -63,17 +63,18 @@ def reindex_files(change: Change, files: DataFrame, postings: DataFrame) -> Data
 
 
 def open_index(stored: Snapshot, terms: DataFrame | None = None) -> Index:
-    """The stored index; given few enough `terms`, only the part that holds their lexemes."""
-    postings, count_changes = stored.read("postings"), stored.read("lexemes")
-    if terms is not None:
-        asked = terms.select("lexeme", _bucket(stored)).distinct().take(MOST_FILTERED_LEXEMES + 1)
-        if len(asked) <= MOST_FILTERED_LEXEMES:
-            is_asked = F.col("lexeme").isin([row.lexeme for row in asked])
-            in_bucket = F.col("bucket").isin({row.bucket for row in asked})
-            postings = postings.where(in_bucket & is_asked)
-            count_changes = count_changes.where(is_asked)
-    lexemes = count_changes.groupBy("lexeme").agg(F.sum("n_files").alias("n_files"))
-    return Index(postings.drop("bucket"), lexemes.where(F.col("n_files") > 0))
+    """The stored index, or only the part of it that holds the lexemes of these `terms`."""
+    postings = stored.read("postings")
+    totals = stored.read("lexemes").groupBy("lexeme").agg(F.sum("n_files").alias("n_files"))
+    whole = Index(postings.drop("bucket"), totals.where(F.col("n_files") > 0))
+    if terms is None:
+        return whole
+    asked = terms.select("lexeme", _bucket(stored)).distinct().take(MOST_FILTERED_LEXEMES + 1)
+    if len(asked) > MOST_FILTERED_LEXEMES:
+        return whole.narrowed_to(terms)
+    is_asked = F.col("lexeme").isin([row.lexeme for row in asked])
+    in_bucket = F.col("bucket").isin({row.bucket for row in asked})
+    return Index(postings.where(in_bucket & is_asked).drop("bucket"), whole.lexemes.where(is_asked))
 
 
 def _bucket(stored: Snapshot) -> Column:
@@ -81,7 +82,8 @@ def _bucket(stored: Snapshot) -> Column:
 
 
 def _append_postings(change: Change, postings: DataFrame) -> DataFrame:
-    change.properties.setdefault("index_buckets", FEWEST_BUCKETS)
-    bucketed = postings.select("*", _bucket(change))
+    buckets = change.properties.setdefault("index_buckets", FEWEST_BUCKETS)
+    # The shuffle uses the buckets' own hash, so a task writes one folder; large ones are split.
+    bucketed = postings.hint("rebalance", buckets, "lexeme").select("*", _bucket(change))
     change.append("postings", bucketed, partition_by="bucket", sort_by=["lexeme", "file_id"])
     return change.added("postings").drop("bucket")

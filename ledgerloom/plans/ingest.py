@@ -46,8 +46,8 @@ def ingest_transactions(change: Change, folder: str) -> None:
 
 def clean_with_quarantine(change: Change, raw: DataFrame) -> None:
     """Store every raw row: either clean in `transactions`, or as delivered in `quarantine`."""
-    clean = CleanTransactions(raw)
-    change.replace_all({"transactions": clean.rows, "quarantine": clean.rejected})
+    marked = CleanTransactions(raw).mark_duplicates()
+    change.replace_all({"transactions": marked.rows, "quarantine": marked.rejected})
 
 
 def export_json(change: Change, transactions: DataFrame, clients: DataFrame) -> None:

@@ -34,7 +34,8 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, longest value and estimated distinct values of every raw text column."""
     names = ("raw_transactions", "raw_clients")
-    return sketches.profile_text_columns({name: read_table(spark, data_dir, name) for name in names})
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return sketches.profile_text_columns(tables)
 
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:

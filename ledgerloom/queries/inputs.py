@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.clients import CLIENT_COLUMNS, CleanClients
+from ledgerloom.operators.sizing import spread
 from ledgerloom.operators.text_analysis import Analyzer
 from ledgerloom.operators.transactions import TRANSACTION_COLUMNS, CleanTransactions
 from ledgerloom.sources.scratch import scratch_folder
@@ -17,7 +18,7 @@ def client_cleaning(spark: SparkSession, data_dir: str) -> CleanClients:
 
 def transaction_cleaning(spark: SparkSession, data_dir: str) -> CleanTransactions:
     """The cleaning of `raw_transactions`: its rows, audit, frequencies and rejected rows."""
-    return CleanTransactions(read_table(spark, data_dir, "raw_transactions"))
+    return CleanTransactions(spread(read_table(spark, data_dir, "raw_transactions"), "row_no"))
 
 
 def clients(spark: SparkSession, data_dir: str) -> DataFrame:

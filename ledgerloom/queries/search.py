@@ -69,7 +69,7 @@ def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the index, and find the files with every term of each saved search in any inflection."""
+    """Store the index, and find the files with all terms of each saved search, in any form."""
     store, terms = store_index(spark, data_dir, output), _saved_terms(spark, data_dir)
     index = open_index(store.snapshot(), terms)
     return search.matching_files(terms, index, _files(spark, data_dir))
@@ -88,7 +88,7 @@ def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant matching files for each saved search."""
     index = Index.of(_postings(spark, data_dir).drop("positions"))
     terms, lengths = _saved_terms(spark, data_dir), search.file_lengths(index.postings)
-    return search.rank_matches(terms, index, _files(spark, data_dir), lengths)
+    return search.rank_matches(terms, index.narrowed_to(terms), _files(spark, data_dir), lengths)
 
 
 def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

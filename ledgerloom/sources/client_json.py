@@ -20,7 +20,7 @@ def read_client_files(files: DataFrame, optional: Sequence[str] = ()) -> ParsedF
 
     Any other file is rejected whole. A file's ids are under `client_id` if any of its records
     has that key, else under `id`. Values of every JSON type become text for the cleaning rules
-    to judge. `optional` names further keys to keep.
+    to check. `optional` names further keys to keep.
     """
     text = decode_utf8(F.col("body"))
     # Spark ignores whatever follows the first value. So the text is parsed inside an envelope,

@@ -100,8 +100,6 @@ class Change(Snapshot):
         table = self.tables.setdefault(name, new_table)
         rows = rows.select(*(quoted(column["name"]) for column in table.schema["fields"]))
         folders = [table.partition_by] if table.partition_by else []
-        if folders:
-            rows = rows.hint("rebalance", *folders)
         if table.sort_by:
             rows = rows.sortWithinPartitions(*folders, *table.sort_by)
         rows.write.partitionBy(folders).parquet(f"{self.root}/{name}/_layer={self._layer}")
@@ -141,7 +139,8 @@ class Change(Snapshot):
     def compact(self, name: str) -> None:
         """Rewrite a table as a single layer, which makes it cheaper to read."""
         table, rows = self.tables[name], self.read(name)
-        self.replace(name, rows, partition_by=table.partition_by, sort_by=table.sort_by)
+        gathered = rows.hint("rebalance", *filter(None, [table.partition_by]))
+        self.replace(name, gathered, partition_by=table.partition_by, sort_by=table.sort_by)
 
     def new_export_folder(self, name: str) -> str:
         """A fresh folder for files in another format, which replaces the export of that name."""

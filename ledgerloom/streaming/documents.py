@@ -29,7 +29,8 @@ def alert_stream(
 
     def apply_batch(change: Change, files: DataFrame) -> None:
         arrived = extend_index(change, analyzer.tuned_to(files).postings(files))
-        hits = keep_first(matching_files(terms, arrived, files), _ALERT_KEY, ["file_id"])
+        matches = matching_files(terms, arrived.narrowed_to(terms), files)
+        hits = keep_first(matches, _ALERT_KEY, ["file_id"])
         raised = stored_matches(change.read("alerts", or_empty_like=hits), files, ["path"])
         change.append("alerts", hits.join(raised, _ALERT_KEY, "left_anti"))
         change.append("files", files)

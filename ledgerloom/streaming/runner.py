@@ -73,6 +73,7 @@ def add_to_totals(change: Change, name: str, increments: DataFrame, keys: Sequen
 
 def _compact_small_tables(store: Store, latest: Change) -> None:
     for name, table in latest.tables.items():
-        if len(table.layers) >= MOST_SMALL_LAYERS and estimated_bytes(latest.read(name)) < TASK_BYTES:
+        is_layered = len(table.layers) >= MOST_SMALL_LAYERS
+        if is_layered and estimated_bytes(latest.read(name)) < TASK_BYTES:
             with store.change() as change:
                 change.compact(name)

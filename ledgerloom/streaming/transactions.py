@@ -5,7 +5,6 @@ however late it comes, and a late row updates its own month.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerloom.functions.dates import in_date_range, parse_timestamp
 from ledgerloom.functions.identifiers import is_uuid
 from ledgerloom.functions.numbers import parse_amount
-from ledgerloom.functions.text import strip
 from ledgerloom.operators.client_reports import TIER, monthly_tier_totals
 from ledgerloom.operators.forecast import MEASURES, Forecast, index_months
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.reports import totals_by, with_month
-from ledgerloom.operators.transactions import CleanTransactions
+from ledgerloom.operators.transactions import PARSED_COLUMNS, MarkedTransactions, valid_id
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Change, Store
@@ -29,52 +27,37 @@ from ledgerloom.streaming.runner import add_to_totals, into_store
 LATE_AFTER_HOURS = 168
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """One micro-batch: the cleaning of its `new` rows, and the raw `repeats` of earlier batches."""
-
-    new: CleanTransactions
-    repeats: DataFrame
-
-    def rejected(self) -> DataFrame:
-        """All dropped rows with their reasons."""
-        return self.new.rejected.unionByName(self.repeats.withColumn("reason", F.lit("duplicate")))
-
-
-def deliveries_into_store(
-    raw: DataFrame, store: Store, apply_delivery: Callable[[Change, Delivery], None]
+def _marked_into_store(
+    raw: DataFrame, store: Store, apply_delivery: Callable[[Change, MarkedTransactions], None]
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch on as a `Delivery`.
+    """A writer that hands each micro-batch on with its duplicates marked.
 
     A streaming `dropDuplicates` would keep any of an id's rows and lose the others. Instead the
-    state holds two numbers per id, its lowest row and its count. Those of repeated ids travel
-    with the batch's rows, so the cost of a batch does not grow with the history.
+    state holds a few numbers per id. Those of repeated ids travel with the batch's rows, so the
+    cost of a batch does not grow with the history. An id from an earlier batch stays decided
+    even if its rows arrive out of order.
     """
-    cell = F.col("transaction_id")
-    keyed = raw.withColumn("_id", F.when(is_uuid(cell), strip(cell)))
+    keyed = raw.withColumn("_id", valid_id(F.col("transaction_id")))
+    history = F.struct(
+        F.min("row_no").alias("first_row_no"),
+        (F.min("batch_time") != F.max("batch_time")).alias("came_earlier"),
+    )
     repeated_ids = (
-        keyed.where(F.col("_id").isNotNull())
+        keyed.withColumn("batch_time", F.current_timestamp())
         .groupBy("_id")
-        .agg(F.min("row_no").alias("repeat_of"), F.count("*").alias("_n_ever"))
-        .where(F.col("_n_ever") > 1)
+        .agg(F.when(F.count("_id") > 1, history).alias("_history"))
+        .where(F.col("_history").isNotNull())
     )
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        is_row = F.col("_n_ever").isNull()
-        known_ids = materialize(
-            batch.groupBy("_id")
-            .agg(
-                F.min("repeat_of").alias("repeat_of"),
-                (F.max("_n_ever") > F.count_if(is_row)).alias("came_earlier"),
-            )
-            .where("came_earlier")
-            .drop("came_earlier")
+        is_row, first_row_no = F.col("_history").isNull(), F.col("_history.first_row_no")
+        histories = materialize(batch.where(~is_row).select("_id", "_history"))
+        rows = batch.where(is_row).drop("_history")
+        is_repeat = F.col("_history.came_earlier") | (F.col("row_no") != first_row_no)
+        marked = lookup_join(rows, histories, "_id", salt_by="row_no", how="left").select(
+            *raw.columns, F.when(is_repeat, first_row_no).alias("repeat_of")
         )
-        rows = batch.where(is_row).drop("repeat_of", "_n_ever")
-        marked = lookup_join(rows, known_ids, "_id", salt_by="row_no", how="left").drop("_id")
-        is_new = F.col("repeat_of").isNull()
-        new = CleanTransactions(marked.where(is_new).drop("repeat_of"))
-        apply_delivery(change, Delivery(new, marked.where(~is_new)))
+        apply_delivery(change, MarkedTransactions(marked))
 
     return into_store(keyed.unionByName(repeated_ids, allowMissingColumns=True), store, apply_batch)
 
@@ -82,35 +65,35 @@ def deliveries_into_store(
 def clean_stream(raw: DataFrame, store: Store) -> DataStreamWriter:
     """Append clean rows to the table `transactions`, and dropped ones to `quarantine`."""
 
-    def apply_delivery(change: Change, delivery: Delivery) -> None:
+    def apply_delivery(change: Change, delivery: MarkedTransactions) -> None:
         side_by_side(
             store.spark,
-            lambda: change.append("transactions", delivery.new.rows),
-            lambda: change.append("quarantine", delivery.rejected()),
+            lambda: change.append("transactions", delivery.rows),
+            lambda: change.append("quarantine", delivery.rejected),
         )
 
-    return deliveries_into_store(raw, store, apply_delivery)
+    return _marked_into_store(raw, store, apply_delivery)
 
 
 def tier_revenue_stream(raw: DataFrame, clients: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table `monthly_tiers` current. `clients` is a stored clean client table."""
 
-    def apply_delivery(change: Change, delivery: Delivery) -> None:
-        increments = monthly_tier_totals(delivery.new.rows, clients)
+    def apply_delivery(change: Change, delivery: MarkedTransactions) -> None:
+        increments = monthly_tier_totals(delivery.rows, clients)
         add_to_totals(change, "monthly_tiers", increments, ["month", TIER])
 
-    return deliveries_into_store(raw, store, apply_delivery)
+    return _marked_into_store(raw.select("row_no", *PARSED_COLUMNS), store, apply_delivery)
 
 
 def forecast_stream(raw: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table `months` current, and replace `forecast_series` after each batch."""
 
-    def apply_delivery(change: Change, delivery: Delivery) -> None:
-        increments = totals_by(with_month(delivery.new.rows), "month").select("month", *MEASURES)
+    def apply_delivery(change: Change, delivery: MarkedTransactions) -> None:
+        increments = totals_by(with_month(delivery.rows), "month").select("month", *MEASURES)
         add_to_totals(change, "months", increments, ["month"])
         change.replace("forecast_series", Forecast(index_months(change.read("months"))).series)
 
-    return deliveries_into_store(raw, store, apply_delivery)
+    return _marked_into_store(raw.select("row_no", *PARSED_COLUMNS), store, apply_delivery)
 
 
 def delivery_quality(raw: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ STEP_2 = dict(
 )
 STEP_3 = dict(
     pair.split(":")
-    for pair in "tional:tion ational:ate alize:al icate:ic iciti:ic ical:ic ful: ness: ative:".split()
+    for pair in (
+        "tional:tion ational:ate alize:al icate:ic iciti:ic ical:ic ful: ness: ative:"
+    ).split()
 )
 STEP_4 = "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split()
 

@@ -25,7 +25,8 @@ def kind(word: str) -> str:
 @cache
 def lexeme(word: str) -> str:
     """A word's lexeme."""
-    return {"number": str, "english": snowball.english, "russian": snowball.russian}[kind(word)](word)
+    stemmers = {"number": str, "english": snowball.english, "russian": snowball.russian}
+    return stemmers[kind(word)](word)
 
 
 class Corpus:

@@ -24,8 +24,9 @@ _ODD_DATES = [
     "2025-03-09 02:30:00",
     "\t2024-2-9 1:2:3\n",
 ]
-_AMOUNTS = [None, "0", "007", "1,250", "12 345,67", "1\xa0000", "0.1", "0.2", "0.000125", "99000000"]
-_AMOUNTS += ["-5", "+5", ".5", "5.", "1e5", "1,234.56", f"1{_NARROW_SPACE}000", " nan ", "\x1f42\x85"]
+_AMOUNTS = [None, "0", "007", "1,250", "12 345,67", "1\xa0000", "0.1", "0.2", "0.000125"]
+_AMOUNTS += ["99000000", "-5", "+5", ".5", "5.", "1e5", "1,234.56"]
+_AMOUNTS += [f"1{_NARROW_SPACE}000", " nan ", "\x1f42\x85"]
 _CATEGORIES = [None, "", " nan ", "NaN", "Не указано", "<пусто>", "Счёт", "счет", "СЧЁТ\xa0"]
 _CATEGORIES += ["a  b", "a\nb", 'say "hi", \\', "📎", "\N{FULLWIDTH LATIN CAPITAL LETTER A}"]
 _NUMBERS = [None, "", "0", "-0", "-0.001", "1.015", "30.125", "1e2", "+.5", "5.", "1,5", "35d"]
@@ -36,7 +37,8 @@ _GENDERS = ["Женщина", "Мужчина"] * 3 + [None, "", "мужчина
 def _some_id(pick: random.Random, how_many: int) -> str | None:
     """An id out of a small pool, one of which is very common, in varying spellings."""
     valid = uuid_of(0 if pick.random() < 0.3 else pick.randrange(how_many))
-    return pick.choice([valid] * 7 + [valid.upper(), f"{_EM_SPACE}{valid}\t", pick.choice(_BAD_IDS)])
+    variants = [valid.upper(), f"{_EM_SPACE}{valid}\t", pick.choice(_BAD_IDS)]
+    return pick.choice([valid] * 7 + variants)
 
 
 def _transactions() -> list[tuple]:
@@ -118,12 +120,13 @@ _TEXTS = [
     (13, "long.txt", "txt", "loans тарифы"),
 ]
 
-_SEARCHES = [None, "", "the OF", "?!", "тариф вклады", "вкладом или тарифом", "тариф тариф", "ОТЧЁТЫ"]
+_SEARCHES = [None, "", "the OF", "?!"]
+_SEARCHES += ["тариф вклады", "вкладом или тарифом", "тариф тариф", "ОТЧЁТЫ"]
 _SEARCHES += ["loan", "loan", "the loan | !deposit", "loan for deposit the", "needle loans", "file"]
 _SEARCHES += ["K42", "CAFÉ", "cafe", "口座", "loan unheard", "Unheards", "txt"]
 
 _CSV_FILES = [
-    ("2/b.csv", 'Content,Size,Path,Type\n"две\r\nстроки ""q"" \\ 📎 ",1,a.txt,txt\n\nshort\n'.encode()),
+    ("2/b.csv", 'Content,Size,Path,Type\n"два\r\nряда ""q"" \\📎 ",1,a.txt,txt\n\nx\n'.encode()),
     ("1/_a.csv", b"Path,Type,Content\r\nnew,txt,\r\nnew,txt,\r\n,,\r\nd.txt,\r\n e.png ,x, y \r\n"),
     ("3/.c", b"Path,Type,Content\r\ne.png,png,Unsupported file type\r\nz,txt," + b"loan " * 40_000),
     ("4/header.csv", b"Path,Type,Text\r\na,b,c\r\n"),
@@ -133,7 +136,7 @@ _CSV_FILES = [
 ]
 
 _BRANCH_CLIENTS = [
-    {"id": 1, "client_id": uuid_of(0).upper(), "age": 30.125, "gender": "Женщина", "net_worth": 1e6},
+    {"id": 1, "client_id": uuid_of(0).upper(), "age": 1.015, "gender": "Женщина", "net_worth": 1e6},
     {"id": uuid_of(900), "age": True, "gender": ["Мужчина"], "net_worth": {"rub": 5}},
     {"client_id": uuid_of(901), "Age": 5, "net_worth": " 12 ", "office": {"id": 3}},
 ]

@@ -36,7 +36,7 @@ def _forecast(spark, **counts_by_month: int) -> Forecast:
 def test_a_first_row_with_a_bad_date_keeps_a_good_copy_out(spark):
     clean = CleanTransactions(_raw_transactions(spark, (uuid_of(1), "x"), (uuid_of(1), GOOD_DATE)))
     assert clean.rows.isEmpty()
-    reasons = clean.rejected.select("row_no", "reason", "repeat_of")
+    reasons = clean.mark_duplicates().rejected.select("row_no", "reason", "repeat_of")
     assert_rows(reasons, [(0, "bad_date", None), (1, "duplicate", 0)])
 
 

@@ -59,7 +59,8 @@ def test_frequent_values(spark, large_dir):
     for column in ("client_id", *CATEGORY_COLUMNS):
         shares = clean[column].fillna("<пусто>").value_counts(normalize=True)
         counts = found[found.column_name == column].set_index("value").approx_count
-        assert set(shares.index[shares > 0.01]) <= set(counts.index) <= set(shares.index[shares >= 0.008])
+        assert set(shares.index[shares > 0.01]) <= set(counts.index)
+        assert shares[counts.index].min() >= 0.008
         assert (counts / len(clean) - shares[counts.index]).abs().max() <= 0.002
 
 
@@ -106,7 +107,8 @@ def test_segments_are_tight_and_ordered_by_revenue(spark, sample_dir):
     centres = points.groupby(found.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(found)), found.segment - 1]
-    assert list(found.groupby("segment").total_revenue.mean().sort_values().index) == [1, 2, 3, 4, 5]
+    by_revenue = found.groupby("segment").total_revenue.mean().sort_values()
+    assert list(by_revenue.index) == [1, 2, 3, 4, 5]
     assert (own == distances.min(axis=1)).mean() >= 0.9
     assert own.sum() <= 0.4 * (points**2).to_numpy().sum()
 
@@ -126,14 +128,15 @@ def test_wealth_tiers_of_held_out_clients(spark, sample_dir):
 
 def test_amounts_of_held_out_transactions(spark, sample_dir, store):
     found = estimates.impute_missing_amounts(spark, sample_dir, store.root)
-    train, test, missing = map(found.toPandas().groupby("split").get_group, ("train", "test", "missing"))
+    missing, test, train = (rows for _, rows in found.toPandas().groupby("split"))
     baseline = (test.amount - train.amount.median()).abs().mean()
     assert (test.amount - test.predicted_amount).abs().mean() <= 0.75 * baseline
     reported = store.read("missing_revenue").first().estimated_missing_revenue
     assert reported == pytest.approx(missing.predicted_amount.sum())
 
     amount = F.when(F.col("transaction_id").rlike("[0-2]$"), 1e12).otherwise(F.col("amount"))
-    blinded = impute_amounts(reports.enrich_transactions(spark, sample_dir).withColumn("amount", amount))
+    enriched = reports.enrich_transactions(spark, sample_dir)
+    blinded = impute_amounts(enriched.withColumn("amount", amount))
     columns = ["transaction_id", "predicted_amount"]
     assert_rows(blinded.select(columns), rows_of(found.select(columns)))
 

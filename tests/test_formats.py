@@ -91,7 +91,8 @@ def test_pdf_embedded_cyrillic_fonts():
         b"1 beginbfchar <0001> <0414> endbfchar "
         b"2 beginbfrange <0002> <0004> <0430> <0005> <0005> [<00660069>] endbfrange"
     )
-    composite = b"<< /Subtype /Type0 /ToUnicode 4 0 R /DescendantFonts [<< /W [1 [600] 2 5 400] >>] >>"
+    glyphs = b"<< /W [1 [600] 2 5 400] >>"
+    composite = b"<< /Subtype /Type0 /ToUnicode 4 0 R /DescendantFonts [%s] >>" % glyphs
     content = b"BT /F1 10 Tf <0001> Tj 6 0 Td <00040002> Tj 12 0 Td <0005> Tj ET"
     assert _pdf_texts(pdf_of(content, font=composite, extra=unicode_map)) == ["Два", "fi"]
 

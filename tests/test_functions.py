@@ -23,11 +23,13 @@ CASES = {
     text.collapse_whitespace: {f"\na{ALL_SPACES}b\xa0": "a b", None: ""},
     identifiers.normalize_id: {
         f"\t{uuid_of(1).upper()}\n": uuid_of(1),
-        **dict.fromkeys([None, "", f"{{{uuid_of(1)}}}", uuid_of(1).replace("-", "")], PLACEHOLDER_ID),
+        uuid_of(1).replace("-", ""): PLACEHOLDER_ID,
+        **dict.fromkeys([None, "", f"{{{uuid_of(1)}}}"], PLACEHOLDER_ID),
     },
     numbers.parse_amount: {
         **{"12 345,67": 12345.67, "12\xa0345 , 6 7\n": 12345.67, "1,234": 1.234, "0": 0.0},
-        **_unreadable("-5", "+5", ".5", "5.", "5, ", "1e5", "1,234.56", "NaN", "1\t0", "٣", "9" * 400),
+        **_unreadable("-5", "+5", ".5", "5.", "5, ", "1e5", "1,234.56"),
+        **_unreadable("NaN", "1\t0", "٣", "9" * 400),
     },
     numbers.parse_number: {
         **{" 1e2 ": 100.0, "-.5": -0.5, "+5.": 5.0},
@@ -42,7 +44,11 @@ CASES = {
     dates.next_month: {"2024-12": "2025-01", "2025-01": "2025-02"},
     paths.file_type: {"a.tar.GZ": "gz", "..txt": "", "v1.0/README": "", "d/.a.B": "b", "a.": ""},
     paths.parent_folder: {"a.txt": "", "a/b/я.txt": "a/b"},
-    paths.folder_and_ancestors: {"": [""], "a/b": ["", "a", "a/b"], "a//b": ["", "a", "a/", "a//b"]},
+    paths.folder_and_ancestors: {
+        "": [""],
+        "a/b": ["", "a", "a/b"],
+        "a//b": ["", "a", "a/", "a//b"],
+    },
 }
 
 

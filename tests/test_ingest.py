@@ -47,7 +47,8 @@ def test_crawl_csv_keeps_every_character(spark, tmp_path):
 
 
 def test_analytics_job(data_dir, store, tmp_path):
-    exports, workbooks = bodies(data_dir, "client_exports"), bodies(data_dir, "transaction_workbooks")
+    exports = bodies(data_dir, "client_exports")
+    workbooks = bodies(data_dir, "transaction_workbooks")
     client_records, sheet_rows = files.client_records(exports), files.workbook_rows(workbooks)
     as_tables = write_tables(
         tmp_path,
@@ -61,20 +62,7 @@ def test_analytics_job(data_dir, store, tmp_path):
     def expect(select: str, name: str) -> list[tuple]:
         return run_sql(as_tables, select.format(f"({sql_for(name)})")).fetchall()
 
-    counters = "name, value::DOUBLE FROM (UNPIVOT {} ON COLUMNS(*))"
-    predicted = "::DOUBLE FROM {} WHERE status = 'ok'"
-    parts = {
-        "* FROM {}": "kpi_summary",
-        f"'client_audit', {counters}": "audit_clients",
-        f"'transaction_audit', {counters}": "audit_transactions",
-        "'tier_revenue', net_worth_category, total_revenue FROM {}": "revenue_by_wealth_tier",
-        "'monthly_count', month, transactions_count::DOUBLE FROM {}": "monthly_stats",
-        "'monthly_revenue', month, total_revenue FROM {}": "monthly_stats",
-        f"'forecast_count', next_month, predicted_transactions_count{predicted}": "forecast_next_month",
-        f"'forecast_revenue', next_month, predicted_revenue{predicted}": "forecast_next_month",
-    }
-    assert_rows(figures, [row for sql, name in parts.items() for row in expect(f"SELECT {sql}", name)])
-
+    assert_matches_sql(figures, as_tables, sql_for("headline_figures"))
     winners = expect("SELECT client_id, row_no FROM {}", "dedup_clients")
     origins = store.read("clients").select("client_id", "source_path", "record_no")
     assert_rows(origins, [(key, *client_records[no][:2]) for key, no in winners])
@@ -87,7 +75,8 @@ def test_analytics_job(data_dir, store, tmp_path):
         "transactions": "clean_transactions",
         "category_frequencies": "category_value_counts",
     }
-    charts = ["amount_histogram", "avg_amount_by_age", "revenue_by_named_service", "forecast_series"]
+    charts = ["amount_histogram", "avg_amount_by_age", "revenue_by_named_service"]
+    charts += ["forecast_series"]
     for table in [*renamed, *charts, "table_profile", "latest_month_transactions"]:
         stored = store.read(table).drop("source_path", "record_no", "sheet_row")
         assert_matches_sql(stored, as_tables, sql_for(renamed.get(table, table)))

@@ -127,7 +127,8 @@ def test_crawl_load_and_search_resumes_after_a_stop(spark, data_dir, store, tmp_
 
     found = document_search.crawl_load_and_search(store, root, searches, analyzer)
     vectors = {(path, kind): corpus.vector(text) for path, kind, _, text in files.crawl(tree)}
-    expected = [(q, *hit) for q, text in corpus.searches.items() for hit in corpus.hits(text, vectors)]
+    hits = {query: corpus.hits(text, vectors) for query, text in corpus.searches.items()}
+    expected = [(query, *hit) for query in hits for hit in hits[query]]
     assert_rows(found.drop("file_id"), expected)
     assert store.snapshot().export_folder("crawl_csv") == first_crawl
 

@@ -1,6 +1,7 @@
 """Every query that SQL can state gives the same rows as that SQL."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -14,19 +15,6 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if has_sql(name)
 }
-ROWS_WITHOUT_INPUT = [
-    "amount_histogram",
-    "amount_regression",
-    "audit_clients",
-    "audit_transactions",
-    "forecast_next_month",
-    "forecast_series",
-    "kpi_summary",
-    "monthly_trend",
-    "payment_method_share",
-    "revenue_cube",
-    "tier_revenue_without_placeholder",
-]
 WITH_A_PLAN_FOR_LARGE_TABLES = [
     "amount_outliers",
     "category_spelling_variants",
@@ -40,14 +28,23 @@ WITH_A_PLAN_FOR_LARGE_TABLES = [
 ]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_for(name))
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """The selected comparisons over one data folder, run side by side as each is mostly waiting."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.name for item in request.session.items}
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, sql_for(name))
 
+    with ThreadPoolExecutor(6) as pool:
+        names = [name for name in QUERIES if f"test_query[{request.param}-{name}]" in selected]
+        return {name: pool.submit(compare, name) for name in names}
 
-@pytest.mark.parametrize("name", ROWS_WITHOUT_INPUT)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_for(name))
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.usefixtures("as_if_huge")

@@ -110,7 +110,8 @@ def test_ranking(spark, data_dir, corpus):
 
     expected = []
     for query, text in corpus.searches.items():
-        scores = {hit: sum(weight(t, hit) for t in corpus.vector(text)) for hit in corpus.hits(text)}
+        terms = corpus.vector(text)
+        scores = {hit: sum(weight(term, hit) for term in terms) for hit in corpus.hits(text)}
         best = sorted(scores.items(), key=lambda hit: (-round(hit[1], 6), hit[0]))[:10]
         for rank, (file_id, score) in enumerate(best, start=1):
             expected.append((query, file_id, rank, score, corpus.files[file_id][0]))

@@ -53,7 +53,7 @@ def _russian_words() -> set[str]:
     roots = ["".join(letters) for n in range(5) for letters in product("аёянтz", repeat=n)]
     return {
         pick.choice(roots[: pick.choice([7, len(roots)])])
-        + "".join(pick.choice(group.split()) for group in pick.choices(classes, k=pick.randint(1, 4)))
+        + "".join(pick.choice(each.split()) for each in pick.choices(classes, k=pick.randint(1, 4)))
         for _ in range(100_000)
     }
 

@@ -63,6 +63,13 @@ def test_clean_stream(run_stream, store, odd_dir):
     assert_rows(dropped, run_sql(odd_dir, sql_for("quarantine_transactions")).fetchall())
 
 
+def test_rows_out_of_order_never_repeat_an_id(run_stream, store):
+    rows = IN_ROW_ORDER[::-1]
+    run_stream("raw_transactions", rows, lambda raw: transactions.clean_stream(raw, store))
+    ids = [row.transaction_id for row in store.read("transactions").collect()]
+    assert len(set(ids)) == len(ids) == len(rows) - store.read("quarantine").count()
+
+
 def test_tier_revenue_stream(spark, run_stream, store, odd_dir):
     clients = inputs.clients(spark, odd_dir)
     run_stream(
@@ -75,7 +82,9 @@ def test_tier_revenue_stream(spark, run_stream, store, odd_dir):
 
 def test_forecast_stream_with_compaction(run_stream, store, odd_dir, monkeypatch):
     monkeypatch.setattr("ledgerloom.streaming.runner.MOST_SMALL_LAYERS", 2)
-    run_stream("raw_transactions", IN_ROW_ORDER, lambda raw: transactions.forecast_stream(raw, store))
+    run_stream(
+        "raw_transactions", IN_ROW_ORDER, lambda raw: transactions.forecast_stream(raw, store)
+    )
     series = store.read("forecast_series")
     series = series.select("month", "kind", "transactions_count", "total_revenue")
     assert_matches_sql(series, odd_dir, sql_for("months_with_forecast"))
@@ -96,7 +105,8 @@ def test_crawl_stream(run_stream, store, direction):
 
 
 def test_alert_stream(spark, run_stream, store, odd_dir):
-    searches, analyzer = read_table(spark, odd_dir, "saved_searches"), inputs.analyzer(spark, odd_dir)
+    searches = read_table(spark, odd_dir, "saved_searches")
+    analyzer = inputs.analyzer(spark, odd_dir)
     run_stream(
         "file_texts",
         TABLES["file_texts"],
