@@ -24,8 +24,8 @@ Cells = dict[int, str | None]
 class Workbook:
     """A workbook's sheets in tab order.
 
-    With `as_written`, formulas and errors appear as their text. Without it, a formula gives its
-    stored result and an error gives None.
+    With `as_written`, formulas and errors appear as their text, and a cell that is only formatted
+    as None. Without it, a formula gives its stored result and an error gives None.
     """
 
     def __init__(self, body: bytes, as_written: bool):
@@ -49,7 +49,7 @@ class Workbook:
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
 
     def rows(self, sheet: str) -> Iterator[tuple[int, Cells]]:
-        """Each stored row's number and its non-empty cells by column, both counted from 1."""
+        """Each stored row's number and its cells by column, both counted from 1."""
         row_no, shared_formulas = 0, {}
         for row in self._elements(sheet, "row"):
             row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
@@ -64,6 +64,8 @@ class Workbook:
                     cells[column] = self._value_text(cell, stored)
                 elif (inline := cell.find(f"{self._ns}is")) is not None:
                     cells[column] = self._rich_text(inline)
+                elif self._as_written:
+                    cells[column] = None
             yield row_no, cells
 
     def _elements(self, part: str, name: str) -> Iterator[Element]:

@@ -177,28 +177,31 @@ def revenue_cube(enriched: DataFrame) -> DataFrame:
 
 
 def consultant_scorecard(enriched: DataFrame) -> DataFrame:
-    """Per consultant: transactions, clients, revenue, its wealthy share and the latest month's."""
-    cells = materialize(
-        totals_by(with_month(enriched), "consultant", "client_id", TIER, "month").drop("avg_amount")
+    """Per consultant: transactions, clients, revenue, its wealthy share and the latest month's.
+
+    One pass sums each consultant's transactions both by client and by month. The sums by client
+    then fold into one overall row, which has no month.
+    """
+    wealthy_amount = F.when(F.col(TIER) == HIGH_TIER, F.col("amount"))
+    keys = ["consultant", "client_id", "month"]
+    figures = materialize(
+        with_month(enriched)
+        .groupingSets([["consultant", "client_id"], ["consultant", "month"]], *keys)
+        .agg(*measures(), money.total(wealthy_amount).alias("high_tier_revenue"))
+        .groupBy("consultant", "month")
+        .agg(
+            *combined_measures(),
+            F.count_if(~_is_placeholder()).alias("n_clients"),
+            money.total(F.col("high_tier_revenue")).alias("high_tier_revenue"),
+        )
     )
-    is_latest = F.col("month") == cells.agg(F.max("month")).scalar()
-    revenue = F.col("total_revenue")
+    overall = "transactions_count n_clients total_revenue avg_amount high_tier_revenue".split()
+    is_latest = F.col("month") == figures.agg(F.max("month")).scalar()
     return (
-        cells.withColumn("is_latest", is_latest)
+        figures.withColumn("latest_revenue", F.when(is_latest, F.col("total_revenue")))
         .groupBy("consultant")
         .agg(
-            *combined_measures(),
-            F.count_distinct(F.when(~_is_placeholder(), F.col("client_id"))).alias("n_clients"),
-            money.total(F.when(F.col(TIER) == HIGH_TIER, revenue)).alias("high_tier_revenue"),
-            money.total(F.when(F.col("is_latest"), revenue)).alias("last_month_revenue"),
-        )
-        .select(
-            "consultant",
-            "transactions_count",
-            "n_clients",
-            "total_revenue",
-            "avg_amount",
-            "high_tier_revenue",
-            "last_month_revenue",
+            *(F.max(F.when(F.isnull("month"), F.col(name))).alias(name) for name in overall),
+            money.total(F.col("latest_revenue")).alias("last_month_revenue"),
         )
     )

@@ -26,8 +26,9 @@ _COMPOUND = (
     rf"(?<!{WORD_CHARACTER})(?<!{WORD_CHARACTER}[._+-])"
     rf"(?:{'|'.join(COMPOUND_PATTERNS.values())})(?!{WORD_CHARACTER})"
 )
-# Marks the ends of each compound. It is a noncharacter, and like any such it only splits words.
-_MARK = chr(0xFFFF)
+# Noncharacters that mark where a text is cut and which pieces are compounds. Like any character
+# that is no letter or number, they only ever split words.
+_CUT, _FLAG = chr(0xFFFF), chr(0xFFFE)
 
 
 def compound_postings(files: DataFrame, analyzer: ExactWords) -> DataFrame:
@@ -62,15 +63,16 @@ def compound_postings(files: DataFrame, analyzer: ExactWords) -> DataFrame:
 
 
 def _placed_compounds(files: DataFrame) -> DataFrame:
-    """`(file_id, token, position)`. Texts are cut so that every second piece is a compound."""
-    text = F.replace(F.lower("content"), F.lit(_MARK), F.lit(" "))
-    pieces = F.split(F.regexp_replace(text, _COMPOUND, f"{_MARK}$0{_MARK}"), _MARK)
-    n_words = F.regexp_count("token", F.lit(_WORD))
-    in_order = Window.partitionBy("file_id").orderBy("piece")
+    """`(file_id, token, position)`, by cutting texts around compounds and counting words."""
+    text = F.translate(F.lower("content"), _CUT + _FLAG, "  ")
+    pieces = F.split(F.regexp_replace(text, _COMPOUND, f"{_CUT}{_FLAG}$0{_CUT}"), _CUT)
+    in_order = Window.partitionBy("file_id").orderBy("place")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    words_before = F.sum(F.regexp_count("piece", F.lit(_WORD))).over(before)
     return (
         cluster_by(files.select("file_id", "content"), "file_id")
-        .select("file_id", F.posexplode(pieces).alias("piece", "token"))
-        .withColumn("position", (F.sum(n_words).over(before) + 1).cast("int"))
-        .where(F.col("piece") % 2 == 1)
+        .select("file_id", F.posexplode(pieces).alias("place", "piece"))
+        .withColumn("position", (words_before + 1).cast("int"))
+        .where(F.col("piece").startswith(_FLAG))
+        .select("file_id", F.substr("piece", F.lit(2)).alias("token"), "position")
     )

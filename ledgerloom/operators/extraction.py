@@ -121,7 +121,5 @@ def _lines(book: Workbook, sheet: str, empty_cell: str) -> list[str]:
     rows = {row_no: cells for row_no, cells in book.rows(sheet) if cells}
     height, width = max(rows, default=0), max(map(max, rows.values()), default=0)
     check_size(height * width * (len(empty_cell) + 1), "The sheet's text")
-    return [
-        "\t".join([rows.get(row_no, {}).get(column, empty_cell) for column in range(1, width + 1)])
-        for row_no in range(1, height + 1)
-    ]
+    grid = (map(rows.get(row_no, {}).get, range(1, width + 1)) for row_no in range(1, height + 1))
+    return ["\t".join([empty_cell if text is None else text for text in row]) for row in grid]

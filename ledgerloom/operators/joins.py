@@ -22,7 +22,8 @@ def lookup_join(
     A lookup within the broadcast limit is broadcast. Otherwise each key with more rows than
     one shuffle partition's fair share is split by a hash of the column `salt_by`, and only
     those keys' lookup rows are repeated. `key_counts` (key, count) saves the pass that finds
-    them; the counts affect only the balance, never the result.
+    them; the counts affect only the balance, never the result. To let null match null, join on
+    a struct of the key.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)

@@ -11,7 +11,7 @@ from ledgerloom.sources.scratch import materialize
 Columns = Sequence[Column | str]
 
 # The largest stored table that is ordered by a plain window.
-SINGLE_TASK_BYTES = 4 * 2**20
+SINGLE_TASK_BYTES = 2**19
 
 
 def highest_first(measure: str, key: str) -> list[Column]:

@@ -115,17 +115,19 @@ def quartiles(table: DataFrame, column: str, by: str) -> DataFrame:
     Equal values are counted first, and the running count over them is split by range, so no
     task holds a whole group. `count` is the group's n.
     """
-    counts = table.where(F.col(column).isNotNull()).groupBy(by, column).count()
-    places = running_total(counts, F.col("count"), [column], "last_place", [by])
-    keyed = places.select(F.struct(by).alias("group"), column, "last_place")
-    sizes = keyed.groupBy("group").agg(F.max("last_place").alias("count"))
-    sized = lookup_join(keyed, sizes, "group", salt_by=column, key_counts=sizes)
+    values = table.where(F.col(column).isNotNull())
+    group = F.struct(by).alias("group")
+    sizes = materialize(values.groupBy(by).count().select(group, "count"))
+    counts = values.groupBy(by, column).agg(F.count("*").alias("n"))
+    places = running_total(counts, F.col("n"), [column], "last_place", [by]).select("*", group)
 
     def value_at(quarters: int) -> Column:
         return F.min(F.when(F.col("last_place") * 4 >= F.col("count") * quarters, F.col(column)))
 
-    return sized.groupBy(F.col("group")[by].alias(by), "count").agg(
-        value_at(1).alias("q1"), value_at(3).alias("q3")
+    return (
+        lookup_join(places, sizes, "group", salt_by=column, key_counts=sizes)
+        .groupBy(by, "count")
+        .agg(value_at(1).alias("q1"), value_at(3).alias("q3"))
     )
 
 

@@ -60,7 +60,7 @@ def match(terms: DataFrame, index: Index, *aggregates: Column) -> DataFrame:
     """
     known = lookup_join(terms, index.lexemes, "lexeme", salt_by="query_id", how="left")
     rarest = F.array_min("terms")
-    searches = (
+    searches = materialize(
         known.groupBy("query_id")
         .agg(
             F.collect_list(F.struct("n_files", "lexeme", "positions")).alias("terms"),

@@ -65,14 +65,21 @@ def hourly_traffic(answered: DataFrame) -> DataFrame:
 
 def unmatched_terms(requests: DataFrame, analyzer: ExactWords, known: DataFrame) -> DataFrame:
     """The lexemes of distinct requests that are absent from the `lexeme` column of `known`."""
-    stamped = requests.select(F.struct("request_id", "requested_at").alias("request"), "query_text")
+    usage = F.struct(
+        F.sha2("query_text", 256).alias("id"),
+        F.count("*").alias("n_requests"),
+        F.max("requested_at").alias("last_at"),
+    )
+    texts = requests.groupBy("query_text").agg(usage.alias("usage"))
     asked = materialize(
-        analyzer.occurrences(stamped, "request", "query_text")
+        analyzer.occurrences(texts, "usage", "query_text")
+        .groupBy("usage", "lexeme")
+        .agg(F.min("word").alias("word"))
         .groupBy("lexeme")
         .agg(
-            F.count_distinct("request").alias("n_requests"),
+            F.sum("usage.n_requests").alias("n_requests"),
             F.min("word").alias("example_word"),
-            F.max("request.requested_at").alias("last_requested_at"),
+            F.max("usage.last_at").alias("last_requested_at"),
         )
     )
     found = stored_matches(known.select("lexeme").distinct(), asked, ["lexeme"])

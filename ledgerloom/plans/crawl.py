@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.paths import crawl_route, file_type
 from ledgerloom.operators.extraction import crawl
 from ledgerloom.operators.joins import stored_matches
 from ledgerloom.operators.ordering import keep_first
@@ -18,7 +19,8 @@ _DOCUMENT_COLUMNS = ("source_path", "path", "file_type", "status", "content", "d
 
 def crawl_folder(change: Change, root: str) -> DataFrame:
     """Replace the table `documents` and the export `crawl_csv` with a crawl of a folder tree."""
-    documents = store_crawl(change, FolderTree(change.spark, root).files())
+    has_text = crawl_route(file_type(F.col("path"))) != "unsupported"
+    documents = store_crawl(change, FolderTree(change.spark, root).files(opened=has_text))
     write_crawl_csv(documents, change.new_export_folder("crawl_csv"))
     return documents
 
@@ -40,7 +42,8 @@ def apply_notices(change: Change, notices: DataFrame) -> None:
     relevant = notices.where(F.col("change_kind").isin("put", "delete"))
     stamps = relevant.select("path", "changed_at", "change_id")
     stamp = F.struct("changed_at", "change_id")
-    decided = stored_matches(change.read("decided_notices", or_empty_like=stamps), stamps, ["path"])
+    remembered = change.read("decided_notices", or_empty_like=stamps)
+    decided = stored_matches(remembered, stamps.select("path").distinct(), ["path"])
     news = materialize(
         keep_first(relevant, ["path"], newest_first)
         .join(decided.select("path", stamp.alias("decided")), "path", "left")

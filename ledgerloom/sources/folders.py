@@ -13,7 +13,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.formats.limits import LARGEST_BODY
@@ -30,6 +30,7 @@ OPEN_COST_BYTES = 16 * 2**10
 _ENTRIES = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
 _ENTRIES_DDL = "path string, size_bytes bigint, is_folder boolean"
 _BATCH_ROWS = 10_000
+_BATCH_BYTES = 16 * 2**20
 
 
 class FolderTree:
@@ -64,20 +65,30 @@ class FolderTree:
             tasks = min(folders, max(cores, 10 * folders // folders_per_task))
             pending = entries.where("is_folder").select("path").repartition(tasks, "path")
 
-    def files(self) -> DataFrame:
+    def files(self, opened: Column | None = None) -> DataFrame:
         """`(path, body)`, with `path` relative to the root and a null `body` if it is unreadable.
 
-        Filters on `path` apply before any file is opened.
+        Filters on `path` apply before any file is opened. Files that fail the condition `opened`
+        keep their row but are not read.
         """
         storage, prefix = self._storage, self._prefix
 
         @F.arrow_udf("binary")
-        def read_bodies(paths: pa.Array) -> pa.Array:
-            return pa.array([_read(storage, prefix + p) for p in paths.to_pylist()], pa.binary())
+        def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for paths in batches:
+                bodies, size = [], 0
+                for path in paths.to_pylist():
+                    if size >= _BATCH_BYTES:
+                        yield pa.array(bodies, pa.binary())
+                        bodies, size = [], 0
+                    bodies.append(path and _read(storage, prefix + path))
+                    size += len(bodies[-1] or b"")
+                yield pa.array(bodies, pa.binary())
 
         tasks = max(self._spark.sparkContext.defaultParallelism, self._work_bytes // TASK_BYTES)
-        paths = self.listing.select("path").repartition(tasks, "path")
-        return paths.withColumn("body", read_bodies("path"))
+        to_read = F.col("path") if opened is None else F.when(opened, F.col("path"))
+        spread_out = self.listing.select("path").repartition(tasks, "path")
+        return spread_out.withColumn("body", read_bodies(to_read))
 
 
 def read_data_files(spark: SparkSession, root: str) -> DataFrame:

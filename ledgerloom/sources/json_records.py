@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from ledgerloom.sources.shared_path import escape_glob
+
 
 def write_json_records(table: DataFrame, folder: str) -> None:
     """Write one object per row into a new folder, with every key present and times as text."""
@@ -16,4 +18,4 @@ def read_json_records(spark: SparkSession, folder: str, written: StructType) ->
         StructField(field.name, StringType()) if field.dataType == TimestampNTZType() else field
         for field in written
     ]
-    return spark.read.json(folder, StructType(fields), mode="FAILFAST")
+    return spark.read.json(escape_glob(folder), StructType(fields), mode="FAILFAST")

@@ -1,8 +1,15 @@
 """Small file operations on shared storage, with Spark's own schemes and credentials."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def escape_glob(location: str) -> str:
+    """A path for Spark's readers, which would take brackets and stars in it as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 class SharedPath:
     """A file or folder on any file system that the session can write tables to."""
 
@@ -11,11 +18,11 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def child_names(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+    def last_child(self) -> str | None:
+        """The greatest name in this folder; None if it is empty or does not exist."""
+        pattern = SharedPath(self._spark, f"{escape_glob(self._path.toString())}/*")
+        in_order = self._files.globStatus(pattern._path)
+        return in_order[-1].getPath().getName() if in_order else None
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -40,6 +47,7 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._files.mkdirs(self._path.getParent())
         if self.exists() or not self._files.rename(draft._path, self._path):
             raise FileExistsError(f"{self._path.toString()} was written by another job")
 

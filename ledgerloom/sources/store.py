@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.columns import quoted, union_all
 from ledgerloom.session import side_by_side
-from ledgerloom.sources.shared_path import SharedPath
+from ledgerloom.sources.shared_path import SharedPath, escape_glob
 
 
 @dataclass
@@ -76,7 +76,7 @@ class Snapshot:
         base = f"{self.root}/{folder}"
         schema = StructType.fromJson(table.schema).add("_layer", "string")
         reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/_layer={layer}" for layer in layers))
+        return reader.parquet(*(f"{escape_glob(base)}/_layer={layer}" for layer in layers))
 
 
 class Change(Snapshot):
@@ -149,10 +149,9 @@ class Change(Snapshot):
 
     def publish(self) -> None:
         """Make this version the current one."""
-        manifests = f"{self.root}/_manifests"
-        draft = SharedPath(self.spark, f"{manifests}/{self._layer}.draft")
-        text = json.dumps(_manifest_of(self), ensure_ascii=False, indent=1)
-        SharedPath(self.spark, f"{manifests}/{self.version:010d}.json").publish_text(text, draft)
+        manifest = SharedPath(self.spark, f"{self.root}/_manifests/{self.version:010d}.json")
+        draft = SharedPath(self.spark, f"{self.root}/_drafts/{self._layer}.json")
+        manifest.publish_text(json.dumps(_manifest_of(self), ensure_ascii=False, indent=1), draft)
 
     def _hide_keys(self, name: str, folder: str, keys: Sequence[str]) -> None:
         table = self.tables[name]
@@ -172,8 +171,7 @@ class Store:
     def snapshot(self) -> Snapshot:
         """The current version. Tables read from one snapshot are consistent with each other."""
         manifests = f"{self.root}/_manifests"
-        names = SharedPath(self.spark, manifests).child_names()
-        latest = max((name for name in names if name.endswith(".json")), default=None)
+        latest = SharedPath(self.spark, manifests).last_child()
         text = SharedPath(self.spark, f"{manifests}/{latest}").read_text() if latest else "{}"
         return Snapshot(self.spark, self.root, json.loads(text))
 

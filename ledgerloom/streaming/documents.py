@@ -31,7 +31,8 @@ def alert_stream(
         arrived = extend_index(change, analyzer.tuned_to(files).postings(files))
         matches = matching_files(terms, arrived.narrowed_to(terms), files)
         hits = keep_first(matches, _ALERT_KEY, ["file_id"])
-        raised = stored_matches(change.read("alerts", or_empty_like=hits), files, ["path"])
+        paths = files.select("path").distinct()
+        raised = stored_matches(change.read("alerts", or_empty_like=hits), paths, ["path"])
         change.append("alerts", hits.join(raised, _ALERT_KEY, "left_anti"))
         change.append("files", files)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.operators.extraction import crawl
 from ledgerloom.plans.crawl import crawl_folder
 from ledgerloom.queries import documents
 from ledgerloom.sources.folders import FolderTree
@@ -117,6 +118,13 @@ def test_listing_in_many_passes_finds_every_file_once(spark, tmp_path):
     assert_rows(listing, [(path, len(body)) for path, body in tree.items()])
 
 
+def test_files_larger_than_a_batch_keep_their_own_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.folders._BATCH_BYTES", 1)
+    monkeypatch.setattr("ledgerloom.operators.decoding._BATCH_BYTES", 1)
+    found = crawl(FolderTree(spark, write_tree(tmp_path, SHARE)).files())
+    assert_rows(found.select("path", "file_type", "status", "content"), files.crawl(SHARE))
+
+
 @pytest.mark.parametrize("name", ["missing", "file.txt"])
 def test_the_root_must_be_a_folder(spark, tmp_path, name):
     write_tree(tmp_path, {"file.txt": b"x"})

@@ -60,6 +60,11 @@ def test_xlsx_cells(cell, value, as_written):
     assert (_cells(body, False), _cells(body, True)) == ([value], [as_written])
 
 
+def test_xlsx_cell_that_is_only_formatted():
+    body = xlsx_of(sheet(["a", '<c s="1"/>']))
+    assert (_cells(body, False), _cells(body, True)) == (["a"], ["a", None])
+
+
 def test_xlsx_dates_counted_from_1904():
     body = xlsx_of(sheet(['<c s="1"><v>1.5</v></c>']), settings='<workbookPr date1904="1"/>')
     assert _cells(body, False) == ["1904-01-02 12:00:00"]

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from ledgerloom.sources import database
 from ledgerloom.sources.scratch import scratch_folder, scratch_scope
 from ledgerloom.sources.shared_path import SharedPath
+from ledgerloom.sources.store import Store
 from tests.compare import assert_rows
 
 RECORDS = "file_id bigint, path string, file_type string, content string"
@@ -47,6 +48,16 @@ def test_a_failed_change_leaves_all_tables_as_they_were(spark, store):
     assert_rows(store.read("a").union(store.read("b")), [("old", 1)] * 2)
 
 
+def test_a_root_may_look_like_a_pattern(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "[2025] {a,b} 50%"))
+    for version in range(11):
+        with store.change() as change:
+            change.properties["number"] = version
+    with store.change() as change:
+        change.replace("t", _table(spark, ("a", change.properties["number"])))
+    assert_rows(store.read("t"), [("a", 10)])
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     with pytest.raises(FileExistsError), store.change() as slow:
         slow.replace("t", _table(spark, ("slow", 1)))
