@@ -10,15 +10,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.text_analysis import Analyzer
-from ledgerloom.plans import analytics_report, crawl, document_search, file_table, ingest
+from ledgerloom.plans import (
+    analytics_report,
+    crawl,
+    deliveries,
+    document_search,
+    file_table,
+    ingest,
+)
 from ledgerloom.session import build_session
 from ledgerloom.sources.database import DatabaseTable
 from ledgerloom.sources.folders import read_data_files
 from ledgerloom.sources.store import Store
+from ledgerloom.streaming.documents import crawl_stream
+from ledgerloom.streaming.runner import arriving, catch_up
+from ledgerloom.streaming.transactions import clean_stream, forecast_stream, quality_stream
 
 # Environment variables with the database login, which keeps it out of the process list.
 LOGIN_VARIABLES = {"user": "LEDGERLOOM_DB_USER", "password": "LEDGERLOOM_DB_PASSWORD"}
 
+# The streams that need nothing but their arriving files, with the schema of those.
+STREAMS = {
+    "clean": ("raw_transactions", clean_stream),
+    "forecast": ("raw_transactions", forecast_stream),
+    "quality": ("raw_transactions", quality_stream),
+    "crawl": ("share_changes", crawl_stream),
+}
+
 
 def run_report(store: Store, options: argparse.Namespace) -> DataFrame:
     """Clean client JSON files and transaction workbooks, and replace all reports."""
@@ -59,8 +77,35 @@ def run_search(store: Store, options: argparse.Namespace) -> DataFrame:
     searches = store.spark.range(1).select(
         F.col("id").alias("query_id"), F.lit(options.text).alias("query_text")
     )
-    found = document_search.search_store(store.snapshot(), searches)
-    return found.select("path", "file_type").orderBy("path")
+    stored = store.snapshot()
+    if options.best:
+        found = document_search.search_store_ranked(stored, searches, options.best)
+        return found.select("hit_rank", "score", "path").orderBy("hit_rank")
+    if options.phrase:
+        found = document_search.search_store_phrases(stored, searches)
+        return found.select("path", "n_matches").orderBy("path")
+    return document_search.search_store(stored, searches).select("path", "file_type").sort("path")
+
+
+def run_upsert(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Merge newer crawl CSV files into the loaded file table and its index."""
+    with store.change() as change:
+        csv_files = read_data_files(store.spark, options.csv)
+        file_table.upsert_files(change, csv_files, Analyzer(change.read("stop_words")))
+    return change.read("file_outcomes").groupBy("outcome").count().orderBy("outcome")
+
+
+def run_merge(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Merge a Parquet delivery of raw transactions, and show the months that it changed."""
+    with store.change() as change:
+        months = deliveries.restate_months(change, store.spark.read.parquet(options.delivery))
+    return months.where(F.col("outcome") != "unchanged").orderBy("month")
+
+
+def run_stream(store: Store, options: argparse.Namespace) -> None:
+    """Process the Parquet files that have arrived in a folder since the last run."""
+    table, job = STREAMS[options.job]
+    catch_up(job(arriving(store.spark, options.inbox, table), store))
 
 
 def run_show(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -102,7 +147,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--csv", help="a folder of crawl CSV files; by default the store's own crawl")
     load.add_argument("--stop-words", help="a Parquet table of words; by default Spark's lists")
     load.add_argument("--jdbc-url", help="load into this database instead of the store")
-    command(run_search, "text")
+    kind = command(run_search, "text").add_mutually_exclusive_group()
+    kind.add_argument("--best", type=int, metavar="K", help="only the K most relevant files")
+    kind.add_argument("--phrase", action="store_true", help="the words must stand together")
+    command(run_upsert, "csv")
+    command(run_merge, "delivery")
+    command(run_stream, "inbox").add_argument("--job", choices=STREAMS, required=True)
     command(run_show, "table")
     command(run_compact, "table")
     return parser

@@ -89,8 +89,14 @@ def tier_revenue_without_placeholder(transactions: DataFrame, clients: DataFrame
 
 def avg_amount_by_age(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     """The mean amount per exact client age, every transaction weighing the same."""
-    aged = _client_totals(transactions, clients.where(F.col("age").isNotNull()), "inner")
-    return roll_up(aged, "age").select("age", "n_amounts", "avg_amount")
+    # The null age is dropped by an aggregate, as a filter on it would repeat the age's parsing.
+    return (
+        _client_totals(transactions, clients, "inner")
+        .groupBy("age")
+        .agg(*combined_measures(), F.count("age").alias("n_aged"))
+        .where(F.col("n_aged") > 0)
+        .select("age", "n_amounts", "avg_amount")
+    )
 
 
 def match_coverage(transactions: DataFrame, clients: DataFrame) -> DataFrame:

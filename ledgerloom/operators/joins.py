@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.sizing import fits_broadcast
 
+# Hot keys are cut so finely that a partition holds this many pieces, which evens out their hashes.
+PIECES_PER_PARTITION = 8
+
 
 def lookup_join(
     rows: DataFrame,
@@ -17,13 +20,12 @@ def lookup_join(
     how: str = "inner",
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `lookup` with few rows per key; `how` is 'inner', 'left' or 'left_semi'.
+    """Join `rows` to a `lookup` with few rows per key; `how` is 'inner' or any left join.
 
-    A lookup within the broadcast limit is broadcast. Otherwise each key with more rows than
-    one shuffle partition's fair share is split by a hash of the column `salt_by`, and only
-    those keys' lookup rows are repeated. `key_counts` (key, count) saves the pass that finds
-    them; the counts affect only the balance, never the result. To let null match null, join on
-    a struct of the key.
+    A lookup within the broadcast limit is broadcast. Otherwise each key that would fill much of
+    a shuffle partition is split by a hash of the column `salt_by`, and only those keys' lookup
+    rows are repeated. `key_counts` (key, count) saves the pass that finds them; the counts affect
+    only the balance, never the result. To let null match null, join on a struct of the key.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
@@ -52,8 +54,8 @@ def stored_matches(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
 
 
 def _hot_keys(key_counts: DataFrame, key: str) -> DataFrame:
-    """Keys that fill more than one partition. There are fewer of them than partitions."""
+    """Keys with more rows than one piece. However large the table, they are fewer than pieces."""
     partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_rows = key_counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(F.try_divide(F.col("count"), all_rows) * partitions)
+    salts = F.ceil(F.try_divide(F.col("count"), all_rows) * partitions * PIECES_PER_PARTITION)
     return key_counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import lookup_join, stored_matches
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.search import Index, match
 from ledgerloom.operators.text_analysis import ExactWords
 from ledgerloom.sources.scratch import materialize
@@ -64,14 +64,14 @@ def hourly_traffic(answered: DataFrame) -> DataFrame:
 
 
 def unmatched_terms(requests: DataFrame, analyzer: ExactWords, known: DataFrame) -> DataFrame:
-    """The lexemes of distinct requests that are absent from the `lexeme` column of `known`."""
+    """The lexemes of distinct requests that are not among the distinct `known` ones."""
     usage = F.struct(
         F.sha2("query_text", 256).alias("id"),
         F.count("*").alias("n_requests"),
         F.max("requested_at").alias("last_at"),
     )
     texts = requests.groupBy("query_text").agg(usage.alias("usage"))
-    asked = materialize(
+    asked = (
         analyzer.occurrences(texts, "usage", "query_text")
         .groupBy("usage", "lexeme")
         .agg(F.min("word").alias("word"))
@@ -82,5 +82,4 @@ def unmatched_terms(requests: DataFrame, analyzer: ExactWords, known: DataFrame)
             F.max("usage.last_at").alias("last_requested_at"),
         )
     )
-    found = stored_matches(known.select("lexeme").distinct(), asked, ["lexeme"])
-    return asked.join(found, "lexeme", "left_anti")
+    return asked.join(known, "lexeme", "left_anti")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-# The amount of stored data that one task handles comfortably.
+# The stored data that one task handles comfortably, and the least that is worth another task.
 TASK_BYTES = 128 * 2**20
+_SMALLEST_TASK_BYTES = 64 * 2**10
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -18,22 +19,24 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def cluster_by(table: DataFrame, key: str) -> DataFrame:
-    """Partition a table by a unique key, using all cores even if it is small."""
-    return table.repartition(_cores(table), key) if _is_small(table) else table.repartition(key)
+    """Partition a table by a unique key, over several cores even if it is small."""
+    tasks = _tasks_if_small(table)
+    return table.repartition(tasks, key) if tasks else table.repartition(key)
 
 
 def spread(table: DataFrame, key: str) -> DataFrame:
-    """Spread a few small files over all cores by a unique key, ahead of costly per-row work.
+    """Spread a few small files over the cores by a unique key, ahead of costly per-row work.
 
     A table that is read by many tasks anyway is not shuffled.
     """
-    is_narrow = _is_small(table) and 2 * len(table.inputFiles()) < _cores(table)
-    return table.repartition(_cores(table), key) if is_narrow else table
+    tasks = _tasks_if_small(table)
+    is_narrow = tasks and tasks > 2 * len(table.inputFiles())
+    return table.repartition(tasks, key) if is_narrow else table
 
 
-def _cores(table: DataFrame) -> int:
-    return table.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(table: DataFrame) -> bool:
-    return estimated_bytes(table) < _cores(table) * TASK_BYTES / 8
+def _tasks_if_small(table: DataFrame) -> int | None:
+    """How many tasks suit a table that Spark would give too few; None for a larger table."""
+    size, cores = estimated_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    if size >= cores * TASK_BYTES / 8:
+        return None
+    return min(cores, 2 + size // _SMALLEST_TASK_BYTES)

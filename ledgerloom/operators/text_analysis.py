@@ -1,6 +1,7 @@
 """From texts to lexemes with positions, for both stored files and searches."""
 
 import math
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from ledgerloom.sources.scratch import materialize
 # The bounds of the broadcast dictionary: a few megabytes, and 32 MB at the very most.
 COMMON_WORDS = 200_000
 COMMON_WORD_BYTES = 64
-# Beyond this stored size, the sample that a dictionary is learned from grows with the square root.
-WHOLLY_LEARNED_BYTES = 2**20
+# Texts of a smaller stored size need no dictionary. The sample that one is learned from starts
+# at this size and grows with the square root of theirs.
+DICTIONARY_FROM_BYTES = 2 * 2**20
 
 
 def split_words(texts: DataFrame, key: str, column: str) -> DataFrame:
@@ -64,38 +66,48 @@ class Analyzer(ExactWords):
 
     def __init__(self, stop_words: DataFrame, vocabulary: DataFrame | None = None):
         self.stop_words = stop_words.select("word")
-        self._dictionary = None
-        if vocabulary is not None:
-            self._dictionary = (
-                vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
-                .orderBy(F.desc("occurrences"), "word")
-                .limit(COMMON_WORDS)
-                .select("word", "lexeme")
-            )
+        self._vocabulary = vocabulary
+
+    @cached_property
+    def _stem(self) -> Column:
+        # A column that cannot be null keeps later joins from stemming again in a null filter.
+        return F.coalesce(lexeme(F.col("word")), F.lit(""))
 
     def tuned_to(self, files: DataFrame) -> "Analyzer":
-        """The same analysis, with a dictionary learned from enough of these files' contents."""
+        """The same analysis, with a dictionary learned from these files if that pays."""
         contents = files.select("file_id", "content")
-        share = min(1.0, math.sqrt(WHOLLY_LEARNED_BYTES / max(1, estimated_bytes(contents))))
+        size = estimated_bytes(contents)
+        if size <= DICTIONARY_FROM_BYTES:
+            return self
+        sample = contents.sample(math.sqrt(DICTIONARY_FROM_BYTES / size), seed=0)
         vocabulary = (
-            split_words(contents.sample(share, seed=0), "file_id", "content")
+            split_words(sample, "file_id", "content")
             .groupBy("word")
             .agg(F.count("*").alias("occurrences"))
             .where(F.col("occurrences") > 1)
-            .withColumn("lexeme", lexeme(F.col("word")))
+            .withColumn("lexeme", self._stem)
         )
         return Analyzer(self.stop_words, vocabulary)
 
     def occurrences(self, texts: DataFrame, key: str, column: str) -> DataFrame:
         """`(key, position, word, lexeme)` for every word that is not a stop word."""
-        marked = self._mark_stop_words(split_words(texts, key, column), salt_by=key)
-        kept = marked.where(F.col("is_stop").isNull()).drop("is_stop")
-        sources = [lexeme(F.col("word"))]
-        if self._dictionary is not None:
-            kept = kept.join(F.broadcast(self._dictionary), "word", "left")
-            sources.insert(0, F.col("lexeme"))
-        # A column that cannot be null keeps later joins from stemming again in a null filter.
-        return kept.withColumn("lexeme", F.coalesce(*sources, F.lit("")))
+        every_word = split_words(texts, key, column)
+        kept = lookup_join(every_word, self.stop_words, "word", salt_by=key, how="left_anti")
+        if self._vocabulary is None:
+            return kept.withColumn("lexeme", self._stem)
+        dictionary = (
+            self._vocabulary.where(F.octet_length("word") <= COMMON_WORD_BYTES)
+            .orderBy(F.desc("occurrences"), "word")
+            .limit(COMMON_WORDS)
+            .select("word", "lexeme")
+        )
+        looked_up = kept.join(F.broadcast(dictionary), "word", "left")
+        return looked_up.withColumn("lexeme", F.coalesce("lexeme", self._stem))
+
+    def lexemes(self, files: DataFrame) -> DataFrame:
+        """The distinct lexemes of the files, stemming each distinct word once."""
+        found = split_words(files, "file_id", "content").select("word").subtract(self.stop_words)
+        return found.select(self._stem.alias("lexeme")).distinct()
 
     def vocabulary(self, files: DataFrame) -> DataFrame:
         """Every distinct word of the files with its kind, lexeme and counts of uses and files."""
@@ -106,19 +118,16 @@ class Analyzer(ExactWords):
             .groupBy("word")
             .agg(F.sum("count").alias("occurrences"), F.count("*").alias("n_files"))
         )
-        word, counts_in_search = F.col("word"), F.col("is_stop").isNull()
-        return self._mark_stop_words(counts, salt_by="word").select(
+        listed = self.stop_words.distinct().withColumn("is_stop", F.lit(True))
+        is_searched = F.col("is_stop").isNull()
+        return counts.join(listed, "word", "left").select(
             "word",
-            F.when(counts_in_search, word_kind(word)).otherwise("stop").alias("kind"),
-            F.when(counts_in_search, lexeme(word)).alias("lexeme"),
+            F.when(is_searched, word_kind(F.col("word"))).otherwise("stop").alias("kind"),
+            F.when(is_searched, self._stem).alias("lexeme"),
             "occurrences",
             "n_files",
         )
 
-    def _mark_stop_words(self, rows: DataFrame, salt_by: str) -> DataFrame:
-        listed = self.stop_words.distinct().withColumn("is_stop", F.lit(True))
-        return lookup_join(rows, listed, "word", salt_by=salt_by, how="left")
-
 
 def with_text_vectors(files: DataFrame, analyzer: ExactWords) -> DataFrame:
     """Add `content_tsv`, each file's lexemes and positions spelled like 'вклад:1 тариф:3,5'."""

@@ -54,15 +54,6 @@ def valid_id(cell: Column) -> Column:
     return F.when(is_uuid(cell), strip(cell))
 
 
-def _parse_id_and_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {
-            "transaction_id": strip(F.col("transaction_id")),
-            "transaction_date": parse_timestamp(F.col("transaction_date")),
-        }
-    )
-
-
 def _parse_other_cells(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     handled = {*PARSED_COLUMNS, *order_by}
     texts = [name for name in columns.text_columns(rows) if name not in handled]
@@ -78,22 +69,30 @@ class MarkedTransactions:
     marked: DataFrame
     order_by: Sequence[str] = ("row_no",)
 
+    @property
+    def _with_reasons(self) -> DataFrame:
+        # Spark copies a column's expression into each filter that uses it, unless a generator
+        # made the column. This way a date is parsed once.
+        moment = F.explode(F.array(parse_timestamp(F.col("transaction_date"))))
+        reason = (
+            F.when(~is_uuid(F.col("transaction_id")), "invalid_id")
+            .when(F.col("repeat_of").isNotNull(), "duplicate")
+            .otherwise(date_fault(F.col("_moment")))
+        )
+        return self.marked.withColumn("_moment", moment).withColumn("reason", reason)
+
     @property
     def rows(self) -> DataFrame:
         """The clean rows."""
-        is_first = is_uuid(F.col("transaction_id")) & F.col("repeat_of").isNull()
-        first_rows = _parse_id_and_date(self.marked.where(is_first).drop("repeat_of"))
-        return _parse_other_cells(with_accepted_date(first_rows), self.order_by)
+        kept = self._with_reasons.where(F.col("reason").isNull()).withColumns(
+            {"transaction_id": strip(F.col("transaction_id")), "transaction_date": F.col("_moment")}
+        )
+        return _parse_other_cells(kept.drop("_moment", "reason", "repeat_of"), self.order_by)
 
     @property
     def rejected(self) -> DataFrame:
         """All other rows as delivered, with the `reason` of the first rule that each fails."""
-        reason = (
-            F.when(~is_uuid(F.col("transaction_id")), "invalid_id")
-            .when(F.col("repeat_of").isNotNull(), "duplicate")
-            .otherwise(date_fault(parse_timestamp(F.col("transaction_date"))))
-        )
-        return self.marked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+        return self._with_reasons.where(F.col("reason").isNotNull()).drop("_moment")
 
 
 class CleanTransactions:
@@ -113,7 +112,12 @@ class CleanTransactions:
     @cached_property
     def first_rows(self) -> DataFrame:
         """The first row of each valid id, parsed, whether or not its date is accepted."""
-        keyed = _parse_id_and_date(self._raw.where(self._has_valid_id))
+        keyed = self._raw.where(self._has_valid_id).withColumns(
+            {
+                "transaction_id": strip(F.col("transaction_id")),
+                "transaction_date": parse_timestamp(F.col("transaction_date")),
+            }
+        )
         first = keep_first(keyed, ["transaction_id"], self._order_by)
         return _parse_other_cells(first, self._order_by)
 

@@ -11,12 +11,28 @@ from ledgerloom.sources.folders import read_data_files
 from ledgerloom.sources.store import Snapshot, Store
 
 
+def _terms(stored: Snapshot, searches: DataFrame) -> DataFrame:
+    return Analyzer(stored.read("stop_words")).terms(searches)
+
+
 def search_store(stored: Snapshot, searches: DataFrame) -> DataFrame:
     """The stored files that hold every term of each `(query_id, query_text)` search."""
-    terms = Analyzer(stored.read("stop_words")).terms(searches)
+    terms = _terms(stored, searches)
     return search.matching_files(terms, open_index(stored, terms), stored.read("files"))
 
 
+def search_store_ranked(stored: Snapshot, searches: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` most relevant stored files for each search."""
+    terms, lengths = _terms(stored, searches), search.file_lengths(stored.read("postings"))
+    return search.rank_matches(terms, open_index(stored, terms), stored.read("files"), lengths, k)
+
+
+def search_store_phrases(stored: Snapshot, searches: DataFrame) -> DataFrame:
+    """The stored files that hold each search as a phrase."""
+    terms, paths = _terms(stored, searches), stored.read("files").select("file_id", "path")
+    return search.match_phrases(terms, open_index(stored, terms)).join(paths, "file_id")
+
+
 def load_and_search(store: Store, searches: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Load and index the store's crawl CSV, and replace the table `search_results`."""
     with store.change() as change:

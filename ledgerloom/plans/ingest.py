@@ -1,5 +1,7 @@
 """From delivered files and raw rows to stored clean tables and exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.clients import CLIENT_COLUMNS, CleanClients
@@ -16,26 +18,32 @@ from ledgerloom.sources.store import Change
 from ledgerloom.sources.workbooks import WORKBOOK_ORDER, read_workbooks
 
 
-def ingest_clients(change: Change, folder: str) -> None:
-    """Store a folder of JSON files as `clients`, `client_audit` and `rejected_client_files`."""
-    files = read_client_files(read_data_files(change.spark, folder))
+def ingest_clients(change: Change, folder: str, optional: Sequence[str] = ()) -> None:
+    """Store JSON files as `clients`, with `client_audit` and `rejected_client_files`.
+
+    `optional` names further keys to keep.
+    """
+    files = read_client_files(read_data_files(change.spark, folder), optional)
     clean = CleanClients(files.records, CLIENT_FILE_ORDER)
     change.replace_all(
         {
-            "clients": clean.rows.select(*CLIENT_COLUMNS, *CLIENT_FILE_ORDER),
+            "clients": clean.rows.select(*CLIENT_COLUMNS, *optional, *CLIENT_FILE_ORDER),
             "client_audit": clean.audit,
             "rejected_client_files": files.rejected,
         }
     )
 
 
-def ingest_transactions(change: Change, folder: str) -> None:
-    """Store a folder of workbooks as `transactions`, with its audit, rejects and frequencies."""
-    files = read_workbooks(read_data_files(change.spark, folder))
+def ingest_transactions(change: Change, folder: str, optional: Sequence[str] = ()) -> None:
+    """Store workbooks as `transactions`, with its audit, rejected files and frequencies.
+
+    `optional` names further columns to keep.
+    """
+    files = read_workbooks(read_data_files(change.spark, folder), optional=optional)
     clean = CleanTransactions(files.records, WORKBOOK_ORDER)
     change.replace_all(
         {
-            "transactions": clean.rows.select(*TRANSACTION_COLUMNS, *WORKBOOK_ORDER),
+            "transactions": clean.rows.select(*TRANSACTION_COLUMNS, *optional, *WORKBOOK_ORDER),
             "transaction_audit": clean.audit,
             "rejected_workbooks": files.rejected,
         }

@@ -9,7 +9,6 @@ from ledgerloom.plans import ingest
 from ledgerloom.queries import inputs
 from ledgerloom.sources.json_records import read_json_records
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.tables import read_table
 
 
 def clean_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def audit_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction audit per delivery day, to see when the source's quality changed."""
-    raw = read_table(spark, data_dir, "raw_transactions")
+    raw = inputs.raw_transactions(spark, data_dir)
     dated = raw.withColumn("delivery_date", F.col("received_at").cast("date"))
     return CleanTransactions(dated).audit_by("delivery_date")
 
@@ -66,7 +65,7 @@ def quarantine_transactions(
 ) -> DataFrame:
     """Store the clean and the dropped rows together, and list the dropped ones with reasons."""
     with inputs.output_store(spark, output).change() as change:
-        ingest.clean_with_quarantine(change, read_table(spark, data_dir, "raw_transactions"))
+        ingest.clean_with_quarantine(change, inputs.raw_transactions(spark, data_dir))
     return change.read("quarantine").select(
         "row_no",
         "reason",

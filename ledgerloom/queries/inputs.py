@@ -11,14 +11,19 @@ from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 
 
+def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw transaction rows, ready to be parsed on all cores."""
+    return spread(read_table(spark, data_dir, "raw_transactions"), "row_no")
+
+
 def client_cleaning(spark: SparkSession, data_dir: str) -> CleanClients:
     """The cleaning of `raw_clients`: its rows, audit and repair log."""
     return CleanClients(read_table(spark, data_dir, "raw_clients"))
 
 
 def transaction_cleaning(spark: SparkSession, data_dir: str) -> CleanTransactions:
-    """The cleaning of `raw_transactions`: its rows, audit, frequencies and rejected rows."""
-    return CleanTransactions(spread(read_table(spark, data_dir, "raw_transactions"), "row_no"))
+    """The cleaning of `raw_transactions`: its rows, audit, frequencies and id conflicts."""
+    return CleanTransactions(raw_transactions(spark, data_dir))
 
 
 def clients(spark: SparkSession, data_dir: str) -> DataFrame:

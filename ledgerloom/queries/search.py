@@ -107,7 +107,7 @@ def search_log_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that people search for but no stored text contains."""
     analyzer = inputs.analyzer(spark, data_dir)
-    known = analyzer.vocabulary(_files(spark, data_dir))
+    known = analyzer.lexemes(_files(spark, data_dir))
     return search_log.unmatched_terms(_requests(spark, data_dir), analyzer, known)
 
 

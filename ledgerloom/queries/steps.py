@@ -43,8 +43,8 @@ def uuid_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_valid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trimmed rows that have a valid transaction id."""
-    return nullify_blanks(spark, data_dir).where(identifiers.is_uuid(F.col("transaction_id")))
+    """The raw rows that have a valid transaction id."""
+    return _raw_cells(spark, data_dir).where(identifiers.is_uuid(F.col("transaction_id")))
 
 
 def id_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

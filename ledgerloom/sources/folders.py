@@ -13,7 +13,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.formats.limits import LARGEST_BODY
@@ -50,17 +50,13 @@ class FolderTree:
         cores = self._spark.sparkContext.defaultParallelism
         pending = self._spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
         while True:
-            seen = Observation()
-            entries = materialize(
-                pending.mapInArrow(walk, _ENTRIES_DDL).observe(
-                    seen,
-                    F.count(F.when(F.col("is_folder"), 1)).alias("folders"),
-                    F.sum(F.col("size_bytes") + OPEN_COST_BYTES).alias("work_bytes"),
-                )
-            )
-            self._work_bytes += seen.get["work_bytes"] or 0
+            entries = materialize(pending.mapInArrow(walk, _ENTRIES_DDL))
+            folders, work_bytes = entries.agg(
+                F.count_if("is_folder"), F.sum(F.col("size_bytes") + OPEN_COST_BYTES)
+            ).first()
+            self._work_bytes += work_bytes or 0
             yield entries.where(~F.col("is_folder"))
-            if not (folders := seen.get["folders"]):
+            if not folders:
                 return
             tasks = min(folders, max(cores, 10 * folders // folders_per_task))
             pending = entries.where("is_folder").select("path").repartition(tasks, "path")
@@ -71,28 +67,19 @@ class FolderTree:
         Filters on `path` apply before any file is opened. Files that fail the condition `opened`
         keep their row but are not read.
         """
-        storage, prefix = self._storage, self._prefix
-
-        @F.arrow_udf("binary")
-        def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for paths in batches:
-                bodies, size = [], 0
-                for path in paths.to_pylist():
-                    if size >= _BATCH_BYTES:
-                        yield pa.array(bodies, pa.binary())
-                        bodies, size = [], 0
-                    bodies.append(path and _read(storage, prefix + path))
-                    size += len(bodies[-1] or b"")
-                yield pa.array(bodies, pa.binary())
-
         tasks = max(self._spark.sparkContext.defaultParallelism, self._work_bytes // TASK_BYTES)
         to_read = F.col("path") if opened is None else F.when(opened, F.col("path"))
         spread_out = self.listing.select("path").repartition(tasks, "path")
-        return spread_out.withColumn("body", read_bodies(to_read))
+        return spread_out.withColumn("body", _body_of(to_read, self._storage, self._prefix))
 
 
 def read_data_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files of a folder without the markers and checksums that a Spark writer leaves."""
+    """One file, or those of a folder without the markers and checksums that Spark leaves there."""
+    storage, prefix = open_storage(spark, root)
+    if (single := storage.get_file_info(prefix.rstrip("/"))).is_file:
+        path = spark.range(1, numPartitions=1).select(F.lit(single.base_name).alias("path"))
+        folder = single.path.removesuffix(single.base_name)
+        return path.withColumn("body", _body_of(F.col("path"), storage, folder))
     is_bookkeeping = F.col("path").rlike(r"(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)\z")
     return FolderTree(spark, root).files().where(~is_bookkeeping)
 
@@ -140,6 +127,24 @@ def _children(storage: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
         return []
 
 
+def _body_of(path: Column, storage: fs.FileSystem, prefix: str) -> Column:
+    """The bytes of the file at a relative path, passed on in batches of a bounded size."""
+
+    @F.arrow_udf("binary")
+    def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for names in batches:
+            bodies, size = [], 0
+            for name in names.to_pylist():
+                if size >= _BATCH_BYTES:
+                    yield pa.array(bodies, pa.binary())
+                    bodies, size = [], 0
+                bodies.append(name and _read(storage, prefix + name))
+                size += len(bodies[-1] or b"")
+            yield pa.array(bodies, pa.binary())
+
+    return read_bodies(path)
+
+
 def _read(storage: fs.FileSystem, path: str) -> bytes | None:
     """A file's bytes, or None if it is gone, forbidden or too large. Other faults are retried."""
     try:

@@ -82,4 +82,5 @@ def as_if_huge(configure, monkeypatch) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr("ledgerloom.operators.ordering.SINGLE_TASK_BYTES", -1)
     monkeypatch.setattr("ledgerloom.operators.sizing.TASK_BYTES", 0)
+    monkeypatch.setattr("ledgerloom.operators.text_analysis.DICTIONARY_FROM_BYTES", 2000)
     monkeypatch.setattr("ledgerloom.plans.index.MOST_FILTERED_LEXEMES", 0)

@@ -73,7 +73,7 @@ def test_xlsx_dates_counted_from_1904():
 def test_xlsx_formula_filled_across_cells():
     first = '<c><f t="shared" si="0">LOG10(Z1)+$B$1+$C2&amp;"A1"</f></c>'
     body = xlsx_of(sheet([first], [None, '<c><f t="shared" si="0"/></c>']))
-    assert _cells(body, True)[1] == '=LOG10(AA2)+$B$1+$C3&"A1"'
+    assert _cells(body, True) == ['=LOG10(Z1)+$B$1+$C2&"A1"', None, '=LOG10(AA2)+$B$1+$C3&"A1"']
 
 
 def test_pdf_strings_kerning_and_line_operators():

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.operators.transactions import TRANSACTION_COLUMNS
+from ledgerloom.plans import ingest
 from ledgerloom.plans.analytics_report import run_analytics
 from ledgerloom.queries.cleaning import export_clean_json
 from ledgerloom.queries.sql import sql_for
@@ -13,7 +15,7 @@ from ledgerloom.sources.crawl_csv import read_crawl_files, write_crawl_csv
 from ledgerloom.sources.folders import read_data_files
 from ledgerloom.sources.workbooks import read_workbooks
 from tests.brute_force import files
-from tests.builders import bodies, write_tables, write_tree
+from tests.builders import bodies, sheet, uuid_of, write_tables, write_tree, xlsx_of
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
 READERS = {
@@ -37,6 +39,17 @@ def test_records_of_a_folder(spark, data_dir, odd_dir, table, tmp_path):
         assert reasons.keys() == without_records - ACCEPTED_WITHOUT_RECORDS
 
 
+def test_single_files_with_further_columns(store, tmp_path):
+    sale = [uuid_of(1), None, "2025-01-05 10:00:00", *[None] * 5, " urgent "]
+    workbook = xlsx_of(sheet([*TRANSACTION_COLUMNS, "note"], sale))
+    root = write_tree(tmp_path, {"c.json": b'[{"office": "North"}]', "t.xlsx": workbook})
+    with store.change() as change:
+        ingest.ingest_clients(change, f"{root}/c.json", ["office"])
+        ingest.ingest_transactions(change, f"{root}/t.xlsx", ["note", "absent"])
+    assert_rows(store.read("clients").select("office", "source_path"), [("North", "c.json")])
+    assert_rows(store.read("transactions").select("note", "absent"), [("urgent", None)])
+
+
 def test_crawl_csv_keeps_every_character(spark, tmp_path):
     values = ["", " ", '"', '""', "\\", '\\"', "a,b", "#x", "a\nb", "a\r\nb", "a\rb", "\0", "📎 я"]
     rows = [(value, value, value) for value in values]

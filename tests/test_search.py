@@ -46,6 +46,11 @@ def test_text_vectors(spark, data_dir, corpus):
     assert_rows(search.text_vectors(spark, data_dir), _vector_rows(corpus))
 
 
+def test_a_learned_dictionary_changes_no_vector(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.text_analysis.DICTIONARY_FROM_BYTES", 10_000)
+    assert_rows(search.text_vectors(spark, sample_dir), _vector_rows(texts.corpus_of(sample_dir)))
+
+
 def test_a_stored_vocabulary_of_any_size_changes_no_vector(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("ledgerloom.operators.text_analysis.COMMON_WORDS", 3)
     files, stop_words = (read_table(spark, odd_dir, name) for name in ("file_texts", "stop_words"))
