@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from ledgerloom.formats.pdf_fonts import Font
@@ -12,6 +12,7 @@ from ledgerloom.formats.pdf_objects import Document, values
 WORD_GAP = 0.1
 
 _IDENTITY = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
+_DISTANCES = {"TL": "leading", "Tc": "letter_spacing", "Tw": "word_spacing"}
 
 
 class Run(NamedTuple):
@@ -29,96 +30,110 @@ class _Pen:
     """The part of the graphics state that places text."""
 
     page_matrix: tuple = _IDENTITY
+    line_matrix: tuple = _IDENTITY
+    advance: float = 0.0
     font: Font | None = None
     size: float = 0.0
     leading: float = 0.0
     letter_spacing: float = 0.0
     word_spacing: float = 0.0
 
-
-def page_runs(body: bytes) -> list[list[Run]]:
-    """For each page in order, its runs in drawing order."""
-    document, fonts, pages = Document(body), {}, []
-    for content, resources in document.pages():
-        runs: list[Run] = []
-        for run, is_measured in _draw(document, fonts, content, resources, _Pen(), ()):
-            last = runs[-1] if runs and is_measured else None
-            if last and math.dist((last.x_end, last.y), (run.x, run.y)) < WORD_GAP * run.size:
-                runs[-1] = last._replace(x_end=run.x_end, text=last.text + run.text)
+    def apply(self, operator: str, operands: list) -> None:
+        """Follow an operator that moves the pen or sets a distance; ignore any other."""
+        if operator in _DISTANCES:
+            setattr(self, _DISTANCES[operator], operands[0])
+        elif operator == "cm":
+            self.page_matrix = _multiply(operands, self.page_matrix)
+        elif operator in ("BT", "Tm"):
+            self.line_matrix, self.advance = tuple(operands) or _IDENTITY, 0.0
+        elif operator in ("Td", "TD", "T*", "'", '"'):
+            right, up = operands if operator in ("Td", "TD") else (0.0, -self.leading)
+            self.line_matrix, self.advance = _shift(self.line_matrix, right, up), 0.0
+            self.leading = -up if operator == "TD" else self.leading
+
+    def show(self, pieces: list[bytes | float]) -> Run:
+        """Draw strings, with the kerning numbers between them."""
+        a, _, c, d, x, y = _multiply(_shift(self.line_matrix, self.advance, 0.0), self.page_matrix)
+        texts, width = [], 0.0
+        for piece in pieces:
+            if isinstance(piece, bytes):
+                text, ems = self.font.show(piece)
+                width += len(text) * self.letter_spacing + text.count(" ") * self.word_spacing
             else:
-                runs.append(run)
-        pages.append(runs)
-    return pages
-
-
-def _draw(
-    document: Document, fonts: dict, content: bytes, resources: dict, pen: _Pen, open_forms: tuple
-) -> Iterator[tuple[Run, bool]]:
-    """Each shown string, and whether its distance from the one before is known exactly."""
-    saved, operands, line, advance = [], [], _IDENTITY, 0.0
-    for operator, _ in values(content):
-        if not isinstance(operator, str) or operator.startswith("/"):
-            operands.append(operator)
-            continue
-        match operator, *operands:
-            case ["q"]:
+                ems = -piece / 1000
+                text = " " if ems >= WORD_GAP else ""
+            texts.append(text)
+            width += ems * self.size
+        self.advance += width
+        return Run(x, y, x + a * width, abs(self.size) * math.hypot(c, d), "".join(texts))
+
+
+@dataclass
+class _Page:
+    """Collects one page's runs. `fonts` is shared by the pages of a document."""
+
+    document: Document
+    fonts: dict[int, Font]
+    runs: list[Run] = field(default_factory=list)
+    open_forms: set[int] = field(default_factory=set)
+
+    def draw(self, content: bytes, resources: dict, pen: _Pen) -> list[Run]:
+        """Follow a content stream, and return all runs so far."""
+        saved = []
+        for operator, operands in _operations(content):
+            if operator == "q":
                 saved.append(replace(pen))
-            case ["Q"] if saved:
+            elif operator == "Q" and saved:
                 pen = saved.pop()
-            case ["cm", *matrix]:
-                pen.page_matrix = _multiply(matrix, pen.page_matrix)
-            case ["Tf", name, size]:
-                font = document.get(document.get(resources, "/Font", {}), name)
-                if id(font) not in fonts:
-                    fonts[id(font)] = Font(document, font or {})
-                pen.font, pen.size = fonts[id(font)], size
-            case ["TL", leading]:
-                pen.leading = leading
-            case ["Tc", spacing]:
-                pen.letter_spacing = spacing
-            case ["Tw", spacing]:
-                pen.word_spacing = spacing
-            case ["BT" | "Tm", *matrix]:
-                line, advance = matrix or _IDENTITY, 0.0
-            case ["Td" | "TD", right, up]:
-                line, advance = _shift(line, right, up), 0.0
-                pen.leading = -up if operator == "TD" else pen.leading
-            case ["T*" | "'" | '"', *_]:
-                line, advance = _shift(line, 0.0, -pen.leading), 0.0
-            case ["Do", name]:
-                form = document.get(document.get(resources, "/XObject", {}), name, {})
-                if form.get("/Subtype") == "/Form" and id(form) not in open_forms:
-                    placed = _multiply(document.get(form, "/Matrix", _IDENTITY), pen.page_matrix)
-                    yield from _draw(
-                        document,
-                        fonts,
-                        document.data(form),
-                        document.get(form, "/Resources", resources),
-                        replace(pen, page_matrix=placed),
-                        (*open_forms, id(form)),
-                    )
-        if operator in ("Tj", "TJ", "'", '"'):
-            text, width = _measure(pen, operands[-1] if operator == "TJ" else operands[-1:])
-            a, _, c, d, x, y = _multiply(_shift(line, advance, 0.0), pen.page_matrix)
-            run = Run(x, y, x + a * width, abs(pen.size) * math.hypot(c, d), text)
-            yield run, pen.font.has_widths or advance != 0
-            advance += width
-        operands = []
-
-
-def _measure(pen: _Pen, pieces: list[bytes | float]) -> tuple[str, float]:
-    """The text and width of strings with the kerning numbers between them."""
-    texts, width = [], 0.0
-    for piece in pieces:
-        if isinstance(piece, bytes):
-            text, ems = pen.font.show(piece)
-            width += len(text) * pen.letter_spacing + text.count(" ") * pen.word_spacing
+            elif operator == "Tf":
+                pen.font, pen.size = self._font(resources, operands[0]), operands[1]
+            elif operator == "Do":
+                self._draw_form(resources, operands[0], pen)
+            pen.apply(operator, operands)
+            if operator in ("Tj", "TJ", "'", '"'):
+                self._show(pen, operands[-1] if operator == "TJ" else operands[-1:])
+        return self.runs
+
+    def _show(self, pen: _Pen, pieces: list[bytes | float]) -> None:
+        # Without the font's widths, only a pen that has not been moved is known to continue a run.
+        is_measured = pen.font.has_widths or pen.advance != 0
+        run, last = pen.show(pieces), self.runs[-1] if self.runs and is_measured else None
+        if last and math.dist((last.x_end, last.y), (run.x, run.y)) < WORD_GAP * run.size:
+            self.runs[-1] = last._replace(x_end=run.x_end, text=last.text + run.text)
+        else:
+            self.runs.append(run)
+
+    def _font(self, resources: dict, name: str) -> Font:
+        font = self.document.get(self.document.get(resources, "/Font", {}), name)
+        if id(font) not in self.fonts:
+            self.fonts[id(font)] = Font(self.document, font or {})
+        return self.fonts[id(font)]
+
+    def _draw_form(self, resources: dict, name: str, pen: _Pen) -> None:
+        get = self.document.get
+        form = get(get(resources, "/XObject", {}), name, {})
+        if form.get("/Subtype") == "/Form" and id(form) not in self.open_forms:
+            placed = _multiply(get(form, "/Matrix", _IDENTITY), pen.page_matrix)
+            own_resources = get(form, "/Resources", resources)
+            self.open_forms.add(id(form))
+            self.draw(self.document.data(form), own_resources, replace(pen, page_matrix=placed))
+            self.open_forms.remove(id(form))
+
+
+def page_runs(body: bytes) -> list[list[Run]]:
+    """For each page in order, its runs in drawing order."""
+    document, fonts = Document(body), {}
+    return [_Page(document, fonts).draw(*page, _Pen()) for page in document.pages()]
+
+
+def _operations(content: bytes) -> Iterator[tuple[str, list]]:
+    operands = []
+    for value, _ in values(content):
+        if isinstance(value, str) and not value.startswith("/"):
+            yield value, operands
+            operands = []
         else:
-            ems = -piece / 1000
-            text = " " if ems >= WORD_GAP else ""
-        texts.append(text)
-        width += ems * pen.size
-    return "".join(texts), width
+            operands.append(value)
 
 
 def _shift(matrix: tuple, right: float, up: float) -> tuple:

@@ -8,7 +8,8 @@ from ledgerloom.operators.sizing import cluster_by
 from ledgerloom.operators.text_analysis import ExactWords
 
 _WORD = f"{WORD_CHARACTER}++"
-_HOST = r"(?:[a-z0-9]++(?:-++[a-z0-9]++)*+\.(?=[a-z0-9]))++[a-z]{2,}+"
+# A host name has at most 127 labels of 63 characters; the bounds also keep matching linear.
+_HOST = r"(?:[a-z0-9][a-z0-9-]{0,62}+\.(?=[a-z0-9])){1,126}+[a-z]{2,63}+"
 _URL_TAIL = r"(?:[.,;:!?)]*+[^\p{Z}\s<>\"«».,;:!?)])*+"
 _PATH_PART = rf"[._]?{_WORD}(?:[._-]{_WORD})*+"
 

@@ -1,5 +1,7 @@
 """The whole analytics job: from two input folders to every report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,40 +35,50 @@ def write_reports(change: Change) -> None:
     """Replace every report and all chart data over the stored `clients` and `transactions`."""
     clients = change.read("clients").select(*CLIENT_COLUMNS)
     transactions = change.read("transactions").select(*TRANSACTION_COLUMNS)
+    builders = {
+        "table_profile": lambda: profile_clean_tables(transactions, clients),
+        "tier_revenue": lambda: client_reports.revenue_by_wealth_tier(transactions, clients),
+        "avg_amount_by_age": lambda: client_reports.avg_amount_by_age(transactions, clients),
+        "amount_histogram": lambda: profiling.histogram(transactions, "amount"),
+        "revenue_by_named_service": lambda: reports.revenue_by_named_service(transactions),
+    }
+
+    def write(name: str) -> None:
+        change.replace(name, builders[name]())
+
+    side_by_side(
+        change.spark,
+        partial(store_kpis, change, transactions, clients),
+        partial(store_forecast, change, transactions),
+        *(partial(write, name) for name in builders),
+    )
+
+
+def store_kpis(change: Change, transactions: DataFrame, clients: DataFrame) -> DataFrame:
+    """Replace `kpi_summary` and `latest_month_transactions`, and return the former."""
+    kpis = Kpis(transactions, clients)
+    change.replace_all(
+        {"kpi_summary": kpis.summary, "latest_month_transactions": kpis.latest_month_rows}
+    )
+    return change.read("kpi_summary")
 
-    def write_kpis() -> None:
-        kpis = Kpis(transactions, clients)
-        change.replace_all(
-            {"kpi_summary": kpis.summary, "latest_month_transactions": kpis.latest_month_rows}
-        )
 
-    def write_client_reports() -> None:
-        profiled = {
+def store_forecast(change: Change, transactions: DataFrame) -> DataFrame:
+    """Replace `forecast`, `monthly_stats` and `forecast_series`, and return the first."""
+    forecast = Forecast(change.replace("monthly_stats", monthly_stats(transactions)))
+    change.replace_all({"forecast": forecast.next_month, "forecast_series": forecast.chart})
+    return change.read("forecast")
+
+
+def profile_clean_tables(transactions: DataFrame, clients: DataFrame) -> DataFrame:
+    """The column profiles of the two clean tables and of their join."""
+    return profiling.profile_tables(
+        {
             "clean_clients": clients,
             "clean_transactions": transactions,
             "enrich_transactions": client_reports.enrich(transactions, clients),
         }
-        change.replace_all(
-            {
-                "table_profile": profiling.profile_tables(profiled),
-                "tier_revenue": client_reports.revenue_by_wealth_tier(transactions, clients),
-                "avg_amount_by_age": client_reports.avg_amount_by_age(transactions, clients),
-            }
-        )
-
-    def write_charts() -> None:
-        change.replace_all(
-            {
-                "amount_histogram": profiling.histogram(transactions, "amount"),
-                "revenue_by_named_service": reports.revenue_by_named_service(transactions),
-            }
-        )
-
-    def write_forecast() -> None:
-        forecast = Forecast(change.replace("monthly_stats", monthly_stats(transactions)))
-        change.replace_all({"forecast": forecast.next_month, "forecast_series": forecast.chart})
-
-    side_by_side(change.spark, write_kpis, write_client_reports, write_charts, write_forecast)
+    )
 
 
 def headline_figures(stored: Snapshot) -> DataFrame:

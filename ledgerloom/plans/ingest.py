@@ -4,13 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators.clients import CLIENT_COLUMNS, CleanClients
+from ledgerloom.operators.clients import CleanClients
+from ledgerloom.operators.decoding import ParsedFiles
 from ledgerloom.operators.profiling import rank_values, value_counts
-from ledgerloom.operators.transactions import (
-    CATEGORY_COLUMNS,
-    TRANSACTION_COLUMNS,
-    CleanTransactions,
-)
+from ledgerloom.operators.transactions import CATEGORY_COLUMNS, CleanTransactions
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.client_json import CLIENT_FILE_ORDER, read_client_files
 from ledgerloom.sources.folders import read_data_files
 from ledgerloom.sources.json_records import write_json_records
@@ -18,38 +16,45 @@ from ledgerloom.sources.store import Change
 from ledgerloom.sources.workbooks import WORKBOOK_ORDER, read_workbooks
 
 
-def ingest_clients(change: Change, folder: str, optional: Sequence[str] = ()) -> None:
-    """Store JSON files as `clients`, with `client_audit` and `rejected_client_files`.
+def ingest_clients(change: Change, source: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Clean and store a JSON file or a folder of them. `optional` names further keys to keep."""
+    files = read_client_files(read_data_files(change.spark, source), optional)
+    records = accept(change, files, "rejected_client_files")
+    return store_clients(change, CleanClients(records, CLIENT_FILE_ORDER))
+
+
+def ingest_transactions(change: Change, source: str, optional: Sequence[str] = ()) -> DataFrame:
+    """Clean and store a workbook or a folder of them. `optional` names further columns to keep."""
+    files = read_workbooks(read_data_files(change.spark, source), optional=optional)
+    records = accept(change, files, "rejected_workbooks")
+    return store_transactions(change, CleanTransactions(records, WORKBOOK_ORDER))
+
+
+def accept(change: Change, files: ParsedFiles, rejects_table: str) -> DataFrame:
+    """List the rejected files with their reasons in a table, and return the others' records."""
+    change.replace(rejects_table, files.rejected)
+    return files.records
+
+
+def store_clients(change: Change, clean: CleanClients) -> DataFrame:
+    """Replace `clients` and `client_audit`, and return the former."""
+    change.replace_all({"clients": clean.rows, "client_audit": clean.audit})
+    return change.read("clients")
 
-    `optional` names further keys to keep.
-    """
-    files = read_client_files(read_data_files(change.spark, folder), optional)
-    clean = CleanClients(files.records, CLIENT_FILE_ORDER)
-    change.replace_all(
-        {
-            "clients": clean.rows.select(*CLIENT_COLUMNS, *optional, *CLIENT_FILE_ORDER),
-            "client_audit": clean.audit,
-            "rejected_client_files": files.rejected,
-        }
-    )
 
+def store_transactions(change: Change, clean: CleanTransactions) -> DataFrame:
+    """Replace `transactions`, `transaction_audit` and `category_frequencies`; return the first."""
 
-def ingest_transactions(change: Change, folder: str, optional: Sequence[str] = ()) -> None:
-    """Store workbooks as `transactions`, with its audit, rejected files and frequencies.
+    def write_rows_and_frequencies() -> None:
+        counts = value_counts(change.replace("transactions", clean.rows), CATEGORY_COLUMNS)
+        change.replace("category_frequencies", rank_values(counts))
 
-    `optional` names further columns to keep.
-    """
-    files = read_workbooks(read_data_files(change.spark, folder), optional=optional)
-    clean = CleanTransactions(files.records, WORKBOOK_ORDER)
-    change.replace_all(
-        {
-            "transactions": clean.rows.select(*TRANSACTION_COLUMNS, *optional, *WORKBOOK_ORDER),
-            "transaction_audit": clean.audit,
-            "rejected_workbooks": files.rejected,
-        }
+    side_by_side(
+        change.spark,
+        write_rows_and_frequencies,
+        lambda: change.replace("transaction_audit", clean.audit),
     )
-    counts = value_counts(change.read("transactions"), CATEGORY_COLUMNS)
-    change.replace("category_frequencies", rank_values(counts))
+    return change.read("transactions")
 
 
 def clean_with_quarantine(change: Change, raw: DataFrame) -> None:

@@ -3,22 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import client_reports, profiling
-from ledgerloom.operators.transactions import CATEGORY_COLUMNS, CleanTransactions
+from ledgerloom.operators import profiling
+from ledgerloom.operators.clients import CLIENT_COLUMNS
+from ledgerloom.operators.transactions import (
+    CATEGORY_COLUMNS,
+    TRANSACTION_COLUMNS,
+    CleanTransactions,
+)
 from ledgerloom.plans import ingest
+from ledgerloom.plans.analytics_report import profile_clean_tables
 from ledgerloom.queries import inputs
 from ledgerloom.sources.json_records import read_json_records
 from ledgerloom.sources.scratch import materialize
 
 
-def clean_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validated, typed row per client, from its first raw record."""
-    return inputs.clients(spark, data_dir)
+def clean_clients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One validated, typed row per client, stored together with the audit."""
+    with inputs.output_store(spark, output).change() as change:
+        stored = ingest.store_clients(change, inputs.client_cleaning(spark, data_dir))
+    return stored.select(*CLIENT_COLUMNS)
 
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One validated, typed row per transaction, from its first raw row."""
-    return inputs.transactions(spark, data_dir)
+def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One validated, typed row per transaction, stored with the audit and category frequencies."""
+    with inputs.output_store(spark, output).change() as change:
+        stored = ingest.store_transactions(change, inputs.transaction_cleaning(spark, data_dir))
+    return stored.select(*TRANSACTION_COLUMNS)
 
 
 def audit_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +61,7 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, filled and missing counts of every column in the clean and joined tables."""
     transactions, clients = map(materialize, inputs.transactions_and_clients(spark, data_dir))
-    return profiling.profile_tables(
-        {
-            "clean_clients": clients,
-            "clean_transactions": transactions,
-            "enrich_transactions": client_reports.enrich(transactions, clients),
-        }
-    )
+    return profile_clean_tables(transactions, clients)
 
 
 def quarantine_transactions(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.models import daily_demand, robust_trend
 from ledgerloom.operators import forecast
 from ledgerloom.operators.forecast import Forecast
+from ledgerloom.plans.analytics_report import store_forecast
 from ledgerloom.queries import inputs
 
 
@@ -18,9 +19,10 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return Forecast.of(inputs.transactions(spark, data_dir)).trend
 
 
-def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month's transaction count and revenue by the monthly trend."""
-    return Forecast.of(inputs.transactions(spark, data_dir)).next_month
+def forecast_next_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Next month's transaction count and revenue, stored with the monthly series behind them."""
+    with inputs.output_store(spark, output).change() as change:
+        return store_forecast(change, inputs.transactions(spark, data_dir))
 
 
 def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import client_reports, profiling, reports
-from ledgerloom.operators.kpis import Kpis
+from ledgerloom.plans.analytics_report import store_kpis
 from ledgerloom.queries import inputs
 from ledgerloom.sources.scratch import materialize
 
 
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard key figures as one table of metric, item and value."""
-    return Kpis(*inputs.transactions_and_clients(spark, data_dir)).summary
+def kpi_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The standard key figures as metric, item and value, stored with the latest month's rows."""
+    transactions, clients = inputs.transactions_and_clients(spark, data_dir)
+    with inputs.output_store(spark, output).change() as change:
+        return store_kpis(change, materialize(transactions), clients)
 
 
 def top_services_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:

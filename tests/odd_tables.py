@@ -118,6 +118,7 @@ _TEXTS = [
     (11, "g.txt", "txt", "the of — !"),
     (12, "long.txt", "txt", "loans deposits " * 10_000 + "needle " + "z" * 5_000),
     (13, "long.txt", "txt", "loans тарифы"),
+    (14, "dashes.txt", "txt", "ab--" * 10_000),
 ]
 
 _SEARCHES = [None, "", "the OF", "?!"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import number_rows, running_total
-from ledgerloom.queries import cleaning, documents, reports, search
+from ledgerloom.queries import cleaning, documents, inputs, reports, search
 from ledgerloom.sources.folders import FolderTree
 from tests.builders import write_tree
 from tests.compare import assert_rows, rows_of
@@ -56,7 +56,7 @@ def test_a_huge_group_is_numbered_by_many_tasks(spark, configure):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_copies_of_an_id_are_dropped_before_the_only_shuffle(spark, sample_dir, plan_of):
-    plan = plan_of(cleaning.clean_transactions(spark, sample_dir))
+    plan = plan_of(inputs.transactions(spark, sample_dir))
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
     assert "row_number(), 1, Partial" in plan
 
@@ -83,7 +83,7 @@ def test_files_are_chosen_by_path_before_they_are_opened(spark, tmp_path, plan_o
         cleaning.audit_transactions,
         cleaning.transaction_id_conflicts,
         documents.extract_text_plain,
-        reports.kpi_summary,
+        reports.revenue_by_wealth_tier,
         reports.revenue_cube,
         search.search_ranked,
         search.text_vectors,
