@@ -25,10 +25,10 @@ def client_segments(transactions: DataFrame, k: int = 5) -> DataFrame:
     """Each client's activity and its k-means `segment`, numbered by ascending mean revenue."""
     clients = _activity(transactions)
     features = [F.log1p("transactions_count"), F.log1p("total_revenue"), F.col("idle_days")]
-    n_clients, *scales = clients.agg(
-        F.count("*"), *(F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for x in features)
+    scales = clients.agg(
+        *(F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for x in features)
     ).first()
-    if n_clients < 2:
+    if not any(extent for _, _, extent in scales):
         return clients.withColumn("segment", F.lit(1))
 
     standardised = [
@@ -65,8 +65,11 @@ def _weighted_cells(points: DataFrame) -> DataFrame:
 
 def _fit(cells: DataFrame, k: int) -> KMeansModel:
     """The best of several starts: the fewest empty clusters, then the tightest."""
-    starts = [KMeans(k=k, seed=seed, weightCol="count", maxIter=50, tol=0.03) for seed in _SEEDS]
-    fits = [partial(start.fit, _with_vectors(cells)) for start in starts]
+    # Spark's k-means fails if it draws fewer than k centres, and a step may draw only one.
+    k = min(k, cells.count())
+    estimator = KMeans(k=k, initSteps=k, weightCol="count", maxIter=50, tol=0.03)
+    vectors = _with_vectors(cells)
+    fits = [partial(estimator.copy().setSeed(seed).fit, vectors) for seed in _SEEDS]
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         used = sum(size > 0 for size in model.summary.clusterSizes)

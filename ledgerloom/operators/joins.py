@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.sizing import fits_broadcast
 
+# Only this many keys are salted, which bounds their broadcast. Any other key has under 0.1% of
+# the rows, and is joined unsalted or split by Spark's adaptive skew handling.
+HOT_KEYS = 1000
 # Hot keys are cut so finely that a partition holds this many pieces, which evens out their hashes.
 PIECES_PER_PARTITION = 8
 
@@ -24,8 +27,9 @@ def lookup_join(
 
     A lookup within the broadcast limit is broadcast. Otherwise each key that would fill much of
     a shuffle partition is split by a hash of the column `salt_by`, and only those keys' lookup
-    rows are repeated. `key_counts` (key, count) saves the pass that finds them; the counts affect
-    only the balance, never the result. To let null match null, join on a struct of the key.
+    rows are repeated. `key_counts` (key, count) saves the pass that finds them. The counts may be
+    rough, but must come out the same each time they are computed. To let null match null, join on
+    a struct of the key.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
@@ -54,8 +58,9 @@ def stored_matches(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
 
 
 def _hot_keys(key_counts: DataFrame, key: str) -> DataFrame:
-    """Keys with more rows than one piece. However large the table, they are fewer than pieces."""
+    """The most frequent keys, which share out all partitions' pieces by their numbers of rows."""
     partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_rows = key_counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(F.try_divide(F.col("count"), all_rows) * partitions * PIECES_PER_PARTITION)
-    return key_counts.select(key, salts.alias("_salts")).where(F.col("_salts") > 1)
+    hottest = key_counts.orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    share = F.try_divide(F.col("count"), F.sum("count").over(Window.partitionBy()))
+    salts = F.ceil(share * partitions * PIECES_PER_PARTITION)
+    return hottest.select(key, salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import top_per_group
+from ledgerloom.operators.sizing import fits_broadcast
 from ledgerloom.sources.scratch import materialize
 
 # The BM25 parameters for term saturation and length normalisation.
@@ -29,8 +30,9 @@ class Index:
     def of(cls, postings: DataFrame, terms: DataFrame | None = None) -> "Index":
         """A scratch index for this run, of just the lexemes in `terms` if those are given."""
         if terms is not None:
-            asked = terms.select("lexeme").distinct()
-            postings = lookup_join(postings, asked, "lexeme", salt_by="file_id", how="left_semi")
+            if not fits_broadcast(terms):
+                return cls.of(postings).narrowed_to(terms)
+            postings = postings.join(F.broadcast(terms), "lexeme", "left_semi")
         stored = materialize(postings)
         return cls(stored, count_files(stored))
 

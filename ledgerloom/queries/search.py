@@ -8,6 +8,7 @@ from ledgerloom.operators.search import Index
 from ledgerloom.operators.text_analysis import ExactWords, spelled_positions
 from ledgerloom.plans.index import open_index, write_index
 from ledgerloom.queries import inputs
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 
@@ -70,7 +71,9 @@ def query_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the index, and find the files with all terms of each saved search, in any form."""
-    store, terms = store_index(spark, data_dir, output), _saved_terms(spark, data_dir)
+    store, terms = side_by_side(
+        spark, lambda: store_index(spark, data_dir, output), lambda: _saved_terms(spark, data_dir)
+    )
     index = open_index(store.snapshot(), terms)
     return search.matching_files(terms, index, _files(spark, data_dir))
 

@@ -14,7 +14,7 @@ WITH variables AS (
 ), rest AS (
     SELECT *, y - female_coef * f - worth_coef * w AS r FROM with_worth
 )
-SELECT count(*) AS n_rows, regr_intercept(r, a) AS intercept, regr_slope(r, a) AS age_coef,
-       max(worth_coef) AS worth_coef, max(female_coef) AS female_coef,
+SELECT count(*) AS n_rows, regr_intercept(r, a) AS intercept, nullif(regr_slope(r, a), 'nan') AS age_coef,
+       nullif(max(worth_coef), 'nan') AS worth_coef, nullif(max(female_coef), 'nan') AS female_coef,
        1 - var_pop(r) * (1 - regr_r2(r, a)) / var_pop(y) AS r_squared
 FROM rest

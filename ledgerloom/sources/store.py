@@ -70,6 +70,8 @@ class Snapshot:
 
     def export_folder(self, name: str) -> str:
         """Where the files of an export are."""
+        if name not in self.exports:
+            raise LookupError(f"No export {name!r} in {self.root}")
         return f"{self.root}/{self.exports[name]}"
 
     def _read_layers(self, folder: str, table: StoredTable, layers: list[str]) -> DataFrame:

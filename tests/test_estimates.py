@@ -13,9 +13,11 @@ from ledgerloom.models.daily_demand import forecast_daily_demand
 from ledgerloom.models.imputation import impute_amounts
 from ledgerloom.models.robust_trend import least_absolute_line
 from ledgerloom.models.wealth import predict_wealth_tier
+from ledgerloom.operators.clients import FEMALE, MALE
 from ledgerloom.operators.transactions import CATEGORY_COLUMNS
 from ledgerloom.queries import estimates, forecasts, inputs, reports
 from ledgerloom.queries.sql import sql_for
+from tests.builders import uuid_of, write_tables
 from tests.compare import assert_rows, rows_of, run_sql
 
 
@@ -113,6 +115,26 @@ def test_segments_are_tight_and_ordered_by_revenue(spark, sample_dir):
     assert own.sum() <= 0.4 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_clients_of_very_few_kinds(spark, tmp_path, kinds):
+    ids = [(n, uuid_of(n), str(n % kinds)) for n in range(4, 10)]
+    folder = write_tables(
+        tmp_path,
+        raw_transactions=[(n, key, key, "2025-01-05 10:00:00", kind) for n, key, kind in ids],
+        raw_clients=[(n, key, kind, [FEMALE, MALE][int(kind)], kind) for n, key, kind in ids],
+    )
+    segments = estimates.client_segments(spark, folder).select("client_id", "segment")
+    assert_rows(segments, [(key, int(kind) + 1) for _, key, kind in ids])
+    assert_rows(estimates.amount_regression(spark, folder), [(6, *[None] * 5)])
+
+
+def test_far_outliers_still_leave_five_segments(spark, tmp_path):
+    amounts = [str(10**6 + n) for n in range(60)] + ["1" + "0" * zeros for zeros in (7, 30, 300)]
+    rows = [(n, uuid_of(n), uuid_of(n), "2025-01-05 10:00:00", a) for n, a in enumerate(amounts)]
+    found = estimates.client_segments(spark, write_tables(tmp_path, raw_transactions=rows))
+    assert_rows(found.select("segment").distinct(), [(n,) for n in range(1, 6)])
+
+
 def test_wealth_tiers_of_held_out_clients(spark, sample_dir):
     found = estimates.predict_wealth_tier(spark, sample_dir)
     test = found.where("split = 'test'").toPandas()

@@ -8,6 +8,7 @@ import pytest
 
 from ledgerloom.formats import docx, pdf
 from ledgerloom.formats.xlsx import Workbook
+from ledgerloom.operators import archives
 from ledgerloom.operators.extraction import crawl
 from ledgerloom.operators.pdf_layout import layout_texts
 from ledgerloom.sources.tables import FILES
@@ -152,6 +153,18 @@ def test_a_document_reads_the_same_loose_and_in_any_archive(spark):
     assert_rows(found.select("path", "content"), [(path, "plain note") for path in paths])
 
 
+def test_an_archive_that_holds_itself_ends_as_an_error(spark, monkeypatch):
+    def unpack_to_itself(body: bytes) -> list[tuple]:
+        return [("again.zip", body), ("a.txt", b"x")]
+
+    monkeypatch.setattr(archives, "_members", unpack_to_itself)
+    found = archives.unpack_nested(spark.createDataFrame([("q.zip", b"stand-in")], FILES))
+    assert_rows(
+        found.select("path", "depth", "error"),
+        [("q.zip/a.txt", 1, None), ("q.zip/again.zip", 1, "The archive holds itself")],
+    )
+
+
 def test_hostile_files_become_errors(spark):
     stored = zip_of(("a.txt", "intact"), ("b.txt", "spoilt"), method=zipfile.ZIP_STORED)
     nested = zip_of(("inner.zip", zip_of(("a.txt", "x"))), method=zipfile.ZIP_STORED)
