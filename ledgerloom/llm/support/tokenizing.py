@@ -56,6 +56,8 @@ class Vocabulary:
 
 class _Encoder:
     def __init__(self, definition: str):
+        # A task has one core; Spark runs the others.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
