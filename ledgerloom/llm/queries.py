@@ -27,6 +27,23 @@ URL_RULES = (
 )
 COUNTED_KINDS = ("email", "ip", "card", "phone")
 
+# What `url_verdicts` gives, in DuckDB's SQL, by trying every rule on every page.
+URL_VERDICTS_SQL = """
+WITH rules(name, start, ruling) AS (
+    VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'),
+           ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'), ('net', '/fr/', 'block')
+), located AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, host, path, name || start AS rule, coalesce(ruling, 'allow') AS verdict
+FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || name) AND starts_with(path, start)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, among all embeddings, for each id that 20 divides."""
