@@ -2,22 +2,23 @@
 
 A prediction is the recent overall level, times growth and the season, times the city's share of
 that weekday. Small cities have too few rows for patterns of their own, so growth and season are
-learned over all cities, and a city's week leans on the common week.
+learned over all cities, and a city's week leans on the common week. All of the history counts, each
+day the less the older it is.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.columns import union_all
 from ledgerloom.sources.scratch import materialize
 
 HORIZON_DAYS = 28
-# The days of history behind the level, the weekday shares, and growth and season.
-LEVEL_DAYS = 56
-SHARE_DAYS = 364
-TREND_DAYS = 1461
+# After so many days a day counts half: for the level, the weekday shares, and growth and season.
+LEVEL_HALF_LIFE = 28
+SHARE_HALF_LIFE = 182
+TREND_HALF_LIFE = 730
 # The whole months of history needed to learn growth, and a season.
 GROWTH_MONTHS = 12
 SEASON_MONTHS = 24
@@ -46,13 +47,15 @@ def forecast_daily_demand(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _within(start: date, days: int) -> Column:
-    return F.col("day").between(start - timedelta(days=days), start - timedelta(days=1))
+def _faded(start: date, half_life: int) -> Column:
+    """A day's weight by its age at `start`; 0 from then on."""
+    age = F.datediff(F.lit(start), "day")
+    return F.when(age > 0, F.pow(0.5, age / half_life)).otherwise(0.0)
 
 
 def _predict(daily: DataFrame, start: date) -> DataFrame:
     """`(city, day, predicted_count)` for the days from `start`, using only earlier days."""
-    totals = _overall_rates(daily.where(_within(start, TREND_DAYS)), start)
+    totals = _overall_rates(daily.where(F.col("day") < start), start)
     days_ahead = totals.withColumn("weekday", F.weekday("day"))
     return (
         _weekday_shares(daily, start)
@@ -63,32 +66,34 @@ def _predict(daily: DataFrame, start: date) -> DataFrame:
 
 def _overall_rates(history: DataFrame, start: date) -> DataFrame:
     """The expected `rate` per day over all cities, weekdays aside, for each day of the horizon."""
-    n, offset = F.col("n"), F.col("offset")
-    calendar = history.sparkSession.range(-TREND_DAYS, HORIZON_DAYS, numPartitions=1).select(
+    n, offset, log_rate, n_months = map(F.col, ("n", "offset", "log_rate", "n_months"))
+    first_day = history.agg(F.min("day")).first()[0] or start
+    calendar = history.sparkSession.range((first_day - start).days, HORIZON_DAYS, 1, 1).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("day"), F.lit(0).alias("n")
     )
-    # From here on there is one row per calendar day, some 1,500 in all.
+    # From here on there is one row per calendar day: some 13,000 in the accepted range of dates.
     days = history.select("day", "n").unionByName(calendar).groupBy("day").agg(F.sum(n).alias("n"))
     everything, month = Window.partitionBy(), Window.partitionBy(F.trunc("day", "month"))
-    first_day = F.min(F.when(n > 0, F.col("day"))).over(everything)
-    is_whole_month = (F.trunc("day", "month") >= F.col("first_day")) & (F.last_day("day") < start)
-    # A month without rows is a gap in the data, and its logarithm is null.
-    log_rate, n_months = F.col("log_rate"), F.col("n_months")
-    growth = F.when(n_months >= GROWTH_MONTHS, F.regr_slope(log_rate, offset).over(everything))
-    residual = log_rate - F.col("growth") * offset
-    season = F.median("residual").over(Window.partitionBy(F.month("day")))
+    is_whole_month = (F.trunc("day", "month") >= first_day) & (F.last_day("day") < start)
+    # A month without rows is a gap in the data, and its logarithm is null. One with a few stray
+    # rows tells little, so months weigh by their rate.
+    weight = F.exp(log_rate) * _faded(start, TREND_HALF_LIFE)
+
+    def mean(value: Column, among: WindowSpec = everything) -> Column:
+        return F.try_divide(F.sum(weight * value).over(among), F.sum(weight).over(among))
+
+    apart, excess = F.col("apart"), F.col("excess")
+    growth = F.when(n_months >= GROWTH_MONTHS, F.try_divide(mean(apart * excess), mean(apart**2)))
+    season = mean(excess - F.col("growth") * apart, Window.partitionBy(F.month("day")))
     seasonal = F.coalesce(F.when(n_months >= SEASON_MONTHS, season), F.lit(0.0))
-    is_recent = _within(start, LEVEL_DAYS) & (F.col("day") >= F.col("first_day"))
-    level = F.try_divide(
-        F.sum(F.when(is_recent, n)).over(everything),
-        F.sum(F.when(is_recent, F.col("shape"))).over(everything),
-    )
+    recency = _faded(start, LEVEL_HALF_LIFE)
+    level = F.try_divide(*(F.sum(recency * part).over(everything) for part in (n, F.col("shape"))))
     return (
-        days.withColumns({"offset": F.datediff("day", F.lit(start)), "first_day": first_day})
+        days.withColumn("offset", F.datediff("day", F.lit(start)))
         .withColumn("log_rate", F.when(is_whole_month, F.log(F.avg(n).over(month))))
         .withColumn("n_months", F.count(F.when(F.day("day") == 1, log_rate)).over(everything))
+        .withColumns({"apart": offset - mean(offset), "excess": log_rate - mean(log_rate)})
         .withColumn("growth", F.coalesce(growth, F.lit(0.0)))
-        .withColumn("residual", residual - F.avg(residual).over(everything))
         .withColumn("shape", F.exp(F.col("growth") * offset + seasonal))
         .select("day", F.coalesce(level * F.col("shape"), F.lit(0.0)).alias("rate"))
         .where(F.col("day") >= start)
@@ -97,14 +102,11 @@ def _overall_rates(history: DataFrame, start: date) -> DataFrame:
 
 def _weekday_shares(daily: DataFrame, start: date) -> DataFrame:
     """Every city's `share` of a week's transactions on each `weekday`; all shares add up to 1."""
-    counted = _within(start, SHARE_DAYS)
+    counted = F.col("n") * _faded(start, SHARE_HALF_LIFE)
     week = F.array(
-        *(
-            F.sum(F.when(counted & (F.weekday("day") == weekday), F.col("n")).otherwise(0))
-            for weekday in range(7)
-        )
+        *(F.sum(F.when(F.weekday("day") == weekday, counted).otherwise(0)) for weekday in range(7))
     )
-    n_counted = F.sum(F.when(counted, F.col("n")).otherwise(0))
+    n_counted = F.sum(counted)
     overall = daily.agg(F.struct(week.alias("week"), n_counted.alias("n"))).scalar()
     n_city, n_all = F.col("n_city"), F.col("overall.n")
     common = F.try_divide(F.col("overall.week")[F.col("weekday")], n_all)

@@ -8,7 +8,7 @@ from ledgerloom.models import linear
 from ledgerloom.sources.scratch import materialize
 
 TEST_ID_ENDINGS = "012"
-_CATEGORY_LIMITS = {"service": 32, "payment_method": 8}
+_CATEGORIES = ("service", "payment_method")
 
 
 def impute_amounts(enriched: DataFrame) -> DataFrame:
@@ -24,9 +24,9 @@ def impute_amounts(enriched: DataFrame) -> DataFrame:
     )
     bands = {
         "worth_band": F.rint(4 * F.log1p("net_worth")),
-        "age_band": F.rint(linear.plausible_age(F.col("age")) / 5),
+        "age_band": F.rint(50 * linear.seniority(F.col("age"))),
     }
-    kept, described_by = ["transaction_id", "split", "amount"], [*_CATEGORY_LIMITS, *bands]
+    kept, described_by = ["transaction_id", "split", "amount"], [*_CATEGORIES, *bands]
     rows = materialize(enriched.withColumns({"split": split, **bands}).select(kept + described_by))
     examples = materialize(
         rows.where(F.col("split") == "train")
@@ -37,11 +37,13 @@ def impute_amounts(enriched: DataFrame) -> DataFrame:
     if largest is None:
         return rows.select(*kept, F.lit(None).cast("double").alias("predicted_amount"))
 
-    inputs = linear.common_value_flags(examples, _CATEGORY_LIMITS, F.col("n"))
+    label, weight = F.col("log_amount"), F.col("n")
+    effects = linear.CategoryEffects(examples, _CATEGORIES, label, weight)
+    inputs = [F.col(name) for name in _CATEGORIES]
     inputs += [part for name in bands for part in linear.with_missing_flag(F.col(name))]
-    fitted = linear.fit_linear(examples, inputs, F.col("log_amount"), F.col("n"), penalty=1e-4)
+    fitted = linear.fit_linear(effects.encode(examples, "log_amount"), inputs, label, weight, 1e-4)
     estimate = F.expm1(F.least(F.greatest(fitted, F.lit(0.0)), F.lit(largest)))
-    return rows.select(*kept, estimate.alias("predicted_amount"))
+    return effects.encode(rows, "transaction_id").select(*kept, estimate.alias("predicted_amount"))
 
 
 def missing_revenue(imputed: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """Linear models as plain column expressions, and the inputs that several of them share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import highest_first, top_per_group
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.sources.scratch import materialize
 
-# Ages above this are typing errors that would pull a linear model.
-OLDEST_AGE = 100.0
+# A category value's effect is drawn towards zero as if by this many average rows.
+PRIOR_ROWS = 10
 
 
 def fit_linear(
@@ -27,21 +29,35 @@ def fit_linear(
     return sum(terms, F.lit(model.intercept))
 
 
-def common_value_flags(table: DataFrame, limits: Mapping[str, int], weight: Column) -> list[Column]:
-    """A 0 or 1 for each of the most frequent values of each column; rare values share all zeros."""
-    counts = (
-        table.unpivot([weight.alias("weight")], list(limits), "name", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("name", "value")
-        .agg(F.sum("weight").alias("n"))
-    )
-    order = highest_first("n", "value")
-    leaders = top_per_group(counts, ["name"], order, max(limits.values()), "place").collect()
-    return [
-        F.col(row.name).eqNullSafe(row.value).cast("double")
-        for row in sorted(leaders)
-        if row.place <= limits[row.name]
-    ]
+class CategoryEffects:
+    """Target encoding: how far the mean label of each value of some columns is from the overall.
+
+    Every value has its own effect, however many there are. Null is a value too.
+    """
+
+    def __init__(self, examples: DataFrame, columns: Sequence[str], label: Column, weight: Column):
+        self._columns = columns
+        sums = materialize(
+            examples.select(*columns, weight.alias("weight"), (weight * label).alias("sum"))
+            .unpivot(["weight", "sum"], list(columns), "name", "value")
+            .groupBy(F.array("name", "value").alias("category"))
+            .agg(F.sum("weight").alias("count"), F.sum("sum").alias("sum"))
+        )
+        mean = F.lit(sums.agg(F.sum("sum") / F.sum("count")).first()[0]).cast("double")
+        effect = (F.col("sum") - mean * F.col("count")) / (F.col("count") + PRIOR_ROWS)
+        self._effects = sums.select("category", "count", effect.alias("effect"))
+
+    def encode(self, rows: DataFrame, salt_by: str) -> DataFrame:
+        """Replace each value by its effect, which is 0 for one that no example has."""
+        look_up = partial(lookup_join, salt_by=salt_by, how="left", key_counts=self._effects)
+        for name in self._columns:
+            rows = (
+                rows.withColumn("category", F.array(F.lit(name), name))
+                .transform(look_up, self._effects.drop("count"), "category")
+                .withColumn(name, F.coalesce("effect", F.lit(0.0)))
+                .drop("category", "effect")
+            )
+        return rows
 
 
 def with_missing_flag(value: Column) -> list[Column]:
@@ -49,9 +65,9 @@ def with_missing_flag(value: Column) -> list[Column]:
     return [F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")]
 
 
-def plausible_age(age: Column) -> Column:
-    """An age limited to a plausible range."""
-    return F.when(age > OLDEST_AGE, OLDEST_AGE).otherwise(age)
+def seniority(age: Column) -> Column:
+    """An age on a scale from 0 towards 1, on which a mistyped one cannot pull a linear model."""
+    return 1 - 100 / (age + 100)
 
 
 def holdout_split(key: str, test_endings: str) -> Column:

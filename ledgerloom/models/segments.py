@@ -14,10 +14,6 @@ from ledgerloom.operators.reports import measures
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
 
-# The centres are fitted to a grid with this many cells per standard deviation, as long as that
-# leaves enough cells. Its size hardly grows with the clients, so repeated passes are cheap.
-GRID_STEPS = 8
-FEWEST_CELLS = 200
 _SEEDS = (1, 2, 3)
 
 
@@ -36,7 +32,7 @@ def client_segments(transactions: DataFrame, k: int = 5) -> DataFrame:
         for feature, (mean, deviation, extent) in zip(features, scales)
     ]
     points = clients.withColumn("point", F.array(*standardised))
-    assigned = _fit(_weighted_cells(points), k).transform(_with_vectors(points))
+    assigned = _fit(points, k).transform(_with_vectors(points))
     clusters = assigned.groupBy("prediction").agg(money.mean(F.col("total_revenue")).alias("mean"))
     numbered = top(clusters, ["mean", "prediction"], k, "segment")
     return assigned.join(F.broadcast(numbered), "prediction").select(*clients.columns, "segment")
@@ -56,23 +52,18 @@ def _with_vectors(points: DataFrame) -> DataFrame:
     return points.withColumn("features", array_to_vector("point"))
 
 
-def _weighted_cells(points: DataFrame) -> DataFrame:
-    snapped = F.transform("point", lambda x: F.rint(x * GRID_STEPS) / GRID_STEPS)
+def _fit(points: DataFrame, k: int) -> KMeansModel:
+    """The best of several starts over all points: the fewest empty clusters, then the tightest."""
     # A fixed order makes the seeded start, and so the segments, the same on every run.
-    cells = materialize(points.groupBy(snapped.alias("point")).count().orderBy("point"))
-    return cells if cells.count() >= FEWEST_CELLS else points.groupBy("point").count()
-
-
-def _fit(cells: DataFrame, k: int) -> KMeansModel:
-    """The best of several starts: the fewest empty clusters, then the tightest."""
+    weighted = materialize(points.groupBy("point").count().orderBy("point"))
     # Spark's k-means fails if it draws fewer than k centres, and a step may draw only one.
-    k = min(k, cells.count())
+    k = min(k, weighted.count())
     estimator = KMeans(k=k, initSteps=k, weightCol="count", maxIter=50, tol=0.03)
-    vectors = _with_vectors(cells)
+    vectors = _with_vectors(weighted)
     fits = [partial(estimator.copy().setSeed(seed).fit, vectors) for seed in _SEEDS]
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         used = sum(size > 0 for size in model.summary.clusterSizes)
         return k - used, model.summary.trainingCost
 
-    return min(side_by_side(cells.sparkSession, *fits), key=flaws)
+    return min(side_by_side(points.sparkSession, *fits), key=flaws)

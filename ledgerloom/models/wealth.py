@@ -1,6 +1,6 @@
 """Predicting the wealth tier of clients who state no net worth."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.identifiers import PLACEHOLDER_ID
@@ -10,7 +10,7 @@ from ledgerloom.operators.clients import FEMALE
 from ledgerloom.sources.scratch import materialize
 
 TEST_ID_ENDINGS = "0123"
-_CATEGORY_LIMITS = {"service": 16, "payment_method": 6}
+_CATEGORIES = ("service", "payment_method")
 _LABELS = ["client_id", "split", "actual_tier"]
 
 
@@ -27,8 +27,7 @@ def predict_wealth_tier(transactions: DataFrame, clients: DataFrame) -> DataFram
         return examples.select(*_LABELS, F.lit(None).cast("string").alias("predicted_tier"))
 
     inputs = [F.col(name) for name in examples.drop(*_LABELS).columns]
-    tier_order = F.array_position(F.lit(list(TIERS)), F.col("actual_tier"))
-    score = linear.fit_linear(train, inputs, tier_order, F.lit(1.0), penalty=0.01).alias("score")
+    score = linear.fit_linear(train, inputs, _tier_order(), F.lit(1.0), penalty=0.01).alias("score")
     distances = [
         F.struct(F.abs(F.col("score") - mean).alias("distance"), F.lit(tier).alias("tier"))
         for tier, mean in train.groupBy("actual_tier").agg(F.avg(score)).collect()
@@ -37,28 +36,41 @@ def predict_wealth_tier(transactions: DataFrame, clients: DataFrame) -> DataFram
     return examples.select(*_LABELS, score).select(*_LABELS, nearest.alias("predicted_tier"))
 
 
+def _tier_order() -> Column:
+    return F.array_position(F.lit(list(TIERS)), F.col("actual_tier"))
+
+
 def _examples(transactions: DataFrame, clients: DataFrame) -> DataFrame:
+    has_worth, n, log_amount = F.col("net_worth").isNotNull(), F.col("n"), F.log("amount")
+    split = F.when(has_worth, linear.holdout_split("client_id", TEST_ID_ENDINGS))
+    labelled = clients.where(F.col("client_id") != PLACEHOLDER_ID).select(
+        "client_id",
+        split.otherwise("unknown").alias("split"),
+        F.when(has_worth, wealth_tier(F.col("net_worth"))).alias("actual_tier"),
+        "age",
+        "gender",
+    )
     purchases = materialize(
-        transactions.select("client_id", F.log("amount").alias("log_amount"), *_CATEGORY_LIMITS)
+        transactions.groupBy("client_id", *_CATEGORIES)
+        .agg(F.count("*"), F.sum(log_amount), F.count(log_amount))
+        .toDF("client_id", *_CATEGORIES, "n", "logs", "n_logs")
+        .join(labelled, "client_id")
     )
-    flags = linear.common_value_flags(purchases, _CATEGORY_LIMITS, F.lit(1))
-    habits = purchases.groupBy("client_id").agg(
-        F.avg("log_amount").alias("log_amount"),
-        F.log(F.count("*")).alias("activity"),
-        *(F.avg(flag).alias(f"share_{place}") for place, flag in enumerate(flags)),
+    train = purchases.where(F.col("split") == "train")
+    habits = (
+        linear.CategoryEffects(train, _CATEGORIES, _tier_order(), F.lit(1))
+        .encode(purchases, "client_id")
+        .groupBy(labelled.columns)
+        .agg(
+            F.try_divide(F.sum("logs"), F.sum("n_logs")).alias("log_amount"),
+            F.log(F.sum(n)).alias("activity"),
+            *((F.sum(n * F.col(name)) / F.sum(n)).alias(name) for name in _CATEGORIES),
+        )
     )
     inputs = [
-        *map(F.col, habits.drop("client_id", "log_amount").columns),
+        *map(F.col, ["activity", *_CATEGORIES]),
         *linear.with_missing_flag(F.col("log_amount")),
-        *linear.with_missing_flag(linear.plausible_age(F.col("age"))),
+        *linear.with_missing_flag(linear.seniority(F.col("age"))),
         F.col("gender").eqNullSafe(FEMALE).cast("double"),
     ]
-    has_worth = F.col("net_worth").isNotNull()
-    split = F.when(has_worth, linear.holdout_split("client_id", TEST_ID_ENDINGS))
-    buyers = clients.join(habits, "client_id").where(F.col("client_id") != PLACEHOLDER_ID)
-    return buyers.select(
-        "client_id",
-        split.otherwise("unknown").alias("split"),
-        F.when(has_worth, wealth_tier(F.col("net_worth"))).alias("actual_tier"),
-        *(value.alias(f"input_{place}") for place, value in enumerate(inputs)),
-    )
+    return habits.select(*_LABELS, *(value.alias(f"input_{no}") for no, value in enumerate(inputs)))

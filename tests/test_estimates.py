@@ -1,6 +1,6 @@
 """Sketches stay within their error bounds, and models beat simple baselines on held-out rows."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import combinations
 
 import numpy as np
@@ -174,6 +174,27 @@ def test_daily_demand_of_held_out_days(spark, large_dir):
     assert (test.actual_count - test.predicted_count).abs().mean() <= 0.7 * baseline
 
 
+def test_old_transactions_still_move_a_forecast(spark):
+    first = datetime(2015, 1, 1)
+    days = {"old": range(900), "new": range(3000, 3100)}
+    rows = [(city, first + timedelta(days=n)) for city in days for n in days[city]]
+    sales = spark.createDataFrame(rows, "city string, transaction_date timestamp_ntz")
+    least = dict(forecast_daily_demand(sales).groupBy("city").min("predicted_count").collect())
+    assert 0 < least["old"] < least["new"] / 100
+
+
+def test_rare_services_have_amounts_of_their_own(spark):
+    sales = spark.range(20_000).selectExpr(
+        "string(id) AS transaction_id",
+        "string(id DIV 100) AS service",
+        "IF(id DIV 100 % 2 = 0, 10D, 1000D) AS amount",
+        "'card' AS payment_method",
+        "double(id % 7) AS age",
+        "double(id % 11) AS net_worth",
+    )
+    assert impute_amounts(sales).where("abs(predicted_amount / amount - 1) > 0.05").isEmpty()
+
+
 def test_held_out_days_do_not_inform_their_own_forecast(spark, odd_dir):
     transactions = inputs.transactions(spark, odd_dir)
     last_day = transactions.agg(F.max("transaction_date")).first()[0].date()
