@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 
+from ledgerloom.formats.pdf_latin import STANDARD_ENCODING, glyph_text, standard_widths
 from ledgerloom.formats.pdf_objects import Document, values
 
 # Adobe's glyph names number the Russian capitals from afii10017, the small letters from afii10065.
@@ -12,6 +13,8 @@ _GLYPHS = {
     for first, alphabet in ((10017, _RUSSIAN), (10065, _RUSSIAN.lower()))
     for place, letter in enumerate(alphabet)
 }
+_CODECS = {"/WinAnsiEncoding": "cp1252", "/MacRomanEncoding": "mac_roman"}
+_LIGATURES = {"ﬁ": "fi", "ﬂ": "fl"}
 
 
 class Font:
@@ -26,8 +29,10 @@ class Font:
             self._usual_width = document.get(glyphs, "/DW", 1000)
         else:
             first_code = int(document.get(font, "/FirstChar", 0))
-            self._texts = _byte_encoding(document, document.get(font, "/Encoding"))
-            self._widths = dict(enumerate(document.get_all(font, "/Widths"), first_code))
+            self._texts = _byte_encoding(document, font)
+            stated = dict(enumerate(document.get_all(font, "/Widths"), first_code))
+            name = document.get(font, "/BaseFont", "")
+            self._widths = stated or standard_widths(name, self._texts)
             self._usual_width = 500
         if isinstance(unicode_map := document.get(font, "/ToUnicode"), dict):
             self._texts.update(_unicode_map(document.data(unicode_map)))
@@ -41,21 +46,24 @@ class Font:
         return text, sum([self._widths.get(code, self._usual_width) for code in codes]) / 1000
 
 
-def _byte_encoding(document: Document, encoding: dict | str | None) -> dict[int, str]:
-    if not isinstance(encoding, dict):
+def _byte_encoding(document: Document, font: dict) -> dict[int, str]:
+    if not isinstance(encoding := document.get(font, "/Encoding"), dict):
         encoding = {"/BaseEncoding": encoding}
-    codec = "mac_roman" if encoding.get("/BaseEncoding") == "/MacRomanEncoding" else "cp1252"
+    built_in = "cp1252" if document.get(font, "/Subtype") == "/TrueType" else "ascii"
+    codec = _CODECS.get(document.get(encoding, "/BaseEncoding"), built_in)
     texts, code = dict(enumerate(bytes(range(256)).decode(codec, "replace"))), 0
+    for first, characters in STANDARD_ENCODING.items() if codec == "ascii" else ():
+        texts.update(enumerate(characters, first))
     for item in document.get_all(encoding, "/Differences"):
         if isinstance(item, float):
             code = int(item)
             continue
-        if spelled := re.fullmatch(r"/(?:uni([0-9A-CEF][0-9A-F]{3})|([A-Za-z]|ff?[il]?))", item):
-            texts[code] = spelled[2] or chr(int(spelled[1], 16))
-        elif item in _GLYPHS:
-            texts[code] = _GLYPHS[item]
+        if spelled := re.fullmatch(r"/uni([0-9A-CEF][0-9A-F]{3})", item):
+            texts[code] = chr(int(spelled[1], 16))
+        elif named := _GLYPHS.get(item) or glyph_text(item[1:]):
+            texts[code] = named
         code += 1
-    return texts
+    return {code: _LIGATURES.get(text, text) for code, text in texts.items()}
 
 
 def _unicode_map(cmap: bytes) -> Iterator[tuple[int, str]]:
