@@ -2,8 +2,6 @@
 
 import re
 
-from ledgerloom.functions import stem_russian as ru
-
 _WHOLE_WORDS = dict(
     pair.split(":")
     for pair in (
@@ -29,6 +27,28 @@ STEP_3 = dict(
 )
 STEP_4 = "al ance ence er ic able ible ant ement ment ent ism ate iti ous ive ize ion".split()
 
+RUSSIAN_VOWELS = "аеиоуыэюя"
+# The published classes of Russian endings: those that always count, and those after 'а' or 'я'.
+ENDINGS = {
+    "gerund": ("ив ивши ившись ыв ывши ывшись", "в вши вшись"),
+    "adjective": (
+        "ее ие ые ое ими ыми ей ий ый ой ем им ым ом его ого ему ому их ых ую юю ая яя ою ею",
+    ),
+    "participle": ("ивш ывш ующ", "ем нн вш ющ щ"),
+    "reflexive": ("ся сь",),
+    "verb": (
+        "ила ыла ена ейте уйте ите или ыли ей уй ил ыл им ым ен ило ыло ено ят ует уют ит ыт ены "
+        "ить ыть ишь ую ю",
+        "ла на ете йте ли й л ем н ло но ет ют ны ть ешь нно",
+    ),
+    "noun": (
+        "а ев ов ие ье е иями ями ами еи ии и ией ей ой ий й иям ям ием ем ам ом о у ах иях ях ы ь "
+        "ию ью ю ия ья я",
+    ),
+    "superlative": ("ейш ейше",),
+    "derivational": ("ост ость",),
+}
+
 
 def _longest(word: str, suffixes) -> str:
     return max((suffix for suffix in suffixes if word.endswith(suffix)), key=len, default="")
@@ -107,23 +127,23 @@ def _cut(text: str, endings: str, after_a: str = "") -> str:
 def russian(word: str) -> str:
     """The Russian stem."""
     word = word.replace("ё", "е")
-    vowel = re.search(f"[{ru.VOWELS}]", word)
+    vowel = re.search(f"[{RUSSIAN_VOWELS}]", word)
     if not vowel:
         return word
-    r2 = _region_after(word, _region_after(word, 0, ru.VOWELS), ru.VOWELS)
+    r2 = _region_after(word, _region_after(word, 0, RUSSIAN_VOWELS), RUSSIAN_VOWELS)
     head, rv = word[: vowel.end()], word[vowel.end() :]
 
-    cut = _cut(rv, ru.GERUND, ru.GERUND_AFTER_A)
+    cut = _cut(rv, *ENDINGS["gerund"])
     if cut == rv:
-        rv = _cut(rv, ru.REFLEXIVE)
-        if (cut := _cut(rv, ru.ADJECTIVE)) != rv:
-            cut = _cut(cut, ru.PARTICIPLE, ru.PARTICIPLE_AFTER_A)
-        elif (cut := _cut(rv, ru.VERB, ru.VERB_AFTER_A)) == rv:
-            cut = _cut(rv, ru.NOUN)
+        rv = _cut(rv, *ENDINGS["reflexive"])
+        if (cut := _cut(rv, *ENDINGS["adjective"])) != rv:
+            cut = _cut(cut, *ENDINGS["participle"])
+        elif (cut := _cut(rv, *ENDINGS["verb"])) == rv:
+            cut = _cut(rv, *ENDINGS["noun"])
     rv = cut.removesuffix("и")
-    if len(head + _cut(rv, ru.DERIVATIONAL)) >= r2:
-        rv = _cut(rv, ru.DERIVATIONAL)
+    if len(head + _cut(rv, *ENDINGS["derivational"])) >= r2:
+        rv = _cut(rv, *ENDINGS["derivational"])
     if rv.endswith("ь"):
         return head + rv[:-1]
-    rv = _cut(rv, ru.SUPERLATIVE)
+    rv = _cut(rv, *ENDINGS["superlative"])
     return head + (rv[:-1] if rv.endswith("нн") else rv)

@@ -7,7 +7,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import stem_russian as ru
 from ledgerloom.functions.words import lexeme
 from tests.brute_force import snowball, texts
 
@@ -47,8 +46,7 @@ def _english_words() -> set[str]:
 
 def _russian_words() -> set[str]:
     pick = random.Random(4)
-    classes = [ru.GERUND, ru.GERUND_AFTER_A, ru.ADJECTIVE, ru.PARTICIPLE, ru.PARTICIPLE_AFTER_A]
-    classes += [ru.REFLEXIVE, ru.VERB, ru.VERB_AFTER_A, ru.NOUN, ru.SUPERLATIVE, ru.DERIVATIONAL]
+    classes = [endings for both in snowball.ENDINGS.values() for endings in both]
     classes += ["а я и н нн ь"]
     roots = ["".join(letters) for n in range(5) for letters in product("аёянтz", repeat=n)]
     return {
