@@ -51,6 +51,11 @@ def run_export(store: Store, options: argparse.Namespace) -> None:
     print(change.export_folder("transactions_json"), change.export_folder("clients_json"), sep="\n")
 
 
+def run_publish(store: Store, options: argparse.Namespace) -> None:
+    """Clean the branches' files and export them joined, with all their columns, as JSON."""
+    print(ingest.publish_joined_records(store, options.clients, options.workbooks, options.to))
+
+
 def run_crawl(store: Store, options: argparse.Namespace) -> DataFrame:
     """Extract the text of a folder tree and write the crawl CSV."""
     with store.change() as change:
@@ -72,6 +77,12 @@ def run_load(store: Store, options: argparse.Namespace) -> None:
     print(f"Loaded {n_rows} rows")
 
 
+def run_index(store: Store, options: argparse.Namespace) -> None:
+    """Index a Parquet table of texts by words and whole compounds, for `search --whole`."""
+    texts, analyzer = store.spark.read.parquet(options.texts), _analyzer(store, options.stop_words)
+    document_search.index_with_compounds(store, texts, analyzer)
+
+
 def run_search(store: Store, options: argparse.Namespace) -> DataFrame:
     """List the loaded files that hold every term of a text."""
     searches = store.spark.range(1).select(
@@ -84,7 +95,8 @@ def run_search(store: Store, options: argparse.Namespace) -> DataFrame:
     if options.phrase:
         found = document_search.search_store_phrases(stored, searches)
         return found.select("path", "n_matches").orderBy("path")
-    return document_search.search_store(stored, searches).select("path", "file_type").sort("path")
+    search = document_search.search_compounds if options.whole else document_search.search_store
+    return search(stored, searches).select("path", "file_type").sort("path")
 
 
 def run_upsert(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -142,14 +154,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command(run_report, "clients", "workbooks")
     command(run_export)
+    publish = command(run_publish, "clients", "workbooks")
+    publish.add_argument("--to", help="the export's folder; by default joined_json in the store")
     command(run_crawl, "root")
     load = command(run_load)
     load.add_argument("--csv", help="a folder of crawl CSV files; by default the store's own crawl")
-    load.add_argument("--stop-words", help="a Parquet table of words; by default Spark's lists")
+    for sub in (load, command(run_index, "texts")):
+        sub.add_argument("--stop-words", help="a Parquet table of words; by default Spark's lists")
     load.add_argument("--jdbc-url", help="load into this database instead of the store")
     kind = command(run_search, "text").add_mutually_exclusive_group()
     kind.add_argument("--best", type=int, metavar="K", help="only the K most relevant files")
     kind.add_argument("--phrase", action="store_true", help="the words must stand together")
+    kind.add_argument("--whole", action="store_true", help="addresses and paths must stand whole")
     command(run_upsert, "csv")
     command(run_merge, "delivery")
     command(run_stream, "inbox").add_argument("--job", choices=STREAMS, required=True)

@@ -1,5 +1,6 @@
 """The body paragraphs of a DOCX file."""
 
+from typing import BinaryIO
 from xml.etree.ElementTree import Element
 
 from ledgerloom.formats.office_package import Package, local_name
@@ -8,9 +9,9 @@ from ledgerloom.formats.office_package import Package, local_name
 _CHARACTERS = {"tab": "\t", "ptab": "\t", "br": "\n", "cr": "\n", "noBreakHyphen": "-"}
 
 
-def paragraphs(body: bytes) -> list[str]:
+def paragraphs(file: BinaryIO) -> list[str]:
     """The text of each paragraph directly in the body; tables and page headers are left out."""
-    package = Package(body)
+    package = Package(file)
     document = package.parse(package.main_part, "document")
     return [_text(paragraph) for paragraph in document.iterfind("{*}body/{*}p")]
 

@@ -1,10 +1,8 @@
-"""The size beyond which a file is reported as unreadable instead of exhausting a task."""
+"""The one size limit: what Spark can hold in a single row. Files may be of any size."""
 
-# One file, archive member or unpacked document part must fit into one Spark cell.
-LARGEST_BODY = 2**30
+LARGEST_VALUE = 2**31 - 2**20
+TOO_LARGE = "Too large for one value of a Spark table"
 
 
-def check_size(size: int, what: str) -> None:
-    """Fail if something would unpack to more than `LARGEST_BODY` bytes."""
-    if size > LARGEST_BODY:
-        raise ValueError(f"{what} is larger than {LARGEST_BODY} bytes")
+class TooLarge(Exception):
+    """A text or an archive member is intact, but cannot be stored."""

@@ -1,13 +1,10 @@
 """The ZIP container that DOCX and XLSX files share."""
 
-import io
 import posixpath
 import zipfile
-from typing import IO, NamedTuple
+from typing import IO, BinaryIO, NamedTuple
 from xml.etree import ElementTree
 
-from ledgerloom.formats.limits import check_size
-
 
 class Link(NamedTuple):
     """A relationship from one part to another."""
@@ -19,13 +16,12 @@ class Link(NamedTuple):
 class Package:
     """The XML parts of an office document, found through their relationships."""
 
-    def __init__(self, body: bytes):
-        self._zip = zipfile.ZipFile(io.BytesIO(body))
+    def __init__(self, file: BinaryIO):
+        self._zip = zipfile.ZipFile(file)
         self.main_part = dict(self.links("").values())["officeDocument"]
 
     def open(self, part: str) -> IO[bytes]:
         """A part's bytes as a stream."""
-        check_size(self._zip.getinfo(part).file_size, part)
         return self._zip.open(part)
 
     def parse(self, part: str, root_name: str) -> ElementTree.Element:

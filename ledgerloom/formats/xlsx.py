@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, iterparse
 
 from ledgerloom.formats.office_package import Package, local_name
@@ -28,8 +29,8 @@ class Workbook:
     as None. Without it, a formula gives its stored result and an error gives None.
     """
 
-    def __init__(self, body: bytes, as_written: bool):
-        self._package = package = Package(body)
+    def __init__(self, file: BinaryIO, as_written: bool):
+        self._package = package = Package(file)
         self._as_written = as_written
         book, links = package.parse(package.main_part, "workbook"), package.links(package.main_part)
         self._ns = ns = book.tag.removesuffix("workbook")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # File extensions by the way their text is obtained.
 PLAIN_TYPES = ("txt", "csv")
 OFFICE_TYPES = ("docx", "xlsx", "pdf")
+DOCUMENT_TYPES = PLAIN_TYPES + OFFICE_TYPES
 ARCHIVE_TYPES = ("zip", "rar", "7z")
 
 
@@ -36,6 +37,6 @@ def crawl_route(extension: Column) -> Column:
     """'archive', 'document' or 'unsupported'. A file's bytes never decide."""
     return (
         F.when(extension.isin(*ARCHIVE_TYPES), "archive")
-        .when(extension.isin(*PLAIN_TYPES, *OFFICE_TYPES), "document")
+        .when(extension.isin(*DOCUMENT_TYPES), "document")
         .otherwise("unsupported")
     )

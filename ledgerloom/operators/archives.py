@@ -1,17 +1,19 @@
 """Archives as tables of their member files. Every archive type is read as ZIP."""
 
-import io
+import hashlib
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import count
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.formats.limits import LARGEST_BODY
-from ledgerloom.functions.paths import ARCHIVE_TYPES, file_type
+from ledgerloom.formats.limits import LARGEST_VALUE, TOO_LARGE
+from ledgerloom.functions.paths import ARCHIVE_TYPES, DOCUMENT_TYPES, file_type
 from ledgerloom.operators.columns import union_all
-from ledgerloom.operators.decoding import decode_files, readable
+from ledgerloom.operators.decoding import bare_files, decode_files
 from ledgerloom.sources.scratch import materialize
 
 
@@ -20,72 +22,85 @@ def is_archive() -> Column:
     return file_type(F.col("path")).isin(*ARCHIVE_TYPES)
 
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """One row per member of each `(path, body)` archive, at the path 'archive/member'.
+def unpack(archives: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
+    """One row per member of each archive, at the path 'archive/member'.
 
-    Members inherit the archive's other columns and its path as `archive_path`. Of a name that
-    comes twice the last member wins. An archive that cannot be read in full gives one row at its
-    own path, with the reason in `error`.
+    Every member has its `size_bytes` and `sha256`, whatever its size. Those of the file `types`,
+    or all, have their bytes in `body` too. Members inherit the archive's other columns and its
+    path as `archive_path`. Of a name that comes twice the last member wins. An archive that
+    cannot be read in full gives one row at its own path, with the reason in `error`.
     """
     members = decode_files(
         archives.drop("archive_path", "error").withColumnRenamed("path", "archive_path"),
-        _members,
-        "name string, body binary",
+        partial(_members, endings=("",) if types is None else tuple(f".{kind}" for kind in types)),
+        "name string, size_bytes bigint, sha256 string, body binary",
     )
-    return members.withColumn("path", F.concat_ws("/", "archive_path", "name")).drop("name")
+    is_wanted = F.lit(True) if types is None else file_type(F.col("name")).isin(*types)
+    refusal = F.when(is_wanted & F.col("body").isNull(), TOO_LARGE)
+    return members.withColumns(
+        {"path": F.concat_ws("/", "archive_path", "name"), "error": F.coalesce("error", refusal)}
+    ).drop("name")
 
 
-def _members(body: bytes | None) -> Iterator[tuple[str, bytes | None]]:
-    archive = zipfile.ZipFile(io.BytesIO(readable(body)))
-    entries = archive.infolist()
+def _members(file: BinaryIO, endings: tuple[str, ...]) -> Iterator[tuple]:
+    starts_with_member = file.read(4) == b"PK\3\4"
+    archive = zipfile.ZipFile(file)
+    entries, latest = archive.infolist(), {}
     # In a cut-off archive, the directory of an archive stored inside can pass for its own.
-    if entries and body.startswith(b"PK\3\4") and all(entry.header_offset for entry in entries):
+    if entries and starts_with_member and all(entry.header_offset for entry in entries):
         raise zipfile.BadZipFile("The archive is cut off")
     # Checksums come first, so that members can then be given out one at a time.
     for entry in entries:
         with archive.open(entry) as member:
-            while member.read(2**20):
-                pass
-    latest = {entry.filename: entry for entry in entries if not entry.is_dir()}
+            latest[entry.filename] = entry, hashlib.file_digest(member, "sha256").hexdigest()
+
+    def body(entry: zipfile.ZipInfo) -> bytes | None:
+        is_wanted = entry.filename.lower().endswith(endings)
+        return archive.read(entry) if is_wanted and entry.file_size <= LARGEST_VALUE else None
+
     return (
-        (name, archive.read(entry) if entry.file_size <= LARGEST_BODY else None)
-        for name, entry in latest.items()
+        (name, entry.file_size, checksum, body(entry))
+        for name, (entry, checksum) in latest.items()
+        if not entry.is_dir()
     )
 
 
-def describe_members(members: DataFrame) -> DataFrame:
-    """The type, size, checksum and status of each row of `unpack`."""
-    return members.select(
+def describe_members(archives: DataFrame) -> DataFrame:
+    """The type, size, checksum and status of each member, without moving any member's bytes."""
+    return unpack(archives, types=()).select(
         "path",
         "archive_path",
         file_type(F.col("path")).alias("file_type"),
-        F.octet_length("body").cast("bigint").alias("size_bytes"),
-        F.sha2("body", 256).alias("sha256"),
-        F.when(F.col("body").isNull(), "error").otherwise("ok").alias("status"),
+        "size_bytes",
+        "sha256",
+        F.when(F.col("error").isNull(), "ok").otherwise("error").alias("status"),
     )
 
 
 def unpack_nested(archives: DataFrame) -> DataFrame:
     """Open archives inside archives until none is left: `(path, depth, body, error)`.
 
-    Gives the members that are not archives, and the unreadable archives of every level. Each
-    level is one Spark job over a stored table, so inner archives spread over the cluster. An
-    archive equal to one around it is unreadable, which ends an archive that holds itself.
+    Gives the members that are not archives, with the bytes of those that are documents, and the
+    unreadable archives of every level. Each level is one Spark job over a stored table, so inner
+    archives spread over the cluster. An archive equal to one around it is unreadable, which ends
+    an archive that holds itself.
     """
-    pending = archives.select("path", "body", F.array().cast("array<string>").alias("around"))
-    failed, checksum = F.col("error").isNotNull(), F.sha2("body", 256)
-    holds_itself = is_archive() & F.array_contains("around", checksum)
+    # An outer archive that is streamed has no checksum, and is recognised one level further in.
+    outermost = F.sha2("body", 256) if "body" in archives.columns else F.lit("")
+    pending = bare_files(archives).withColumn("around", F.array(outermost))
+    failed = F.col("error").isNotNull()
+    holds_itself = is_archive() & F.array_contains("around", F.col("sha256"))
     error = F.coalesce("error", F.when(holds_itself, "The archive holds itself"))
     levels = []
     for depth in count(1):
-        members = unpack(pending.withColumn("around", F.array_append("around", checksum)))
+        members = unpack(pending, DOCUMENT_TYPES + ARCHIVE_TYPES)
         level = materialize(
             members.select(
                 "path",
-                F.when(failed, depth - 1).otherwise(depth).alias("depth"),
+                F.when(F.col("sha256").isNull(), depth - 1).otherwise(depth).alias("depth"),
                 "body",
                 error.alias("error"),
-                "around",
+                F.array_append("around", F.col("sha256")).alias("around"),
             ).hint("rebalance", "path")
         )
         levels.append(level.where(failed | ~is_archive()).drop("around"))

@@ -30,30 +30,47 @@ def _is_placeholder() -> Column:
 
 
 def enrich(
-    transactions: DataFrame, clients: DataFrame, match_placeholder: bool = True
+    transactions: DataFrame,
+    clients: DataFrame,
+    match_placeholder: bool = True,
+    client_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the client's columns and wealth tier to every transaction.
 
     The placeholder id matches like any other, so transactions without a valid client take the
     values of the first client record with a bad id, unless `match_placeholder` is off. A client
-    column whose name is taken gets the prefix 'client_'.
+    column whose name is taken gets the prefix 'client_'. Rough `client_counts` spare a large
+    join the extra pass over the transactions that finds the hot clients.
     """
     if not match_placeholder:
         clients = clients.where(~_is_placeholder())
     taken = set(transactions.columns) - {"client_id"}
     clients = clients.withColumnsRenamed({name: f"client_{name}" for name in taken})
-    joined = lookup_join(transactions, clients, "client_id", salt_by="transaction_id", how="left")
+    joined = lookup_join(
+        transactions,
+        clients,
+        "client_id",
+        salt_by="transaction_id",
+        how="left",
+        key_counts=client_counts,
+    )
     client_values = [name for name in clients.columns if name != "client_id"]
     return joined.select(*map(quoted, transactions.columns + client_values), _tier())
 
 
-def _client_totals(transactions: DataFrame, clients: DataFrame, how: str = "left") -> DataFrame:
+def client_totals(transactions: DataFrame, clients: DataFrame, how: str = "left") -> DataFrame:
+    """The standard measures per client id, with the client's columns."""
     return totals_by(transactions, "client_id").join(clients, "client_id", how)
 
 
 def revenue_by_wealth_tier(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     """Revenue per wealth tier that has a transaction, ranked."""
-    tiers = roll_up(_client_totals(transactions, clients), _tier()).select(TIER, "total_revenue")
+    return rank_tiers(client_totals(transactions, clients))
+
+
+def rank_tiers(per_client: DataFrame) -> DataFrame:
+    """`revenue_by_wealth_tier` from `client_totals`."""
+    tiers = roll_up(per_client, _tier()).select(TIER, "total_revenue")
     return top(tiers, highest_first("total_revenue", TIER), len(TIERS), "revenue_rank")
 
 
@@ -70,7 +87,7 @@ def tier_revenue_without_placeholder(transactions: DataFrame, clients: DataFrame
     `revenue_with_placeholder` is the tier's revenue before the move.
     """
     groups = roll_up(
-        _client_totals(transactions, clients), _tier(), _is_placeholder().alias("is_placeholder")
+        client_totals(transactions, clients), _tier(), _is_placeholder().alias("is_placeholder")
     )
     moved_tier = F.when(F.col("is_placeholder"), UNKNOWN_TIER).otherwise(F.col(TIER))
     count, revenue = F.col("transactions_count"), F.col("total_revenue")
@@ -89,10 +106,14 @@ def tier_revenue_without_placeholder(transactions: DataFrame, clients: DataFrame
 
 def avg_amount_by_age(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     """The mean amount per exact client age, every transaction weighing the same."""
+    return mean_by_age(client_totals(transactions, clients, "inner"))
+
+
+def mean_by_age(per_client: DataFrame) -> DataFrame:
+    """`avg_amount_by_age` from `client_totals`."""
     # The null age is dropped by an aggregate, as a filter on it would repeat the age's parsing.
     return (
-        _client_totals(transactions, clients, "inner")
-        .groupBy("age")
+        per_client.groupBy("age")
         .agg(*combined_measures(), F.count("age").alias("n_aged"))
         .where(F.col("n_aged") > 0)
         .select("age", "n_amounts", "avg_amount")
@@ -109,7 +130,7 @@ def match_coverage(transactions: DataFrame, clients: DataFrame) -> DataFrame:
         .otherwise("matched")
     )
     return (
-        _client_totals(transactions, known, "full")
+        client_totals(transactions, known, "full")
         .groupBy(match_kind.alias("match_kind"))
         .agg(F.count("*").alias("n_clients"), *combined_measures())
         .select("match_kind", "n_clients", "transactions_count", "total_revenue")

@@ -39,6 +39,18 @@ def compound_postings(files: DataFrame, analyzer: ExactWords) -> DataFrame:
     with them phrase search, stay as they are. A hyphenated word is stemmed, and a URL loses its
     scheme and also gives its host.
     """
+    return _compounds(files).unionByName(analyzer.postings(files).withColumn("kind", F.lit("word")))
+
+
+def compound_terms(files: DataFrame, analyzer: ExactWords) -> DataFrame:
+    """`compound_postings` for searching: the lexeme includes its kind, and a scheme is no word."""
+    unschemed = F.regexp_replace("content", rf"(?<!{WORD_CHARACTER}){_WORD}(?=://)", "")
+    plain = analyzer.postings(files.withColumn("content", unschemed))
+    kinded = _compounds(files).withColumn("lexeme", F.concat_ws(":", "kind", "lexeme"))
+    return plain.unionByName(kinded.drop("kind"))
+
+
+def _compounds(files: DataFrame) -> DataFrame:
     token, kind = F.col("token"), F.col("kind")
     kinds = [F.when(token.rlike(rf"\A(?:{p})\z"), name) for name, p in COMPOUND_PATTERNS.items()]
     address = F.regexp_replace(token, r"\A[a-z]++://", "")
@@ -49,7 +61,7 @@ def compound_postings(files: DataFrame, analyzer: ExactWords) -> DataFrame:
         F.when(kind == "url", F.struct(host.alias("lexeme"), F.lit("host").alias("kind"))),
     )
     positions = F.sort_array(F.collect_set("position"))
-    compounds = (
+    return (
         _placed_compounds(files)
         .withColumn("kind", F.coalesce(*kinds))
         .select("file_id", "position", F.inline(F.array_compact(entries)))
@@ -60,7 +72,6 @@ def compound_postings(files: DataFrame, analyzer: ExactWords) -> DataFrame:
             F.size(positions).cast("bigint").alias("occurrences"),
         )
     )
-    return compounds.unionByName(analyzer.postings(files).withColumn("kind", F.lit("word")))
 
 
 def _placed_compounds(files: DataFrame) -> DataFrame:

@@ -1,7 +1,11 @@
 """The one place where file bytes meet Python: a file goes in, rows or an error come out."""
 
+import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.formats.limits import LARGEST_VALUE, TOO_LARGE, TooLarge
+from ledgerloom.sources.stored_files import StorageFault, open_stored, storage_of
+
+# A table of files has each one's bytes, or the place to read them from, in one of these columns.
+CONTENT_COLUMNS = ("body", "location")
+
 # Rows return to the JVM in batches of about this size, however much a file unpacks to.
 _BATCH_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 256
 
-UNREADABLE = "The file is missing, forbidden or too large"
-
 
 @dataclass(frozen=True)
 class ParsedFiles:
@@ -39,51 +47,84 @@ def decode_files(
     columns: str,
     arguments: Sequence[str] = (),
 ) -> DataFrame:
-    """Replace each file's `body` by the rows that `decode(body, *arguments)` gives.
+    """Replace each file's content by the rows that `decode(stream, *arguments)` gives.
 
     The rows have the DDL `columns`, the file's other columns and a null `error`. If the call
     raises, the file gives one row with the reason in `error`. A decoder therefore checks the
-    whole file before it returns; what it returns may be lazy.
+    whole file before it returns; what it returns may be lazy. A row that Spark could not hold
+    is replaced by one with the error `TOO_LARGE`.
     """
     added = StructType.fromDDL(f"{columns}, error string")
-    schema = StructType([*files.drop("body").schema, *added])
-    added_types = to_arrow_schema(added).types
+    inherited = files.drop(*CONTENT_COLUMNS).schema
+    inputs = [*(name for name in CONTENT_COLUMNS if name in files.columns), *arguments]
+    schema, added_types = StructType([*inherited, *added]), to_arrow_schema(added).types
     nulls = (None,) * (len(added) - 1)
 
-    def rows_of(inputs: Iterable[pa.Scalar]) -> Iterable[tuple]:
-        try:
-            return ((*row, None) for row in decode(*(value.as_py() for value in inputs)))
-        except Exception as error:
-            return [(*nulls, f"{type(error).__name__}: {error}")]
+    def rows_of(file: dict, storages: Callable) -> Iterator[tuple]:
+        with ExitStack() as closing:
+            try:
+                stream = closing.enter_context(_open(file, storages))
+                rows = ((*row, None) for row in decode(stream, *map(file.get, arguments)))
+            except (StorageFault, MemoryError):
+                raise
+            except TooLarge:
+                rows = [(*nulls, TOO_LARGE)]
+            except Exception as error:
+                rows = [(*nulls, f"{type(error).__name__}: {error}")]
+            yield from rows
 
     def to_batch(source: pa.RecordBatch, owners: list[int], rows: list[tuple]) -> pa.RecordBatch:
-        inherited = source.drop_columns("body").take(owners).columns
+        kept = source.select(inherited.names).take(owners).columns
         decoded = [pa.array(cells, kind) for cells, kind in zip(zip(*rows), added_types)]
-        return pa.RecordBatch.from_arrays(inherited + decoded, schema.names)
+        return pa.RecordBatch.from_arrays(kept + decoded, schema.names)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storages = cache(storage_of)
         for batch in batches:
             owners, rows, size = [], [], 0
-            for owner, inputs in enumerate(zip(*batch.select(["body", *arguments]).columns)):
-                for row in rows_of(inputs):
-                    owners.append(owner)
-                    rows.append(row)
-                    size += _ROW_OVERHEAD_BYTES
-                    size += sum([len(cell) for cell in row if isinstance(cell, (str, bytes))])
-                    if size >= _BATCH_BYTES:
+            for owner, cells in enumerate(zip(*batch.select(inputs).columns)):
+                file = {name: cell.as_py() for name, cell in zip(inputs, cells)}
+                for row in rows_of(file, storages):
+                    row_bytes = _size_of(row)
+                    if rows and size + row_bytes > _BATCH_BYTES:
                         yield to_batch(batch, owners, rows)
                         owners, rows, size = [], [], 0
+                    owners.append(owner)
+                    rows.append(row if row_bytes <= LARGEST_VALUE else (*nulls, TOO_LARGE))
+                    size += row_bytes + _ROW_OVERHEAD_BYTES
             if rows:
                 yield to_batch(batch, owners, rows)
 
     return files.mapInArrow(decode_batches, schema)
 
 
-def readable(body: bytes | None) -> bytes:
-    """The bytes of a file, failing for the null that stands for a file that could not be read."""
-    if body is None:
-        raise OSError(UNREADABLE)
-    return body
+def decode_records(files: DataFrame, decode: Callable, columns: str) -> DataFrame:
+    """`decode_files` for files of records, which keep just their file's path as `source_path`."""
+    return decode_files(bare_files(files).withColumnRenamed("path", "source_path"), decode, columns)
+
+
+def bare_files(files: DataFrame) -> DataFrame:
+    """A table of files with only their paths and contents."""
+    return files.select("path", *(name for name in CONTENT_COLUMNS if name in files.columns))
+
+
+def _open(file: dict, storages: Callable) -> BinaryIO:
+    if file.get("body") is not None:
+        return io.BytesIO(file["body"])
+    if file.get("location") is None:
+        raise FileNotFoundError("The file has no content")
+    storage, prefix = storages(file["location"]["root"])
+    return open_stored(storage, prefix + file["location"]["path"])
+
+
+def _size_of(cells: Iterable) -> int:
+    size = 0
+    for cell in cells:
+        if isinstance(cell, dict):
+            size += _size_of([*cell, *cell.values()])
+        elif isinstance(cell, (str, bytes)):
+            size += len(cell if isinstance(cell, bytes) or cell.isascii() else cell.encode())
+    return size
 
 
 def find_columns(header: Iterable[tuple[int, str]], needed: Sequence[str]) -> dict[str, int]:

@@ -1,17 +1,19 @@
-"""Text from tables of `(path, body)` files. A damaged file gives a row, never a failure."""
+"""Text from tables of files. A damaged file gives a row, never a failure."""
 
+import io
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.formats import docx, pdf
-from ledgerloom.formats.limits import check_size
+from ledgerloom.formats.limits import LARGEST_VALUE, TOO_LARGE, TooLarge
 from ledgerloom.formats.xlsx import Workbook
 from ledgerloom.functions import paths
 from ledgerloom.functions.text import collapse_whitespace, decode_utf8
 from ledgerloom.operators.archives import is_archive, unpack
-from ledgerloom.operators.decoding import UNREADABLE, decode_files, readable
+from ledgerloom.operators.decoding import CONTENT_COLUMNS, bare_files, decode_files
 
 # The content stored for a file without text, and the word that stands for an empty sheet cell.
 ERROR_CONTENT = "Error reading file:"
@@ -29,7 +31,7 @@ def _status(failed: Column) -> Column:
 
 
 def plain_texts(files: DataFrame) -> DataFrame:
-    """The txt and csv files decoded as strict UTF-8, with every line end as LF."""
+    """The `body` of txt and csv files decoded as strict UTF-8, with every line end as LF."""
     text = F.regexp_replace(decode_utf8(F.col("body")), "\r\n?", "\n")
     return (
         with_file_type(files)
@@ -41,40 +43,39 @@ def plain_texts(files: DataFrame) -> DataFrame:
 
 def office_texts(files: DataFrame, file_type: str, empty_cell: str = EMPTY_CELL) -> DataFrame:
     """The `text` of the docx, xlsx or pdf files, with `n_parts` paragraphs, sheets or pages."""
-    chosen = with_file_type(files.select("path", "body")).where(F.col("file_type") == file_type)
-    decoded = _decode_office(chosen, empty_cell)
+    chosen = with_file_type(bare_files(files)).where(F.col("file_type") == file_type)
+    decoded = _decode_texts(chosen, empty_cell)
     return decoded.select("path", _status(F.col("error").isNotNull()), "n_parts", "text")
 
 
 def extract(files: DataFrame, empty_cell: str = EMPTY_CELL) -> DataFrame:
-    """Replace `body` by `file_type`, `status`, one-line `content` and an error's `detail`.
+    """Replace each file by its `file_type`, `status`, one-line `content` and an error's `detail`.
 
-    A file whose optional `error` column is set has failed already and keeps that reason. Only
-    the bytes of office documents go to Python; text files are decoded natively.
+    The status is 'ok', 'unsupported', 'error' for a file that is unreadable as its type, or
+    'too_large' for a text that no Spark value can hold. A file whose optional `error` column is
+    set has failed already and keeps that reason.
     """
-    kind, body = F.col("file_type"), F.col("body")
-    is_plain, is_office = kind.isin(*paths.PLAIN_TYPES), kind.isin(*paths.OFFICE_TYPES)
+    is_supported, detail = F.col("file_type").isin(*paths.DOCUMENT_TYPES), F.col("detail")
     earlier_error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
-    prepared = with_file_type(files).withColumns(
-        {
-            "detail": F.coalesce(earlier_error, F.when(is_plain & body.isNull(), UNREADABLE)),
-            "plain_text": F.when(is_plain, decode_utf8(body)),
-            "body": F.when(is_office, body),
-        }
+    opened = {name: F.when(is_supported, F.col(name)) for name in bare_files(files).columns[1:]}
+    prepared = with_file_type(files).withColumns({"detail": earlier_error, **opened})
+    status = (
+        F.when(detail == TOO_LARGE, "too_large")
+        .when(detail.isNotNull(), "error")
+        .when(is_supported, "ok")
+        .otherwise("unsupported")
     )
-    not_utf8 = F.when(is_plain & F.col("plain_text").isNull(), "Not UTF-8")
-    failed, is_supported = F.col("detail").isNotNull(), is_plain | is_office
-    status = F.when(failed, "error").when(is_supported, "ok").otherwise("unsupported")
     content = (
-        F.when(failed, ERROR_CONTENT)
-        .when(is_supported, collapse_whitespace(F.coalesce("plain_text", "text")))
+        F.when(detail == TOO_LARGE, TOO_LARGE)
+        .when(detail.isNotNull(), ERROR_CONTENT)
+        .when(is_supported, collapse_whitespace(F.col("text")))
         .otherwise(UNSUPPORTED_CONTENT)
     )
     return (
-        _decode_office(prepared.drop("error"), empty_cell)
-        .withColumn("detail", F.coalesce("detail", "error", not_utf8))
+        _decode_texts(prepared.drop("error"), empty_cell)
+        .withColumn("detail", F.coalesce(detail, F.when(is_supported, F.col("error"))))
         .select(
-            *files.drop("body", "error", "file_type").columns,
+            *files.drop(*CONTENT_COLUMNS, "error", "file_type").columns,
             "file_type",
             status.alias("status"),
             content.alias("content"),
@@ -90,36 +91,46 @@ def crawl(files: DataFrame, empty_cell: str = EMPTY_CELL) -> DataFrame:
     extraction, so that a huge archive does not keep one task busy.
     """
     sourced = files.withColumn("source_path", F.col("path"))
-    members = unpack(sourced.where(is_archive())).drop("archive_path").hint("rebalance", "path")
+    members = unpack(sourced.where(is_archive()), paths.DOCUMENT_TYPES)
+    members = members.drop("archive_path", "size_bytes", "sha256").hint("rebalance", "path")
     loose = sourced.where(~is_archive())
     return extract(loose.unionByName(members, allowMissingColumns=True), empty_cell)
 
 
-def _decode_office(files: DataFrame, empty_cell: str) -> DataFrame:
-    decode = partial(_office_text, empty_cell=empty_cell)
+def _decode_texts(files: DataFrame, empty_cell: str) -> DataFrame:
+    decode = partial(_text_of, empty_cell=empty_cell)
     return decode_files(files, decode, "n_parts bigint, text string", ["file_type"])
 
 
-def _office_text(body: bytes | None, file_type: str, empty_cell: str) -> list[tuple]:
+def _text_of(file: BinaryIO, file_type: str, empty_cell: str) -> list[tuple]:
     match file_type:
         case "docx":
-            paragraphs = docx.paragraphs(readable(body))
+            paragraphs = docx.paragraphs(file)
             return [(len(paragraphs), "\n".join(paragraphs))]
         case "xlsx":
-            book = Workbook(readable(body), as_written=True)
+            book = Workbook(file, as_written=True)
             lines = [line for sheet in book.sheets for line in _lines(book, sheet, empty_cell)]
             return [(len(book.sheets), "\n".join(lines))]
         case "pdf":
-            pages = pdf.page_runs(readable(body))
+            pages = pdf.page_runs(file.read())
             words = [word for runs in pages for run in runs for word in run.text.split()]
             return [(len(pages), " ".join(words))]
-    return [(None, None)]
+    if (size := file.seek(0, io.SEEK_END)) > LARGEST_VALUE:
+        raise TooLarge
+    file.seek(0)
+    return [(None, file.read(size).decode())]
 
 
 def _lines(book: Workbook, sheet: str, empty_cell: str) -> list[str]:
-    """The rectangle from A1 to a sheet's last used row and column, as tab-separated lines."""
-    rows = {row_no: cells for row_no, cells in book.rows(sheet) if cells}
+    """The rectangle from A1 to the last row and column with a value, as tab-separated lines."""
+    rows = {
+        row_no: values
+        for row_no, cells in book.rows(sheet)
+        if (values := {column: text for column, text in cells.items() if text is not None})
+    }
     height, width = max(rows, default=0), max(map(max, rows.values()), default=0)
-    check_size(height * width * (len(empty_cell) + 1), "The sheet's text")
+    n_empty = height * width - sum(map(len, rows.values()))
+    if n_empty * (len(empty_cell) + 1) > LARGEST_VALUE:
+        raise TooLarge
     grid = (map(rows.get(row_no, {}).get, range(1, width + 1)) for row_no in range(1, height + 1))
     return ["\t".join([empty_cell if text is None else text for text in row]) for row in grid]

@@ -27,7 +27,7 @@ def folder_report(documents: DataFrame) -> DataFrame:
     counters = {
         "n_files": F.count("*"),
         "n_ok": F.count_if(is_ok),
-        "n_error": F.count_if(F.col("status") == "error"),
+        "n_error": F.count_if(F.col("status").isin("error", "too_large")),
         "n_unsupported": F.count_if(F.col("status") == "unsupported"),
         "n_empty": F.count_if(is_ok & (F.col("content") == "")),
         "total_chars": F.sum(F.when(is_ok, F.length("content")).otherwise(0)),

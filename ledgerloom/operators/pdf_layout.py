@@ -4,13 +4,15 @@ Tasks only list the runs. Lines, table cells and columns are then found with win
 page at a time, which all share a single shuffle.
 """
 
+from typing import BinaryIO
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.formats import pdf
 from ledgerloom.functions.paths import file_type
 from ledgerloom.functions.text import collapse_whitespace
-from ledgerloom.operators.decoding import decode_files, readable
+from ledgerloom.operators.decoding import bare_files, decode_files
 from ledgerloom.sources.scratch import materialize
 
 # In font sizes: the step down that starts a new line, and the gap that starts a new cell.
@@ -30,7 +32,7 @@ def layout_texts(files: DataFrame) -> DataFrame:
     Columns of running text are read one after the other. A table is read by row, with a tab
     between cells. LF separates lines, and an empty line separates pages.
     """
-    pdfs = files.select("path", "body").where(file_type(F.col("path")) == "pdf")
+    pdfs = bare_files(files).where(file_type(F.col("path")) == "pdf")
     runs = materialize(
         decode_files(
             pdfs, _runs, "page int, x double, y double, x_end double, size double, text string"
@@ -46,9 +48,9 @@ def layout_texts(files: DataFrame) -> DataFrame:
     return documents.join(texts, "path", "left").withColumn("text", text)
 
 
-def _runs(body: bytes | None) -> list[tuple]:
+def _runs(file: BinaryIO) -> list[tuple]:
     """Every run with its page number, and one row without a place that counts the pages."""
-    pages = pdf.page_runs(readable(body))
+    pages = pdf.page_runs(file.read())
     runs = [(page, *run) for page, on_page in enumerate(pages, start=1) for run in on_page]
     return [*runs, (len(pages), None, None, None, None, None)]
 

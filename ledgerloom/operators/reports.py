@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
-from ledgerloom.functions.dates import month_number, month_of
+from ledgerloom.functions.dates import month_number, month_of, timestamp
 from ledgerloom.functions.numbers import round_half_even
 from ledgerloom.functions.text import NOT_GIVEN_LABEL, fill_label
 from ledgerloom.operators.counters import combine_counts
@@ -123,20 +123,22 @@ def latest_month_revenue(month_totals: DataFrame) -> DataFrame:
     return month_totals.agg(F.max_by("total_revenue", "month").alias("last_month_revenue"))
 
 
+def stored_by_date(transactions: DataFrame) -> DataFrame:
+    """A scratch copy whose files are in order of time, so that a scan can skip to one month."""
+    return materialize(transactions.sortWithinPartitions("transaction_date"))
+
+
 def latest_month_rows(transactions: DataFrame, month_totals: DataFrame | None = None) -> DataFrame:
     """The transactions of the latest month in the data, each with that month's revenue.
 
-    Reads the transactions twice unless their `month_totals` are given.
+    The month is looked up first, in the `month_totals` if those are given, and then reaches the
+    scan of the transactions as a filter.
     """
-    dated = with_month(transactions)
     if month_totals is None:
-        month_totals = totals_by(dated, "month")
-    latest = (
-        month_totals.orderBy(F.desc("month"))
-        .limit(1)
-        .select("month", F.col("total_revenue").alias("last_month_revenue"))
-    )
-    return dated.join(F.broadcast(latest), "month").drop("month")
+        month_totals = totals_by(with_month(transactions), "month")
+    month, revenue = month_totals.agg(F.max("month"), F.max_by("total_revenue", "month")).first()
+    latest = transactions.where(F.col("transaction_date") >= timestamp(month))
+    return latest.withColumn("last_month_revenue", F.lit(revenue).cast("double"))
 
 
 def top_services_per_city_month(transactions: DataFrame, k: int = 5) -> DataFrame:

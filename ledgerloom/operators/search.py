@@ -18,6 +18,8 @@ from ledgerloom.sources.scratch import materialize
 BM25_K1 = 1.2
 BM25_B = 0.75
 
+_WANTED_ROW_BYTES = 96
+
 
 @dataclass(frozen=True)
 class Index:
@@ -56,9 +58,10 @@ def count_files(postings: DataFrame) -> DataFrame:
 def match(terms: DataFrame, index: Index, *aggregates: Column) -> DataFrame:
     """`(query_id, file_id)` for every file that holds all terms of a search.
 
-    Only the files with a search's rarest term are checked for the others, so a common word in
-    many searches does not multiply the work. `aggregates` run over one row per term, which has
-    the posting's columns, the term's `n_files` and its `offsets` from the search's first term.
+    A search of one term is answered by that term's postings. For the others, only the files with
+    the rarest term are checked, so a common word in many searches does not multiply the work.
+    `aggregates` run over one row per term, which has the posting's columns, the term's `n_files`
+    and its `offsets` from the search's first term.
     """
     known = lookup_join(terms, index.lexemes, "lexeme", salt_by="query_id", how="left")
     rarest = F.array_min("terms")
@@ -70,17 +73,26 @@ def match(terms: DataFrame, index: Index, *aggregates: Column) -> DataFrame:
         )
         # A term that no file has sorts first, and rules its search out.
         .where(rarest["n_files"].isNotNull())
-        .withColumn("lexeme", rarest["lexeme"])
+        .withColumns({"lexeme": rarest["lexeme"], "n_terms": F.size("terms")})
     )
-    wanted = (
-        index.join_postings(searches)
-        .select("query_id", "file_id", "start", F.size("terms").alias("n_terms"), F.inline("terms"))
-        .withColumn("offsets", F.transform("positions", lambda place: place - F.col("start")))
-        .drop("positions")
+    asked = F.transform(
+        "terms",
+        lambda term: F.struct(
+            term.lexeme.alias("lexeme"),
+            term.n_files.alias("n_files"),
+            F.transform(term.positions, lambda place: place - F.col("start")).alias("offsets"),
+        ),
+    )
+    single = index.join_postings(searches.where(F.col("n_terms") == 1)).select(
+        "query_id", "n_terms", *index.postings.drop("lexeme").columns, F.inline(asked)
+    )
+    wanted = materialize(
+        index.join_postings(searches.where(F.col("n_terms") > 1)).select(
+            "query_id", "n_terms", "file_id", F.inline(asked)
+        )
     )
-    # Postings compress so well that their stored size would wrongly suggest a broadcast.
     return (
-        wanted.join(index.postings.hint("merge"), ["file_id", "lexeme"])
+        single.unionByName(_with_postings(wanted, index))
         .groupBy("query_id", "file_id", "n_terms")
         .agg(F.count("*").alias("n_found"), *aggregates)
         .where(F.col("n_found") == F.col("n_terms"))
@@ -88,6 +100,18 @@ def match(terms: DataFrame, index: Index, *aggregates: Column) -> DataFrame:
     )
 
 
+def _with_postings(wanted: DataFrame, index: Index) -> DataFrame:
+    """Look up stored `(file_id, lexeme)` rows, shuffling no posting if they are few."""
+    key = ["file_id", "lexeme"]
+    if fits_broadcast(wanted, _WANTED_ROW_BYTES):
+        return index.postings.join(F.broadcast(wanted), key)
+    postings, candidates = index.postings, wanted.select("file_id").distinct()
+    if fits_broadcast(candidates, 8):
+        postings = postings.join(F.broadcast(candidates), "file_id", "left_semi")
+    # Postings compress so well that their stored size would wrongly suggest a broadcast.
+    return wanted.join(postings.hint("merge"), key)
+
+
 def matching_files(
     terms: DataFrame, index: Index, files: DataFrame, *aggregates: Column
 ) -> DataFrame:

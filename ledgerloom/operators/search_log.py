@@ -28,21 +28,26 @@ class RequestBatch:
             .groupBy("text_id")
             .agg(F.sort_array(F.collect_set("lexeme")).alias("lexemes"))
             .withColumn("query_id", F.sha2(F.array_join("lexemes", " "), 256))
+            .withColumn("n_terms", F.size("lexemes"))
         )
         self.terms = (
-            self._sets.select("query_id", F.explode("lexemes").alias("lexeme"))
+            self._sets.select("query_id", "n_terms", F.explode("lexemes").alias("lexeme"))
             .distinct()
             .withColumn("positions", F.array(F.lit(1)))
         )
 
     def hit_counts(self, index: Index) -> DataFrame:
-        """The requests with `n_terms`, `n_hits` and the lowest matching `first_file_id`."""
-        hits = (
-            match(self.terms, index)
-            .groupBy("query_id")
-            .agg(F.count("*").alias("n_hits"), F.min("file_id").alias("first_file_id"))
-        )
-        sizes = self._sets.select("text_id", "query_id", F.size("lexemes").alias("n_terms"))
+        """The requests with `n_terms`, `n_hits` and the lowest matching `first_file_id`.
+
+        Those of one term are answered from totals per lexeme, without listing their matches.
+        """
+        totals = F.count("*").alias("n_hits"), F.min("file_id").alias("first_file_id")
+        is_single = F.col("n_terms") == 1
+        several = match(self.terms.where(~is_single), index).groupBy("query_id").agg(*totals)
+        per_lexeme = index.postings.groupBy("lexeme").agg(*totals)
+        single = self.terms.where(is_single).join(per_lexeme, "lexeme")
+        hits = several.union(single.select(several.columns))
+        sizes = self._sets.select("text_id", "query_id", "n_terms")
         asked = lookup_join(self._requests, sizes, "text_id", salt_by="request_id", how="left")
         answered = lookup_join(
             asked, materialize(hits), "query_id", salt_by="request_id", how="left"

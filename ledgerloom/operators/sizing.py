@@ -12,10 +12,14 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
+    """Whether a table is within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    For one that compresses too well to be judged by its files, give the `row_bytes` to count.
+    """
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    size = table.count() * row_bytes if row_bytes else estimated_bytes(table)
+    return size <= settings.autoBroadcastJoinThreshold()
 
 
 def cluster_by(table: DataFrame, key: str) -> DataFrame:

@@ -44,7 +44,11 @@ class ExactWords:
 
     def occurrences(self, texts: DataFrame, key: str, column: str) -> DataFrame:
         """`(key, position, word, lexeme)` for every word that counts."""
-        return split_words(texts, key, column).withColumn("lexeme", F.col("word"))
+        return self.analyse(split_words(texts, key, column), key)
+
+    def analyse(self, every_word: DataFrame, key: str) -> DataFrame:
+        """Add the `lexeme` to each row whose `word` counts or is null, and drop the others."""
+        return every_word.withColumn("lexeme", F.col("word"))
 
     def postings(self, files: DataFrame) -> DataFrame:
         """The postings of `(file_id, content)` files."""
@@ -89,9 +93,8 @@ class Analyzer(ExactWords):
         )
         return Analyzer(self.stop_words, vocabulary)
 
-    def occurrences(self, texts: DataFrame, key: str, column: str) -> DataFrame:
-        """`(key, position, word, lexeme)` for every word that is not a stop word."""
-        every_word = split_words(texts, key, column)
+    def analyse(self, every_word: DataFrame, key: str) -> DataFrame:
+        """Drop the rows whose `word` is a stop word, and add the `lexeme` to the others."""
         kept = lookup_join(every_word, self.stop_words, "word", salt_by=key, how="left_anti")
         if self._vocabulary is None:
             return kept.withColumn("lexeme", self._stem)
@@ -130,16 +133,29 @@ class Analyzer(ExactWords):
 
 
 def with_text_vectors(files: DataFrame, analyzer: ExactWords) -> DataFrame:
-    """Add `content_tsv`, each file's lexemes and positions spelled like 'вклад:1 тариф:3,5'."""
-    vectors = (
-        analyzer.postings(files)
-        .withColumn("entry", F.concat("lexeme", F.lit(":"), spelled_positions()))
+    """Add `content_tsv`, each file's lexemes and positions spelled like 'вклад:1 тариф:3,5'.
+
+    A file's columns ride along with a null word at position 0, so nothing is joined back.
+    """
+    listed = F.array_prepend(words(F.coalesce("content", F.lit(""))), F.lit(None).cast("string"))
+    is_carrier = F.col("position") == 0
+    every_word = (
+        cluster_by(files, "file_id")
+        .select("*", F.posexplode(listed).alias("position", "word"))
+        .withColumn("file", F.when(is_carrier, F.struct(files.columns)))
+        .select("file_id", "position", "word", "file")
+    )
+    entry = F.concat("lexeme", F.lit(":"), spelled_positions()).alias("entry")
+    entries = F.sort_array(F.collect_list(F.when(F.isnull("file"), F.struct("lexeme", entry))))
+    file = F.first("file", ignorenulls=True).alias("file")
+    return (
+        analyzer.analyse(every_word, "file_id")
+        .groupBy("file_id", "lexeme", is_carrier)
+        .agg(file, F.sort_array(F.collect_list("position")).alias("positions"))
         .groupBy("file_id")
-        .agg(F.sort_array(F.collect_list(F.struct("lexeme", "entry")))["entry"].alias("entries"))
+        .agg(file, F.array_join(entries["entry"], " ").alias("content_tsv"))
+        .select("file.*", "content_tsv")
     )
-    spelled = F.coalesce(F.array_join("entries", " "), F.lit(""))
-    joined = cluster_by(files, "file_id").join(vectors.hint("merge"), "file_id", "left")
-    return joined.select(*files.columns, spelled.alias("content_tsv"))
 
 
 def spelled_positions() -> Column:

@@ -5,17 +5,17 @@ with that id, and only then is its date judged. A first row with a bad date ther
 whole transaction with it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import in_date_range, parse_timestamp
 from ledgerloom.functions.identifiers import PLACEHOLDER_ID, is_uuid, normalize_id
 from ledgerloom.functions.numbers import parse_amount
-from ledgerloom.functions.text import strip
+from ledgerloom.functions.text import blank_to_null, strip
 from ledgerloom.operators import columns
 from ledgerloom.operators.counters import combine_counts
 from ledgerloom.operators.ordering import keep_first
@@ -57,9 +57,31 @@ def valid_id(cell: Column) -> Column:
 def _parse_other_cells(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     handled = {*PARSED_COLUMNS, *order_by}
     texts = [name for name in columns.text_columns(rows) if name not in handled]
-    return columns.nullify_blanks(columns.trim_cells(rows, texts), texts).withColumns(
-        {"client_id": normalize_id(F.col("client_id")), "amount": parse_amount(F.col("amount"))}
-    )
+    parsed = {
+        "client_id": normalize_id(F.col("client_id")),
+        "amount": parse_amount(F.col("amount")),
+    }
+    if ("extras", "map<string,string>") in rows.dtypes:
+        parsed["extras"] = F.transform_values("extras", lambda _, cell: blank_to_null(strip(cell)))
+    return columns.nullify_blanks(columns.trim_cells(rows, texts), texts).withColumns(parsed)
+
+
+def _first_row_counters() -> dict[str, Column]:
+    fault = date_fault(F.col("transaction_date"))
+    survives = fault.isNull()
+    return {
+        "distinct_ids": F.lit(True),
+        "client_id_replaced": F.col("client_id") == PLACEHOLDER_ID,
+        "bad_date_removed": fault == "bad_date",
+        "out_of_range_removed": fault == "out_of_range",
+        **{f"{name}_missing": survives & F.col(name).isNull() for name in NULLABLE_COLUMNS},
+        "output_rows": survives,
+    }
+
+
+def _as_audit(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    duplicates = F.col("input_rows") - F.col("invalid_id_removed") - F.col("distinct_ids")
+    return counts.withColumn("duplicates_removed", duplicates).select(*by, *AUDIT_COUNTERS)
 
 
 @dataclass(frozen=True)
@@ -108,6 +130,7 @@ class CleanTransactions:
         self._raw = columns.as_text(named, TRANSACTION_COLUMNS)
         self._order_by = tuple(order_by)
         self._has_valid_id = is_uuid(F.col("transaction_id"))
+        self._raw_counters = {"input_rows": F.lit(True), "invalid_id_removed": ~self._has_valid_id}
 
     @cached_property
     def first_rows(self) -> DataFrame:
@@ -138,23 +161,25 @@ class CleanTransactions:
 
     def audit_by(self, *by: str) -> DataFrame:
         """The audit per value of further raw columns. Duplicates are judged over all rows."""
-        fault = date_fault(F.col("transaction_date"))
-        survives = fault.isNull()
-        delivered = {"input_rows": F.lit(True), "invalid_id_removed": ~self._has_valid_id}
-        first = {
-            "distinct_ids": F.lit(True),
-            "client_id_replaced": F.col("client_id") == PLACEHOLDER_ID,
-            "bad_date_removed": fault == "bad_date",
-            "out_of_range_removed": fault == "out_of_range",
-            **{f"{name}_missing": survives & F.col(name).isNull() for name in NULLABLE_COLUMNS},
-            "output_rows": survives,
-        }
-        duplicates = F.col("input_rows") - F.col("invalid_id_removed") - F.col("distinct_ids")
-        return (
-            combine_counts([(self._raw, delivered), (self.first_rows, first)], by)
-            .withColumn("duplicates_removed", duplicates)
-            .select(*by, *AUDIT_COUNTERS)
-        )
+        stages = [(self._raw, self._raw_counters), (self.first_rows, _first_row_counters())]
+        return _as_audit(combine_counts(stages, by), by)
+
+    def write_and_audit(self, write: Callable[[DataFrame], object]) -> DataFrame:
+        """Hand the clean rows to `write`, and return the audit without deduplicating again.
+
+        The first rows are counted by the tasks that write them, each of which Spark counts once.
+        What is left for the audit to read is the raw id column.
+        """
+        seen, counters = Observation(), _first_row_counters()
+        counts = (F.count(F.when(applies, 1)).alias(name) for name, applies in counters.items())
+        write(with_accepted_date(self.first_rows.observe(seen, *counts)))
+        counted = {name: F.lit(count).cast("bigint") for name, count in seen.get.items()}
+        return _as_audit(combine_counts([(self._raw, self._raw_counters)]).withColumns(counted))
+
+    @cached_property
+    def client_counts(self) -> DataFrame:
+        """A rough `count` of rows per `client_id`, from that raw column alone."""
+        return self._raw.groupBy(normalize_id(F.col("client_id")).alias("client_id")).count()
 
     def mark_duplicates(self) -> MarkedTransactions:
         """Find the repeated ids now, for a job that needs the dropped rows as well."""

@@ -11,8 +11,9 @@ from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.forecast import Forecast, monthly_stats
 from ledgerloom.operators.kpis import Kpis, as_metric
 from ledgerloom.operators.transactions import TRANSACTION_COLUMNS
-from ledgerloom.plans.ingest import ingest_clients, ingest_transactions
+from ledgerloom.plans.ingest import ingest_both
 from ledgerloom.session import side_by_side
+from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Change, Snapshot, Store
 
 
@@ -21,12 +22,8 @@ def run_analytics(store: Store, clients_folder: str, workbooks_folder: str) -> D
 
     Returns the `headline_figures`. The input files are only read.
     """
-    with store.change() as change:
-        side_by_side(
-            store.spark,
-            lambda: ingest_clients(change, clients_folder),
-            lambda: ingest_transactions(change, workbooks_folder),
-        )
+    with scratch_scope(), store.change() as change:
+        ingest_both(change, clients_folder, workbooks_folder)
         write_reports(change)
     return headline_figures(change)
 
@@ -37,8 +34,6 @@ def write_reports(change: Change) -> None:
     transactions = change.read("transactions").select(*TRANSACTION_COLUMNS)
     builders = {
         "table_profile": lambda: profile_clean_tables(transactions, clients),
-        "tier_revenue": lambda: client_reports.revenue_by_wealth_tier(transactions, clients),
-        "avg_amount_by_age": lambda: client_reports.avg_amount_by_age(transactions, clients),
         "amount_histogram": lambda: profiling.histogram(transactions, "amount"),
         "revenue_by_named_service": lambda: reports.revenue_by_named_service(transactions),
     }
@@ -46,8 +41,14 @@ def write_reports(change: Change) -> None:
     def write(name: str) -> None:
         change.replace(name, builders[name]())
 
+    def write_client_reports() -> None:
+        per_client = materialize(client_reports.client_totals(transactions, clients))
+        tiers, ages = client_reports.rank_tiers(per_client), client_reports.mean_by_age(per_client)
+        change.replace_all({"tier_revenue": tiers, "avg_amount_by_age": ages})
+
     side_by_side(
         change.spark,
+        write_client_reports,
         partial(store_kpis, change, transactions, clients),
         partial(store_forecast, change, transactions),
         *(partial(write, name) for name in builders),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.paths import crawl_route, file_type
 from ledgerloom.operators.extraction import crawl
 from ledgerloom.operators.joins import stored_matches
 from ledgerloom.operators.ordering import keep_first
@@ -19,14 +18,13 @@ _DOCUMENT_COLUMNS = ("source_path", "path", "file_type", "status", "content", "d
 
 def crawl_folder(change: Change, root: str) -> DataFrame:
     """Replace the table `documents` and the export `crawl_csv` with a crawl of a folder tree."""
-    has_text = crawl_route(file_type(F.col("path"))) != "unsupported"
-    documents = store_crawl(change, FolderTree(change.spark, root).files(opened=has_text))
+    documents = store_crawl(change, FolderTree(change.spark, root).files())
     write_crawl_csv(documents, change.new_export_folder("crawl_csv"))
     return documents
 
 
 def store_crawl(change: Change, files: DataFrame) -> DataFrame:
-    """Replace the table `documents` with a crawl of `(path, body)` files, and return it."""
+    """Replace the table `documents` with a crawl of a table of files, and return it."""
     documents = crawl(files).withColumn("change_id", F.lit(None).cast("bigint"))
     change.drop("decided_notices")
     return change.replace("documents", documents.select(*_DOCUMENT_COLUMNS))

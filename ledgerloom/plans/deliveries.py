@@ -1,12 +1,14 @@
 """Merging later deliveries into stored transactions without cleaning the history again.
 
 The table `first_rows` holds the deciding row of every id, parsed. It keeps those with a bad
-date too, because they keep later copies out; `stored_transactions` leaves them aside.
+date too, because they keep later copies out; `stored_transactions` leaves them aside. It has
+a folder per month, and the search for a delivery's ids reads only three of its columns.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import in_date_range, month_of
 from ledgerloom.operators.forecast import MEASURES
 from ledgerloom.operators.joins import stored_matches
 from ledgerloom.operators.reports import totals_by, with_month
@@ -30,7 +32,7 @@ def merge_delivery(change: Change, raw: DataFrame) -> DataFrame:
     """
     incoming = CleanTransactions(raw).first_rows
     if "first_rows" not in change.tables:
-        return change.replace("first_rows", incoming).select("transaction_date")
+        return _append(change, incoming)
 
     incoming = materialize(incoming)
     rivals = stored_matches(change.read("first_rows"), incoming, [_ID]).select(
@@ -39,12 +41,18 @@ def merge_delivery(change: Change, raw: DataFrame) -> DataFrame:
     contests = materialize(rivals.join(incoming.select(_ID, "row_no"), _ID))
     incoming_wins = F.col("row_no") < F.col("stored_row_no")
     displaced = contests.where(incoming_wins)
-    change.append("first_rows", incoming.join(contests.where(~incoming_wins), _ID, "left_anti"))
+    entered = _append(change, incoming.join(contests.where(~incoming_wins), _ID, "left_anti"))
     change.remove("first_rows", displaced.select(_ID))
-    entered = change.added("first_rows").select("transaction_date")
     return entered.unionByName(displaced.select("transaction_date"))
 
 
+def _append(change: Change, first_rows: DataFrame) -> DataFrame:
+    moment = F.col("transaction_date")
+    filed = first_rows.withColumn("month", F.when(in_date_range(moment), month_of(moment)))
+    change.append("first_rows", filed.hint("rebalance", "month"), partition_by="month")
+    return change.added("first_rows").select("transaction_date")
+
+
 def restate_months(change: Change, raw: DataFrame) -> DataFrame:
     """Merge raw rows, and rewrite just the rows of the table `months` that they affect.
 
@@ -56,7 +64,7 @@ def restate_months(change: Change, raw: DataFrame) -> DataFrame:
     # The accepted date range has at most 432 months.
     affected = [row.month for row in moved.select("month").distinct().collect()]
     is_affected = F.col("month").isin(affected)
-    rows = with_month(stored_transactions(change)).where(is_affected)
+    rows = stored_transactions(change).where(is_affected)
     totals = totals_by(rows, "month").select("month", *MEASURES)
     published = change.read("months", or_empty_like=totals)
     change.remove("months", published.where(is_affected).select("month"))

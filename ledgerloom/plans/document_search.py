@@ -1,13 +1,18 @@
 """Searching a stored file table, and the whole way from a folder tree to search results."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import search
+from ledgerloom.operators.compounds import compound_terms
+from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.text_analysis import Analyzer
 from ledgerloom.plans.crawl import crawl_folder
 from ledgerloom.plans.file_table import load_files
-from ledgerloom.plans.index import open_index
+from ledgerloom.plans.index import open_index, write_index
+from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import read_data_files
+from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Snapshot, Store
 
 
@@ -23,7 +28,7 @@ def search_store(stored: Snapshot, searches: DataFrame) -> DataFrame:
 
 def search_store_ranked(stored: Snapshot, searches: DataFrame, k: int = 10) -> DataFrame:
     """The `k` most relevant stored files for each search."""
-    terms, lengths = _terms(stored, searches), search.file_lengths(stored.read("postings"))
+    terms, lengths = _terms(stored, searches), stored.read("file_lengths")
     return search.rank_matches(terms, open_index(stored, terms), stored.read("files"), lengths, k)
 
 
@@ -33,9 +38,35 @@ def search_store_phrases(stored: Snapshot, searches: DataFrame) -> DataFrame:
     return search.match_phrases(terms, open_index(stored, terms)).join(paths, "file_id")
 
 
+def index_with_compounds(store: Store, files: DataFrame, analyzer: Analyzer) -> None:
+    """Make a store the index of these files' words and whole compounds, for `search_compounds`."""
+    described = files.select("file_id", "path", "file_type")
+    with scratch_scope(), store.change() as change:
+        postings = compound_terms(files, analyzer.tuned_to(files)).drop("positions")
+        side_by_side(
+            store.spark,
+            lambda: write_index(change, postings, sized_for=files),
+            lambda: change.replace_all({"files": described, "stop_words": analyzer.stop_words}),
+        )
+
+
+def search_compounds(stored: Snapshot, searches: DataFrame) -> DataFrame:
+    """`(query_text, file_id, path, file_type)` for each distinct search text and matching file.
+
+    An address, path, decimal or hyphenated word in a search must stand whole in the file.
+    """
+    texts = searches.select("query_text").dropna().distinct()
+    texts = materialize(texts.select(F.sha2("query_text", 256).alias("query_id"), "query_text"))
+    analysed = compound_terms(texts.toDF("file_id", "content"), Analyzer(stored.read("stop_words")))
+    terms = materialize(analysed.withColumnRenamed("file_id", "query_id"))
+    found = search.matching_files(terms, open_index(stored, terms), stored.read("files"))
+    named = lookup_join(materialize(found), texts, "query_id", salt_by="file_id")
+    return named.select("query_text", "file_id", "path", "file_type")
+
+
 def load_and_search(store: Store, searches: DataFrame, analyzer: Analyzer) -> DataFrame:
     """Load and index the store's crawl CSV, and replace the table `search_results`."""
-    with store.change() as change:
+    with scratch_scope(), store.change() as change:
         csv_files = read_data_files(store.spark, change.export_folder("crawl_csv"))
         load_files(change, csv_files, analyzer)
         change.properties.pop("crawl_to_load", None)
@@ -50,7 +81,7 @@ def crawl_load_and_search(
     The crawl is published on its own, so a run that stopped after it resumes with the load.
     """
     if store.snapshot().properties.get("crawl_to_load") != root:
-        with store.change() as change:
+        with scratch_scope(), store.change() as change:
             crawl_folder(change, root)
             change.properties["crawl_to_load"] = root
     return load_and_search(store, searches, analyzer)

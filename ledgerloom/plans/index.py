@@ -2,14 +2,15 @@
 
 `postings` is split into folders by a hash of the lexeme and sorted by lexeme inside each file,
 so a lookup opens one folder and skips most of it. `lexemes` holds changes to each lexeme's
-number of files, which lets an update append to it without reading it.
+number of files, which lets an update append to it without reading it. `file_lengths` lets a
+ranked search do without the postings of other lexemes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import stored_matches
-from ledgerloom.operators.search import Index, count_files
+from ledgerloom.operators.search import Index, count_files, file_lengths
 from ledgerloom.operators.sizing import TASK_BYTES, estimated_bytes
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.scratch import materialize
@@ -23,17 +24,21 @@ MOST_FILTERED_LEXEMES = 1000
 
 def write_index(change: Change, postings: DataFrame, sized_for: DataFrame) -> None:
     """Replace the stored index. The size of the table `sized_for` sets the number of folders."""
-    wanted = estimated_bytes(sized_for) // TASK_BYTES
-    change.properties["index_buckets"] = min(max(wanted, FEWEST_BUCKETS), MOST_BUCKETS)
-    change.drop("postings")
-    change.drop("lexemes")
+    change.properties.update(index_buckets=_buckets_for(estimated_bytes(sized_for)), index_bytes=0)
+    for name in ("postings", "lexemes", "file_lengths"):
+        change.drop(name)
     extend_index(change, postings)
 
 
 def extend_index(change: Change, postings: DataFrame) -> Index:
     """Add the postings of new files, and return them as an index of just those files."""
+    _grow(change)
     added = _append_postings(change, postings)
-    change.append("lexemes", count_files(added), sort_by=["lexeme"])
+    side_by_side(
+        change.spark,
+        lambda: change.append("lexemes", count_files(added), sort_by=["lexeme"]),
+        lambda: change.append("file_lengths", file_lengths(added)),
+    )
     return Index(added, change.added("lexemes"))
 
 
@@ -42,11 +47,13 @@ def reindex_files(change: Change, files: DataFrame, postings: DataFrame) -> Data
 
     Returns the `(lexeme, file_id)` pairs that differ, with `change` 'added' or 'removed'.
     """
+    _grow(change)
     pair = ["lexeme", "file_id"]
     old = stored_matches(change.read("postings"), files, ["file_id"]).select(*pair)
-    new = _append_postings(change, postings).select(*pair)
+    new = _append_postings(change, postings)
     difference = materialize(
-        new.withColumn("step", F.lit(1))
+        new.select(*pair)
+        .withColumn("step", F.lit(1))
         .unionByName(old.withColumn("step", F.lit(-1)))
         .groupBy(*pair)
         .agg(F.sum("step").alias("step"))
@@ -57,6 +64,8 @@ def reindex_files(change: Change, files: DataFrame, postings: DataFrame) -> Data
         change.spark,
         lambda: change.remove("postings", files.select("file_id")),
         lambda: change.append("lexemes", count_changes),
+        lambda: change.remove("file_lengths", files.select("file_id")),
+        lambda: change.append("file_lengths", file_lengths(new)),
     )
     direction = F.when(F.col("step") > 0, "added").otherwise("removed")
     return difference.select(*pair, direction.alias("change"))
@@ -81,9 +90,26 @@ def _bucket(stored: Snapshot) -> Column:
     return F.pmod(F.hash("lexeme"), F.lit(stored.properties["index_buckets"])).alias("bucket")
 
 
+def _buckets_for(size: int) -> int:
+    return min(max(size // TASK_BYTES, FEWEST_BUCKETS), MOST_BUCKETS)
+
+
+def _grow(change: Change) -> None:
+    """Rewrite the postings into more folders whenever they have come to need four times as many."""
+    needed = _buckets_for(change.properties.setdefault("index_bytes", 0))
+    if needed >= 4 * change.properties.setdefault("index_buckets", FEWEST_BUCKETS):
+        postings = change.read("postings").drop("bucket")
+        change.drop("postings")
+        change.properties.update(index_buckets=needed, index_bytes=0)
+        _append_postings(change, postings)
+        change.start_layer()
+
+
 def _append_postings(change: Change, postings: DataFrame) -> DataFrame:
-    buckets = change.properties.setdefault("index_buckets", FEWEST_BUCKETS)
+    buckets = change.properties["index_buckets"]
     # The shuffle uses the buckets' own hash, so a task writes one folder; large ones are split.
     bucketed = postings.hint("rebalance", buckets, "lexeme").select("*", _bucket(change))
     change.append("postings", bucketed, partition_by="bucket", sort_by=["lexeme", "file_id"])
-    return change.added("postings").drop("bucket")
+    added = change.added("postings")
+    change.properties["index_bytes"] += estimated_bytes(added)
+    return added.drop("bucket")

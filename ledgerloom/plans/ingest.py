@@ -1,35 +1,91 @@
 """From delivered files and raw rows to stored clean tables and exports."""
 
-from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.clients import CleanClients
+from ledgerloom.operators.client_reports import TIER
+from ledgerloom.operators.clients import CLIENT_VALUES, CleanClients
 from ledgerloom.operators.decoding import ParsedFiles
+from ledgerloom.operators.extras import enrich_with_extras
 from ledgerloom.operators.profiling import rank_values, value_counts
-from ledgerloom.operators.transactions import CATEGORY_COLUMNS, CleanTransactions
+from ledgerloom.operators.transactions import (
+    CATEGORY_COLUMNS,
+    TRANSACTION_COLUMNS,
+    CleanTransactions,
+)
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.client_json import CLIENT_FILE_ORDER, read_client_files
 from ledgerloom.sources.folders import read_data_files
-from ledgerloom.sources.json_records import write_json_records
-from ledgerloom.sources.store import Change
+from ledgerloom.sources.json_records import (
+    read_flat_records,
+    write_flat_records,
+    write_json_records,
+)
+from ledgerloom.sources.scratch import scratch_scope
+from ledgerloom.sources.store import Change, Store
 from ledgerloom.sources.workbooks import WORKBOOK_ORDER, read_workbooks
 
 
-def ingest_clients(change: Change, source: str, optional: Sequence[str] = ()) -> DataFrame:
-    """Clean and store a JSON file or a folder of them. `optional` names further keys to keep."""
-    files = read_client_files(read_data_files(change.spark, source), optional)
+def ingest_clients(change: Change, source: str) -> DataFrame:
+    """Clean and store a JSON file or a folder of them, with all further keys in `extras`."""
+    files = read_client_files(read_data_files(change.spark, source), with_extras=True)
     records = accept(change, files, "rejected_client_files")
     return store_clients(change, CleanClients(records, CLIENT_FILE_ORDER))
 
 
-def ingest_transactions(change: Change, source: str, optional: Sequence[str] = ()) -> DataFrame:
-    """Clean and store a workbook or a folder of them. `optional` names further columns to keep."""
-    files = read_workbooks(read_data_files(change.spark, source), optional=optional)
+def ingest_transactions(change: Change, source: str) -> DataFrame:
+    """Clean and store a workbook or a folder of them, with all further columns in `extras`."""
+    files = read_workbooks(read_data_files(change.spark, source), with_extras=True)
     records = accept(change, files, "rejected_workbooks")
     return store_transactions(change, CleanTransactions(records, WORKBOOK_ORDER))
 
 
+def ingest_both(change: Change, clients_folder: str, workbooks_folder: str) -> list[DataFrame]:
+    """Ingest the clients and the transactions side by side, and return both as stored."""
+    return side_by_side(
+        change.spark,
+        partial(ingest_clients, change, clients_folder),
+        partial(ingest_transactions, change, workbooks_folder),
+    )
+
+
+def publish_joined_records(
+    store: Store, clients_folder: str, workbooks_folder: str, location: str | None = None
+) -> str:
+    """Clean the branches' files, and export each transaction with its client as one JSON object.
+
+    Every further column that a file brings is a key of all objects. The export replaces the one
+    at `location`, which is returned. The store gets the clean tables and the rejected files.
+    """
+    with scratch_scope(), store.change() as change:
+        clients, transactions = ingest_both(change, clients_folder, workbooks_folder)
+        joined = enrich_with_extras(
+            transactions.drop(*WORKBOOK_ORDER), clients.drop(*CLIENT_FILE_ORDER)
+        )
+        write_flat_records(joined, change.new_export_folder("joined_json", location))
+    return change.export_folder("joined_json")
+
+
+def published_extras(spark: SparkSession, location: str) -> DataFrame:
+    """Each filled extra of a joined export as `column_name` and `value`, beside its transaction.
+
+    A transaction without any has one row with both null.
+    """
+    record, known = F.col("record"), [*TRANSACTION_COLUMNS, *CLIENT_VALUES, TIER]
+    extras = F.map_filter(record, lambda name, value: ~name.isin(known) & value.isNotNull())
+    described_by = ("transaction_id", "client_id", "amount", TIER)
+    return (
+        read_flat_records(spark, location)
+        .select(
+            *(record[name].alias(name) for name in described_by),
+            F.explode_outer(extras).alias("column_name", "value"),
+        )
+        .withColumn("amount", F.col("amount").cast("double"))
+    )
+
+
 def accept(change: Change, files: ParsedFiles, rejects_table: str) -> DataFrame:
     """List the rejected files with their reasons in a table, and return the others' records."""
     change.replace(rejects_table, files.rejected)
@@ -44,15 +100,12 @@ def store_clients(change: Change, clean: CleanClients) -> DataFrame:
 
 def store_transactions(change: Change, clean: CleanTransactions) -> DataFrame:
     """Replace `transactions`, `transaction_audit` and `category_frequencies`; return the first."""
-
-    def write_rows_and_frequencies() -> None:
-        counts = value_counts(change.replace("transactions", clean.rows), CATEGORY_COLUMNS)
-        change.replace("category_frequencies", rank_values(counts))
-
+    audit = clean.write_and_audit(partial(change.replace, "transactions"))
+    counts = value_counts(change.read("transactions"), CATEGORY_COLUMNS)
     side_by_side(
         change.spark,
-        write_rows_and_frequencies,
-        lambda: change.replace("transaction_audit", clean.audit),
+        lambda: change.replace("category_frequencies", rank_values(counts)),
+        lambda: change.replace("transaction_audit", audit),
     )
     return change.read("transactions")
 

@@ -12,8 +12,7 @@ def _share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member of every archive with its size and checksum, and the unreadable archives."""
-    members = archives.unpack(_share(spark, data_dir).where(archives.is_archive()))
-    return archives.describe_members(members)
+    return archives.describe_members(_share(spark, data_dir).where(archives.is_archive()))
 
 
 def expand_nested_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +49,11 @@ def extract_text_pdf_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return pdf_layout.layout_texts(_share(spark, data_dir))
 
 
+def extract_report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the typeset reports of `report_files`, with their columns and tables."""
+    return pdf_layout.layout_texts(read_file_bodies(spark, data_dir, "report_files"))
+
+
 def extract_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of every loose file by its type, with a marker where there is no text."""
     return extraction.extract(_share(spark, data_dir).where(~archives.is_archive()))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import client_reports, profiling, reports
+from ledgerloom.operators import client_reports, cohorts, profiling, reports
 from ledgerloom.plans.analytics_report import store_kpis
 from ledgerloom.queries import inputs
 from ledgerloom.sources.scratch import materialize
@@ -12,7 +12,7 @@ def kpi_summary(spark: SparkSession, data_dir: str, output: str | None = None) -
     """The standard key figures as metric, item and value, stored with the latest month's rows."""
     transactions, clients = inputs.transactions_and_clients(spark, data_dir)
     with inputs.output_store(spark, output).change() as change:
-        return store_kpis(change, materialize(transactions), clients)
+        return store_kpis(change, reports.stored_by_date(transactions), clients)
 
 
 def top_services_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def payment_method_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_month_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions and the revenue of the latest month in the data."""
-    return reports.latest_month_rows(materialize(inputs.transactions(spark, data_dir)))
+    return reports.latest_month_rows(reports.stored_by_date(inputs.transactions(spark, data_dir)))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,9 @@ def service_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean transaction with its client's age, gender, net worth and wealth tier."""
-    return client_reports.enrich(*inputs.transactions_and_clients(spark, data_dir))
+    transactions, clients = inputs.transactions_and_clients(spark, data_dir)
+    counts = inputs.transaction_cleaning(spark, data_dir).client_counts
+    return client_reports.enrich(transactions, clients, client_counts=counts)
 
 
 def revenue_by_wealth_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,11 @@ def client_spend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return client_reports.spend_summary(*inputs.transactions_and_clients(spark, data_dir))
 
 
+def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new clients by wealth tier: how many buy in later months, and for how much."""
+    return cohorts.cohort_retention(*inputs.transactions_and_clients(spark, data_dir))
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for every combination of month, city, service and tier, with all subtotals."""
     return client_reports.revenue_cube(enrich_transactions(spark, data_dir))

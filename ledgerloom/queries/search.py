@@ -1,4 +1,6 @@
-"""Indexing and searching the stored texts of the table `file_texts`."""
+"""Indexing and searching the stored texts of `file_texts`, and the letters of `letter_texts`."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +8,16 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import compounds, mentions, search, search_log
 from ledgerloom.operators.search import Index
 from ledgerloom.operators.text_analysis import ExactWords, spelled_positions
+from ledgerloom.plans import document_search
 from ledgerloom.plans.index import open_index, write_index
 from ledgerloom.queries import inputs
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 
+# Places that the office looks for in its letters, besides the saved searches.
+WATCHED_ADDRESSES = ("https://docs.example/forms?id=7", "docs.example", "/srv/scans/new")
+
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "file_texts")
@@ -78,6 +84,20 @@ def search_documents(spark: SparkSession, data_dir: str, output: str | None = No
     return search.matching_files(terms, index, _files(spark, data_dir))
 
 
+def search_addresses_and_paths(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    also: Sequence[str] = WATCHED_ADDRESSES,
+) -> DataFrame:
+    """Index the letters, and answer the saved searches and those in `also` by whole compounds."""
+    store, letters = inputs.output_store(spark, output), read_table(spark, data_dir, "letter_texts")
+    document_search.index_with_compounds(store, letters, inputs.analyzer(spark, data_dir))
+    saved = read_table(spark, data_dir, "saved_searches").select("query_text")
+    added = spark.range(1).select(F.explode(F.lit(list(also)).cast("array<string>")))
+    return document_search.search_compounds(store.snapshot(), saved.union(added))
+
+
 def search_exact_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search without stemming or stop words, for names, codes and exact word forms."""
     files, analyzer = _files(spark, data_dir), ExactWords()

@@ -172,6 +172,7 @@ def assign_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_crawl_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the stored texts as the crawl CSV, and return them as the loader reads them."""
     with inputs.output_store(spark, output).change() as change:
-        folder = change.new_export_folder("crawl_csv")
-        write_crawl_csv(read_table(spark, data_dir, "file_texts"), folder)
-    return read_crawl_files(read_data_files(spark, folder)).records.select(*CSV_COLUMNS.values())
+        texts = read_table(spark, data_dir, "file_texts")
+        write_crawl_csv(texts, change.new_export_folder("crawl_csv"))
+    csv_files = read_data_files(spark, change.export_folder("crawl_csv"))
+    return read_crawl_files(csv_files).records.select(*CSV_COLUMNS.values())

@@ -1,60 +1,42 @@
 """JSON files of client records as one table of text values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import decode_utf8
-from ledgerloom.operators.clients import CLIENT_VALUES
-from ledgerloom.operators.decoding import UNREADABLE, ParsedFiles
+from ledgerloom.formats.json_array import as_text, objects
+from ledgerloom.operators.clients import CLIENT_COLUMNS, CLIENT_VALUES
+from ledgerloom.operators.decoding import ParsedFiles, decode_records
 from ledgerloom.sources.scratch import materialize
 
 CLIENT_FILE_ORDER = ("source_path", "record_no")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def read_client_files(files: DataFrame, optional: Sequence[str] = ()) -> ParsedFiles:
+def read_client_files(files: DataFrame, with_extras: bool = False) -> ParsedFiles:
     """The records of files that each hold one array of objects, with their place in the file.
 
     Any other file is rejected whole. A file's ids are under `client_id` if any of its records
     has that key, else under `id`. Values of every JSON type become text for the cleaning rules
-    to check. `optional` names further keys to keep.
+    to check, a number exactly as it was written. `with_extras` adds the map `extras` of each
+    record's other keys.
     """
-    text = decode_utf8(F.col("body"))
-    # Spark ignores whatever follows the first value. So the text is parsed inside an envelope,
-    # whose seal is the next thing found only if the text is exactly one value.
-    seal = F.xxhash64("body").cast("string")
-    envelope = F.concat(F.lit('{"records":'), text, F.lit(',"'), seal, F.lit('":[]}'))
-    parsed = files.select(
-        F.col("path").alias("source_path"),
-        F.when(F.col("body").isNull(), UNREADABLE).when(text.isNull(), "Not UTF-8").alias("error"),
-        F.from_json(envelope, "map<string,array<map<string,string>>>", _STRICT_JSON).alias("json"),
-        seal.alias("seal"),
-    )
-    records = F.col("json")["records"]
-    is_sealed = F.map_keys("json") == F.array(F.lit("records"), "seal")
-    is_valid = is_sealed & F.forall(records, F.isnotnull)
-    has_client_id = F.exists(records, lambda record: F.map_contains_key(record, "client_id"))
-    judged = parsed.select(
-        "source_path",
-        F.when(is_valid, None)
-        .otherwise(F.coalesce("error", F.lit("Not one JSON array of objects")))
-        .alias("error"),
-        F.when(has_client_id, "client_id").otherwise("id").alias("id_key"),
-        F.when(is_valid, records).alias("records"),
-    )
-    record = F.col("record")
-    rows = (
-        judged.select("*", F.posexplode_outer("records").alias("place", "record"))
-        .where(record.isNotNull() | F.col("error").isNotNull())
-        .select(
-            "source_path",
-            (F.col("place").cast("bigint") + 1).alias("record_no"),
-            record[F.col("id_key")].alias("client_id"),
-            *(record[name].alias(name) for name in (*CLIENT_VALUES, *optional)),
-            "error",
-        )
-    )
-    return ParsedFiles.split(materialize(rows))
+    values = ", ".join(f"{name} string" for name in CLIENT_COLUMNS)
+    columns = f"record_no bigint, {values}, extras map<string,string>"
+    rows = decode_records(files, partial(_records, with_extras=with_extras), columns)
+    return ParsedFiles.split(materialize(rows if with_extras else rows.drop("extras")))
+
+
+def _records(file: BinaryIO, with_extras: bool) -> Iterator[tuple]:
+    # A first reading checks all of the file before any record is given out.
+    has_client_id = sum("client_id" in record for record in objects(file))
+    keys = ("client_id" if has_client_id else "id", *CLIENT_VALUES)
+
+    def row(record_no: int, record: dict) -> tuple:
+        known = [as_text(record.pop(key, None)) for key in keys]
+        others = record.items() if with_extras else ()
+        return record_no, *known, {as_text(key): as_text(value) for key, value in others}
+
+    file.seek(0)
+    return (row(*numbered) for numbered in enumerate(objects(file), start=1))

@@ -1,154 +1,136 @@
-"""A folder tree as a table of files, listed and read by the executors.
+"""A folder tree as a table of files, listed by the executors.
 
 Spark's `binaryFile` source cannot serve here: it skips empty files and names that start with
-'.' or '_', and it holds the whole listing in one process.
+'.' or '_', holds the whole listing in one process, and refuses files over 2 GB. A file's row
+has only its `location`, from which the task that decodes it reads it as a stream.
 """
 
-import logging
 import os
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import partial
-from urllib.parse import unquote, urlsplit
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.formats.limits import LARGEST_BODY
 from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.sizing import TASK_BYTES
+from ledgerloom.sources.exports import EXPORT_MARKER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.shared_path import SharedPath
+from ledgerloom.sources.stored_files import storage_of
 
-# A task lists this many folders, then hands those it has not reached back to be shared out.
+# A task lists this many folders, and hands all others that it finds back to be shared out.
 FOLDERS_PER_TASK = 4_000
 # Opening a file costs about as much as reading this many bytes.
 OPEN_COST_BYTES = 16 * 2**10
 
-_ENTRIES = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
-_ENTRIES_DDL = "path string, size_bytes bigint, is_folder boolean"
+_ENTRY = pa.struct({"path": pa.string(), "kind": pa.string(), "size_bytes": pa.int64()})
+_ENTRY_DDL = "path string, kind string, size_bytes bigint"
 _BATCH_ROWS = 10_000
-_BATCH_BYTES = 16 * 2**20
 
 
 class FolderTree:
-    """Every file under a root folder, at any depth. Fails if the root is not a folder."""
+    """Every file under a root folder, at any depth.
+
+    Fails if the root is not a folder or some folder may not be listed, so that a part of a tree
+    never passes for the whole.
+    """
 
     def __init__(self, spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK):
-        self._spark = spark
-        self._storage, self._prefix = open_storage(spark, root)
-        if self._storage.get_file_info(self._prefix).type != fs.FileType.Directory:
+        self._spark, self._uri = spark, SharedPath(spark, root).uri()
+        storage, prefix = storage_of(self._uri)
+        if storage.get_file_info(prefix).type != fs.FileType.Directory:
             raise NotADirectoryError(f"Not a folder: {root}")
         self._work_bytes = 0
-        self.listing = union_all(self._list(folders_per_task)).select("path", "size_bytes")
+        passes = self._list(partial(_walk, storage, prefix, folders_per_task), folders_per_task)
+        self.listing = union_all(passes).select("path", "size_bytes")
 
-    def _list(self, folders_per_task: int) -> Iterator[DataFrame]:
+    def _list(self, walk: partial, folders_per_task: int) -> Iterator[DataFrame]:
         """List the tree in passes, each spreading the folders left over from the one before."""
-        walk = partial(_walk, self._storage, self._prefix, folders_per_task)
-        cores = self._spark.sparkContext.defaultParallelism
+        cores, kind = self._spark.sparkContext.defaultParallelism, F.col("kind")
         pending = self._spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
         while True:
-            entries = materialize(pending.mapInArrow(walk, _ENTRIES_DDL))
-            folders, work_bytes = entries.agg(
-                F.count_if("is_folder"), F.sum(F.col("size_bytes") + OPEN_COST_BYTES)
+            entries = materialize(pending.mapInArrow(walk, _ENTRY_DDL))
+            folders, work_bytes, n_denied, denied = entries.agg(
+                F.count_if(kind == "folder"),
+                F.sum(F.col("size_bytes") + OPEN_COST_BYTES),
+                F.count_if(kind == "denied"),
+                F.min(F.when(kind == "denied", F.col("path"))),
             ).first()
+            if n_denied:
+                raise PermissionError(f"{n_denied} folders may not be listed, such as {denied!r}")
             self._work_bytes += work_bytes or 0
-            yield entries.where(~F.col("is_folder"))
+            yield entries.where(kind == "file")
             if not folders:
                 return
             tasks = min(folders, max(cores, 10 * folders // folders_per_task))
-            pending = entries.where("is_folder").select("path").repartition(tasks, "path")
-
-    def files(self, opened: Column | None = None) -> DataFrame:
-        """`(path, body)`, with `path` relative to the root and a null `body` if it is unreadable.
+            pending = entries.where(kind == "folder").select("path").repartition(tasks, "path")
 
-        Filters on `path` apply before any file is opened. Files that fail the condition `opened`
-        keep their row but are not read.
-        """
+    def files(self) -> DataFrame:
+        """`(path, location)`, with `path` relative to the root, spread over enough tasks."""
         tasks = max(self._spark.sparkContext.defaultParallelism, self._work_bytes // TASK_BYTES)
-        to_read = F.col("path") if opened is None else F.when(opened, F.col("path"))
-        spread_out = self.listing.select("path").repartition(tasks, "path")
-        return spread_out.withColumn("body", _body_of(to_read, self._storage, self._prefix))
+        return _located(self.listing.select("path").repartition(tasks, "path"), self._uri)
 
 
 def read_data_files(spark: SparkSession, root: str) -> DataFrame:
-    """One file, or those of a folder without the markers and checksums that Spark leaves there."""
+    """One file, or those of a folder without the markers and checksums that writers leave there."""
     storage, prefix = open_storage(spark, root)
     if (single := storage.get_file_info(prefix.rstrip("/"))).is_file:
         path = spark.range(1, numPartitions=1).select(F.lit(single.base_name).alias("path"))
-        folder = single.path.removesuffix(single.base_name)
-        return path.withColumn("body", _body_of(F.col("path"), storage, folder))
-    is_bookkeeping = F.col("path").rlike(r"(?:\A|/)(?:_SUCCESS|\.[^/]*\.crc)\z")
+        return _located(path, SharedPath(spark, root).uri().rpartition("/")[0] + "/")
+    is_bookkeeping = F.col("path").rlike(rf"(?:\A|/)(?:_SUCCESS|{EXPORT_MARKER}|\.[^/]*\.crc)\z")
     return FolderTree(spark, root).files().where(~is_bookkeeping)
 
 
 def open_storage(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     """The file system that tasks reach a Spark path through, and the path on it, ending in '/'."""
-    uri = urlsplit(SharedPath(spark, root).uri())
-    if uri.scheme == "file":
-        storage, path = fs.LocalFileSystem(), unquote(uri.path)
-    else:
-        scheme = "s3" if uri.scheme == "s3a" else uri.scheme
-        storage, path = fs.FileSystem.from_uri(uri._replace(scheme=scheme).geturl())
-    return storage, path.rstrip("/") + "/"
+    return storage_of(SharedPath(spark, root).uri())
+
+
+def _located(paths: DataFrame, root_uri: str) -> DataFrame:
+    return paths.withColumn("location", F.struct(F.lit(root_uri).alias("root"), "path"))
 
 
 def _walk(
     storage: fs.FileSystem, prefix: str, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The files in the first `budget` folders, breadth first, then the folders not reached."""
     queue = deque(path for batch in batches for path in batch["path"].to_pylist())
-    is_local = isinstance(storage, fs.LocalFileSystem)
-    found = []
-    while queue and budget:
-        budget -= 1
-        for entry in _children(storage, prefix + queue.popleft()):
-            path = entry.path.removeprefix(prefix)
-            if entry.is_file:
-                found.append({"path": path, "size_bytes": entry.size, "is_folder": False})
-            elif entry.type == fs.FileType.Directory:
-                # A link to a folder could lead in a circle.
-                if not (is_local and os.path.islink(entry.path)):
-                    queue.append(path)
-        if len(found) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(found, _ENTRIES)
-            found = []
-    found.extend({"path": path, "is_folder": True} for path in queue)
-    yield pa.RecordBatch.from_pylist(found, _ENTRIES)
-
-
-def _children(storage: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
-    try:
-        return storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    except PermissionError:
-        logging.getLogger(__name__).warning("No permission to list %s", folder)
-        return []
-
-
-def _body_of(path: Column, storage: fs.FileSystem, prefix: str) -> Column:
-    """The bytes of the file at a relative path, passed on in batches of a bounded size."""
-
-    @F.arrow_udf("binary")
-    def read_bodies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for names in batches:
-            bodies, size = [], 0
-            for name in names.to_pylist():
-                if size >= _BATCH_BYTES:
-                    yield pa.array(bodies, pa.binary())
-                    bodies, size = [], 0
-                bodies.append(name and _read(storage, prefix + name))
-                size += len(bodies[-1] or b"")
-            yield pa.array(bodies, pa.binary())
-
-    return read_bodies(path)
-
-
-def _read(storage: fs.FileSystem, path: str) -> bytes | None:
-    """A file's bytes, or None if it is gone, forbidden or too large. Other faults are retried."""
-    try:
-        with storage.open_input_file(path) as file:
-            return file.read() if file.size() <= LARGEST_BODY else None
-    except (FileNotFoundError, PermissionError):
-        return None
+    entries = _entries(storage, prefix, queue, budget - len(queue))
+    while found := list(islice(entries, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY))
+
+
+def _entries(storage: fs.FileSystem, prefix: str, queue: deque, budget: int) -> Iterator[tuple]:
+    """What the queued folders and `budget` more hold, breadth first, and which were denied."""
+    while queue:
+        folder = queue.popleft()
+        try:
+            for path, kind, size in _children(storage, prefix + folder):
+                if kind == "folder" and budget > 0:
+                    budget -= 1
+                    queue.append(path.removeprefix(prefix))
+                else:
+                    yield path.removeprefix(prefix), kind, size
+        except PermissionError:
+            yield folder, "denied", None
+
+
+def _children(storage: fs.FileSystem, folder: str) -> Iterator[tuple]:
+    """A mounted folder is read entry by entry; Arrow lists one in an object store at once."""
+    if not isinstance(storage, fs.LocalFileSystem):
+        for info in storage.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield info.path, "file" if info.is_file else "folder", info.size
+        return
+    with suppress(FileNotFoundError), os.scandir(folder) as listed:
+        for entry in listed:
+            with suppress(FileNotFoundError):
+                # A link to a folder is not followed, as it could lead in a circle.
+                if entry.is_dir(follow_symlinks=False):
+                    yield entry.path, "folder", None
+                elif entry.is_file():
+                    yield entry.path, "file", entry.stat().st_size

@@ -1,15 +1,31 @@
 """Tables as UTF-8 JSON Lines for other systems."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from ledgerloom.operators.columns import quoted
 from ledgerloom.sources.shared_path import escape_glob
 
+_SPELLING = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "ignoreNullFields": "false"}
+
 
 def write_json_records(table: DataFrame, folder: str) -> None:
     """Write one object per row into a new folder, with every key present and times as text."""
-    writer = table.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-    writer.json(folder, ignoreNullFields=False)
+    table.write.options(**_SPELLING).json(folder)
+
+
+def write_flat_records(table: DataFrame, folder: str) -> None:
+    """`write_json_records`, with the entries of the map `extras` as further keys of each object."""
+    known = F.to_json(F.struct(*map(quoted, table.drop("extras").columns)), _SPELLING)
+    both = F.concat(F.regexp_replace(known, r"\}\z", ","), F.substr(F.to_json("extras"), F.lit(2)))
+    table.select(F.when(F.size("extras") > 0, both).otherwise(known)).write.text(folder)
+
+
+def read_flat_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object of an export as the map `record`, whatever its keys, with its values as text."""
+    record = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
+    return spark.read.text(escape_glob(folder)).select(record.alias("record"))
 
 
 def read_json_records(spark: SparkSession, folder: str, written: StructType) -> DataFrame:

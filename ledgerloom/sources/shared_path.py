@@ -1,6 +1,7 @@
 """Small file operations on shared storage, with Spark's own schemes and credentials."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -18,16 +19,20 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def last_child(self) -> str | None:
-        """The greatest name in this folder; None if it is empty or does not exist."""
+    def children_descending(self) -> Iterator[str]:
+        """The names in this folder from the greatest down; none if it does not exist."""
         pattern = SharedPath(self._spark, f"{escape_glob(self._path.toString())}/*")
-        in_order = self._files.globStatus(pattern._path)
-        return in_order[-1].getPath().getName() if in_order else None
+        in_order = self._files.globStatus(pattern._path) or ()
+        return (status.getPath().getName() for status in reversed(in_order))
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def is_empty_folder(self) -> bool:
+        """Whether this is a folder with nothing in it."""
+        return self._files.isDirectory(self._path) and not any(self.children_descending())
+
     def uri(self) -> str:
         """The full, percent-encoded URI, with the session's default file system filled in."""
         return self._files.makeQualified(self._path).toUri().toString()
@@ -40,16 +45,19 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str, draft: "SharedPath") -> None:
-        """Create this file by way of `draft`, so that readers see all of it or nothing."""
-        stream = self._files.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file that does not exist yet."""
+        stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._files.mkdirs(self._path.getParent())
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(f"{self._path.toString()} was written by another job")
+
+    def move_to(self, target: "SharedPath") -> None:
+        """Give this file or folder a name that is still free."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"{target._path.toString()} was written by another job")
 
     def create_temporary(self) -> None:
         """Create this new folder and have it removed when the application ends."""

@@ -4,7 +4,7 @@ A change writes new folders beside the old ones and then publishes a numbered ma
 the folders of every table. Readers follow the latest manifest, so a failed run leaves the old
 tables readable and no reader sees half a change. Nothing is overwritten or deleted; folders
 that no manifest in use names can be left to the storage's retention rules. A store has one
-writer at a time.
+writer at a time. The cost of a change does not grow with the number of changes before it.
 """
 
 import copy
@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,12 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.operators.columns import quoted, union_all
 from ledgerloom.session import side_by_side
+from ledgerloom.sources.exports import Export
 from ledgerloom.sources.shared_path import SharedPath, escape_glob
 
+# This many layers of one level are merged into one of the next, like the digits of a counter.
+LAYERS_PER_MERGE = 8
+
 
 @dataclass
 class StoredTable:
@@ -35,6 +39,28 @@ class StoredTable:
     keys: list[str] = field(default_factory=list)
     # Per folder, the layers whose keys hide the rows of all earlier layers.
     key_layers: dict[str, list[str]] = field(default_factory=dict)
+    # How often the rows of a layer have been merged, if ever.
+    levels: dict[str, int] = field(default_factory=dict)
+
+    def all_layers(self) -> list[str]:
+        """The layers of rows and of keys, oldest first."""
+        return sorted(set(self.layers).union(*self.key_layers.values()))
+
+    def due_for_merging(self) -> list[str]:
+        """The newest layers, if there are enough of one level; else none."""
+        newest = self.all_layers()[-LAYERS_PER_MERGE:]
+        levels = [self.levels.get(layer, 0) for layer in newest]
+        return newest if levels == levels[-1:] * LAYERS_PER_MERGE else []
+
+    def part(self, layers: Sequence[str]) -> "StoredTable":
+        """The table that only these layers make up."""
+        keys = {name: [x for x in layers if x in of] for name, of in self.key_layers.items()}
+        return replace(
+            self,
+            layers=[layer for layer in layers if layer in self.layers],
+            key_layers={folder: kept for folder, kept in keys.items() if kept},
+            levels={layer: level for layer, level in self.levels.items() if layer in layers},
+        )
 
 
 class Snapshot:
@@ -45,7 +71,7 @@ class Snapshot:
         self.root = root
         self.version: int = manifest.get("version", 0)
         self.properties: dict = manifest.get("properties", {})
-        self.exports: dict[str, str] = manifest.get("exports", {})
+        self.exports: dict[str, str | None] = manifest.get("exports", {})
         self.tables = {
             name: StoredTable(**entry) for name, entry in manifest.get("tables", {}).items()
         }
@@ -56,23 +82,28 @@ class Snapshot:
             if or_empty_like is None:
                 raise LookupError(f"No table {name!r} in {self.root}")
             return self.spark.createDataFrame([], or_empty_like.schema).limit(0)
-        table = self.tables[name]
+        return self._visible_rows(name, self.tables[name])
+
+    def export_folder(self, name: str) -> str:
+        """The folder that holds the files of an export's latest published version."""
+        if name not in self.exports:
+            raise LookupError(f"No export {name!r} in {self.root}")
+        return self.exports[name] or f"{self.root}/{name}"
+
+    def _visible_rows(self, name: str, table: StoredTable) -> DataFrame:
         rows = self._read_layers(name, table, table.layers)
         if table.key_layers:
-            hidden = union_all(
-                self._read_layers(folder, table, layers).select(*table.keys, "_layer")
-                for folder, layers in table.key_layers.items()
-            )
             same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"by.{key}")) for key in table.keys]
             is_older = F.col("rows._layer") < F.col("by._layer")
-            rows = rows.alias("rows").join(hidden.alias("by"), [*same_key, is_older], "left_anti")
+            hidden = self._hidden_keys(table).alias("by")
+            rows = rows.alias("rows").join(hidden, [*same_key, is_older], "left_anti")
         return rows.drop("_layer")
 
-    def export_folder(self, name: str) -> str:
-        """Where the files of an export are."""
-        if name not in self.exports:
-            raise LookupError(f"No export {name!r} in {self.root}")
-        return f"{self.root}/{self.exports[name]}"
+    def _hidden_keys(self, table: StoredTable) -> DataFrame:
+        return union_all(
+            self._read_layers(folder, table, layers).select(*table.keys, "_layer")
+            for folder, layers in table.key_layers.items()
+        )
 
     def _read_layers(self, folder: str, table: StoredTable, layers: list[str]) -> DataFrame:
         base = f"{self.root}/{folder}"
@@ -89,6 +120,11 @@ class Change(Snapshot):
         self.before = before
         self.version += 1
         self._layer = f"v{self.version:010d}-{uuid.uuid4().hex[:12]}"
+        self._new_exports: list[Export] = []
+
+    def start_layer(self) -> None:
+        """Let further writes go on top of those so far, as if they were the next change."""
+        self._layer += "x"
 
     def append(
         self,
@@ -138,22 +174,37 @@ class Change(Snapshot):
         """The rows that this change wrote to a table, read back."""
         return self._read_layers(name, self.tables[name], [self._layer]).drop("_layer")
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as a single layer, which makes it cheaper to read."""
-        table, rows = self.tables[name], self.read(name)
-        gathered = rows.hint("rebalance", *filter(None, [table.partition_by]))
-        self.replace(name, gathered, partition_by=table.partition_by, sort_by=table.sort_by)
-
-    def new_export_folder(self, name: str) -> str:
-        """A fresh folder for files in another format, which replaces the export of that name."""
-        self.exports[name] = f"{name}/{self._layer}"
-        return self.export_folder(name)
+    def compact(self, name: str, newest: Sequence[str] = ()) -> None:
+        """Rewrite a table's `newest` layers, or all, as one, which makes it cheaper to read."""
+        table = self.tables[name]
+        layers = list(newest) or table.all_layers()
+        merged, older = table.part(layers), table.all_layers()[: -len(layers)]
+        rows = self._visible_rows(name, merged)
+        self.tables[name] = table.part(older)
+        self.append(name, rows.hint("rebalance", *filter(None, [table.partition_by])))
+        if older and merged.key_layers:
+            self.remove(name, self._hidden_keys(merged).drop("_layer").distinct())
+        self.tables[name].levels[self._layer] = max(merged.levels.values(), default=0) + 1
+
+    def new_export_folder(self, name: str, location: str | None = None) -> str:
+        """A fresh folder for files in another format.
+
+        When the change is published, it replaces the export at `location`, which by default is
+        the store's subfolder of that name.
+        """
+        self.exports[name] = location
+        self._new_exports.append(Export(self.spark, self.export_folder(name), self._layer))
+        return self._new_exports[-1].draft
 
     def publish(self) -> None:
-        """Make this version the current one."""
-        manifest = SharedPath(self.spark, f"{self.root}/_manifests/{self.version:010d}.json")
+        """Put the exports in place, and then make this version the current one."""
+        for export in self._new_exports:
+            export.publish()
         draft = SharedPath(self.spark, f"{self.root}/_drafts/{self._layer}.json")
-        manifest.publish_text(json.dumps(_manifest_of(self), ensure_ascii=False, indent=1), draft)
+        draft.write_text(json.dumps(_manifest_of(self), ensure_ascii=False, indent=1))
+        # A folder for each group of three digits keeps every listing short.
+        number = f"{self.version:011,d}".replace(",", "/")
+        draft.move_to(SharedPath(self.spark, f"{self.root}/_manifests/v{number}.json"))
 
     def _hide_keys(self, name: str, folder: str, keys: Sequence[str]) -> None:
         table = self.tables[name]
@@ -172,9 +223,8 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The current version. Tables read from one snapshot are consistent with each other."""
-        manifests = f"{self.root}/_manifests"
-        latest = SharedPath(self.spark, manifests).last_child()
-        text = SharedPath(self.spark, f"{manifests}/{latest}").read_text() if latest else "{}"
+        latest = self._latest_manifest(f"{self.root}/_manifests")
+        text = SharedPath(self.spark, latest).read_text() if latest else "{}"
         return Snapshot(self.spark, self.root, json.loads(text))
 
     def read(self, name: str) -> DataFrame:
@@ -183,10 +233,27 @@ class Store:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Collect writes and publish them together, unless the block fails."""
+        """Collect writes and publish them together, unless the block fails.
+
+        Afterwards layers are merged where enough have gathered. So after n changes a table has
+        about log n layers, and each row has been rewritten about log n times.
+        """
         change = Change(self.snapshot())
         yield change
         change.publish()
+        for name, table in change.tables.items():
+            while newest := table.due_for_merging():
+                merge = Change(self.snapshot())
+                merge.compact(name, newest)
+                merge.publish()
+                table = merge.tables[name]
+
+    def _latest_manifest(self, path: str) -> str | None:
+        if path.endswith(".json"):
+            return path
+        # The newest folder is empty if a job stopped just before it published.
+        names = SharedPath(self.spark, path).children_descending()
+        return next(filter(None, (self._latest_manifest(f"{path}/{name}") for name in names)), None)
 
 
 def _manifest_of(snapshot: Snapshot) -> dict:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators.sizing import spread
 
 FILES = "path string, body binary"
+TEXTS = "file_id bigint, path string, file_type string, content string"
 
 SCHEMAS = {
     "raw_transactions": (
@@ -19,7 +20,9 @@ SCHEMAS = {
     "share_changes": (
         "change_id bigint, changed_at timestamp_ntz, path string, change_kind string, body binary"
     ),
-    "file_texts": "file_id bigint, path string, file_type string, content string",
+    "report_files": FILES,
+    "file_texts": TEXTS,
+    "letter_texts": TEXTS,
     "crawl_exports": FILES,
     "search_log": "request_id bigint, requested_at timestamp_ntz, query_text string",
     "saved_searches": "query_id bigint, query_text string",

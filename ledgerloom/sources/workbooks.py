@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.formats.xlsx import Workbook
 from ledgerloom.operators.columns import quoted
-from ledgerloom.operators.decoding import ParsedFiles, decode_files, find_columns, readable
+from ledgerloom.operators.decoding import ParsedFiles, decode_records, find_columns
 from ledgerloom.operators.transactions import TRANSACTION_COLUMNS
 from ledgerloom.sources.scratch import materialize
 
@@ -40,31 +41,33 @@ MISSING_MARKERS = (
 
 
 def read_workbooks(
-    files: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS, optional: Sequence[str] = ()
+    files: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS, with_extras: bool = False
 ) -> ParsedFiles:
     """The rows of each file's first sheet, with their `source_path` and `sheet_row`.
 
     Row 1 names the columns, in any order. A file that is unreadable or lacks one of `columns`
-    is rejected whole; `optional` columns are null where they are absent. Blank rows before the
-    last filled one stay, so that the audit counts them. A workbook is read by one task, and the
-    format limits a sheet to about a million rows.
+    is rejected whole. `with_extras` adds the map `extras` of the other named columns. Blank rows
+    before the last filled one stay, so that the audit counts them. A workbook is read by one
+    task, and the format limits a sheet to about a million rows.
     """
-    names = [*columns, *optional]
-    cells = ", ".join(f"{quoted(name)} string" for name in names)
-    rows = decode_files(
-        files.select(F.col("path").alias("source_path"), "body"),
-        partial(_first_sheet_rows, needed=tuple(columns), wanted=names),
-        f"sheet_row bigint, {cells}",
+    cells = ", ".join(f"{quoted(name)} string" for name in columns)
+    rows = decode_records(
+        files,
+        partial(_first_sheet_rows, needed=tuple(columns), with_extras=with_extras),
+        f"sheet_row bigint, {cells}, extras map<string,string>",
     )
-    values = {name: F.col(quoted(name)) for name in names}
-    unmarked = {name: F.when(~cell.isin(*MISSING_MARKERS), cell) for name, cell in values.items()}
-    return ParsedFiles.split(materialize(rows.withColumns(unmarked)))
+    unmarked = {name: _unmarked(F.col(quoted(name))) for name in columns}
+    extras = F.transform_values("extras", lambda _, cell: _unmarked(cell))
+    rows = rows.withColumns({**unmarked, "extras": extras})
+    return ParsedFiles.split(materialize(rows if with_extras else rows.drop("extras")))
 
 
-def _first_sheet_rows(
-    body: bytes | None, needed: Sequence[str], wanted: Sequence[str]
-) -> Iterator[tuple]:
-    book = Workbook(readable(body), as_written=False)
+def _unmarked(cell: Column) -> Column:
+    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+
+
+def _first_sheet_rows(file: BinaryIO, needed: Sequence[str], with_extras: bool) -> Iterator[tuple]:
+    book = Workbook(file, as_written=False)
     rows = {
         row_no: cells
         for row_no, cells in book.rows(book.sheets[0])
@@ -72,5 +75,10 @@ def _first_sheet_rows(
     }
     header = ((column, (name or "").strip()) for column, name in rows.get(1, {}).items())
     places = find_columns(header, needed)
-    picked = [places.get(name) for name in wanted]
-    return ((no, *map(rows.get(no, {}).get, picked)) for no in range(2, max(rows) + 1))
+    picked = [places.pop(name) for name in needed]
+    others = {name: place for name, place in places.items() if name and with_extras}
+
+    def row(number: int, cells: dict) -> tuple:
+        return number, *map(cells.get, picked), {name: cells.get(at) for name, at in others.items()}
+
+    return (row(number, rows.get(number, {})) for number in range(2, max(rows) + 1))

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerloom.functions import money
-from ledgerloom.operators.sizing import TASK_BYTES, estimated_bytes
 from ledgerloom.sources.scratch import materialize, scratch_scope
 from ledgerloom.sources.store import Change, Store
 from ledgerloom.sources.tables import SCHEMAS
 
-# A table that fits one task is rewritten as a single layer when it has this many.
-MOST_SMALL_LAYERS = 16
-
 
 def arriving(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -45,7 +41,6 @@ def into_store(
                 with store.change() as change:
                     apply_batch(change, rows)
                     change.properties["last_batch"] = batch_id
-                _compact_small_tables(store, change)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{store.root}/_stream")
@@ -69,11 +64,3 @@ def add_to_totals(change: Change, name: str, increments: DataFrame, keys: Sequen
         .agg(*sums, F.max("is_changed").alias("is_changed"))
     )
     change.upsert(name, totals.where("is_changed").drop("is_changed"), keys)
-
-
-def _compact_small_tables(store: Store, latest: Change) -> None:
-    for name, table in latest.tables.items():
-        is_layered = len(table.layers) >= MOST_SMALL_LAYERS
-        if is_layered and estimated_bytes(latest.read(name)) < TASK_BYTES:
-            with store.change() as change:
-                change.compact(name)

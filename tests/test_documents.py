@@ -1,17 +1,34 @@
 """Extraction, archives and the crawl over whole trees, against reading each file in turn."""
 
 import hashlib
+import zipfile
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
-from ledgerloom.operators.extraction import crawl
+from ledgerloom.operators.archives import describe_members
+from ledgerloom.operators.extraction import crawl, office_texts
 from ledgerloom.plans.crawl import crawl_folder
-from ledgerloom.queries import documents
+from ledgerloom.plans.document_search import crawl_load_and_search
+from ledgerloom.queries import documents, inputs
+from ledgerloom.sources import folders
 from ledgerloom.sources.folders import FolderTree
+from ledgerloom.sources.tables import read_file_bodies
 from tests.brute_force import files
-from tests.builders import bodies, write_tree
+from tests.builders import (
+    bodies,
+    docx_of,
+    paragraph,
+    pdf_of,
+    sheet,
+    text_at,
+    write_tree,
+    xlsx_of,
+    zip_of,
+)
 from tests.compare import assert_rows, in_order
 from tests.odd_tables import SHARE
 
@@ -118,8 +135,75 @@ def test_listing_in_many_passes_finds_every_file_once(spark, tmp_path):
     assert_rows(listing, [(path, len(body)) for path, body in tree.items()])
 
 
+def test_a_folder_that_may_not_be_listed_leaves_the_old_crawl(store, tmp_path, monkeypatch):
+    root = write_tree(tmp_path / "share", {"a.txt": b"", "hr/b.txt": b""})
+    children = folders._children
+
+    def deny(storage: fs.FileSystem, folder: str):
+        if folder.endswith("/hr"):
+            raise PermissionError(folder)
+        return children(storage, folder)
+
+    with store.change() as change:
+        crawl_folder(change, root)
+    monkeypatch.setattr(folders, "_children", deny)
+    with pytest.raises(PermissionError, match="'hr'"), store.change() as change:
+        crawl_folder(change, root)
+    assert store.read("documents").count() == 2
+
+
+def test_a_flat_folder_is_listed_a_batch_at_a_time(tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_BATCH_ROWS", 10)
+    root = write_tree(tmp_path, {f"{n}.txt": b"" for n in range(25)})
+    batches = folders._walk(fs.LocalFileSystem(), f"{root}/", 5, [pa.record_batch({"path": [""]})])
+    assert [len(batch) for batch in batches] == [10, 10, 5]
+
+
+def test_a_member_of_over_a_gibibyte_has_its_size_and_checksum(spark, tmp_path):
+    checksum, zeros = hashlib.sha256(), bytes(2**20)
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("disk.img", "w") as member:
+            for _ in range(1025):
+                member.write(zeros)
+                checksum.update(zeros)
+    found = describe_members(FolderTree(spark, str(tmp_path)).files())
+    assert found.first()[3:] == (1025 * 2**20, checksum.hexdigest(), "ok")
+
+
+def test_a_small_office_share_from_files_to_search_results(spark, odd_dir, store, tmp_path):
+    spell = {
+        "txt": str.encode,
+        "csv": str.encode,
+        "docx": lambda text: docx_of(paragraph(text)),
+        "xlsx": lambda text: xlsx_of(sheet([text])),
+        "pdf": lambda text: pdf_of(text_at(100, 750, text)),
+    }
+    rows = [(f"file{n}.{kind}", kind, f"{kind} file number {n}") for n, kind in enumerate(spell, 1)]
+    rows.append(("data2/file2.txt", "txt", "txt file number 2"))
+    tree = {path: spell[kind](text) for path, kind, text in rows}
+    for box, *kinds in [("zip", "txt", "pdf"), ("rar", "csv", "docx"), ("7z", "csv", "xlsx")]:
+        inside = [(f"{box}_{k}.{k}", k, f"{k} file 1 inside {box} archive") for k in kinds]
+        tree[f"archive.{box}"] = zip_of(*((name, spell[kind](text)) for name, kind, text in inside))
+        rows += [(f"archive.{box}/{name}", kind, text) for name, kind, text in inside]
+
+    searches = spark.sql("SELECT 1 AS query_id, 'txt file' AS query_text")
+    root, analyzer = write_tree(tmp_path / "share", tree), inputs.analyzer(spark, odd_dir)
+    hits = crawl_load_and_search(store, root, searches, analyzer).select("path")
+    assert len(rows) == 12
+    assert_rows(store.read("files").select("path", "file_type", "content"), rows)
+    assert_rows(hits, [("archive.zip/zip_txt.txt",), ("data2/file2.txt",), ("file1.txt",)])
+
+
+def test_typeset_reports_lose_no_letter_in_reading_order(spark, sample_dir):
+    as_drawn = office_texts(read_file_bodies(spark, sample_dir, "report_files"), "pdf")
+    drawn, laid_out = (
+        {row.path: sorted("".join((row.text or "").split())) for row in texts.collect()}
+        for texts in (as_drawn, documents.extract_report_texts(spark, sample_dir))
+    )
+    assert laid_out == drawn and any("я" in letters for letters in laid_out.values())
+
+
 def test_files_larger_than_a_batch_keep_their_own_bytes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("ledgerloom.sources.folders._BATCH_BYTES", 1)
     monkeypatch.setattr("ledgerloom.operators.decoding._BATCH_BYTES", 1)
     found = crawl(FolderTree(spark, write_tree(tmp_path, SHARE)).files())
     assert_rows(found.select("path", "file_type", "status", "content"), files.crawl(SHARE))

@@ -1,12 +1,14 @@
 """Office documents written by hand, including some that are damaged on purpose."""
 
 import base64
+import hashlib
+import io
 import zipfile
 import zlib
 
 import pytest
 
-from ledgerloom.formats import docx, pdf
+from ledgerloom.formats import docx, json_array, pdf
 from ledgerloom.formats.xlsx import Workbook
 from ledgerloom.operators import archives
 from ledgerloom.operators.extraction import crawl
@@ -17,7 +19,7 @@ from tests.compare import assert_rows
 
 
 def _cells(body: bytes, as_written: bool) -> list[str | None]:
-    book = Workbook(body, as_written)
+    book = Workbook(io.BytesIO(body), as_written)
     return [text for _, cells in book.rows(book.sheets[0]) for text in cells.values()]
 
 
@@ -36,7 +38,7 @@ def test_docx_runs_links_tabs_and_breaks():
         "<w:hyperlink><w:r><w:t>link</w:t></w:r></w:hyperlink></w:p><w:p/>"
         f"<w:tbl><w:tr><w:tc>{paragraph('cell')}</w:tc></w:tr></w:tbl>"
     )
-    assert docx.paragraphs(body) == ["Split &\t\nlink", ""]
+    assert docx.paragraphs(io.BytesIO(body)) == ["Split &\t\nlink", ""]
 
 
 @pytest.mark.parametrize(
@@ -106,10 +108,41 @@ def test_pdf_embedded_cyrillic_fonts():
     assert _pdf_texts(pdf_of(text_at(0, 0, "ABC!"), font=named)) == ["Яша!"]
 
 
+@pytest.mark.parametrize(
+    ("name", "glyphs", "shown", "texts"),
+    [
+        (b"Helvetica", b"/eacute /one /percent", b"(caf\1 \2\3)", ["café 1%"]),
+        (b"Helvetica", b"/Oslash /germandbls /Euro", b"<010203>", ["Øß€"]),
+        (b"Helvetica", b"", b"(\256nancial \261 it's)", ["financial – it’s"]),
+        (b"Helvetica", b"", b"(Hel) Tj 18 0 Td (lo) Tj 12.7 0 Td (you)", ["Hello", "you"]),
+        (b"Courier-Bold", b"", b"(Hel) Tj 21.6 0 Td (lo)", ["Hello"]),
+    ],
+)
+def test_pdf_standard_latin_fonts(name, glyphs, shown, texts):
+    font = b"<< /BaseFont /%s /Encoding << /Differences [1 %s] >> >>" % (name, glyphs)
+    body = pdf_of(b"BT /F1 12 Tf %s Tj ET" % shown, font=font)
+    assert _pdf_texts(body) == texts
+
+
+@pytest.mark.parametrize("window", [1, 7, 2**20])
+def test_json_objects_keep_their_numbers_across_any_window(monkeypatch, window):
+    monkeypatch.setattr(json_array, "_READ_BYTES", window)
+    nines = "9" * 5000
+    text = f' [{{"a": 1.50, "b": {nines}}} ,\n{{"я": {{"z": [1E+2, true], "a": "\\u0436"}}}}] '
+    found = json_array.objects(io.BytesIO(text.encode()))
+    assert [list(map(json_array.as_text, record.values())) for record in found] == [
+        ["1.50", nines],
+        ['{"a":"ж","z":[1E+2,true]}'],
+    ]
+    for broken in (text[:-2], text + "1", "[{},]", '[{"a": NaN}]', "[1]", ""):
+        with pytest.raises(ValueError):
+            list(json_array.objects(io.BytesIO(broken.encode())))
+
+
 def test_pdf_form_that_draws_itself_is_drawn_once():
     form = pdf_stream(text_at(0, 0, "stamp") + b"/X Do", b"/Subtype /Form")
     body = pdf_of(b"q 2 0 0 2 5 7 cm /X Do Q", extra=form, resources=b"/XObject << /X 4 0 R >>")
-    assert pdf.page_runs(body) == [[pdf.Run(5, 7, 55, 20, "stamp")]]
+    assert pdf.page_runs(body) == [[pdf.Run(5, 7, pytest.approx(59.46), 20, "stamp")]]
 
 
 def test_pdf_revision_in_an_object_stream_replaces_the_font():
@@ -154,8 +187,9 @@ def test_a_document_reads_the_same_loose_and_in_any_archive(spark):
 
 
 def test_an_archive_that_holds_itself_ends_as_an_error(spark, monkeypatch):
-    def unpack_to_itself(body: bytes) -> list[tuple]:
-        return [("again.zip", body), ("a.txt", b"x")]
+    def unpack_to_itself(file: io.BytesIO, endings: tuple) -> list[tuple]:
+        inside = {"again.zip": file.read(), "a.txt": b"x"}
+        return [(name, len(b), hashlib.sha256(b).hexdigest(), b) for name, b in inside.items()]
 
     monkeypatch.setattr(archives, "_members", unpack_to_itself)
     found = archives.unpack_nested(spark.createDataFrame([("q.zip", b"stand-in")], FILES))
@@ -165,13 +199,22 @@ def test_an_archive_that_holds_itself_ends_as_an_error(spark, monkeypatch):
     )
 
 
+def test_only_a_text_that_no_value_can_hold_is_refused_and_not_as_damage(spark):
+    far_off = '<row r="20000"><c r="XFD20000" s="1"/></row>'
+    tree = {
+        "formatted.xlsx": xlsx_of(sheet(["hello"]) + far_off),
+        "vast.xlsx": xlsx_of('<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>'),
+    }
+    formatted, vast = crawl(spark.createDataFrame(list(tree.items()), FILES)).sort("path").collect()
+    assert (formatted.status, formatted.content, vast.status) == ("ok", "hello", "too_large")
+
+
 def test_hostile_files_become_errors(spark):
     stored = zip_of(("a.txt", "intact"), ("b.txt", "spoilt"), method=zipfile.ZIP_STORED)
     nested = zip_of(("inner.zip", zip_of(("a.txt", "x"))), method=zipfile.ZIP_STORED)
     tree = {
         "checksum.zip": stored.replace(b"spoilt", b"Spoilt"),
         "cut after an inner archive.zip": nested[:-30],
-        "vast.xlsx": xlsx_of('<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>'),
         "locked.pdf": pdf_of(b"").replace(b"/Root", b"/Encrypt 4 0 R /Root"),
         "vanished.txt": None,
         "vanished.docx": None,

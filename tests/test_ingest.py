@@ -44,10 +44,64 @@ def test_single_files_with_further_columns(store, tmp_path):
     workbook = xlsx_of(sheet([*TRANSACTION_COLUMNS, "note"], sale))
     root = write_tree(tmp_path, {"c.json": b'[{"office": "North"}]', "t.xlsx": workbook})
     with store.change() as change:
-        ingest.ingest_clients(change, f"{root}/c.json", ["office"])
-        ingest.ingest_transactions(change, f"{root}/t.xlsx", ["note", "absent"])
-    assert_rows(store.read("clients").select("office", "source_path"), [("North", "c.json")])
-    assert_rows(store.read("transactions").select("note", "absent"), [("urgent", None)])
+        ingest.ingest_both(change, f"{root}/c.json", f"{root}/t.xlsx")
+    clients = store.read("clients").select("extras", "source_path")
+    assert_rows(clients, [({"office": "North"}, "c.json")])
+    assert_rows(store.read("transactions").select("extras"), [({"note": "urgent"},)])
+
+
+def test_joined_export_keeps_every_column_and_replaces_the_one_before(spark, store, tmp_path):
+    header = [*TRANSACTION_COLUMNS, "note", " age ", "City", "", "note"]
+    further = [" a\nb ", "N/A", "c", "unnamed", "repeated"]
+    sales = [
+        [uuid_of(1), uuid_of(7), "2025-01-05 10:00:00", "1,5", *[None] * 4, *further],
+        [uuid_of(2), uuid_of(8), "2025-01-05 10:00:00"],
+    ]
+    further_keys = '"id": 1.50, "note": " ", "city": {"b": 1, "a": "я"}'
+    client = f'[{{"client_id": "{uuid_of(7)}", {further_keys}}}]'
+    folders = (
+        write_tree(tmp_path / "json", {"c.json": client.encode(), "cut.json": b"[{"}),
+        write_tree(tmp_path / "xlsx", {"t.xlsx": xlsx_of(sheet(header, *sales))}),
+    )
+    location = tmp_path / "new" / "parents" / "joined"
+    for _ in range(2):
+        ingest.publish_joined_records(store, *folders, str(location))
+
+    lines = [line for part in location.rglob("[!._]*") for line in part.read_bytes().splitlines()]
+    one, other = sorted(map(json.loads, lines), key=lambda record: record["transaction_id"])
+    assert one.keys() == other.keys() and one["age_x"] is None
+    assert (one["amount"], one["transaction_date"]) == (1.5, "2025-01-05 10:00:00")
+    extras = dict(note_x="a\nb", City="c", id="1.50", note_y=" ", city_y='{"a":"я","b":1}')
+    published = ingest.published_extras(spark, str(location))
+    assert_rows(
+        published.select("transaction_id", "column_name", "value"),
+        [*((uuid_of(1), *extra) for extra in extras.items()), (uuid_of(2), None, None)],
+    )
+    assert_rows(store.read("rejected_client_files").select("source_path"), [("cut.json",)])
+
+
+def test_a_csv_file_of_over_a_gibibyte_is_read_as_a_stream(spark, tmp_path):
+    with open(tmp_path / "large.csv", "wb") as file:
+        file.write(b"Path,Type,Content,Padding")
+        for number in range(1025):
+            file.write(b"\r\n%d,txt,text," % number)
+            # The gap takes no disk and reads as zero bytes.
+            file.seek(2**20, 1)
+        file.write(b"\r\n")
+    records = read_crawl_files(read_data_files(spark, str(tmp_path))).records
+    assert_rows(records.select("path", "content"), [(str(n), "text") for n in range(1025)])
+
+
+@pytest.mark.parametrize("n_rows", [0, 40])
+def test_crawl_csv_parts_are_bounded_and_end_lines_with_crlf(spark, tmp_path, monkeypatch, n_rows):
+    monkeypatch.setattr("ledgerloom.sources.crawl_csv.PART_BYTES", 60)
+    rows = spark.range(40).where(f"id < {n_rows}")
+    documents = rows.selectExpr("'a\\nb' AS path", "'' AS file_type", "'c' AS content")
+    write_crawl_csv(documents, str(tmp_path / "csv"))
+    parts = [part.read_bytes() for part in tmp_path.glob("csv/part*")]
+    assert parts and all(len(part) <= 60 for part in parts)
+    assert b"".join(part[19:] for part in parts) == b'"a\nb",,c\r\n' * n_rows
+    assert {part[:19] for part in parts} == {b"Path,Type,Content\r\n"}
 
 
 def test_crawl_csv_keeps_every_character(spark, tmp_path):
@@ -91,14 +145,15 @@ def test_analytics_job(data_dir, store, tmp_path):
     charts = ["amount_histogram", "avg_amount_by_age", "revenue_by_named_service"]
     charts += ["forecast_series"]
     for table in [*renamed, *charts, "table_profile", "latest_month_transactions"]:
-        stored = store.read(table).drop("source_path", "record_no", "sheet_row")
+        stored = store.read(table).drop("source_path", "record_no", "sheet_row", "extras")
         assert_matches_sql(stored, as_tables, sql_for(renamed.get(table, table)))
 
 
 def test_json_export_is_plain_utf8_with_every_key(spark, odd_dir, store):
     counts = [export_clean_json(spark, odd_dir, store.root).count() for _ in range(2)]
-    parts = Path(store.snapshot().export_folder("clients_json")).glob("*.json")
+    parts = Path(store.root, "clients_json").glob("*.json")
     text = "".join(part.read_text(encoding="utf-8") for part in parts)
-    assert counts[0] == counts[1]
+    outside = spark.read.json(f"{store.root}/transactions_json", recursiveFileLookup=True)
+    assert counts[0] == counts[1] == outside.count()
     assert "Женщина" in text and '"age":null' in text
     assert {len(json.loads(line)) for line in text.splitlines()} == {4}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.transactions import TRANSACTION_COLUMNS
 from ledgerloom.plans import client_updates, crawl, deliveries, document_search, file_table
-from ledgerloom.plans.index import open_index
+from ledgerloom.plans.index import extend_index, open_index
 from ledgerloom.queries import inputs, loads
 from ledgerloom.queries.sql import sql_for
 from ledgerloom.sources.tables import FILES, SCHEMAS, read_file_bodies, read_table
@@ -101,6 +101,19 @@ def test_a_loaded_table_can_be_upserted_and_searched(spark, odd_dir, store):
     searches = spark.sql("SELECT 1 AS query_id, 'loan' AS query_text")
     found = document_search.search_store(store.snapshot(), searches)
     assert_rows(found.select("path"), [("b",), ("c",)])
+    assert_rows(store.read("file_lengths"), [(1, 1), (2, 1), (3, 1)])
+
+
+def test_a_growing_index_gains_folders(spark, odd_dir, store, monkeypatch):
+    monkeypatch.setattr("ledgerloom.plans.index.FEWEST_BUCKETS", 1)
+    monkeypatch.setattr("ledgerloom.plans.index.TASK_BYTES", 100)
+    analyzer, texts = inputs.analyzer(spark, odd_dir), read_table(spark, odd_dir, "file_texts")
+    for arrived in ("file_id = 7", "file_id IN (12, 13)"):
+        with store.change() as change:
+            extend_index(change, analyzer.postings(texts.where(arrived)))
+    assert store.snapshot().properties["index_buckets"] >= 4
+    index = open_index(store.snapshot(), spark.sql("SELECT 'loan' AS lexeme"))
+    assert_rows(index.postings.select("file_id"), [(7,), (12,), (13,)])
 
 
 def test_recrawl_twice(spark, data_dir, store):
@@ -123,14 +136,14 @@ def test_crawl_load_and_search_resumes_after_a_stop(spark, data_dir, store, tmp_
     searches = read_table(spark, data_dir, "saved_searches")
     with pytest.raises(AttributeError):
         document_search.crawl_load_and_search(store, root, searches, analyzer=None)
-    first_crawl = store.snapshot().export_folder("crawl_csv")
+    first_crawl = store.snapshot().tables["documents"].layers
 
     found = document_search.crawl_load_and_search(store, root, searches, analyzer)
     vectors = {(path, kind): corpus.vector(text) for path, kind, _, text in files.crawl(tree)}
     hits = {query: corpus.hits(text, vectors) for query, text in corpus.searches.items()}
     expected = [(query, *hit) for query in hits for hit in hits[query]]
     assert_rows(found.drop("file_id"), expected)
-    assert store.snapshot().export_folder("crawl_csv") == first_crawl
+    assert store.snapshot().tables["documents"].layers == first_crawl
 
 
 def test_merged_deliveries_equal_one_cleaning(spark, data_dir, store):

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import number_rows, running_total
-from ledgerloom.queries import cleaning, documents, inputs, reports, search
+from ledgerloom.plans.document_search import search_store_ranked
+from ledgerloom.queries import cleaning, documents, inputs, loads, reports, search
 from ledgerloom.sources.folders import FolderTree
+from ledgerloom.sources.store import Change
 from tests.builders import write_tree
 from tests.compare import assert_rows, rows_of
 
@@ -24,6 +26,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The plan behind the latest write to each stored table."""
+    plans, append = {}, Change.append
+
+    def record(change: Change, name: str, rows: DataFrame, **layout) -> None:
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        append(change, name, rows, **layout)
+
+    monkeypatch.setattr(Change, "append", record)
+    return plans
+
+
 def _largest_task_share(table: DataFrame) -> float:
     sizes = [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -61,6 +76,30 @@ def test_copies_of_an_id_are_dropped_before_the_only_shuffle(spark, sample_dir,
     assert "row_number(), 1, Partial" in plan
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_transactions_are_cleaned_once(spark, odd_dir, plan_of, written_plans):
+    by_id = "hashpartitioning(transaction_id"
+    assert plan_of(reports.enrich_transactions(spark, odd_dir)).count(by_id) == 1
+    cleaning.clean_transactions(spark, odd_dir)
+    assert "transaction_audit" in written_plans
+    assert "".join(written_plans.values()).count(by_id) == 1
+
+
+def test_a_load_shuffles_its_texts_once(spark, odd_dir, store, plan_of, written_plans):
+    loads.load_file_table(spark, odd_dir, store.root)
+    assert written_plans["files"].count("Exchange hashpartitioning") == 1
+
+    searches = spark.sql("SELECT 1 AS query_id, 'loan' AS query_text")
+    scans = plan_of(search_store_ranked(store.snapshot(), searches)).split("\n\n")
+    of_postings = [scan for scan in scans if "Location:" in scan and "bucket#" in scan]
+    assert of_postings and all("PartitionFilters: [isnotnull(bucket" in s for s in of_postings)
+
+
+def test_a_restatement_reads_only_the_affected_months(spark, odd_dir, written_plans):
+    loads.restate_monthly_stats(spark, odd_dir)
+    assert re.search(r"PartitionFilters: \[[^\]]*month#", written_plans["months"])
+
+
 def test_a_report_reads_only_its_columns(spark, sample_dir, plan_of):
     plan = plan_of(reports.top_services_by_orders(spark, sample_dir))
     columns = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", plan)[1])

@@ -11,6 +11,7 @@ from ledgerloom.plans.index import open_index
 from ledgerloom.queries import inputs, search
 from ledgerloom.sources.tables import read_table
 from tests.brute_force import texts
+from tests.builders import write_tables
 from tests.compare import assert_rows, rows_of
 
 
@@ -187,3 +188,33 @@ def test_kinds_of_compounds(spark, odd_dir):
             ("hyphenated", texts.lexeme("бизнес-план"), [21]),
         ],
     )
+
+
+def test_compounds_are_found_only_whole(spark, tmp_path):
+    # The addresses are made up for the test.
+    letters = [
+        "Write to <DESK@mail.example>, 12.5% due",
+        "mail@desk.example or front.desk@mail.example, 12,5 and 12.5.1",
+        "See (HTTP://docs.example/forms?id=7). Loans in /srv/scans/new.",
+        "https://old.docs.example/forms?id=7 /srv/scans/new/2024 docs example",
+        None,
+    ]
+    hits = {
+        "desk@mail.example": [0],
+        "12.5": [0],
+        "docs.example": [2],
+        "https://docs.example/forms?id=7": [2],
+        "/srv/scans/new": [2],
+        "the loan": [2],
+        "desk mail": [0, 1],
+        "http": [],
+        "the": [],
+    }
+    folder = write_tables(
+        tmp_path,
+        letter_texts=[(no, f"{no}.txt", "txt", text) for no, text in enumerate(letters)],
+        saved_searches=enumerate([*hits, "12.5", None]),
+        stop_words=[("the", "en")],
+    )
+    expected = [(text, no, f"{no}.txt", "txt") for text in hits for no in hits[text]]
+    assert_rows(search.search_addresses_and_paths(spark, folder), expected)

@@ -39,6 +39,39 @@ def test_layers_of_changes_read_as_one_table(spark, store):
     assert len(store.snapshot().tables["t"].layers) == 1
 
 
+def test_many_changes_leave_few_layers(spark, store, monkeypatch):
+    monkeypatch.setattr("ledgerloom.sources.store.LAYERS_PER_MERGE", 3)
+    expected, layers = {}, []
+    for step in range(13):
+        key, gone = f"k{step % 7}", f"k{step * 3 % 10}"
+        with store.change() as change:
+            change.remove("t", _table(spark, (gone, 0)).select("key"))
+            change.upsert("t", _table(spark, (key, step)), ["key"])
+        expected.pop(gone, None)
+        expected[key] = step
+        layers.append(len(store.snapshot().tables["t"].all_layers()))
+    assert layers == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert_rows(store.read("t"), expected.items())
+
+
+def test_the_latest_manifest_is_found_across_folders(store):
+    with store.change() as change:
+        change.version = 999
+    Path(store.root, "_manifests/v000/001").mkdir()
+    for expected in (1000, 1001):
+        with store.change():
+            pass
+        assert store.snapshot().version == expected
+
+
+def test_an_export_never_takes_the_place_of_other_files(spark, store, tmp_path):
+    (tmp_path / "home").mkdir()
+    (tmp_path / "home" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError), store.change() as change:
+        _table(spark, ("a", 1)).write.json(change.new_export_folder("t", str(tmp_path / "home")))
+    assert [path.name for path in (tmp_path / "home").iterdir()] == ["notes.txt"]
+
+
 def test_a_failed_change_leaves_all_tables_as_they_were(spark, store):
     with store.change() as change:
         change.replace_all({"a": _table(spark, ("old", 1)), "b": _table(spark, ("old", 1))})

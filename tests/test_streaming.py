@@ -81,7 +81,7 @@ def test_tier_revenue_stream(spark, run_stream, store, odd_dir):
 
 
 def test_forecast_stream_with_compaction(run_stream, store, odd_dir, monkeypatch):
-    monkeypatch.setattr("ledgerloom.streaming.runner.MOST_SMALL_LAYERS", 2)
+    monkeypatch.setattr("ledgerloom.sources.store.LAYERS_PER_MERGE", 3)
     run_stream(
         "raw_transactions", IN_ROW_ORDER, lambda raw: transactions.forecast_stream(raw, store)
     )
