@@ -14,6 +14,7 @@ from ledgerloom.llm.support.links import (
     FINDINGS,
     NO_CORE,
     core_findings,
+    outside_cores,
     region_loads,
     tally,
     tiles,
@@ -61,7 +62,8 @@ def join_regions(
     def compare(tile: pa.Table) -> pa.Table:
         masks = tile["mask"].to_numpy() | tile["side"].to_numpy()
         found = metric.linked_pairs(_sets_of(tile), masks, threshold, _SPLIT_BITS.stop)
-        return tally(tile["id"].to_numpy(), tile["copies"].to_numpy(), *np.vstack(list(found)).T)
+        pairs = outside_cores(np.vstack(list(found)), tile)
+        return tally(tile["id"].to_numpy(), tile["copies"].to_numpy(), *pairs)
 
     final = union_all([*settled, members])
     loads = region_loads(final)

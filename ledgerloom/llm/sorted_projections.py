@@ -23,6 +23,7 @@ from ledgerloom.llm.support.links import (
     FINDINGS,
     NO_CORE,
     core_findings,
+    outside_cores,
     region_loads,
     summarize_links,
     tally,
@@ -159,10 +160,8 @@ class Passes:
 
     def _report(self, rows: pa.Table, units: np.ndarray, pairs: np.ndarray) -> pa.Table:
         """Count the pairs that this pass is the first to hold in one run; list those in none."""
-        ids, copies, cores = (rows[name].to_numpy() for name in ("id", "copies", "core"))
-        left, right = pairs.T
-        is_open = (cores[left] == NO_CORE) | (cores[left] != cores[right])
-        left, right = left[is_open], right[is_open]
+        ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+        left, right = outside_cores(pairs, rows)
         involved = np.flatnonzero(np.bincount(np.append(left, right)))
         runs = np.zeros((self.planes.shape[1], len(ids)), np.int64)
         runs[:, involved] = self.keys(units[involved], self.run_bits).T

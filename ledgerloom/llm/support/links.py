@@ -41,6 +41,12 @@ def with_representatives(rows: DataFrame) -> DataFrame:
     )
 
 
+def outside_cores(pairs: np.ndarray, rows: pa.Table) -> np.ndarray:
+    """The left and the right rows of those pairs that `core_findings` does not count."""
+    left, right = rows["core"].to_numpy()[pairs.T]
+    return pairs[(left == NO_CORE) | (left != right)].T
+
+
 def tally(ids: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """The findings for the linked pairs of rows `left`-`right`: one per row that has a link."""
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
