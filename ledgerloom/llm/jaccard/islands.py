@@ -15,19 +15,30 @@ from ledgerloom.llm.support.tables import stage
 from ledgerloom.operators.joins import lookup_join
 
 
-def private_shingles(sets: DataFrame, owner: str) -> DataFrame:
-    """`(owner, private)`: how many of a row's listed `shingles` no other row has."""
-    return (
-        sets.select(owner, F.explode("shingles").alias("shingle"))
+def possibly_linked(originals: DataFrame, samples: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct sets `(mark, size)`, without those that have too many shingles of their own.
+
+    `samples` list the `shingles` of every text within one fixed range of hashes, and a `mark`
+    is a short hash of a whole set.
+    """
+    private = (
+        samples.select("mark", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("count"), F.min(owner).alias(owner))
-        .where(F.col("count") == 1)
-        .groupBy(owner)
+        .agg(F.min("mark").alias("mark"), F.max("mark").alias("last"))
+        .where(F.col("mark") == F.col("last"))
+        .groupBy("mark")
         .agg(F.count("*").alias("private"))
     )
+    is_unmistakable = F.count("*").over(Window.partitionBy("mark")) == 1
+    own = F.coalesce(F.when(is_unmistakable, F.col("private")), F.lit(0))
+    return (
+        originals.join(private, "mark", "left")
+        .withColumn("shared", F.col("size") - own)
+        .where(_is_enough_to_link(F.col("shared"), threshold))
+    )
 
 
-def is_enough_to_link(shared: Column, threshold: Fraction) -> Column:
+def _is_enough_to_link(shared: Column, threshold: Fraction) -> Column:
     """Whether a set of `size` shingles could be linked by sharing this many of them."""
     return shared * threshold.denominator >= F.col("size") * threshold.numerator
 
@@ -46,7 +57,7 @@ def islands(sets: DataFrame, threshold: Fraction) -> DataFrame:
     early = stage(
         lookup_join(holders, shared, "shingle", salt_by="id", key_counts=shared)
         .withColumn("behind", F.row_number().over(from_commonest).cast("bigint"))
-        .where(is_enough_to_link(F.col("behind"), threshold))
+        .where(_is_enough_to_link(F.col("behind"), threshold))
         .select("id", "shingle")
     )
     firsts = early.groupBy("shingle").agg(F.min("id").alias("other"), F.count("*").alias("count"))

@@ -10,11 +10,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.jaccard.islands import is_enough_to_link, islands, private_shingles
+from ledgerloom.llm.jaccard.islands import islands, possibly_linked
 from ledgerloom.llm.jaccard.regions import join_regions
 from ledgerloom.llm.jaccard.shingles import with_shingles
 from ledgerloom.llm.support.links import summarize_links, with_representatives
-from ledgerloom.llm.support.tables import one_per_id, stage, text_hash, texts_of
+from ledgerloom.llm.support.tables import narrowed, one_per_id, stage, text_hash, texts_of
 
 
 def jaccard_groups(
@@ -48,17 +48,11 @@ def jaccard_groups(
     # A text has no partner if more than the share 1 - threshold of its shingles are its own.
     # Looking at twice that share shows it for most texts; the others are looked at in full.
     share = 2 * (1 - threshold) if use_islands else 0
-    profiles = stage(
-        with_shingles(texts, width, share).withColumn("row", F.monotonically_increasing_id())
-    )
-    documents = with_representatives(one_per_id(profiles.drop("shingles"), "id", ["text_hash"]))
-    undecided = stage(
-        documents.where((F.col("id") == F.col("representative")) & (F.col("size") > 0))
-        .join(private_shingles(profiles, "row"), "row", "left")
-        .where(is_enough_to_link(F.col("size") - F.coalesce("private", F.lit(0)), exact))
-        .select("id", "text_hash", "copies")
-    )
-    chosen = texts.join(undecided, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    samples = stage(with_shingles(texts, width, share).withColumn("mark", F.xxhash64("digest")))
+    documents = with_representatives(one_per_id(samples.drop("shingles"), "id", ["text_hash"]))
+    originals = documents.where((F.col("id") == F.col("representative")) & (F.col("size") > 0))
+    undecided = stage(possibly_linked(originals, samples, exact).select("id", "copies"))
+    chosen = one_per_id(narrowed(texts, undecided, "id"), "id", ["text_hash"]).join(undecided, "id")
     sets = stage(with_shingles(chosen.drop("text_hash"), width).drop("digest"))
 
     whole = sets.select("id", F.lit(0).cast("bigint").alias("region"))

@@ -19,7 +19,7 @@ from ledgerloom.llm.support.links import (
     tally,
     tiles,
 )
-from ledgerloom.llm.support.tables import stage
+from ledgerloom.llm.support.tables import narrowed, stage
 from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import top_per_group
@@ -68,7 +68,7 @@ def join_regions(
     final = union_all([*settled, members])
     loads = region_loads(final)
     loaded = lookup_join(final, loads, "region", salt_by="id", key_counts=loads)
-    dealt = tiles(loaded.join(shingles, "id"), task_load)
+    dealt = tiles(loaded.join(narrowed(shingles, final, "id"), "id"), task_load)
     return union_all([dealt.groupBy("region", "tile").applyInArrow(compare, FINDINGS), *cores])
 
 
@@ -108,7 +108,8 @@ def _split(
         return pa.table({**placed, "core": pa.array(placed["core"], mask=is_core), "pivot": homes})
 
     columns = ", ".join(f"{name} bigint" for name in (*_MEMBER, "pivot"))
-    assigned = dealt.join(shingles, "id").groupBy("region", "chunk").applyInArrow(assign, columns)
+    filled = dealt.join(narrowed(shingles, inside, "id"), "id")
+    assigned = filled.groupBy("region", "chunk").applyInArrow(assign, columns)
     child = F.xxhash64("region", "pivot", F.lit(bit))
     return assigned.withColumns(
         {"parent": F.col("region"), "region": child, "core": F.coalesce("core", child)}

@@ -12,6 +12,7 @@ from ledgerloom.operators.sizing import spread
 from ledgerloom.sources.scratch import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BITMAP_WORDS = 2**19
 
 
 def stage(table: DataFrame) -> DataFrame:
@@ -46,6 +47,20 @@ def one_per_id(table: DataFrame, id_col: str, order_by: Sequence[Column | str])
     return keep_first(table.where(F.col(id_col).isNotNull()), [id_col], order_by)
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """A bulky table partitioned for a join on `key`, without most rows that `wanted` lacks.
+
+    The wanted keys are broadcast as a bitmap of at most `_BITMAP_WORDS` words. It lets more
+    rows through the more keys there are, and never stops a wanted one.
+    """
+    spin = F.xxhash64(key)
+    word = F.pmod(F.shiftright(spin, 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(spin, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    marked = table.select("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(F.col("bits").bitwiseAND(bit) != 0).select(table.columns).repartition(key)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A small table as a constant of the plan, which needs no Python on the executors."""
     schema = StructType.fromDDL(columns)
