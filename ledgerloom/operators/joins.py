@@ -22,6 +22,7 @@ def lookup_join(
     salt_by: str,
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    row_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a `lookup` with few rows per key; `how` is 'inner' or any left join.
 
@@ -29,9 +30,9 @@ def lookup_join(
     a shuffle partition is split by a hash of the column `salt_by`, and only those keys' lookup
     rows are repeated. `key_counts` (key, count) saves the pass that finds them. The counts may be
     rough, but must come out the same each time they are computed. To let null match null, join on
-    a struct of the key.
+    a struct of the key. See `fits_broadcast` for `row_bytes`.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, row_bytes):
         return rows.join(F.broadcast(lookup), key, how)
     if key_counts is None:
         key_counts = rows.groupBy(key).count()
