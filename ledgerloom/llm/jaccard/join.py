@@ -14,11 +14,20 @@ from ledgerloom.llm.jaccard.islands import islands, possibly_linked
 from ledgerloom.llm.jaccard.regions import join_regions
 from ledgerloom.llm.jaccard.shingles import with_shingles
 from ledgerloom.llm.support.links import summarize_links, with_representatives
-from ledgerloom.llm.support.tables import narrowed, one_per_id, stage, text_hash, texts_of
+from ledgerloom.llm.support.tables import (
+    keeps_only_its_result,
+    narrowed,
+    one_per_id,
+    stage,
+    text_hash,
+    texts_of,
+)
 
 
+@keeps_only_its_result
 def jaccard_groups(
     docs: DataFrame,
+    /,
     *,
     width: int = 5,
     threshold: float = 0.8,

@@ -1,7 +1,8 @@
 """Table helpers: stored intermediate results, one row per id, and lookups by rank."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,25 +10,38 @@ from pyspark.sql.types import ArrayType, StructType
 
 from ledgerloom.operators.ordering import keep_first
 from ledgerloom.operators.sizing import spread
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.sources.scratch import scratch_folder, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BITMAP_WORDS = 2**19
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, folder: str | None = None) -> DataFrame:
     """Store a step's result in the shared folder and free the shuffle files that led to it.
 
     Spark would keep those until its next garbage collection, so a job of many steps would need
     disk for all of them at once.
     """
-    settings = table.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, True)
+    spark = table.sparkSession
+    location, before = f"{folder or scratch_folder(spark)}/table", spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        return materialize(table)
+        table.write.parquet(location, compression="zstd")
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(table.schema).parquet(location)
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result and then free all tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(table: DataFrame, /, *arguments, **options) -> DataFrame:
+        folder = scratch_folder(table.sparkSession)
+        with scratch_scope():
+            return stage(operator(table, *arguments, **options), folder)
+
+    return run
 
 
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
