@@ -34,10 +34,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by markers, and count `n_chars` anew. Every row stays."""
-    masked = redact_personal_data(spread(docs, "doc_id"))
-    recounted = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
-    return masked.withColumns(recounted)
+    """Replace personal data by markers and recount those texts' `n_chars`. Every row stays."""
+    both = spread(docs, "doc_id").select("text", F.struct("*").alias("row"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    masked = F.when(F.col("text") != F.col("row.text"), row).otherwise(F.col("row"))
+    return redact_personal_data(both).select(masked.alias("row")).select("row.*")
 
 
 def resample_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
