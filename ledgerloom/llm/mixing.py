@@ -152,11 +152,12 @@ def _schedule(sources: DataFrame, block_size: int, seed: int) -> DataFrame:
     stretches = running_total(wanted, F.col("n_blocks"), ["origin"], "end").withColumn(
         "first", F.col("end") - F.col("n_blocks")
     )
-    total = wanted.agg(F.sum("n_blocks")).first()[0] or 0
+    n_sources, total = wanted.agg(F.count("*"), F.coalesce(F.sum("n_blocks"), F.lit(0))).first()
     # No gap between n golden-ratio points reaches 2/n, so twice the slots fill every quota.
     slots = sources.sparkSession.range(2 * total).toDF("slot")
     points = slots.withColumn("point", _golden_point(F.col("slot") + seed, total))
-    step = math.isqrt(total) + 1
+    # With a cell or more per source, a point is tried against two stretches on average.
+    step = total // max(n_sources, math.isqrt(total), 1) + 1
     cells = F.sequence(F.expr(f"first div {step}"), F.expr(f"(end - 1) div {step}"))
     owned = (
         points.withColumn("cell", F.expr(f"point div {step}"))
