@@ -12,7 +12,7 @@ import numpy as np
 
 
 class Placement(NamedTuple):
-    """The pieces ranked `first` to `end - 1` go `per_sequence` at a time into a run of sequences."""
+    """The pieces ranked `first` to `end - 1` go `per_sequence` at a time into sequences."""
 
     first: int
     end: int

@@ -89,11 +89,11 @@ def _fill(nodes: list[Row], rows: int, capacities: list[int]) -> Iterator[tuple]
     borders = [0, *(node.keys_so_far for node in nodes), rows]
     arcs = [len(nodes), *sorted(range(len(nodes)), key=lambda arc: nodes[arc].replica)]
     waiting = {arc: borders[arc] for arc in arcs if borders[arc] < borders[arc + 1]}
-    loads = [0] * len(capacities)
+    owners, loads = [node.owner for node in nodes], [0] * len(capacities)
     while waiting:
-        with_room = [n for n, node in enumerate(nodes) if loads[node.owner] < capacities[node.owner]]
+        with_room = [node for node, shard in enumerate(owners) if loads[shard] < capacities[shard]]
         for arc, first in waiting.items():
-            shard = nodes[with_room[bisect_left(with_room, arc) % len(with_room)]].owner
+            shard = owners[with_room[bisect_left(with_room, arc) % len(with_room)]]
             if taken := min(borders[arc + 1] - first, capacities[shard] - loads[shard]):
                 yield first, first + taken, shard, loads[shard]
                 loads[shard] += taken
