@@ -32,6 +32,7 @@ def jaccard_groups(
     width: int = 5,
     threshold: float = 0.8,
     task_load: int = 2**21,
+    count_links: bool = True,
     use_islands: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -42,7 +43,8 @@ def jaccard_groups(
     at least `threshold`, compared in whole numbers. `component_id` is the least id that links
     lead to. No link is missed; shingles are told apart by 64-bit hashes. A task holds about
     `task_load` shingles. Without `use_islands` the whole corpus is the first region, which gives
-    the same result but suits only texts that form a few families.
+    the same result but suits only texts that form a few families. Without `count_links` there is
+    no `n_links`, and a huge family of near copies is not compared once it is known to be connected.
 
     A text of fewer words is one shingle. A null or blank text has none, and is linked with
     nothing. Rows without an id are left out, and of rows that repeat an id the one with the
@@ -65,7 +67,9 @@ def jaccard_groups(
     sets = stage(with_shingles(chosen.drop("text_hash"), width).drop("digest"))
 
     whole = sets.select("id", F.lit(0).cast("bigint").alias("region"))
-    findings = join_regions(islands(sets, exact) if use_islands else whole, sets, exact, task_load)
-    return summarize_links(documents, stage(findings)).select(
+    regions = islands(sets, exact) if use_islands else whole
+    findings = stage(join_regions(regions, sets, exact, task_load, count_links))
+    groups = summarize_links(documents, findings).select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "component_id", "n_links"
     )
+    return groups if count_links else groups.drop("n_links")

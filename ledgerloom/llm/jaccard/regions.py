@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.jaccard import metric
 from ledgerloom.llm.support.arrays import from_lists
+from ledgerloom.llm.support.components import connected_components
 from ledgerloom.llm.support.links import (
     FINDINGS,
     NO_CORE,
@@ -29,16 +30,19 @@ SET_LOAD = 2048
 
 # Mask bits 0 and 1 are the sides of a tile. Then come the splits by Spark, then those in a task.
 _SPLIT_BITS = range(2, 32)
+# A region of at most this many tasks has so few tiles that saving some is not worth a pass.
+_FEW_TASKS = 4
 _MEMBER = ("region", "id", "copies", "load", "mask", "core")
 
 
 def join_regions(
-    regions: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int
+    regions: DataFrame, sets: DataFrame, threshold: Fraction, task_load: int, count_links: bool
 ) -> DataFrame:
     """The findings for all links within `(id, region)`, of the `(id, copies, size, shingles)`.
 
     A region is split as long as it is too large and its pivots save work. Whatever is left, such
-    as texts that are all equally far apart, is compared tile by tile.
+    as texts that are all equally far apart, is compared tile by tile. Without `count_links` the
+    findings only connect the same sets as the links do, which can spare most of those tiles.
     """
     members = stage(
         regions.join(sets, "id")
@@ -46,30 +50,55 @@ def join_regions(
         .withColumn("load", F.col("size") + SET_LOAD)
         .select(*_MEMBER)
     )
-    shingles, settled, cores = sets.select("id", "shingles"), [], []
+    shingles, settled, stuck, findings = sets.select("id", "shingles"), [], [], []
     for bit in _SPLIT_BITS:
         large = stage(region_loads(members).where(F.col("loose_load") > task_load))
         if large.isEmpty():
             break
         children = stage(_split(members, large, shingles, threshold, task_load, bit))
         improved = stage(_improved(large, children))
+        stuck.append(large.join(improved, "region", "left_anti"))
         settled.append(lookup_join(members, improved, "region", salt_by="id", how="left_anti"))
         members = stage(
             lookup_join(children, improved.toDF("parent"), "parent", salt_by="id").select(*_MEMBER)
         )
-        cores.append(core_findings(members.where(F.col("core") == F.col("region"))))
+        findings.append(core_findings(members.where(F.col("core") == F.col("region"))))
 
-    def compare(tile: pa.Table) -> pa.Table:
-        masks = tile["mask"].to_numpy() | tile["side"].to_numpy()
-        found = metric.linked_pairs(_sets_of(tile), masks, threshold, _SPLIT_BITS.stop)
-        pairs = outside_cores(np.vstack(list(found)), tile)
-        return tally(tile["id"].to_numpy(), tile["copies"].to_numpy(), *pairs)
+    members = union_all([*settled, members])
+    if stuck and not count_links:
+        huge = union_all(stuck).where(F.col("loose_load") > _FEW_TASKS * task_load)
+        if not huge.isEmpty():
+            # One pass in chunks connects most of a family, which is then as good as a core.
+            chunks = _in_chunks(members, huge, task_load).withColumn("side", F.lit(0))
+            chunks = chunks.join(narrowed(shingles, chunks, "id"), "id")
+            findings = [stage(union_all([_compare(chunks, "chunk", threshold), *findings]))]
+            rooted = members.join(connected_components(findings[0]), "id", "left")
+            members = rooted.withColumn("core", F.xxhash64(F.coalesce("root", "id"))).drop("root")
 
-    final = union_all([*settled, members])
-    loads = region_loads(final)
-    loaded = lookup_join(final, loads, "region", salt_by="id", key_counts=loads)
-    dealt = tiles(loaded.join(narrowed(shingles, final, "id"), "id"), task_load)
-    return union_all([dealt.groupBy("region", "tile").applyInArrow(compare, FINDINGS), *cores])
+    loads = region_loads(members)
+    loaded = lookup_join(members, loads, "region", salt_by="id", key_counts=loads)
+    dealt = tiles(loaded.join(narrowed(shingles, members, "id"), "id"), task_load)
+    return union_all([_compare(dealt, "tile", threshold), *findings])
+
+
+def _compare(dealt: DataFrame, part: str, threshold: Fraction) -> DataFrame:
+    """The findings within each `part` of each region, which one task splits further and joins."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        masks = rows["mask"].to_numpy() | rows["side"].to_numpy()
+        found = metric.linked_pairs(_sets_of(rows), masks, threshold, _SPLIT_BITS.stop)
+        pairs = outside_cores(np.vstack(list(found)), rows)
+        return tally(rows["id"].to_numpy(), rows["copies"].to_numpy(), *pairs)
+
+    return dealt.groupBy("region", part).applyInArrow(compare, FINDINGS)
+
+
+def _in_chunks(members: DataFrame, large: DataFrame, task_load: int) -> DataFrame:
+    """The members of the large regions, each in one `chunk` of its region's `chunks`."""
+    chunks = F.ceil((F.col("loose_load") + F.col("core_load")) / task_load)
+    sized = large.select("region", "count", chunks.alias("chunks"))
+    inside = lookup_join(members, sized, "region", salt_by="id", key_counts=sized)
+    return inside.withColumn("chunk", F.pmod(F.xxhash64("region", "id"), "chunks"))
 
 
 def _split(
@@ -81,16 +110,13 @@ def _split(
     bit: int,
 ) -> DataFrame:
     """The members of the large regions' Voronoi regions and windows, with their `parent`."""
-    chunks = F.ceil((F.col("loose_load") + F.col("core_load")) / task_load)
-    sized = large.select("region", "count", chunks.alias("chunks"))
-    inside = lookup_join(members, sized, "region", salt_by="id", key_counts=sized)
-    spin = F.xxhash64("region", "id")
+    inside, spin = _in_chunks(members, large, task_load), F.xxhash64("region", "id")
     loose = inside.where(F.col("core") == NO_CORE)
     # Every chunk of a region gets the same few candidates, and derives the same pivots from them.
     candidates = top_per_group(loose, ["region"], [spin, "id"], metric.PIVOTS, "candidate")
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     dealt = candidates.withColumn("chunk", every_chunk).unionByName(
-        inside.withColumn("chunk", F.pmod(spin, "chunks")), allowMissingColumns=True
+        inside, allowMissingColumns=True
     )
     reach = float(1 - threshold)
 

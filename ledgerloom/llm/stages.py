@@ -29,7 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies. A null or blank text is in no group."""
     is_first = F.col("doc_id") == F.col("component_id")
-    groups = jaccard_groups(docs, width=5, threshold=0.8)
+    groups = jaccard_groups(docs, width=5, threshold=0.8, count_links=False)
     return _repeated(docs, groups.select("doc_id", is_first.cast("int").alias("times")))
 
 

@@ -11,9 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.jaccard import metric
+from ledgerloom.llm.jaccard import metric, regions
 from ledgerloom.llm.jaccard.join import jaccard_groups
-from ledgerloom.llm.jaccard.regions import SET_LOAD
 from tests.compare import assert_rows
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -71,10 +70,25 @@ def test_sample_documents(spark, sample_dir):
 @pytest.mark.parametrize("use_islands", [True, False])
 def test_regions_that_are_too_large_for_a_task(spark, use_islands):
     docs = documents(spark, numbered(families()))
-    found = jaccard_groups(docs, width=3, task_load=40 * SET_LOAD, use_islands=use_islands)
+    found = jaccard_groups(docs, width=3, task_load=40 * regions.SET_LOAD, use_islands=use_islands)
     assert_rows(found, brute_force(dict(enumerate(families())), 3, "0.8"))
 
 
+def test_a_connected_family_is_not_compared_in_full(spark, monkeypatch):
+    texts = [edited(prose(1, 100), n, 2 + 4 * (n % 40 == 0)) for n in range(400)]
+    dealt, tiles = [], regions.tiles
+
+    def counted_tiles(*given):
+        dealt.append(tiles(*given).count())
+        return tiles(*given)
+
+    monkeypatch.setattr(regions, "tiles", counted_tiles)
+    docs = documents(spark, numbered(texts))
+    found = jaccard_groups(docs, width=3, task_load=80 * regions.SET_LOAD, count_links=False)
+    assert_rows(found, [row[:3] for row in brute_force(dict(enumerate(texts)), 3, "0.8")])
+    assert dealt[0] < 4 * len(texts)
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark, as_if_huge):
     rows = [*ODD_ROWS, (20, "a b c d e f g h", "a"), (21, "a b c d e f g h i", "a")]
     expected = brute_force({doc_id: text for doc_id, text, _ in rows}, 5, "0.8")
