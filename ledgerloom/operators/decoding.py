@@ -65,7 +65,7 @@ def decode_files(
             try:
                 stream = closing.enter_context(_open(file, storages))
                 rows = ((*row, None) for row in decode(stream, *map(file.get, arguments)))
-            except (StorageFault, MemoryError):
+            except StorageFault:
                 raise
             except TooLarge:
                 rows = [(*nulls, TOO_LARGE)]

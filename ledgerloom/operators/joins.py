@@ -45,6 +45,9 @@ def lookup_join(
     repeated_lookup = lookup.join(hot_keys, key, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
+    if row_bytes:
+        # Spark would still judge by the stored size.
+        repeated_lookup = repeated_lookup.hint("merge")
     joined = salted_rows.drop("_salts").join(repeated_lookup.drop("_salts"), [key, "_salt"], how)
     return joined.drop("_salt")
 

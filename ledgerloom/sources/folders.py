@@ -128,9 +128,11 @@ def _children(storage: fs.FileSystem, folder: str) -> Iterator[tuple]:
         return
     with suppress(FileNotFoundError), os.scandir(folder) as listed:
         for entry in listed:
+            # Only a link to a file is followed, as one to a folder could lead in a circle.
+            if entry.is_symlink() and not os.path.isfile(entry.path):
+                continue
             with suppress(FileNotFoundError):
-                # A link to a folder is not followed, as it could lead in a circle.
-                if entry.is_dir(follow_symlinks=False):
+                if entry.is_dir():
                     yield entry.path, "folder", None
                 elif entry.is_file():
                     yield entry.path, "file", entry.stat().st_size

@@ -130,6 +130,7 @@ def test_listing_in_many_passes_finds_every_file_once(spark, tmp_path):
     tree = {**SHARE, **{f"{a}/{b}/x/{a}{b}": b"12" for a in "abc" for b in "def"}}
     root = write_tree(tmp_path, tree)
     (tmp_path / "a" / "loop").symlink_to(tmp_path)
+    (tmp_path / "knot").symlink_to(tmp_path / "knot")
     (tmp_path / "hollow").mkdir()
     listing = FolderTree(spark, f"file://{root}/", folders_per_task=3).listing
     assert_rows(listing, [(path, len(body)) for path, body in tree.items()])
