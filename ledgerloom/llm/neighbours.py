@@ -5,25 +5,27 @@ the vectors in the buckets that each query asks for, exactly, and the tables' ca
 merged and ranked. A crowded cell is cut into slices of vectors and blocks of queries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.stable_hashing import HashTables, tune
 from ledgerloom.llm.support.arrays import expand_ranges, from_lists
-from ledgerloom.llm.support.tables import stage
+from ledgerloom.llm.support.tables import keeps_only_its_result, stage
 from ledgerloom.llm.support.vectors import to_matrix, vectors_of
 from ledgerloom.operators.joins import lookup_join
 
 _ROWS_PER_BATCH = 512
 
 
+@keeps_only_its_result
 def nearest_neighbours(
     vectors: DataFrame,
+    /,
     queries: DataFrame,
     k: int,
     *,
@@ -42,7 +44,8 @@ def nearest_neighbours(
     Every vector is indexed. The numbers of hashes and probes are tuned to reach `recall` on at
     most `tuning_queries` queries, which are searched exactly, and to meet few of
     `tuning_vectors` vectors. A query that meets fewer than `k` candidates is searched exactly,
-    as is every query if `recall` is 1. A task holds about `task_rows` vectors.
+    as is every query if `recall` is 1. A task holds about `task_rows` vectors, and a quarter as
+    many queries.
 
     Vectors that are null, zero or not all finite take no part, nor do rows without an id. Of
     rows that repeat an id, the least vector counts. Shorter vectors are padded with zeros. Other
@@ -98,7 +101,7 @@ def _search(
     entries = _routed(stored, lambda rows: tables.buckets(rows)[:, :, None], tables, cells)
     probes = _routed(asked, tables.probes, tables, cells)
     slices = entries.groupBy("cell").agg(F.ceil(F.count("*") / task_rows).alias("slices"))
-    blocks = probes.groupBy("cell").agg(F.ceil(F.count("*") * 16 / task_rows).alias("blocks"))
+    blocks = probes.groupBy("cell").agg(F.ceil(F.count("*") * 4 / task_rows).alias("blocks"))
     grid = stage(slices.join(blocks, "cell"))
 
     def score(held: pa.Table, asking: pa.Table) -> pa.Table:
@@ -126,7 +129,7 @@ def _search(
     )
 
 
-def _routed(vectors: DataFrame, buckets_of, tables: HashTables, cells: int) -> DataFrame:
+def _routed(vectors: DataFrame, buckets_of: Callable, tables: HashTables, cells: int) -> DataFrame:
     """Each vector once for every `cell` that holds some of its `buckets`."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +152,8 @@ def _routed(vectors: DataFrame, buckets_of, tables: HashTables, cells: int) -> D
     return vectors.mapInArrow(route, columns)
 
 
-def _dealt(routed: DataFrame, grid: DataFrame, own: str, every: str):
-    """One side's rows, split by a hash along its `own` axis of the grid and copied along the other."""
+def _dealt(routed: DataFrame, grid: DataFrame, own: str, every: str) -> GroupedData:
+    """One side's rows, split along its `own` axis of the grid and copied along the other."""
     counts = grid.select("cell", F.col(f"{own}s").alias("count"))
     return (
         lookup_join(routed, grid, "cell", salt_by="id", key_counts=counts)
