@@ -30,7 +30,7 @@ from ledgerloom.llm.support.links import (
     tiles,
     with_representatives,
 )
-from ledgerloom.llm.support.tables import stage
+from ledgerloom.llm.support.tables import keeps_only_its_result, stage
 from ledgerloom.llm.support.vectors import to_matrix, unit_rows, vectors_of
 from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.joins import lookup_join
@@ -44,13 +44,16 @@ CORES = 256
 _CENTRE_SAMPLE = 31
 
 
+@keeps_only_its_result
 def near_duplicate_vectors(
     table: DataFrame,
+    /,
     *,
     threshold: float = 0.95,
     window: int = 128,
     recall: float = 0.999,
     tile_rows: int = 1024,
+    passes_at_once: int = 8,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -60,7 +63,8 @@ def near_duplicate_vectors(
     Only pairs whose cosine in doubles is at least `threshold` are linked. There are as many
     passes as it takes to find a pair at the threshold with the probability `recall`; closer
     pairs are found more surely, and equal vectors always. `window` and `tile_rows` bound the
-    work of a task and drop no pair, however large a group of near copies is.
+    work of a task and drop no pair, however large a group of near copies is. The disk holds
+    `passes_at_once` copies of the vectors.
 
     A vector that is null, zero or not all finite is linked with nothing. Rows without an id are
     left out, and of rows that repeat an id the least vector counts. Shorter vectors are padded
@@ -76,29 +80,14 @@ def near_duplicate_vectors(
     originals = everything.where(F.col("id") == F.col("representative")).select("id", "copies")
     distinct = stage(rows.dropna().join(originals, "id"))
     count, dimensions = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    passes = Passes.draw(count, dimensions or 1, threshold, window, recall, seed)
+    passes = Passes.draw(count, dimensions or 1, threshold, window, tile_rows, recall, seed)
 
-    keyed = stage(_with_keys(distinct, passes))
-    keyed = stage(_with_cores(keyed, passes))
+    keyed = stage(_with_cores(stage(_with_keys(distinct, passes)), passes))
     members = keyed.select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
-    run = F.shiftright("key", KEY_BITS - passes.run_bits)
-    region = F.shiftleft(F.col("pass").cast("bigint"), KEY_BITS) + run
-    members = members.withColumns({"region": region, "load": F.lit(1)})
-    crowded = stage(region_loads(members).where(F.col("count") > window))
-    marked = lookup_join(members, crowded, "region", salt_by="id", how="left", key_counts=crowded)
-
-    def slide(section: pa.Table) -> pa.Table:
-        return passes.compare_windows(section)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return passes.compare_tile(tile)
-
-    columns, is_crowded = f"{FINDINGS}, is_listed boolean", F.col("count").isNotNull()
-    section = F.shiftright("region", SECTION_BITS).alias("section")
-    sections = marked.where(~is_crowded).select(section, *members.drop("region", "load").columns)
-    in_windows = sections.groupBy("section").applyInArrow(slide, columns)
-    in_tiles = tiles(marked.where(is_crowded), tile_rows).groupBy("region", "tile")
-    found = stage(in_windows.union(in_tiles.applyInArrow(compare, columns)))
+    found = union_all(
+        _compare(members.where(F.col("pass").between(first, first + passes_at_once - 1)), passes)
+        for first in range(0, passes.planes.shape[1], passes_at_once)
+    )
     findings = [
         found.where(~F.col("is_listed")).drop("is_listed"),
         found.where("is_listed").drop("is_listed").distinct(),
@@ -120,17 +109,25 @@ class Passes:
     run_bits: int
     threshold: float
     window: int
+    tile_rows: int
 
     @classmethod
     def draw(
-        cls, count: int, dimensions: int, threshold: float, window: int, recall: float, seed: int
+        cls,
+        count: int,
+        dimensions: int,
+        threshold: float,
+        window: int,
+        tile_rows: int,
+        recall: float,
+        seed: int,
     ) -> "Passes":
         """Passes in which a run of `count` random vectors fills at most half a window."""
         run_bits = min((2 * count // window).bit_length(), KEY_BITS) or 1
         same_run = (1 - math.acos(threshold) / math.pi) ** run_bits
         needed = math.ceil(math.log1p(-recall) / math.log1p(-same_run))
         planes = np.random.default_rng(seed).standard_normal((dimensions, needed, KEY_BITS))
-        return cls(planes, run_bits, threshold, window)
+        return cls(planes, run_bits, threshold, window, tile_rows)
 
     def units(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """A column's vectors, scaled to length 1."""
@@ -176,6 +173,29 @@ class Passes:
         return pa.concat_tables([counted, listed]).append_column("is_listed", pa.array(is_listed))
 
 
+def _compare(members: DataFrame, passes: Passes) -> DataFrame:
+    """The stored findings of some passes: by windows within sections, or by tiles of a run."""
+    run = F.shiftright("key", KEY_BITS - passes.run_bits)
+    region = F.shiftleft(F.col("pass").cast("bigint"), KEY_BITS) + run
+    runs = members.withColumns({"region": region, "load": F.lit(1)})
+    crowded = stage(region_loads(runs).where(F.col("count") > passes.window))
+    marked = lookup_join(runs, crowded, "region", salt_by="id", how="left", key_counts=crowded)
+
+    columns, is_crowded = f"{FINDINGS}, is_listed boolean", F.col("count").isNotNull()
+    in_windows = (
+        marked.where(~is_crowded)
+        .select(F.shiftright("region", SECTION_BITS).alias("section"), *members.columns)
+        .groupBy("section")
+        .applyInArrow(lambda section: passes.compare_windows(section), columns)
+    )
+    in_tiles = (
+        tiles(marked.where(is_crowded), passes.tile_rows)
+        .groupBy("region", "tile")
+        .applyInArrow(lambda tile: passes.compare_tile(tile), columns)
+    )
+    return stage(in_windows.union(in_tiles))
+
+
 def _with_keys(distinct: DataFrame, passes: Passes) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def keys_of(vectors: pa.Array) -> pa.Array:
@@ -192,8 +212,8 @@ def _with_cores(keyed: DataFrame, passes: Passes) -> DataFrame:
     counts = first_pass.groupBy("run").count().where(F.col("count") > passes.window)
     fullest = F.broadcast(counts.orderBy(F.desc("count"), "run").limit(CORES))
     inside, shuffled = first_pass.join(fullest, "run"), [F.xxhash64("id"), "id"]
-    samples = top_per_group(inside, ["run"], shuffled, _CENTRE_SAMPLE, "place").toArrow()
-    samples = samples.sort_by([("count", "descending"), ("run", "ascending"), ("place", "ascending")])
+    sampled = top_per_group(inside, ["run"], shuffled, _CENTRE_SAMPLE, "place")
+    samples = sampled.orderBy(F.desc("count"), "run", "place").toArrow()
     if not len(samples):
         return keyed.withColumn("core", F.lit(NO_CORE).cast("bigint"))
     starts = np.flatnonzero(samples["place"].to_numpy() == 1)[1:]
