@@ -55,7 +55,9 @@ def judge_urls(
 
     precedence = F.struct(F.length("rule"), F.length("host"), "verdict", "rule")
     decided = stage(confirmed.groupBy("address").agg(F.max(precedence).alias("winner")))
-    return lookup_join(located, decided, "address", salt_by="spin", how="left").select(
+    # URLs compress so well that their stored size says little about a broadcast.
+    judged = lookup_join(located, decided, "address", salt_by="spin", how="left", row_bytes=256)
+    return judged.select(
         "page.*",
         "address.*",
         "winner.rule",
