@@ -55,7 +55,8 @@ def join_regions(
         large = stage(region_loads(members).where(F.col("loose_load") > task_load))
         if large.isEmpty():
             break
-        children = stage(_split(members, large, shingles, threshold, task_load, bit))
+        chunks = _in_chunks(members, large, shingles, task_load, F.col("core") == NO_CORE)
+        children = stage(_split(chunks, threshold, bit))
         improved = stage(_improved(large, children))
         stuck.append(large.join(improved, "region", "left_anti"))
         settled.append(lookup_join(members, improved, "region", salt_by="id", how="left_anti"))
@@ -68,10 +69,11 @@ def join_regions(
     if stuck and not count_links:
         huge = union_all(stuck).where(F.col("loose_load") > _FEW_TASKS * task_load)
         if not huge.isEmpty():
-            # One pass in chunks connects most of a family, which is then as good as a core.
-            chunks = _in_chunks(members, huge, task_load).withColumn("side", F.lit(0))
-            chunks = chunks.join(narrowed(shingles, chunks, "id"), "id")
-            findings = [stage(union_all([_compare(chunks, "chunk", threshold), *findings]))]
+            # One pass in chunks that share some central members connects most of a family,
+            # which is then as good as a core.
+            chunks = _in_chunks(members, huge, shingles, task_load, F.col("core") != NO_CORE)
+            quick = _compare(chunks.withColumn("side", F.lit(0)), "chunk", threshold)
+            findings = [stage(union_all([quick, *findings]))]
             rooted = members.join(connected_components(findings[0]), "id", "left")
             members = rooted.withColumn("core", F.xxhash64(F.coalesce("root", "id"))).drop("root")
 
@@ -93,38 +95,38 @@ def _compare(dealt: DataFrame, part: str, threshold: Fraction) -> DataFrame:
     return dealt.groupBy("region", part).applyInArrow(compare, FINDINGS)
 
 
-def _in_chunks(members: DataFrame, large: DataFrame, task_load: int) -> DataFrame:
-    """The members of the large regions, each in one `chunk` of its region's `chunks`."""
+def _in_chunks(
+    members: DataFrame, large: DataFrame, shingles: DataFrame, task_load: int, preferred: Column
+) -> DataFrame:
+    """The members of the large regions with their shingles, each in one `chunk` that fits a task.
+
+    Every chunk of a region also gets a copy of the same few members, `preferred` ones if there
+    are any, which are numbered in `candidate`.
+    """
     chunks = F.ceil((F.col("loose_load") + F.col("core_load")) / task_load)
     sized = large.select("region", "count", chunks.alias("chunks"))
     inside = lookup_join(members, sized, "region", salt_by="id", key_counts=sized)
-    return inside.withColumn("chunk", F.pmod(F.xxhash64("region", "id"), "chunks"))
+    spin, every_chunk = F.xxhash64("region", "id"), F.sequence(F.lit(0), F.col("chunks") - 1)
+    return (
+        top_per_group(inside, ["region"], [~preferred, spin, "id"], metric.PIVOTS, "candidate")
+        .withColumn("chunk", F.explode(every_chunk))
+        .unionByName(inside.withColumn("chunk", F.pmod(spin, "chunks")), allowMissingColumns=True)
+        .join(narrowed(shingles, inside, "id"), "id")
+    )
 
 
-def _split(
-    members: DataFrame,
-    large: DataFrame,
-    shingles: DataFrame,
-    threshold: Fraction,
-    task_load: int,
-    bit: int,
-) -> DataFrame:
-    """The members of the large regions' Voronoi regions and windows, with their `parent`."""
-    inside, spin = _in_chunks(members, large, task_load), F.xxhash64("region", "id")
-    loose = inside.where(F.col("core") == NO_CORE)
-    # Every chunk of a region gets the same few candidates, and derives the same pivots from them.
-    candidates = top_per_group(loose, ["region"], [spin, "id"], metric.PIVOTS, "candidate")
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    dealt = candidates.withColumn("chunk", every_chunk).unionByName(
-        inside, allowMissingColumns=True
-    )
+def _split(chunks: DataFrame, threshold: Fraction, bit: int) -> DataFrame:
+    """The members of each region's Voronoi regions and windows, with that region as `parent`.
+
+    All chunks of a region derive the same pivots from their candidates.
+    """
     reach = float(1 - threshold)
 
     def assign(chunk: pa.Table) -> pa.Table:
         rows = chunk.filter(pc.is_null(chunk["candidate"]))
         offered = chunk.filter(pc.is_valid(chunk["candidate"])).sort_by("candidate")
-        if not (len(rows) and len(offered)):
-            return rows.select(_MEMBER).append_column("pivot", pa.array(np.zeros(len(rows), int)))
+        if not len(rows):
+            return rows.select(_MEMBER).append_column("pivot", pa.array([], pa.int64()))
         pivots = metric.choose_pivots(_sets_of(offered), reach)
         places, homes, is_guest, is_core = metric.assign(_sets_of(rows), pivots, reach)
         placed = {name: rows[name].to_numpy()[places] for name in _MEMBER}
@@ -134,8 +136,7 @@ def _split(
         return pa.table({**placed, "core": pa.array(placed["core"], mask=is_core), "pivot": homes})
 
     columns = ", ".join(f"{name} bigint" for name in (*_MEMBER, "pivot"))
-    filled = dealt.join(narrowed(shingles, inside, "id"), "id")
-    assigned = filled.groupBy("region", "chunk").applyInArrow(assign, columns)
+    assigned = chunks.groupBy("region", "chunk").applyInArrow(assign, columns)
     child = F.xxhash64("region", "pivot", F.lit(bit))
     return assigned.withColumns(
         {"parent": F.col("region"), "region": child, "core": F.coalesce("core", child)}

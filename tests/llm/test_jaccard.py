@@ -75,7 +75,9 @@ def test_regions_that_are_too_large_for_a_task(spark, use_islands):
 
 
 def test_a_connected_family_is_not_compared_in_full(spark, monkeypatch):
-    texts = [edited(prose(1, 100), n, 2 + 4 * (n % 40 == 0)) for n in range(400)]
+    # Texts with two edits lie outside the core, and are connected through those with one.
+    edits = [1] * 40 + [2] * 350 + [6] * 10
+    texts = [edited(prose(1, 100), seed, count) for seed, count in enumerate(edits)]
     dealt, tiles = [], regions.tiles
 
     def counted_tiles(*given):
