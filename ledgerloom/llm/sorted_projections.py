@@ -9,16 +9,22 @@ A **run** is the vectors of one pass that share a prefix of `run_bits`, which is
 run usually fits a window. One that does not is compared in full, tile by tile. So every pair
 that shares a run is found, and it is counted in the first pass where it does, without listing
 it. The few pairs that only meet across a run's border are listed and merged.
+
+Most vectors have no near copy, and need not travel once per pass to show it. The passes are first
+run on **sketches**, a few hundred more signs per vector. Only the vectors whose sketch resembles
+another in some window, or whose run is crowded, go through them again in full to be verified.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.support.arrays import from_lists
 from ledgerloom.llm.support.links import (
     FINDINGS,
     NO_CORE,
@@ -41,7 +47,12 @@ KEY_BITS = 48
 SECTION_BITS = 5
 # The centres of this many of the fullest runs get a core, whose pairs need no comparison.
 CORES = 256
+SKETCH_BITS = 256
+# The greatest chance that the sketches of two linked vectors do not resemble each other.
+SKETCH_MISS = 1e-9
+
 _CENTRE_SAMPLE = 31
+_KEY_ORDER = [("key", "ascending"), ("id", "ascending")]
 
 
 @keeps_only_its_result
@@ -64,7 +75,7 @@ def near_duplicate_vectors(
     passes as it takes to find a pair at the threshold with the probability `recall`; closer
     pairs are found more surely, and equal vectors always. `window` and `tile_rows` bound the
     work of a task and drop no pair, however large a group of near copies is. The disk holds
-    `passes_at_once` copies of the vectors.
+    `passes_at_once` copies of the sketches, and then of the vectors that need verifying.
 
     A vector that is null, zero or not all finite is linked with nothing. Rows without an id are
     left out, and of rows that repeat an id the least vector counts. Shorter vectors are padded
@@ -75,19 +86,20 @@ def near_duplicate_vectors(
     rows = stage(vectors_of(table, id_col, vector_col))
     digest = F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"))
     everything = with_representatives(
-        rows.select("id", F.when(F.col("vector").isNotNull(), digest).alias("digest"))
+        rows.select(
+            "id",
+            F.array_size("vector").alias("dimensions"),
+            F.when(F.col("vector").isNotNull(), digest).alias("digest"),
+        )
     )
-    originals = everything.where(F.col("id") == F.col("representative")).select("id", "copies")
-    distinct = stage(rows.dropna().join(originals, "id"))
-    count, dimensions = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    originals = everything.dropna().where(F.col("id") == F.col("representative"))
+    count, dimensions = originals.agg(F.count("*"), F.max("dimensions")).first()
     passes = Passes.draw(count, dimensions or 1, threshold, window, tile_rows, recall, seed)
 
-    keyed = stage(_with_cores(stage(_with_keys(distinct, passes)), passes))
-    members = keyed.select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
-    found = union_all(
-        _compare(members.where(F.col("pass").between(first, first + passes_at_once - 1)), passes)
-        for first in range(0, passes.planes.shape[1], passes_at_once)
-    )
+    hashed = stage(_hashed(rows.dropna(), passes).join(originals.select("id", "copies"), "id"))
+    suspects = hashed.drop("sketch").join(_screen(hashed, passes, passes_at_once), "id")
+    keyed = stage(_with_cores(stage(rows.join(suspects, "id")), passes))
+    found = _verify(keyed, passes, passes_at_once)
     findings = [
         found.where(~F.col("is_listed")).drop("is_listed"),
         found.where("is_listed").drop("is_listed").distinct(),
@@ -106,7 +118,9 @@ class Passes:
     """The random planes of all passes, and what a task does with the rows of one of them."""
 
     planes: np.ndarray
+    sketch_planes: np.ndarray
     run_bits: int
+    most_flips: int
     threshold: float
     window: int
     tile_rows: int
@@ -124,10 +138,12 @@ class Passes:
     ) -> "Passes":
         """Passes in which a run of `count` random vectors fills at most half a window."""
         run_bits = min((2 * count // window).bit_length(), KEY_BITS) or 1
-        same_run = (1 - math.acos(threshold) / math.pi) ** run_bits
-        needed = math.ceil(math.log1p(-recall) / math.log1p(-same_run))
-        planes = np.random.default_rng(seed).standard_normal((dimensions, needed, KEY_BITS))
-        return cls(planes, run_bits, threshold, window, tile_rows)
+        flip = math.acos(threshold) / math.pi
+        needed = math.ceil(math.log1p(-recall) / math.log1p(-((1 - flip) ** run_bits)))
+        random = np.random.default_rng(seed)
+        planes = random.standard_normal((dimensions, needed, KEY_BITS))
+        sketch_planes = random.standard_normal((dimensions, SKETCH_BITS))
+        return cls(planes, sketch_planes, run_bits, _most_flips(flip), threshold, window, tile_rows)
 
     def units(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """A column's vectors, scaled to length 1."""
@@ -139,9 +155,25 @@ class Passes:
         of_passes = self.planes.swapaxes(0, 1)
         return np.column_stack([(units @ planes[:, :bits] > 0) @ values for planes in of_passes])
 
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's sketch as a row of 64-bit words."""
+        return np.packbits(units @ self.sketch_planes > 0, axis=1).view(np.int64)
+
+    def screen_windows(self, section: pa.Table) -> pa.Table:
+        """The ids of a section's rows whose sketch resembles one at most a window away."""
+        section = section.sort_by(_KEY_ORDER)
+        words = from_lists(section["sketch"])[0].view(np.uint64).reshape(len(section), -1).T.copy()
+        is_suspect = np.zeros(len(section), bool)
+        for gap in range(1, min(self.window + 1, len(section))):
+            flips = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0, dtype=np.uint16)
+            is_close = flips <= self.most_flips
+            is_suspect[gap:] |= is_close
+            is_suspect[:-gap] |= is_close
+        return section.select(["id"]).filter(is_suspect)
+
     def compare_windows(self, section: pa.Table) -> pa.Table:
         """The findings among a section's rows that are at most a window apart in key order."""
-        section = section.sort_by([("key", "ascending"), ("id", "ascending")])
+        section = section.sort_by(_KEY_ORDER)
         units, pairs = self.units(section["vector"]), []
         for first in range(0, len(units), self.window):
             cosines = units[first : first + self.window] @ units[first : first + 2 * self.window].T
@@ -173,35 +205,70 @@ class Passes:
         return pa.concat_tables([counted, listed]).append_column("is_listed", pa.array(is_listed))
 
 
-def _compare(members: DataFrame, passes: Passes) -> DataFrame:
-    """The stored findings of some passes: by windows within sections, or by tiles of a run."""
-    run = F.shiftright("key", KEY_BITS - passes.run_bits)
-    region = F.shiftleft(F.col("pass").cast("bigint"), KEY_BITS) + run
-    runs = members.withColumns({"region": region, "load": F.lit(1)})
-    crowded = stage(region_loads(runs).where(F.col("count") > passes.window))
-    marked = lookup_join(runs, crowded, "region", salt_by="id", how="left", key_counts=crowded)
+def _most_flips(flip: float) -> int:
+    """How many bits of two sketches may differ, if each does so with the chance `flip`."""
+    counts, stay = range(SKETCH_BITS, -1, -1), 1 - flip
+    chances = [math.comb(SKETCH_BITS, n) * flip**n * stay ** (SKETCH_BITS - n) for n in counts]
+    return counts[np.searchsorted(np.cumsum(chances), SKETCH_MISS)]
 
-    columns, is_crowded = f"{FINDINGS}, is_listed boolean", F.col("count").isNotNull()
-    in_windows = (
-        marked.where(~is_crowded)
-        .select(F.shiftright("region", SECTION_BITS).alias("section"), *members.columns)
-        .groupBy("section")
-        .applyInArrow(lambda section: passes.compare_windows(section), columns)
-    )
-    in_tiles = (
-        tiles(marked.where(is_crowded), passes.tile_rows)
-        .groupBy("region", "tile")
-        .applyInArrow(lambda tile: passes.compare_tile(tile), columns)
-    )
-    return stage(in_windows.union(in_tiles))
 
+def _hashed(rows: DataFrame, passes: Passes) -> DataFrame:
+    """`(id, keys, sketch)`, with one key for each pass."""
 
-def _with_keys(distinct: DataFrame, passes: Passes) -> DataFrame:
     @F.arrow_udf("array<bigint>")
     def keys_of(vectors: pa.Array) -> pa.Array:
         return pa.array(list(passes.keys(passes.units(vectors))), pa.list_(pa.int64()))
 
-    return distinct.withColumn("keys", keys_of("vector"))
+    @F.arrow_udf("array<bigint>")
+    def sketch_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(passes.sketches(passes.units(vectors))), pa.list_(pa.int64()))
+
+    return rows.select("id", keys_of("vector").alias("keys"), sketch_of("vector").alias("sketch"))
+
+
+def _screen(hashed: DataFrame, passes: Passes, at_once: int) -> DataFrame:
+    """The distinct ids whose vectors need verifying."""
+    runs, suspects = _runs(hashed.drop("copies"), passes), []
+    for sections, crowded in _turns(runs, runs.groupBy("region").count(), passes, at_once):
+        resembling = sections.applyInArrow(lambda rows: passes.screen_windows(rows), "id bigint")
+        suspects.append(stage(resembling.union(crowded.select("id"))))
+    return union_all(suspects).distinct()
+
+
+def _verify(keyed: DataFrame, passes: Passes, at_once: int) -> DataFrame:
+    """The findings of all passes: by windows within sections, or by tiles of a crowded run."""
+    runs = _runs(keyed, passes).withColumn("load", F.lit(1))
+    columns, found = f"{FINDINGS}, is_listed boolean", []
+    for sections, crowded in _turns(runs, region_loads(runs), passes, at_once):
+        in_windows = sections.applyInArrow(lambda rows: passes.compare_windows(rows), columns)
+        in_tiles = (
+            tiles(crowded, passes.tile_rows)
+            .groupBy("region", "tile")
+            .applyInArrow(lambda tile: passes.compare_tile(tile), columns)
+        )
+        found.append(stage(in_windows.union(in_tiles)))
+    return union_all(found)
+
+
+def _runs(keyed: DataFrame, passes: Passes) -> DataFrame:
+    """Each row once per `pass`, with its `key` there and its run's number as the `region`."""
+    members = keyed.select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+    run = F.shiftright("key", KEY_BITS - passes.run_bits)
+    return members.withColumn("region", F.shiftleft(F.col("pass").cast("bigint"), KEY_BITS) + run)
+
+
+def _turns(
+    runs: DataFrame, sizes: DataFrame, passes: Passes, at_once: int
+) -> Iterator[tuple[GroupedData, DataFrame]]:
+    """For `at_once` passes at a time: the sections, and crowded runs' rows with their `sizes`."""
+    crowded = stage(sizes.where(F.col("count") > passes.window))
+    marked = lookup_join(runs, crowded, "region", salt_by="id", how="left", key_counts=crowded)
+    section = F.shiftright("region", SECTION_BITS).alias("section")
+    is_crowded = F.col("count").isNotNull()
+    for first in range(0, passes.planes.shape[1], at_once):
+        turn = marked.where(F.col("pass").between(first, first + at_once - 1))
+        fitting = turn.where(~is_crowded).select(section, *runs.drop("region", "load").columns)
+        yield fitting.groupBy("section"), turn.where(is_crowded)
 
 
 def _with_cores(keyed: DataFrame, passes: Passes) -> DataFrame:

@@ -1,12 +1,14 @@
 """Neighbour search and near-duplicate embeddings against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.neighbours import nearest_neighbours
-from ledgerloom.llm.sorted_projections import near_duplicate_vectors
+from ledgerloom.llm.sorted_projections import Passes, near_duplicate_vectors
 from ledgerloom.llm.stable_hashing import perturbation_order
+from ledgerloom.llm.support.vectors import unit_rows
 from tests.compare import assert_rows
 from tests.llm.corpora import column_by_id, documents, groups_and_degrees
 
@@ -104,6 +106,22 @@ def test_few_passes_never_count_a_pair_twice(spark):
     assert max(links) == 1 and sum(links) > 570
 
 
+@pytest.mark.parametrize("threshold", [0.9, 0.95, 0.999])
+def test_sketches_keep_pairs_at_the_threshold_and_clear_unrelated_vectors(threshold):
+    one, aside, unrelated = map(unit_rows, np.random.default_rng(4).normal(size=(3, 3000, 256)))
+    aside = unit_rows(aside - one * (one * aside).sum(axis=1, keepdims=True))
+    other = threshold * one + np.sqrt(1 - threshold**2) * aside
+    units = np.stack([one, unrelated, other], axis=1).reshape(-1, 256)
+    passes, ids = Passes.draw(len(units), 256, threshold, 2, 64, 0.9, 0), np.arange(len(units))
+    section = pa.table({"id": ids, "key": ids, "sketch": list(passes.sketches(units))})
+    assert passes.screen_windows(section)["id"].to_pylist() == ids[ids % 3 != 1].tolist()
+
+
+def test_vectors_that_need_no_verifying_are_all_kept(spark):
+    found = near_duplicate_vectors(table(spark, np.eye(20)))
+    assert_rows(found, [(n, 0, n, True) for n in range(20)])
+
+
 def test_duplicates_in_the_sample(spark, sample_dir):
     vectors = column_by_id(sample_dir, "embeddings", "embedding")
     expected = exact_groups(np.array([vectors[n] for n in range(len(vectors))]))
