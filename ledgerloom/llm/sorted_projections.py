@@ -12,7 +12,7 @@ it. The few pairs that only meet across a run's border are listed and merged.
 
 Most vectors have no near copy, and need not travel once per pass to show it. The passes are first
 run on **sketches**, a few hundred more signs per vector. Only the vectors whose sketch resembles
-another in some window, or whose run is crowded, go through them again in full to be verified.
+another in its window or run, or whose run outgrows a tile, go through them again to be verified.
 """
 
 import math
@@ -145,6 +145,11 @@ class Passes:
         sketch_planes = random.standard_normal((dimensions, SKETCH_BITS))
         return cls(planes, sketch_planes, run_bits, _most_flips(flip), threshold, window, tile_rows)
 
+    @property
+    def numbers(self) -> range:
+        """The numbers of all passes."""
+        return range(self.planes.shape[1])
+
     def units(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """A column's vectors, scaled to length 1."""
         return unit_rows(to_matrix(vectors, len(self.planes)))
@@ -160,15 +165,15 @@ class Passes:
         return np.packbits(units @ self.sketch_planes > 0, axis=1).view(np.int64)
 
     def screen_windows(self, section: pa.Table) -> pa.Table:
-        """The ids of a section's rows whose sketch resembles one at most a window away."""
+        """The ids of a section's rows whose sketch resembles another in its window or run."""
         section = section.sort_by(_KEY_ORDER)
-        words = from_lists(section["sketch"])[0].view(np.uint64).reshape(len(section), -1).T.copy()
-        is_suspect = np.zeros(len(section), bool)
-        for gap in range(1, min(self.window + 1, len(section))):
-            flips = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0, dtype=np.uint16)
-            is_close = flips <= self.most_flips
-            is_suspect[gap:] |= is_close
-            is_suspect[:-gap] |= is_close
+        sketches = from_lists(section["sketch"])[0].view(np.uint64).reshape(len(section), -1)
+        is_suspect = self._resembling(sketches, self.window)
+        runs = section["key"].to_numpy() >> (KEY_BITS - self.run_bits)
+        for _, first, size in zip(*np.unique(runs, return_index=True, return_counts=True)):
+            if size > self.window:
+                run = slice(first, first + size)
+                is_suspect[run] |= self._resembling(sketches[run], size)
         return section.select(["id"]).filter(is_suspect)
 
     def compare_windows(self, section: pa.Table) -> pa.Table:
@@ -187,12 +192,22 @@ class Passes:
         is_linked = (units @ units.T >= self.threshold) & (sides[:, None] & sides == 0)
         return self._report(tile, units, np.argwhere(np.triu(is_linked, 1)))
 
+    def _resembling(self, sketches: np.ndarray, reach: int) -> np.ndarray:
+        """Which sketches are within `most_flips` of one that is at most `reach` rows away."""
+        words, found = sketches.T.copy(), np.zeros(len(sketches), bool)
+        for gap in range(1, min(reach + 1, len(sketches))):
+            flips = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(axis=0, dtype=np.uint16)
+            is_close = flips <= self.most_flips
+            found[gap:] |= is_close
+            found[:-gap] |= is_close
+        return found
+
     def _report(self, rows: pa.Table, units: np.ndarray, pairs: np.ndarray) -> pa.Table:
         """Count the pairs that this pass is the first to hold in one run; list those in none."""
         ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
         left, right = outside_cores(pairs, rows)
         involved = np.flatnonzero(np.bincount(np.append(left, right)))
-        runs = np.zeros((self.planes.shape[1], len(ids)), np.int64)
+        runs = np.zeros((len(self.numbers), len(ids)), np.int64)
         runs[:, involved] = self.keys(units[involved], self.run_bits).T
         for number, run in enumerate(runs):
             meet = run[left] == run[right]
@@ -228,21 +243,24 @@ def _hashed(rows: DataFrame, passes: Passes) -> DataFrame:
 
 def _screen(hashed: DataFrame, passes: Passes, at_once: int) -> DataFrame:
     """The distinct ids whose vectors need verifying."""
-    runs, suspects = _runs(hashed.drop("copies"), passes), []
-    for sections, crowded in _turns(runs, runs.groupBy("region").count(), passes, at_once):
+    sizes = _runs(hashed, passes, passes.numbers).groupBy("region").count()
+    too_large, suspects = stage(sizes.where(F.col("count") > passes.tile_rows)), []
+    for sections, unscreened in _turns(hashed.drop("copies"), too_large, passes, at_once):
         resembling = sections.applyInArrow(lambda rows: passes.screen_windows(rows), "id bigint")
-        suspects.append(stage(resembling.union(crowded.select("id"))))
+        suspects.append(stage(resembling.union(unscreened.select("id"))))
     return union_all(suspects).distinct()
 
 
 def _verify(keyed: DataFrame, passes: Passes, at_once: int) -> DataFrame:
     """The findings of all passes: by windows within sections, or by tiles of a crowded run."""
-    runs = _runs(keyed, passes).withColumn("load", F.lit(1))
+    loaded = keyed.withColumn("load", F.lit(1))
+    loads = region_loads(_runs(loaded, passes, passes.numbers))
+    crowded = stage(loads.where(F.col("count") > passes.window))
     columns, found = f"{FINDINGS}, is_listed boolean", []
-    for sections, crowded in _turns(runs, region_loads(runs), passes, at_once):
+    for sections, members in _turns(loaded, crowded, passes, at_once):
         in_windows = sections.applyInArrow(lambda rows: passes.compare_windows(rows), columns)
         in_tiles = (
-            tiles(crowded, passes.tile_rows)
+            tiles(members, passes.tile_rows)
             .groupBy("region", "tile")
             .applyInArrow(lambda tile: passes.compare_tile(tile), columns)
         )
@@ -250,25 +268,29 @@ def _verify(keyed: DataFrame, passes: Passes, at_once: int) -> DataFrame:
     return union_all(found)
 
 
-def _runs(keyed: DataFrame, passes: Passes) -> DataFrame:
-    """Each row once per `pass`, with its `key` there and its run's number as the `region`."""
-    members = keyed.select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+def _runs(keyed: DataFrame, passes: Passes, numbers: range) -> DataFrame:
+    """Each row once per `pass` in `numbers`, with its `key` there and its run as the `region`."""
+    keys = F.slice("keys", numbers.start + 1, len(numbers))
     run = F.shiftright("key", KEY_BITS - passes.run_bits)
-    return members.withColumn("region", F.shiftleft(F.col("pass").cast("bigint"), KEY_BITS) + run)
+    return (
+        keyed.select("*", F.posexplode(keys).alias("pass", "key"))
+        .drop("keys")
+        .withColumn("pass", F.col("pass").cast("bigint") + numbers.start)
+        .withColumn("region", F.shiftleft("pass", KEY_BITS) + run)
+    )
 
 
 def _turns(
-    runs: DataFrame, sizes: DataFrame, passes: Passes, at_once: int
+    keyed: DataFrame, crowded: DataFrame, passes: Passes, at_once: int
 ) -> Iterator[tuple[GroupedData, DataFrame]]:
-    """For `at_once` passes at a time: the sections, and crowded runs' rows with their `sizes`."""
-    crowded = stage(sizes.where(F.col("count") > passes.window))
-    marked = lookup_join(runs, crowded, "region", salt_by="id", how="left", key_counts=crowded)
+    """For `at_once` passes at a time: the sections, and apart from them the `crowded` runs."""
     section = F.shiftright("region", SECTION_BITS).alias("section")
     is_crowded = F.col("count").isNotNull()
-    for first in range(0, passes.planes.shape[1], at_once):
-        turn = marked.where(F.col("pass").between(first, first + at_once - 1))
-        fitting = turn.where(~is_crowded).select(section, *runs.drop("region", "load").columns)
-        yield fitting.groupBy("section"), turn.where(is_crowded)
+    for first in passes.numbers[::at_once]:
+        runs = _runs(keyed, passes, passes.numbers[first : first + at_once])
+        marked = lookup_join(runs, crowded, "region", salt_by="id", how="left", key_counts=crowded)
+        fitting = marked.where(~is_crowded).select(section, *runs.drop("region", "load").columns)
+        yield fitting.groupBy("section"), marked.where(is_crowded)
 
 
 def _with_cores(keyed: DataFrame, passes: Passes) -> DataFrame:

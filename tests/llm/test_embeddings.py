@@ -113,10 +113,17 @@ def test_sketches_keep_pairs_at_the_threshold_and_clear_unrelated_vectors(thresh
     other = threshold * one + np.sqrt(1 - threshold**2) * aside
     units = np.stack([one, unrelated, other], axis=1).reshape(-1, 256)
     passes, ids = Passes.draw(len(units), 256, threshold, 2, 64, 0.9, 0), np.arange(len(units))
-    section = pa.table({"id": ids, "key": ids, "sketch": list(passes.sketches(units))})
+    section = pa.table({"id": ids, "key": ids << 34, "sketch": list(passes.sketches(units))})
     assert passes.screen_windows(section)["id"].to_pylist() == ids[ids % 3 != 1].tolist()
 
 
+def test_a_run_is_screened_beyond_the_window():
+    units = np.eye(50)[[*range(50), 0]]
+    passes, ids = Passes.draw(51, 50, 0.95, 4, 64, 0.9, 0), np.arange(51)
+    section = pa.table({"id": ids, "key": ids, "sketch": list(passes.sketches(units))})
+    assert passes.screen_windows(section)["id"].to_pylist() == [0, 50]
+
+
 def test_vectors_that_need_no_verifying_are_all_kept(spark):
     found = near_duplicate_vectors(table(spark, np.eye(20)))
     assert_rows(found, [(n, 0, n, True) for n in range(20)])
