@@ -4,7 +4,7 @@ import io
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerloom.formats.limits import LARGEST_VALUE, TOO_LARGE, TooLarge
-from ledgerloom.sources.stored_files import StorageFault, open_stored, storage_of
+from ledgerloom.sources.stored_files import StorageFault, open_stored, storage_of, storage_settings
 
 # A table of files has each one's bytes, or the place to read them from, in one of these columns.
 CONTENT_COLUMNS = ("body", "location")
@@ -58,7 +58,7 @@ def decode_files(
     inherited = files.drop(*CONTENT_COLUMNS).schema
     inputs = [*(name for name in CONTENT_COLUMNS if name in files.columns), *arguments]
     schema, added_types = StructType([*inherited, *added]), to_arrow_schema(added).types
-    nulls = (None,) * (len(added) - 1)
+    nulls, settings = (None,) * (len(added) - 1), storage_settings(files.sparkSession)
 
     def rows_of(file: dict, storages: Callable) -> Iterator[tuple]:
         with ExitStack() as closing:
@@ -79,7 +79,7 @@ def decode_files(
         return pa.RecordBatch.from_arrays(kept + decoded, schema.names)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storages = cache(storage_of)
+        storages = cache(partial(storage_of, settings=settings))
         for batch in batches:
             owners, rows, size = [], [], 0
             for owner, cells in enumerate(zip(*batch.select(inputs).columns)):

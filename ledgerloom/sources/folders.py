@@ -22,7 +22,7 @@ from ledgerloom.operators.sizing import TASK_BYTES
 from ledgerloom.sources.exports import EXPORT_MARKER
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.shared_path import SharedPath
-from ledgerloom.sources.stored_files import storage_of
+from ledgerloom.sources.stored_files import storage_of, storage_settings
 
 # A task lists this many folders, and hands all others that it finds back to be shared out.
 FOLDERS_PER_TASK = 4_000
@@ -43,7 +43,7 @@ class FolderTree:
 
     def __init__(self, spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK):
         self._spark, self._uri = spark, SharedPath(spark, root).uri()
-        storage, prefix = storage_of(self._uri)
+        storage, prefix = storage_of(self._uri, storage_settings(spark))
         if storage.get_file_info(prefix).type != fs.FileType.Directory:
             raise NotADirectoryError(f"Not a folder: {root}")
         self._work_bytes = 0
@@ -89,7 +89,7 @@ def read_data_files(spark: SparkSession, root: str) -> DataFrame:
 
 def open_storage(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     """The file system that tasks reach a Spark path through, and the path on it, ending in '/'."""
-    return storage_of(SharedPath(spark, root).uri())
+    return storage_of(SharedPath(spark, root).uri(), storage_settings(spark))
 
 
 def _located(paths: DataFrame, root_uri: str) -> DataFrame:

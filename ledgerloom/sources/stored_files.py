@@ -1,23 +1,47 @@
 """Files on shared storage as tasks open them: streams that are read a little at a time."""
 
 import io
+import re
 from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 
 from pyarrow import NativeFile, fs
+from pyspark.sql import SparkSession
 
 _READ_AHEAD_BYTES = 2**18
 
+# Hadoop's names, after 'fs.s3a.', for the settings that say how to reach S3, and PyArrow's.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+_S3_ENCRYPTED = "connection.ssl.enabled"
+
 
 class StorageFault(RuntimeError):
     """The storage failed, not the file. The task fails with it, so that Spark tries again."""
 
 
-def storage_of(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a full, percent-encoded URI, and the path on it, ending in '/'."""
+def storage_settings(spark: SparkSession) -> dict[str, str]:
+    """The session's logins and endpoints for S3. They travel with tasks, never in a table."""
+    names = "|".join(map(re.escape, [*_S3_OPTIONS, _S3_ENCRYPTED]))
+    pattern = rf"^fs\.s3a\.(?:bucket\..+\.)?(?:{names})$"
+    return dict(spark._jsc.hadoopConfiguration().getValByRegex(pattern))
+
+
+def storage_of(uri: str, settings: dict[str, str]) -> tuple[fs.FileSystem, str]:
+    """The file system behind a full, percent-encoded URI, and the path on it, ending in '/'.
+
+    What the `storage_settings` leave open, PyArrow takes from the environment.
+    """
     parts = urlsplit(uri)
     if parts.scheme == "file":
         storage, path = fs.LocalFileSystem(), unquote(parts.path)
+    elif parts.scheme in ("s3", "s3a") and (storage := _configured_s3(parts.netloc, settings)):
+        path = parts.netloc + unquote(parts.path)
     else:
         scheme = "s3" if parts.scheme == "s3a" else parts.scheme
         storage, path = fs.FileSystem.from_uri(parts._replace(scheme=scheme).geturl())
@@ -34,6 +58,21 @@ def open_stored(storage: fs.FileSystem, path: str) -> BinaryIO:
         raise StorageFault(path) from error
 
 
+def _configured_s3(bucket: str, settings: dict[str, str]) -> fs.FileSystem | None:
+    """S3 by the bucket's own settings or else the general ones; None if there are none."""
+
+    def setting(name: str) -> str:
+        return settings.get(f"fs.s3a.bucket.{bucket}.{name}", settings.get(f"fs.s3a.{name}", ""))
+
+    options = {option: value for name, option in _S3_OPTIONS.items() if (value := setting(name))}
+    if not options:
+        return None
+    if not options.keys() & {"region", "endpoint_override"}:
+        options["region"] = fs.resolve_s3_region(bucket)
+    is_plain = setting(_S3_ENCRYPTED).lower() == "false"
+    return fs.S3FileSystem(scheme="http" if is_plain else "https", **options)
+
+
 class _StoredFile(io.RawIOBase):
     def __init__(self, file: NativeFile):
         self._file, self._size, self._at = file, file.size(), 0

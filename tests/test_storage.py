@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.errors import PySparkException
 
 from ledgerloom.sources import database
 from ledgerloom.sources.scratch import scratch_folder, scratch_scope
 from ledgerloom.sources.shared_path import SharedPath
 from ledgerloom.sources.store import Store
+from ledgerloom.sources.stored_files import storage_of, storage_settings
 from tests.compare import assert_rows
 
 RECORDS = "file_id bigint, path string, file_type string, content string"
@@ -138,3 +140,29 @@ def test_a_refused_reload_keeps_the_old_rows_and_the_definition(spark, target):
             _load(spark, target, (1, "new", "txt", "x"), (2, "far too long", "txt", "x"))
         assert connection.number("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == 1
     assert_rows(database.read_rows(spark, target), [("old", "txt", "x")])
+
+
+def test_tasks_reach_s3_with_the_sessions_settings(spark, monkeypatch, request):
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    # These logins and this endpoint are made up for the test.
+    given = {
+        "access.key": "everyone",
+        "secret.key": "made-up",
+        "endpoint.region": "eu-west-1",
+        "bucket.old.files.access.key": "archivist",
+        "bucket.old.files.endpoint": "storage.example:9000",
+        "bucket.old.files.connection.ssl.enabled": "false",
+    }
+    hadoop = spark._jsc.hadoopConfiguration()
+    for name, value in given.items():
+        hadoop.set(f"fs.s3a.{name}", value)
+        request.addfinalizer(lambda name=name: hadoop.unset(f"fs.s3a.{name}"))
+    settings, shared = storage_settings(spark), {"secret_key": "made-up", "region": "eu-west-1"}
+
+    general = fs.S3FileSystem(access_key="everyone", **shared)
+    own = fs.S3FileSystem(
+        access_key="archivist", endpoint_override="storage.example:9000", scheme="http", **shared
+    )
+    assert general != own
+    assert storage_of("s3a://reports/a%20b", settings) == (general, "reports/a b/")
+    assert storage_of("s3a://old.files/", settings) == (own, "old.files/")
