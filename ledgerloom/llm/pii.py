@@ -54,8 +54,8 @@ def _readable(text_col: str) -> Column:
 def _masked(text: str, spans: list[Span]) -> str | None:
     """The text with markers, or None if it needs none and so need not be sent back."""
     parts, done = [], 0
-    for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
-        if start >= done:
-            parts += [text[done:start], f"[{kind.upper()}]"]
-        done = max(done, end)
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.start >= done:
+            parts += [text[done : span.start], f"[{span.family.upper()}]"]
+        done = max(done, span.end)
     return "".join([*parts, text[done:]]) if spans else None

@@ -3,6 +3,10 @@
 A parser gets the text, its anchor's bounds and the first place that is still free for its kind.
 It returns the bounds of what it read and whether that is valid. What was read is never read
 again for that kind, valid or not.
+
+A kind such as 'card_in_run' is a second way to read the kind before its underscore, and is
+reported only where that one did not already cover the place. Numbers that stand side by side,
+as in a table row, are read as one invalid run, and would otherwise hide each other.
 """
 
 import ipaddress
@@ -22,6 +26,13 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+){0,3}")
 _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A card as it is printed: in one piece, in four fours, or as 4-6-5.
+_PRINTED_CARD = re.compile(
+    r"(?<![0-9-])[3-6][0-9]{3}"
+    r"(?:[0-9]{9,15}|([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?![0-9])"
+)
+# The most digits that a phone number can have, up to a space that another number follows.
+_LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?=\.? +[(0-9])")
 # The published shapes of two common services' access keys.
 _ACCESS_KEY = re.compile(r"\b(?:AKIA[A-Z0-9]{16}|ghp_[A-Za-z0-9]{36})\b")
 
@@ -33,6 +44,11 @@ class Span(NamedTuple):
     start: int
     end: int
 
+    @property
+    def family(self) -> str:
+        """What was found, however it was read."""
+        return self.kind.partition("_")[0]
+
 
 def _email(text: str, start: int, end: int, free: int) -> Reading:
     first = start
@@ -42,6 +58,11 @@ def _email(text: str, start: int, end: int, free: int) -> Reading:
     return (first, domain.end(), True) if domain else (start, end, False)
 
 
+def _card_in_run(text: str, start: int, end: int, free: int) -> Reading:
+    card = _PRINTED_CARD.match(text, start)
+    return (*card.span(), True) if card and _is_card(card[0]) else (start, end, False)
+
+
 def _starting_at_anchor(shape: re.Pattern, is_valid: Callable[[str], bool]) -> Parser:
     """A parser for values whose first characters are the anchor."""
 
@@ -113,6 +134,12 @@ _RULES: dict[str, tuple[list[str], Parser]] = {
     "ip": (list(string.digits), _starting_at_anchor(_DOTTED_NUMBERS, _is_ipv4)),
     "card": (list(string.digits), _starting_at_anchor(_DIGIT_GROUPS, _is_card)),
     "phone": (["+"], _starting_at_anchor(_PHONE, _is_phone)),
+    "card_in_run": (list("3456"), _card_in_run),
+    "phone_in_run": (["+"], _starting_at_anchor(_LEADING_PHONE, bool)),
+    "phone_national": (
+        _spellings("phone", "telephone", "tel", "mobile", "fax"),
+        _after_cue(r"\.?" + _LABEL + r"(\(?[0-9](?:[ ().-]{0,2}[0-9]){8,14})\b"),
+    ),
     "login": (["://"], _after_cue(r"([^\s/?#@]++)@")),
     "ipv6": (["://["], _after_cue(r"([0-9A-Fa-f:.]++)\]", _is_ipv6)),
     "street": (
@@ -153,12 +180,14 @@ class Scanner:
 
     def spans(self, text: str) -> list[Span]:
         """The valid readings, by kind and then by start."""
-        found, free = [], dict.fromkeys(KINDS, 0)
+        found, free, covered = [], dict.fromkeys(KINDS, 0), dict.fromkeys(KINDS, 0)
         for last, (length, parsers) in self._automaton.iter(text):
             anchor = last + 1 - length
             for kind, parse in parsers:
                 if anchor >= free[kind]:
                     start, free[kind], is_valid = parse(text, anchor, last + 1, free[kind])
-                    if is_valid:
-                        found.append(Span(kind, start, free[kind]))
+                    span = is_valid and Span(kind, start, free[kind])
+                    if span and span.end > covered[span.family]:
+                        found.append(span)
+                        covered[span.family] = span.end
         return sorted(found, key=lambda span: (KINDS.index(span.kind), span.start))

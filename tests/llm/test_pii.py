@@ -4,6 +4,7 @@ import hashlib
 import re
 import time
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -50,7 +51,13 @@ def by_patterns(text: str) -> list[tuple]:
 @settings(max_examples=3000, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=40).map("".join))
 def test_anchors_find_what_the_patterns_find(text):
-    assert Scanner().spans(text) == by_patterns(text)
+    spans, expected = Scanner().spans(text), by_patterns(text)
+    assert spans[: len(expected)] == expected
+    for added in spans[len(expected) :]:
+        pattern, is_valid = PATTERNS[added.family]
+        rejected = [run.span() for run in re.finditer(pattern, text) if not is_valid(run[0])]
+        assert added.kind.endswith("_in_run") and is_valid(text[added.start : added.end])
+        assert any(start <= added.start and added.end <= end for start, end in rejected)
 
 
 @pytest.mark.parametrize(
@@ -65,6 +72,8 @@ def test_anchors_find_what_the_patterns_find(text):
         ('db_password="madeup123" token: nothing.', [("secret", "madeup123")]),
         ("a subtoken=madeup123 and a secret: something.", []),
         ("AKIA" + "X" * 16, [("key", "AKIA" + "X" * 16)]),
+        ("Tel.: (555) 010-0199, fax 2024-01-31", [("phone_national", "(555) 010-0199")]),
+        ("the hotel 555 010 0199", []),
         ("Version 1.2.3 of https://docs.example/a@b costs 12.50 +3", []),
     ],
 )
@@ -72,7 +81,24 @@ def test_cues_and_schemes(text, found):
     assert [(kind, text[start:end]) for kind, start, end in Scanner().spans(text)] == found
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "@a.", "+1(", "://", "token="])
+@pytest.mark.parametrize("between", [" ", ". ", ", "])
+def test_values_side_by_side_do_not_hide_each_other(between):
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"]
+    values, scanner = [*cards, "+1 (555) 010-0199", "+44 20 7946 0000", "192.0.2.17"], Scanner()
+    for row in product(values, repeat=3):
+        text = between.join(row)
+        found = {place for _, start, end in scanner.spans(text) for place in range(start, end)}
+        assert all(digit.start() in found for digit in re.finditer("[0-9]", text)), text
+
+
+def test_rows_of_ordinary_numbers_are_left_alone():
+    years = " ".join(map(str, range(1900, 2100)))
+    assert Scanner().spans(f"{years}, 4111111111111112 4111111111111113, +1 2 3 4") == []
+
+
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "4", "4000 ", "1.", "1 ", "a@", "@a.", "+1(", "://", "token=", "tel 1"]
+)
 def test_time_is_linear(unit):
     started = time.process_time()
     Scanner().spans(unit * 200_000 + ".1.1.1@")
