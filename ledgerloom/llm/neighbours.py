@@ -1,25 +1,32 @@
 """Nearest neighbours by inner product, through multiprobe p-stable hashing.
 
-Stored vectors and probes are both routed to the **cell** that holds their bucket. A task scores
-the vectors in the buckets that each query asks for, exactly, and the tables' candidates are then
-merged and ranked. A crowded cell is cut into slices of vectors and blocks of queries.
+A task hashes a slice of the stored vectors, visits the buckets that each query of a block asks
+for, merges their candidates and reranks them exactly. Either a task holds all tables of its
+slice, so that every query meets every slice, or each table is cut into **cells** of buckets, and
+a query goes only to the cells that it probes. Both layouts find the same candidates, and the one
+that shuffles fewer rows is used.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.stable_hashing import HashTables, tune
-from ledgerloom.llm.support.arrays import expand_ranges, from_lists
+from ledgerloom.llm.support.arrays import expand_ranges, offsets_of
 from ledgerloom.llm.support.tables import keeps_only_its_result, stage
-from ledgerloom.llm.support.vectors import to_matrix, vectors_of
+from ledgerloom.llm.support.vectors import to_matrix, unit_rows, vectors_of
 from ledgerloom.operators.joins import lookup_join
 
 _ROWS_PER_BATCH = 512
+_QUERIES_PER_PRODUCT = 32
+# The one cell of the layout in which the tables stay together.
+_ALL_TABLES = -1
 
 
 @keeps_only_its_result
@@ -60,7 +67,7 @@ def nearest_neighbours(
     n_stored, longest = stored.agg(F.count("*"), F.max(length)).first()
     (dimensions,) = stored.union(asked).agg(F.max(F.size("vector"))).first()
     one_bucket = HashTables.draw(dimensions or 1, longest or 1.0)
-    search = partial(_search, stored, k=k, cells=2 * n_stored // task_rows + 1, task_rows=task_rows)
+    search = partial(_search, stored, n_stored=n_stored, k=k, task_rows=task_rows)
     if recall == 1:
         return search(asked, one_bucket)
 
@@ -95,17 +102,32 @@ def _sample(vectors: DataFrame, rows: int, seed: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(rows)
 
 
+def cells_per_table(n_stored: int, n_asked: int, tables: int, probes: int, task_rows: int) -> int:
+    """Into how many cells to cut each table, or 0 if keeping the tables together moves less."""
+    cells = 2 * n_stored // task_rows + 1
+    visits = n_asked * min(probes, cells)
+    apart = tables * (n_stored * math.ceil(4 * visits / cells / task_rows) + visits)
+    slices, blocks = math.ceil(n_stored / task_rows), math.ceil(4 * n_asked / task_rows)
+    return cells if apart < n_stored * blocks + n_asked * slices else 0
+
+
 def _search(
-    stored: DataFrame, asked: DataFrame, tables: HashTables, k: int, cells: int, task_rows: int
+    stored: DataFrame, asked: DataFrame, tables: HashTables, n_stored: int, k: int, task_rows: int
 ) -> DataFrame:
-    entries = _routed(stored, lambda rows: tables.buckets(rows)[:, :, None], tables, cells)
-    probes = _routed(asked, tables.probes, tables, cells)
-    slices = entries.groupBy("cell").agg(F.ceil(F.count("*") / task_rows).alias("slices"))
+    sizes = n_stored, asked.count(), len(tables.mixers), len(tables.perturbations)
+    if cells := cells_per_table(*sizes, task_rows):
+        entries = _routed(stored, lambda rows: tables.buckets(rows)[:, :, None], tables, cells)
+        probes = _routed(asked, tables.probes, tables, cells)
+    else:
+        entries, probes = (side.withColumn("cell", F.lit(_ALL_TABLES)) for side in (stored, asked))
+    fewest_slices = 1 if cells else stored.sparkSession.sparkContext.defaultParallelism
+    n_slices = F.greatest(F.ceil(F.count("*") / task_rows), F.lit(fewest_slices))
+    slices = entries.groupBy("cell").agg(n_slices.alias("slices"))
     blocks = probes.groupBy("cell").agg(F.ceil(F.count("*") * 4 / task_rows).alias("blocks"))
     grid = stage(slices.join(blocks, "cell"))
 
-    def score(held: pa.Table, asking: pa.Table) -> pa.Table:
-        return _score(held, asking, tables.dimensions, k)
+    def score(key: tuple[pa.Scalar, ...], held: pa.Table, asking: pa.Table) -> pa.Table:
+        return _score(held, asking, tables.only(key[0].as_py() // cells) if cells else tables, k)
 
     scored = (
         _dealt(entries, grid, own="slice", every="block")
@@ -130,26 +152,21 @@ def _search(
 
 
 def _routed(vectors: DataFrame, buckets_of: Callable, tables: HashTables, cells: int) -> DataFrame:
-    """Each vector once for every `cell` that holds some of its `buckets`."""
+    """Each vector once for every `cell` that holds some of its buckets."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, len(whole), _ROWS_PER_BATCH):
                 batch = whole.slice(first, _ROWS_PER_BATCH)
                 buckets = buckets_of(to_matrix(batch["vector"], tables.dimensions))
-                buckets = np.take_along_axis(buckets, np.argsort((buckets >> 32) % cells), 2)
-                parts = (buckets >> 32) % cells
+                parts = np.sort((buckets >> 32) % cells)
                 is_first = np.diff(parts, prepend=-1) != 0
-                rows, table, _ = np.nonzero(is_first)
-                offsets = np.append(np.flatnonzero(is_first), buckets.size).astype(np.int32)
-                yield (
-                    batch.take(rows)
-                    .append_column("cell", pa.array(table * cells + parts[is_first]))
-                    .append_column("buckets", pa.ListArray.from_arrays(offsets, buckets.ravel()))
-                )
+                visited = np.nonzero(is_first)[1] * cells + parts[is_first]
+                offsets = pa.array(offsets_of(is_first.sum(axis=(1, 2))), pa.int32())
+                yield batch.append_column("cell", pa.ListArray.from_arrays(offsets, visited))
 
-    columns = f"id bigint, vector {vectors.dtypes[1][1]}, cell bigint, buckets array<bigint>"
-    return vectors.mapInArrow(route, columns)
+    columns = f"id bigint, vector {vectors.dtypes[1][1]}, cell array<bigint>"
+    return vectors.mapInArrow(route, columns).withColumn("cell", F.explode("cell"))
 
 
 def _dealt(routed: DataFrame, grid: DataFrame, own: str, every: str) -> GroupedData:
@@ -164,26 +181,17 @@ def _dealt(routed: DataFrame, grid: DataFrame, own: str, every: str) -> GroupedD
     )
 
 
-def _score(held: pa.Table, asking: pa.Table, dimensions: int, k: int) -> pa.Table:
+def _score(held: pa.Table, asking: pa.Table, tables: HashTables, k: int) -> pa.Table:
     """Each query's best `k` of the held vectors in its buckets. A `loss` is a negated score."""
-    keys, _ = from_lists(held["buckets"])
-    order = np.argsort(keys)
-    keys, held = keys[order], held.take(order)
-    ids, vectors = held["id"].to_numpy(), to_matrix(held["vector"], dimensions)
-    buckets, counts = from_lists(asking["buckets"])
-    starts = np.searchsorted(keys, buckets)
-    sizes = np.searchsorted(keys, buckets, "right") - starts
-
+    ids = held["id"].to_numpy()
+    vectors, queries = (to_matrix(side["vector"], tables.dimensions) for side in (held, asking))
+    # One more than k, as a query may meet itself.
+    shortlists = _shortlists(vectors, queries, tables, k + 1)
     best_ids, best_losses = [], []
-    queries = to_matrix(asking["vector"], dimensions)
-    for own, query, end, n in zip(asking["id"].to_numpy(), queries, np.cumsum(counts), counts):
-        rows = expand_ranges(starts[end - n : end], sizes[end - n : end])
+    for own, query, rows in zip(asking["id"].to_numpy(), queries, shortlists):
         rows = rows[ids[rows] != own]
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie.
         losses = 0.0 - np.einsum("ij,j->i", vectors[rows], query)
-        if len(rows) > k:
-            is_close = ~(losses > np.partition(losses, k)[k])
-            rows, losses = rows[is_close], losses[is_close]
         best = np.lexsort((ids[rows], losses))[:k]
         best_ids.append(ids[rows[best]])
         best_losses.append(losses[best])
@@ -194,3 +202,43 @@ def _score(held: pa.Table, asking: pa.Table, dimensions: int, k: int) -> pa.Tabl
             "loss": pa.array(best_losses, pa.list_(pa.float64())),
         }
     )
+
+
+def _shortlists(
+    vectors: np.ndarray, queries: np.ndarray, tables: HashTables, k: int
+) -> Iterator[np.ndarray]:
+    """For each query, the rows of those candidates that can be among its best `k`.
+
+    Candidates are scored in single precision, and only those are dropped that are further below
+    the k-th than rounding can explain.
+    """
+    rounded = (vectors / tables.longest).astype(np.float32)
+    margin = 2 * (tables.dimensions + 2) * np.finfo(np.float32).eps
+    for group, is_candidate in _candidates(vectors, queries, tables):
+        wanted = np.flatnonzero(is_candidate.any(axis=0))
+        products = unit_rows(group).astype(np.float32) @ rounded.take(wanted, axis=0).T
+        for is_own, scores in zip(is_candidate.take(wanted, axis=1), products):
+            places = np.flatnonzero(is_own)
+            if len(places) > k:
+                scores = scores[places]
+                places = places[scores >= np.partition(scores, -k)[-k] - margin]
+            yield wanted[places]
+
+
+def _candidates(
+    vectors: np.ndarray, queries: np.ndarray, tables: HashTables
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few queries at a time, and whether each finds each vector in some table."""
+    buckets = tables.buckets(vectors)
+    order = np.argsort(buckets, axis=None)
+    keys, sizes = np.unique(buckets, return_counts=True)
+    # The index gives -1 for a bucket that holds nothing, which picks the added size of 0.
+    index, starts, sizes = pd.Index(keys), offsets_of(sizes), np.append(sizes, 0)
+    rows = order // buckets.shape[1]
+    for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        group = queries[first : first + _QUERIES_PER_PRODUCT]
+        visited = index.get_indexer(tables.probes(group).ravel()).reshape(len(group), -1)
+        is_candidate = np.zeros((len(group), len(vectors)), bool)
+        for marks, found in zip(is_candidate, visited):
+            marks[rows[expand_ranges(starts[found], sizes[found])]] = True
+        yield group, is_candidate

@@ -20,6 +20,8 @@ BUCKET_WIDTH = 3.0
 # Looking a bucket up costs about as much as scoring this many candidates.
 PROBE_COST = 3
 
+_ORIGIN = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -58,6 +60,13 @@ class HashTables:
             perturbation_order(hashes, probes),
         )
 
+    def only(self, table: int) -> "HashTables":
+        """One of the tables on its own."""
+        one = [table]
+        return replace(
+            self, planes=self.planes[:, one], shifts=self.shifts[one], mixers=self.mixers[one]
+        )
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each stored vector in each table."""
         inside = vectors / self.longest
@@ -76,7 +85,8 @@ class HashTables:
         return np.tensordot(np.column_stack([vectors, rest]), self.planes, 1) + self.shifts
 
     def _keys(self, places: np.ndarray) -> np.ndarray:
-        return (np.floor(places).astype(np.int64) * self.mixers).sum(axis=2)
+        # Counted from 0, the bucket at the origin would have the same key in every table.
+        return ((np.floor(places).astype(np.int64) + _ORIGIN) * self.mixers).sum(axis=2)
 
 
 def perturbation_order(hashes: int, probes: int) -> np.ndarray:

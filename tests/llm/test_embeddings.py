@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import queries
-from ledgerloom.llm.neighbours import nearest_neighbours
+from ledgerloom.llm.neighbours import cells_per_table, nearest_neighbours
 from ledgerloom.llm.sorted_projections import Passes, near_duplicate_vectors
 from ledgerloom.llm.stable_hashing import perturbation_order
 from ledgerloom.llm.support.vectors import unit_rows
@@ -59,7 +59,7 @@ def test_recall_on_the_sample(spark, large_dir):
     assert_recall(queries.embedding_neighbours(spark, large_dir), vectors, 20)
 
 
-def test_recall_with_uneven_lengths_and_a_hot_vector(spark, as_if_huge):
+def test_both_layouts_agree_with_uneven_lengths_and_a_hot_vector(spark, as_if_huge, monkeypatch):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(30, 16))[random.integers(30, size=2000)]
     vectors = (vectors + 0.5 * random.normal(size=(2000, 16))) * random.lognormal(0, 0.4, (2000, 1))
@@ -68,6 +68,24 @@ def test_recall_with_uneven_lengths_and_a_hot_vector(spark, as_if_huge):
     asked = stored.where("vec_id % 20 = 0")
     found = nearest_neighbours(stored, asked, 10, task_rows=500, tuning_queries=40)
     assert_recall(found, dict(enumerate(vectors)), 10)
+    monkeypatch.setattr("ledgerloom.llm.neighbours.cells_per_table", lambda *sizes: 9)
+    in_cells = nearest_neighbours(stored, asked, 10, task_rows=500, tuning_queries=40)
+    assert sorted(in_cells.collect()) == sorted(found.collect())
+
+
+def test_tables_are_cut_into_cells_only_when_both_sides_are_large():
+    assert cells_per_table(10**5, 5000, 8, 256, 2**15) == 0
+    assert cells_per_table(10**10, 5000, 8, 256, 2**15) == 0
+    assert cells_per_table(10**10, 10**8, 8, 256, 2**15) > 10**10 / 2**15
+
+
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(spark):
+    random = np.random.default_rng(5)
+    vectors = random.normal(size=64) + 1e-7 * random.normal(size=(400, 64))
+    stored = table(spark, vectors).selectExpr("*", "'x' AS id", "0 AS vector", "NULL AS cell")
+    found = nearest_neighbours(stored, stored.where("vec_id < 5"), 3, recall=1).collect()
+    exact = exact_neighbours(dict(enumerate(vectors)), list(range(5)), 3)
+    assert sorted(row[:3] for row in found) == [row[:3] for row in exact]
 
 
 def test_odd_rows_give_all_candidates_with_ties_by_id(spark):
