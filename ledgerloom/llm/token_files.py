@@ -50,9 +50,10 @@ def write_token_files(
     if SharedPath(spark, f"{folder}/manifest").exists():
         raise FileExistsError(f"{folder} already holds token files")
     dtype = "<u2" if max(vocabulary.largest_id(), end_id) < 2**16 else "<u4"
-    # The row number lets a range end among identical rows, whose order makes no difference.
-    texts = texts_of(docs, id_col, text_col).withColumn("row", F.monotonically_increasing_id())
-    order = [F.col("doc_id"), text_hash("text"), F.col("row")]
+    # The input partition lets a range end among identical rows. A row number would too, but a
+    # retried task may number its rows anew, and so send a row at a border to the other range.
+    texts = texts_of(docs, id_col, text_col).withColumn("origin", F.spark_partition_id())
+    order = [F.col("doc_id"), text_hash("text"), F.col("origin")]
     ranges = texts.repartitionByRange(parts, *order) if parts else texts.repartitionByRange(*order)
     write = partial(_write_part, *open_storage(spark, folder), vocabulary, end_id, dtype)
     written = ranges.sortWithinPartitions(*order).mapInArrow(write, _PARTS)

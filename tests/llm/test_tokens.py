@@ -64,6 +64,13 @@ def test_odd_rows_in_wide_files(spark, tmp_path):
         write_token_files(documents(spark, []), folder, BYTES, 0)
 
 
+def test_identical_rows_are_spread_over_parts(spark, tmp_path, as_if_huge):
+    copies = spark.range(400, numPartitions=8).selectExpr("7 AS doc_id", "'the same' AS text")
+    write_token_files(copies, str(tmp_path), WORDS, 2, parts=4)
+    counts = pq.read_table(tmp_path / "manifest")["n_docs"].to_pylist()
+    assert sum(counts) == 400 and max(counts) <= 150
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), WORDS, 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
