@@ -25,8 +25,6 @@ from ledgerloom.operators.joins import lookup_join
 
 _ROWS_PER_BATCH = 512
 _QUERIES_PER_PRODUCT = 32
-# The one cell of the layout in which the tables stay together.
-_ALL_TABLES = -1
 
 
 @keeps_only_its_result
@@ -114,24 +112,24 @@ def cells_per_table(n_stored: int, n_asked: int, tables: int, probes: int, task_
 def _search(
     stored: DataFrame, asked: DataFrame, tables: HashTables, n_stored: int, k: int, task_rows: int
 ) -> DataFrame:
-    sizes = n_stored, asked.count(), len(tables.mixers), len(tables.perturbations)
-    if cells := cells_per_table(*sizes, task_rows):
-        entries = _routed(stored, lambda rows: tables.buckets(rows)[:, :, None], tables, cells)
-        probes = _routed(asked, tables.probes, tables, cells)
+    n_asked, shape = asked.count(), (len(tables.mixers), len(tables.perturbations))
+    if cells := cells_per_table(n_stored, n_asked, *shape, task_rows):
+        entries, probes = _in_cells(stored, asked, tables, cells, task_rows)
     else:
-        entries, probes = (side.withColumn("cell", F.lit(_ALL_TABLES)) for side in (stored, asked))
-    fewest_slices = 1 if cells else stored.sparkSession.sparkContext.defaultParallelism
-    n_slices = F.greatest(F.ceil(F.count("*") / task_rows), F.lit(fewest_slices))
-    slices = entries.groupBy("cell").agg(n_slices.alias("slices"))
-    blocks = probes.groupBy("cell").agg(F.ceil(F.count("*") * 4 / task_rows).alias("blocks"))
-    grid = stage(slices.join(blocks, "cell"))
+        cores = stored.sparkSession.sparkContext.defaultParallelism
+        grid = {
+            "cell": F.lit(0),
+            "slices": F.lit(max(math.ceil(n_stored / task_rows), cores)).cast("bigint"),
+            "blocks": F.lit(max(math.ceil(4 * n_asked / task_rows), 1)).cast("bigint"),
+        }
+        entries, probes = stored.withColumns(grid), asked.withColumns(grid)
 
     def score(key: tuple[pa.Scalar, ...], held: pa.Table, asking: pa.Table) -> pa.Table:
         return _score(held, asking, tables.only(key[0].as_py() // cells) if cells else tables, k)
 
     scored = (
-        _dealt(entries, grid, own="slice", every="block")
-        .cogroup(_dealt(probes, grid, own="block", every="slice"))
+        _dealt(entries, own="slice", every="block")
+        .cogroup(_dealt(probes, own="block", every="slice"))
         .applyInArrow(score, "query_id bigint, vec_id array<bigint>, loss array<double>")
     )
     # A vector is found at most once per table, so the k best are among this many.
@@ -151,6 +149,20 @@ def _search(
     )
 
 
+def _in_cells(
+    stored: DataFrame, asked: DataFrame, tables: HashTables, cells: int, task_rows: int
+) -> Iterator[DataFrame]:
+    """Both sides by `cell`, each with the numbers of `slices` and `blocks` that its cell needs."""
+    entries = _routed(stored, lambda rows: tables.buckets(rows)[:, :, None], tables, cells)
+    probes = _routed(asked, tables.probes, tables, cells)
+    slices = entries.groupBy("cell").agg(F.ceil(F.count("*") / task_rows).alias("slices"))
+    blocks = probes.groupBy("cell").agg(F.ceil(F.count("*") * 4 / task_rows).alias("blocks"))
+    grid = stage(slices.join(blocks, "cell"))
+    for side, parts in ((entries, "slices"), (probes, "blocks")):
+        counts = grid.select("cell", F.col(parts).alias("count"))
+        yield lookup_join(side, grid, "cell", salt_by="id", key_counts=counts)
+
+
 def _routed(vectors: DataFrame, buckets_of: Callable, tables: HashTables, cells: int) -> DataFrame:
     """Each vector once for every `cell` that holds some of its buckets."""
 
@@ -169,12 +181,10 @@ def _routed(vectors: DataFrame, buckets_of: Callable, tables: HashTables, cells:
     return vectors.mapInArrow(route, columns).withColumn("cell", F.explode("cell"))
 
 
-def _dealt(routed: DataFrame, grid: DataFrame, own: str, every: str) -> GroupedData:
+def _dealt(side: DataFrame, own: str, every: str) -> GroupedData:
     """One side's rows, split along its `own` axis of the grid and copied along the other."""
-    counts = grid.select("cell", F.col(f"{own}s").alias("count"))
     return (
-        lookup_join(routed, grid, "cell", salt_by="id", key_counts=counts)
-        .withColumn(own, F.pmod(F.xxhash64("id", "cell"), f"{own}s"))
+        side.withColumn(own, F.pmod(F.xxhash64("id", "cell"), f"{own}s"))
         .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
         .drop("slices", "blocks")
         .groupBy("cell", "slice", "block")
