@@ -26,10 +26,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _DOTTED_NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+){0,3}")
 _DIGIT_GROUPS = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# A card as it is printed: in one piece, in four fours, or as 4-6-5.
+_NUMBER = re.compile(r"[0-9]+")
+# A card as it is printed: in one piece, or after an issuer's digit as 4-4-4-4 or 4-6-5.
 _PRINTED_CARD = re.compile(
-    r"(?<![0-9-])[3-6][0-9]{3}"
-    r"(?:[0-9]{9,15}|([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?![0-9])"
+    r"(?<![0-9-])(?:[0-9]{13,19}"
+    r"|[3-6][0-9]{3}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?![0-9])"
 )
 # The most digits that a phone number can have, up to a space that another number follows.
 _LEADING_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}(?=\.? +[(0-9])")
@@ -59,8 +60,9 @@ def _email(text: str, start: int, end: int, free: int) -> Reading:
 
 
 def _card_in_run(text: str, start: int, end: int, free: int) -> Reading:
-    card = _PRINTED_CARD.match(text, start)
-    return (*card.span(), True) if card and _is_card(card[0]) else (start, end, False)
+    if (card := _PRINTED_CARD.match(text, start)) and _is_card(card[0]):
+        return *card.span(), True
+    return *_NUMBER.match(text, start).span(), False
 
 
 def _starting_at_anchor(shape: re.Pattern, is_valid: Callable[[str], bool]) -> Parser:
@@ -134,7 +136,7 @@ _RULES: dict[str, tuple[list[str], Parser]] = {
     "ip": (list(string.digits), _starting_at_anchor(_DOTTED_NUMBERS, _is_ipv4)),
     "card": (list(string.digits), _starting_at_anchor(_DIGIT_GROUPS, _is_card)),
     "phone": (["+"], _starting_at_anchor(_PHONE, _is_phone)),
-    "card_in_run": (list("3456"), _card_in_run),
+    "card_in_run": (list(string.digits), _card_in_run),
     "phone_in_run": (["+"], _starting_at_anchor(_LEADING_PHONE, bool)),
     "phone_national": (
         _spellings("phone", "telephone", "tel", "mobile", "fax"),

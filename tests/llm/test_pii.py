@@ -73,6 +73,7 @@ def test_anchors_find_what_the_patterns_find(text):
         ("a subtoken=madeup123 and a secret: something.", []),
         ("AKIA" + "X" * 16, [("key", "AKIA" + "X" * 16)]),
         ("Tel.: (555) 010-0199, fax 2024-01-31", [("phone_national", "(555) 010-0199")]),
+        ("order 1234567 2221000000000009", [("card_in_run", "2221000000000009")]),
         ("the hotel 555 010 0199", []),
         ("Version 1.2.3 of https://docs.example/a@b costs 12.50 +3", []),
     ],
