@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.divergence import audit_sources
+from ledgerloom.llm.fingerprints import Lexicon, likeness
 from ledgerloom.llm.jaccard.join import jaccard_groups
 from ledgerloom.llm.neighbours import nearest_neighbours
 from ledgerloom.llm.packing import pack_pieces
 from ledgerloom.llm.pii import find_personal_data
 from ledgerloom.llm.quality import select_by_importance
+from ledgerloom.llm.ranked_search import build_index, search_index
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.sorted_projections import near_duplicate_vectors
 from ledgerloom.llm.stages import SEQUENCE_TOKENS, training_mix, training_pieces
-from ledgerloom.llm.support.tables import literal_table
+from ledgerloom.llm.support.succession import in_runs, of_next_row
+from ledgerloom.llm.support.tables import literal_table, unique_texts
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.url_filter import judge_urls
 from ledgerloom.operators.sizing import spread
@@ -123,6 +127,57 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from the others of its language, and its 200 most overused terms."""
+    audit = audit_sources(read_table(spark, data_dir, "documents"), top_terms=200)
+    pairs, terms = (
+        rows.select("lang", "source", F.lit(part).alias("part"), item.alias("item"), "value", "rank")
+        for rows, part, item in (
+            (audit.pairs, "pair", F.col("other")),
+            (audit.terms, "term", F.col("term")),
+        )
+    )
+    return pairs.union(terms)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents with the highest BM25 score for each item of the benchmark."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return search_index(index, read_table(spark, data_dir, "benchmark"), k=50)
+
+
+def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and its likeness to a half-edited text and to the next one.
+
+    The edit puts the start of the next document, by id, in place of the second half. The first
+    document follows the last. Rows without an id are left out, and a repeated id counts once.
+    """
+    texts = unique_texts(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    lexicon, text = Lexicon.learn(texts), F.col("text")
+    half = F.expr("n_chars div 2").cast("int")
+    edited = F.concat(F.left(text, F.col("n_chars") - half), F.left(F.col("next_text"), half))
+    both = (
+        in_runs(texts.withColumn("text", text.cast("string")), "doc_id")
+        .withColumns({"n_chars": F.length(text), "next_text": of_next_row("text", "doc_id")})
+        .withColumn("edited", edited)
+    )
+    signed = lexicon.fingerprint(lexicon.fingerprint(both, name="own"), "edited", "of_edited")
+    return (
+        signed.withColumn("edited_sha256", F.sha2("edited", 256))
+        .withColumn("of_next", of_next_row("own", "doc_id"))
+        .where(~F.col("is_guest"))
+        .select(
+            "doc_id",
+            F.col("n_chars").cast("bigint"),
+            "edited_sha256",
+            F.lower(F.hex("own")).alias("fingerprint"),
+            F.lower(F.hex("of_edited")).alias("edited_fingerprint"),
+            likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),
+            likeness(F.col("own"), F.col("of_next")).alias("near_next"),
+        )
+    )
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span.kind.isin(*kinds))
 

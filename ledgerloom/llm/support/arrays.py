@@ -14,11 +14,13 @@ SLICE_BYTES = 4 * 2**20
 GOLDEN_64 = 0x9E3779B97F4A7C15
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `SLICE_BYTES` of `text`. No text is cut."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `slice_bytes` or `SLICE_BYTES` of `text`, none cut."""
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // (slice_bytes or SLICE_BYTES))) + 1
         for first, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(first, end - first)
 
@@ -33,6 +35,18 @@ def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
 
 
+def places_in(order: np.ndarray) -> np.ndarray:
+    """For each element, its place in the order that an `argsort` gave."""
+    places = np.empty_like(order)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """For each of these sorted values, how many equal ones stand before it."""
+    return np.arange(len(values)) - np.searchsorted(values, values)
+
+
 def to_lists(rows: Sequence[np.ndarray]) -> pa.ListArray:
     """An Arrow list column from at least one array."""
     offsets = pa.array(offsets_of([len(row) for row in rows]), pa.int32())

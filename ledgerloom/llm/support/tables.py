@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from ledgerloom.operators.ordering import keep_first
-from ledgerloom.operators.sizing import spread
+from ledgerloom.operators.sizing import fits_broadcast, spread
 from ledgerloom.sources.scratch import scratch_folder, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BITMAP_WORDS = 2**19
 
 
-def stage(table: DataFrame, folder: str | None = None) -> DataFrame:
+def stage(table: DataFrame, folder: str | None = None, **options) -> DataFrame:
     """Store a step's result in the shared folder and free the shuffle files that led to it.
 
     Spark would keep those until its next garbage collection, so a job of many steps would need
-    disk for all of them at once.
+    disk for all of them at once. `options` go to the Parquet writer.
     """
     spark = table.sparkSession
     location, before = f"{folder or scratch_folder(spark)}/table", spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, True)
     try:
-        table.write.parquet(location, compression="zstd")
+        table.write.options(**options).parquet(location, compression="zstd")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(table.schema).parquet(location)
@@ -61,6 +61,26 @@ def one_per_id(table: DataFrame, id_col: str, order_by: Sequence[Column | str])
     return keep_first(table.where(F.col(id_col).isNotNull()), [id_col], order_by)
 
 
+def without_repeats(table: DataFrame, id_col: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """`one_per_id` for bulky rows. The ids are counted first, and only repeated ones are moved."""
+    named = table.where(F.col(id_col).isNotNull())
+    counts = named.groupBy(id_col).agg(F.count("*").alias("_rows"))
+    repeated = counts.where(F.col("_rows") > 1).select(id_col)
+    if repeated.isEmpty():
+        return named
+    repeated = stage(repeated)
+    if not fits_broadcast(repeated, row_bytes=16):
+        return keep_first(named, [id_col], order_by)
+    once, again = (named.join(F.broadcast(repeated), id_col, how) for how in ("anti", "semi"))
+    return once.unionByName(keep_first(again, [id_col], order_by))
+
+
+def unique_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """`texts_of` with one row for each id, chosen by `text_hash`, and none without an id."""
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    return texts_of(without_repeats(rows, "id", [text_hash("text")]), "id", "text")
+
+
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """A bulky table partitioned for a join on `key`, without most rows that `wanted` lacks.
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_digest
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 
@@ -46,6 +47,7 @@ ODD_ROWS = [
     (9, prose(9, 50), "a"),
     (9, prose(9, 50), "a"),
     (None, prose(10, 50), "c"),
+    *((12, prose(seed, seed), "a") for seed in (12, 13, 14)),
     (-(2**63), prose(9, 50), "c"),
     (2**63 - 1, prose(11, 50), ""),
 ]
@@ -63,6 +65,15 @@ def numbered(texts: Iterable[str | None]) -> list[tuple]:
     return [(number, text, "a") for number, text in enumerate(texts)]
 
 
+def winning_texts(rows: Iterable[tuple]) -> dict[int, str | None]:
+    """Each id's text with the least hash, which is Spark's signed `xxhash64` with its seed 42."""
+
+    def text_hash(row: tuple) -> int:
+        return int.from_bytes(xxh64_digest((row[1] or "").encode(), 42), signed=True)
+
+    return {row[0]: row[1] for row in sorted(rows, key=text_hash)[::-1] if row[0] is not None}
+
+
 def column_by_id(data_dir: str, table: str, column: str) -> dict:
     """One column of a sample table, by the table's first."""
     stored = pq.read_table(f"{data_dir}/{table}.parquet")
