@@ -9,6 +9,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.pdf_layout import layout_folders
 from ledgerloom.operators.text_analysis import Analyzer
 from ledgerloom.plans import (
     analytics_report,
@@ -59,9 +60,16 @@ def run_publish(store: Store, options: argparse.Namespace) -> None:
 def run_crawl(store: Store, options: argparse.Namespace) -> DataFrame:
     """Extract the text of a folder tree and write the crawl CSV."""
     with store.change() as change:
-        documents = crawl.crawl_folder(change, options.root)
+        pieces = crawl.crawl_folder(change, options.root, options.largest_text)
     print(change.export_folder("crawl_csv"))
-    return documents.groupBy("status").count().orderBy("status")
+    return pieces.where("is_last").groupBy("status").count().orderBy("status")
+
+
+def run_layout(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Store a folder tree's PDF files in reading order, with their tables, as `pdf_texts`."""
+    with store.change() as change:
+        change.replace("pdf_texts", layout_folders(store.spark, {options.root: options.root}))
+    return change.read("pdf_texts").groupBy("status").count().orderBy("status")
 
 
 def run_load(store: Store, options: argparse.Namespace) -> None:
@@ -78,9 +86,15 @@ def run_load(store: Store, options: argparse.Namespace) -> None:
 
 
 def run_index(store: Store, options: argparse.Namespace) -> None:
-    """Index a Parquet table of texts by words and whole compounds, for `search --whole`."""
-    texts, analyzer = store.spark.read.parquet(options.texts), _analyzer(store, options.stop_words)
-    document_search.index_with_compounds(store, texts, analyzer)
+    """Index the store's crawl, however long its texts, or a table of texts for `search --whole`."""
+    analyzer = _analyzer(store, options.stop_words)
+    if options.texts:
+        texts = store.spark.read.parquet(options.texts)
+        document_search.index_with_compounds(store, texts, analyzer)
+        return
+    with store.change() as change:
+        n_files = document_search.index_crawl(change, analyzer)
+    print(f"Indexed {n_files} files")
 
 
 def run_search(store: Store, options: argparse.Namespace) -> DataFrame:
@@ -156,10 +170,15 @@ def _parser() -> argparse.ArgumentParser:
     command(run_export)
     publish = command(run_publish, "clients", "workbooks")
     publish.add_argument("--to", help="the export's folder; by default joined_json in the store")
-    command(run_crawl, "root")
+    command(run_crawl, "root").add_argument(
+        "--largest-text", type=int, metavar="BYTES", help="mark longer texts as too large"
+    )
+    command(run_layout, "root")
     load = command(run_load)
     load.add_argument("--csv", help="a folder of crawl CSV files; by default the store's own crawl")
-    for sub in (load, command(run_index, "texts")):
+    index = command(run_index)
+    index.add_argument("texts", nargs="?", help="a Parquet table to index in place of the crawl")
+    for sub in (load, index):
         sub.add_argument("--stop-words", help="a Parquet table of words; by default Spark's lists")
     load.add_argument("--jdbc-url", help="load into this database instead of the store")
     kind = command(run_search, "text").add_mutually_exclusive_group()

@@ -1,29 +1,64 @@
-"""The body paragraphs of a DOCX file."""
+"""The body paragraphs of a DOCX file, streamed without building its tree."""
 
+from collections.abc import Iterator
+from itertools import chain
 from typing import BinaryIO
-from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
-from ledgerloom.formats.office_package import Package, local_name
+from ledgerloom.formats.limits import LARGEST_ITEM, TooLarge
+from ledgerloom.formats.office_package import NODE_BYTES, Package, local_name
 
 # Elements inside a run that stand for one character.
 _CHARACTERS = {"tab": "\t", "ptab": "\t", "br": "\n", "cr": "\n", "noBreakHyphen": "-"}
+# The way to the text: an element's role by its parent's role and its own name.
+_ROLES = {
+    ("file", "document"): "document",
+    ("document", "body"): "body",
+    ("body", "p"): "runs",
+    ("runs", "r"): "runs",
+    ("runs", "hyperlink"): "runs",
+    ("runs", "t"): "text",
+}
 
 
-def paragraphs(file: BinaryIO) -> list[str]:
-    """The text of each paragraph directly in the body; tables and page headers are left out."""
-    package = Package(file)
-    document = package.parse(package.main_part, "document")
-    return [_text(paragraph) for paragraph in document.iterfind("{*}body/{*}p")]
-
-
-def _text(parent: Element) -> str:
-    pieces = []
-    for child in parent:
-        name = local_name(child.tag)
-        if name in ("r", "hyperlink"):
-            pieces.append(_text(child))
-        elif name == "t":
-            pieces.append(child.text or "")
-        elif not {"page", "column"} & set(child.attrib.values()):
-            pieces.append(_CHARACTERS.get(name, ""))
-    return "".join(pieces)
+def paragraph_texts(file: BinaryIO) -> Iterator[tuple[int, str]]:
+    """The paragraphs directly in the body, joined by LF; tables and page headers are left out.
+
+    The text comes in fragments, each with the number of paragraphs begun so far.
+    """
+    package, body, bytes_fed = Package(file), _Body(), 0
+    parser = expat.ParserCreate(namespace_separator="}")
+    parser.StartElementHandler, parser.EndElementHandler = body.start, body.end
+    parser.CharacterDataHandler, parser.buffer_text = body.data, True
+    for chunk in chain(package.chunks(package.main_part), [b""]):
+        parser.Parse(chunk, not chunk)
+        bytes_fed += len(chunk)
+        if bytes_fed - parser.CurrentByteIndex + NODE_BYTES * len(body.roles) > LARGEST_ITEM:
+            raise TooLarge
+        yield body.n_paragraphs, "".join(body.texts)
+        body.texts.clear()
+
+
+class _Body:
+    """Follows the parser through the open elements, and gathers their text."""
+
+    def __init__(self):
+        self.roles, self.texts, self.n_paragraphs = ["file"], [], 0
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        around, name = self.roles[-1], local_name(tag)
+        self.roles.append(role := _ROLES.get((around, name)))
+        if around == "file" and not role:
+            raise ValueError("The file holds no document")
+        if around == "body" and role:
+            self.texts.append("\n" if self.n_paragraphs else "")
+            self.n_paragraphs += 1
+        elif around == "runs" and not {"page", "column"} & set(attributes.values()):
+            self.texts.append(_CHARACTERS.get(name, ""))
+
+    def end(self, tag: str) -> None:
+        self.roles.pop()
+
+    def data(self, text: str) -> None:
+        if self.roles[-1] == "text":
+            self.texts.append(text)

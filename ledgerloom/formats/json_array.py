@@ -7,12 +7,13 @@ from collections.abc import Iterator
 from typing import Any, BinaryIO
 
 _READ_BYTES = 2**20
+_CLOSING = {dict: "}", list: "]"}
 _SPACE = re.compile(r"[ \t\r\n]*")
 _HALF_CHARACTER = re.compile("[\ud800-\udfff]")
 
 
-class _Number(str):
-    """A number's own text."""
+class _Verbatim(str):
+    """JSON text that is written as it is: a number's own spelling, or punctuation."""
 
 
 def objects(file: BinaryIO) -> Iterator[dict]:
@@ -35,11 +36,21 @@ def as_text(value: Any) -> str | None:
 
 
 def _compact(value: Any) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(k)}:{_compact(value[k])}" for k in sorted(value)) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+    """A stack of what is still to be spelled takes the place of recursion, so any depth will do."""
+    spelled, waiting, comma, colon = [], [value], _Verbatim(","), _Verbatim(":")
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, dict):
+            inside = [part for key in sorted(item) for part in (comma, key, colon, item[key])]
+            waiting += [_Verbatim("}"), *inside[:0:-1], _Verbatim("{")]
+        elif isinstance(item, list):
+            inside = [part for element in item for part in (comma, element)]
+            waiting += [_Verbatim("]"), *inside[:0:-1], _Verbatim("[")]
+        elif isinstance(item, _Verbatim):
+            spelled.append(item)
+        else:
+            spelled.append(json.dumps(item, ensure_ascii=False))
+    return "".join(spelled)
 
 
 def _refuse(found: str) -> None:
@@ -53,7 +64,7 @@ class _Text:
         self._file, self._held, self._at = file, "", 0
         self._utf8 = codecs.getincrementaldecoder("utf-8")()
         self._json = json.JSONDecoder(
-            parse_int=_Number, parse_float=_Number, parse_constant=_refuse
+            parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse
         )
 
     def peek(self) -> str:
@@ -74,14 +85,50 @@ class _Text:
         """Pass and return the next value, which must be an object."""
         if self.peek() != "{":
             _refuse(self.peek())
+        try:
+            return self._read_value()
+        except RecursionError:
+            return self._read_level_by_level()
+
+    def _read_value(self) -> Any:
         while True:
             try:
-                found, self._at = self._json.raw_decode(self._held, self._at)
-                return found
+                found, end = self._json.raw_decode(self._held, self._at)
             except json.JSONDecodeError as fault:
                 is_cut = fault.msg.startswith("Unterminated") or fault.pos > len(self._held) - 16
                 if not (is_cut and self._read_more()):
                     raise ValueError(f"Not valid JSON: {fault.msg}") from None
+                continue
+            length, is_number = end - self._at, isinstance(found, _Verbatim)
+            if not (is_number and end > len(self._held) - 3 and self._read_more()):
+                self._at += length
+                return found
+
+    def _read_level_by_level(self) -> Any:
+        """Read a value that is nested too deeply for the standard library's parser."""
+        outermost = []
+        around = [outermost]
+        while True:
+            if isinstance(parent := around[-1], dict):
+                key = self._read_value() if self.peek() == '"' else _refuse(self.peek())
+                self.expect(":")
+                value = parent[key] = self._begin_value()
+            else:
+                parent.append(value := self._begin_value())
+            if type(value) in _CLOSING:
+                around.append(value)
+                if self.peek() != _CLOSING[type(value)]:
+                    continue
+            while len(around) > 1 and self.expect(",", _CLOSING[type(around[-1])]) != ",":
+                around.pop()
+            if len(around) == 1:
+                return outermost[0]
+
+    def _begin_value(self) -> Any:
+        """Pass a plain value, or only the opening bracket of an object or array."""
+        if self.peek() not in ("{", "["):
+            return self._read_value()
+        return {} if self.expect("{", "[") == "{" else []
 
     def _read_more(self) -> bool:
         data = self._file.read(max(_READ_BYTES, len(self._held) - self._at))

@@ -1,8 +1,36 @@
-"""The one size limit: what Spark can hold in a single row. Files may be of any size."""
+"""What is held in memory at a time. Files and their texts may be of any size."""
 
-LARGEST_VALUE = 2**31 - 2**20
-TOO_LARGE = "Too large for one value of a Spark table"
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
+
+# Files are read and inflated in chunks of this size.
+CHUNK_BYTES = 2**18
+# What has been read is kept up to this size, to spare a second reading.
+HELD_BYTES = 32 * 2**20
+# The memory for one thing that cannot be streamed, such as a sheet's row, an XML tag or a PDF
+# file's directory of objects. The formats' own limits on cells and strings are far below it.
+LARGEST_ITEM = 256 * 2**20
+
+TOO_LARGE = "Too large to be held as one value"
 
 
 class TooLarge(Exception):
-    """A text or an archive member is intact, but cannot be stored."""
+    """Something is intact as far as it was read, but cannot be held in one piece."""
+
+
+def read_range(file: BinaryIO, start: int = 0, end: int = 2**63) -> Iterator[bytes]:
+    """A file's bytes between two offsets, in chunks. Others may read the file meanwhile."""
+    while start < end:
+        file.seek(start)
+        if not (chunk := file.read(min(end - start, CHUNK_BYTES))):
+            return
+        start += len(chunk)
+        yield chunk
+
+
+def inflate(chunks: Iterable[bytes], decompressor) -> Iterator[bytes]:
+    """What a zlib, bz2 or lzma decompressor makes of these chunks, a chunk at a time."""
+    for chunk in chunks:
+        while not decompressor.eof and (data := decompressor.decompress(chunk, CHUNK_BYTES)):
+            yield data
+            chunk = getattr(decompressor, "unconsumed_tail", b"")

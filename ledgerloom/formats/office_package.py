@@ -1,9 +1,15 @@
 """The ZIP container that DOCX and XLSX files share."""
 
 import posixpath
-import zipfile
-from typing import IO, BinaryIO, NamedTuple
-from xml.etree import ElementTree
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
+
+from ledgerloom.formats.limits import LARGEST_ITEM, TooLarge
+from ledgerloom.formats.zip_entries import directory, member_chunks
+
+# The memory that a parsed tag or attribute takes beside its text.
+NODE_BYTES = 200
 
 
 class Link(NamedTuple):
@@ -17,19 +23,33 @@ class Package:
     """The XML parts of an office document, found through their relationships."""
 
     def __init__(self, file: BinaryIO):
-        self._zip = zipfile.ZipFile(file)
+        self._file, self._entries = file, dict(directory(file))
         self.main_part = dict(self.links("").values())["officeDocument"]
 
-    def open(self, part: str) -> IO[bytes]:
-        """A part's bytes as a stream."""
-        return self._zip.open(part)
+    def chunks(self, part: str) -> Iterator[bytes]:
+        """A part's bytes, a little at a time."""
+        return member_chunks(self._file, self._entries[part])
 
-    def parse(self, part: str, root_name: str) -> ElementTree.Element:
+    def elements(self, part: str, name: str) -> Iterator[Element]:
+        """Each outermost element of this name. All that precedes it is forgotten by then."""
+        builder, held_bytes = TreeBuilder(), 0
+        top, parser = builder.start("", {}), XMLParser(target=builder)
+        for chunk in self.chunks(part):
+            parser.feed(chunk)
+            for finished in _take_finished(top, name):
+                yield from _outermost(finished, name)
+                held_bytes = 0
+            held_bytes += len(chunk) + NODE_BYTES * (chunk.count(b"<") + chunk.count(b'="'))
+            if held_bytes > LARGEST_ITEM:
+                raise TooLarge
+        parser.close()
+        yield from _outermost(top, name)
+
+    def parse(self, part: str, root_name: str) -> Element:
         """A part's root element, which must have this name."""
-        root = ElementTree.parse(self.open(part)).getroot()
-        if local_name(root.tag) != root_name:
-            raise ValueError(f"{part} holds no {root_name}")
-        return root
+        for root in self.elements(part, root_name):
+            return root
+        raise ValueError(f"{part} holds no {root_name}")
 
     def links(self, part: str) -> dict[str, Link]:
         """The parts that a part points to, by relationship id."""
@@ -47,3 +67,21 @@ class Package:
 def local_name(tag: str) -> str:
     """An XML name without its namespace."""
     return tag.rpartition("}")[2]
+
+
+def _take_finished(growing: Element, name: str) -> Iterator[Element]:
+    """Detach what the parser is done with: all but the last child, at each level above `name`."""
+    while len(growing) and local_name(growing.tag) != name:
+        yield from growing[:-1]
+        del growing[:-1]
+        growing = growing[0]
+
+
+def _outermost(element: Element, name: str) -> Iterator[Element]:
+    waiting = [element]
+    while waiting:
+        element = waiting.pop()
+        if local_name(element.tag) == name:
+            yield element
+        else:
+            waiting += reversed(element)

@@ -1,15 +1,30 @@
-"""The runs of text that the pages of a PDF file draw, with their places."""
+"""The runs of text and the ruled lines that the pages of a PDF file draw, with their places."""
 
 import math
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from itertools import groupby, pairwise
+from typing import BinaryIO, NamedTuple
 
 from ledgerloom.formats.pdf_fonts import Font
-from ledgerloom.formats.pdf_objects import Document, values
+from ledgerloom.formats.pdf_objects import Document, Scanner
 
 # A gap of this share of the font size separates words; a smaller one is kerning.
 WORD_GAP = 0.1
+# In points, the thickest rectangle that counts as a rule.
+HAIR = 2.0
+
+# The format allows 32 operands and 28 saved states. Of far more, only the latest are kept.
+_STACK_DEPTH = 1024
+# No line is this long, so a run may end there.
+_RUN_CHARACTERS = 4096
+# A path with more rules than this is a drawing, and no table.
+_PATH_RULES = 2**16
+# Kerning of over half the font size is a jump to another place, perhaps in another column.
+_JUMP = -500
+# The operators that end a path: by stroking it, by only filling it, or without a trace.
+_STROKING, _FILLING, _DROPPING = ("S", "s", "B", "B*", "b", "b*"), ("f", "F", "f*"), ("n",)
 
 _IDENTITY = (1.0, 0.0, 0.0, 1.0, 0.0, 0.0)
 _DISTANCES = {"TL": "leading", "Tc": "letter_spacing", "Tw": "word_spacing"}
@@ -25,6 +40,25 @@ class Run(NamedTuple):
     text: str
 
 
+class Rule(NamedTuple):
+    """A level or upright line."""
+
+    left: float
+    right: float
+    top: float
+    bottom: float
+
+
+class _Shown(NamedTuple):
+    """What one operator shows, and whether it joins the text before it without a gap."""
+
+    run: Run
+    continues: bool
+
+
+_Mark = _Shown | Rule
+
+
 @dataclass
 class _Pen:
     """The part of the graphics state that places text."""
@@ -68,18 +102,48 @@ class _Pen:
         return Run(x, y, x + a * width, abs(self.size) * math.hypot(c, d), "".join(texts))
 
 
+class _Path:
+    """The rules of the path that is being built: its straight sides, and its thin rectangles."""
+
+    def __init__(self):
+        self._sides, self._bars = deque(maxlen=_PATH_RULES), deque(maxlen=_PATH_RULES)
+        self._start = self._end = (0.0, 0.0)
+
+    def apply(self, operator: str, operands: list, matrix: tuple) -> list[Rule]:
+        """Follow an operator, and return the rules that it paints."""
+        if operator == "re":
+            x, y, width, height = operands
+            corners = [(x, y), (x + width, y), (x + width, y + height), (x, y + height), (x, y)]
+            self._sides += [rule for side in pairwise(corners) for rule in _rules(*side, matrix)]
+            self._bars += _rules(corners[0], corners[2], matrix)
+            self._start = self._end = corners[0]
+        elif operator in ("l", "h", "s", "b", "b*"):
+            target = operands or self._start
+            self._sides += _rules(self._end, target, matrix)
+            self._end = target
+        elif operator in ("m", "c", "v", "y"):
+            self._start, self._end = operands if operator == "m" else self._start, operands[-2:]
+        if operator not in _STROKING + _FILLING + _DROPPING:
+            return []
+        painted = list(self._sides if operator in _STROKING else self._bars)
+        self._sides.clear()
+        self._bars.clear()
+        return [] if operator in _DROPPING else painted
+
+
 @dataclass
 class _Page:
-    """Collects one page's runs. `fonts` is shared by the pages of a document."""
+    """Follows one page's text and, given a `path`, its rules. All pages share the `fonts`."""
 
     document: Document
     fonts: dict[int, Font]
-    runs: list[Run] = field(default_factory=list)
+    path: _Path | None
+    last_end: tuple[float, float] = (math.inf, math.inf)
     open_forms: set[int] = field(default_factory=set)
 
-    def draw(self, content: bytes, resources: dict, pen: _Pen) -> list[Run]:
-        """Follow a content stream, and return all runs so far."""
-        saved = []
+    def draw(self, content: Iterable[bytes], resources: dict, pen: _Pen) -> Iterator[_Mark]:
+        """What a content stream shows, in order."""
+        saved = deque(maxlen=_STACK_DEPTH)
         for operator, operands in _operations(content):
             if operator == "q":
                 saved.append(replace(pen))
@@ -88,20 +152,25 @@ class _Page:
             elif operator == "Tf":
                 pen.font, pen.size = self._font(resources, operands[0]), operands[1]
             elif operator == "Do":
-                self._draw_form(resources, operands[0], pen)
+                yield from self._draw_form(resources, operands[0], pen)
             pen.apply(operator, operands)
             if operator in ("Tj", "TJ", "'", '"'):
-                self._show(pen, operands[-1] if operator == "TJ" else operands[-1:])
-        return self.runs
-
-    def _show(self, pen: _Pen, pieces: list[bytes | float]) -> None:
+                pieces = operands[-1] if operator == "TJ" else operands[-1:]
+                for is_jump, part in groupby(pieces, lambda p: type(p) is float and p < _JUMP):
+                    if is_jump:
+                        pen.show(list(part))
+                    else:
+                        yield self._show(pen, list(part))
+            elif self.path:
+                yield from self.path.apply(operator, operands, pen.page_matrix)
+
+    def _show(self, pen: _Pen, pieces: list[bytes | float]) -> _Shown:
         # Without the font's widths, only a pen that has not been moved is known to continue a run.
         is_measured = pen.font.has_widths or pen.advance != 0
-        run, last = pen.show(pieces), self.runs[-1] if self.runs and is_measured else None
-        if last and math.dist((last.x_end, last.y), (run.x, run.y)) < WORD_GAP * run.size:
-            self.runs[-1] = last._replace(x_end=run.x_end, text=last.text + run.text)
-        else:
-            self.runs.append(run)
+        run = pen.show(pieces)
+        continues = is_measured and math.dist(self.last_end, (run.x, run.y)) < WORD_GAP * run.size
+        self.last_end = run.x_end, self.last_end[1] if continues else run.y
+        return _Shown(run, continues)
 
     def _font(self, resources: dict, name: str) -> Font:
         font = self.document.get(self.document.get(resources, "/Font", {}), name)
@@ -109,29 +178,66 @@ class _Page:
             self.fonts[id(font)] = Font(self.document, font or {})
         return self.fonts[id(font)]
 
-    def _draw_form(self, resources: dict, name: str, pen: _Pen) -> None:
+    def _draw_form(self, resources: dict, name: str, pen: _Pen) -> Iterator[_Mark]:
         get = self.document.get
         form = get(get(resources, "/XObject", {}), name, {})
         if form.get("/Subtype") == "/Form" and id(form) not in self.open_forms:
             placed = _multiply(get(form, "/Matrix", _IDENTITY), pen.page_matrix)
-            own_resources = get(form, "/Resources", resources)
+            content, own_resources = self.document.chunks(form), get(form, "/Resources", resources)
             self.open_forms.add(id(form))
-            self.draw(self.document.data(form), own_resources, replace(pen, page_matrix=placed))
+            yield from self.draw(content, own_resources, replace(pen, page_matrix=placed))
             self.open_forms.remove(id(form))
 
 
-def page_runs(body: bytes) -> list[list[Run]]:
-    """For each page in order, its runs in drawing order."""
-    document, fonts = Document(body), {}
-    return [_Page(document, fonts).draw(*page, _Pen()) for page in document.pages()]
+def page_texts(file: BinaryIO) -> Iterator[tuple[int, str]]:
+    """The pages' text in drawing order, with a space before each run.
+
+    It comes in fragments, each with the number of pages begun so far.
+    """
+    for number, shown in enumerate(_pages(file, with_rules=False), start=1):
+        yield number, ""
+        for run, continues in shown:
+            yield number, run.text if continues else " " + run.text
+
+
+def page_marks(file: BinaryIO) -> Iterator[Iterator[Run | Rule]]:
+    """For each page in order, its rules and, in drawing order, its runs."""
+    return map(_merged, _pages(file, with_rules=True))
+
+
+def _pages(file: BinaryIO, with_rules: bool) -> Iterator[Iterator[_Mark]]:
+    document, fonts = Document(file), {}
+    for page in document.pages():
+        yield _Page(document, fonts, _Path() if with_rules else None).draw(*page, _Pen())
+
+
+def _merged(marks: Iterator[_Mark]) -> Iterator[Run | Rule]:
+    last = None
+    for mark in marks:
+        if isinstance(mark, Rule):
+            yield mark
+        elif mark.continues and len(last.text) < _RUN_CHARACTERS:
+            last = last._replace(x_end=mark.run.x_end, text=last.text + mark.run.text)
+        else:
+            yield from filter(None, [last])
+            last = mark.run
+    yield from filter(None, [last])
+
+
+def _rules(start: tuple, end: tuple, matrix: tuple) -> list[Rule]:
+    """The box between two points on the page, if it is long and thin."""
+    on_page = (_shift(matrix, *point)[4:] for point in (start, end))
+    (left, right), (bottom, top) = map(sorted, zip(*on_page))
+    thickness, length = sorted((right - left, top - bottom))
+    return [Rule(left, right, top, bottom)] if thickness <= HAIR and length > 2 * HAIR else []
 
 
-def _operations(content: bytes) -> Iterator[tuple[str, list]]:
-    operands = []
-    for value, _ in values(content):
+def _operations(content: Iterable[bytes]) -> Iterator[tuple[str, list]]:
+    operands = deque(maxlen=_STACK_DEPTH)
+    for value in Scanner(content).values():
         if isinstance(value, str) and not value.startswith("/"):
-            yield value, operands
-            operands = []
+            yield value, list(operands)
+            operands.clear()
         else:
             operands.append(value)
 

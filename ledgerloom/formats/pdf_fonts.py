@@ -4,7 +4,7 @@ import re
 from collections.abc import Iterator
 
 from ledgerloom.formats.pdf_latin import STANDARD_ENCODING, glyph_text, standard_widths
-from ledgerloom.formats.pdf_objects import Document, values
+from ledgerloom.formats.pdf_objects import Document, Scanner
 
 # Adobe's glyph names number the Russian capitals from afii10017, the small letters from afii10065.
 _RUSSIAN = "АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"
@@ -15,6 +15,8 @@ _GLYPHS = {
 }
 _CODECS = {"/WinAnsiEncoding": "cp1252", "/MacRomanEncoding": "mac_roman"}
 _LIGATURES = {"ﬁ": "fi", "ﬂ": "fl"}
+# The format's limit on the bytes that one code may stand for.
+_LONGEST_TARGET = 512
 
 
 class Font:
@@ -68,12 +70,14 @@ def _byte_encoding(document: Document, font: dict) -> dict[int, str]:
 
 def _unicode_map(cmap: bytes) -> Iterator[tuple[int, str]]:
     for kind, section in re.findall(rb"(?s)beginbf(char|range)(.*?)endbf", cmap):
-        items = [value for value, _ in values(section)]
+        items = list(Scanner([section]).values())
         step = 2 if kind == b"char" else 3
         for at in range(0, len(items), step):
             *ends, target = items[at : at + step]
             codes = range(int.from_bytes(ends[0][-2:]), int.from_bytes(ends[-1][-2:]) + 1)
             if not isinstance(target, list):
+                if len(target) > _LONGEST_TARGET:
+                    raise ValueError("A font's Unicode map is damaged")
                 first = int.from_bytes(target)
                 target = [(first + n).to_bytes(max(2, len(target))) for n in range(len(codes))]
             yield from zip(codes, (text.decode("utf-16-be", "replace") for text in target))

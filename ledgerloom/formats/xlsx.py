@@ -1,16 +1,25 @@
 """The cells of an XLSX file as text."""
 
+import marshal
 import re
-from collections.abc import Iterator
+import zlib
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from typing import BinaryIO
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element
 
+from ledgerloom.formats.limits import HELD_BYTES
 from ledgerloom.formats.office_package import Package, local_name
 
-# The format's limit, which bounds the work of reading one sheet.
+# The format's limits, which bound the work of reading one sheet.
 MAX_ROWS = 1_048_576
+MAX_COLUMNS = 16_384
+
+# The memory that a cell takes beside its text, and that of a block of packed shared strings.
+_CELL_BYTES = 100
+_BLOCK_BYTES = 2**13
 
 # The built-in number formats that show dates and times.
 _DATE_FORMAT_IDS = {str(number) for number in (*range(14, 23), *range(45, 48))}
@@ -45,14 +54,14 @@ class Workbook:
             settings.get("date1904") in ("1", "true") for settings in book.iter(f"{ns}workbookPr")
         )
         parts = dict(links.values())
-        strings = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._strings = [self._rich_text(item) for item in strings]
+        strings = package.elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        self._strings = _SharedStrings(map(self._rich_text, strings))
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
 
     def rows(self, sheet: str) -> Iterator[tuple[int, Cells]]:
         """Each stored row's number and its cells by column, both counted from 1."""
         row_no, shared_formulas = 0, {}
-        for row in self._elements(sheet, "row"):
+        for row in self._package.elements(sheet, "row"):
             row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
             if not 1 <= row_no <= MAX_ROWS:
                 raise ValueError(f"Row number {row_no} is outside the sheet")
@@ -69,12 +78,48 @@ class Workbook:
                     cells[column] = None
             yield row_no, cells
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        tag = self._ns + name
-        for _, element in iterparse(self._package.open(part)):
-            if element.tag == tag:
-                yield element
-                element.clear()
+    def sheet_texts(self, empty_cell: str) -> Iterator[tuple[int, str]]:
+        """Each sheet's rectangle from A1 to its last row and column with a value, as text.
+
+        Cells are joined by tabs and lines by LF. The text comes in fragments, each with the number
+        of sheets begun so far. Gaps are spelled as they are passed, and never held as cells.
+        """
+        line_end, gap = "", "\t" + empty_cell
+        for number, sheet in enumerate(self.sheets, start=1):
+            yield number, ""
+            (width, rows), last_row = self._filled_rows(sheet), 0
+            blank_line = empty_cell + gap * (width - 1)
+            for row_no, cells in rows:
+                for _ in range(last_row + 1, row_no):
+                    yield number, line_end + blank_line
+                    line_end = "\n"
+                yield number, line_end + cells.pop(1, empty_cell)
+                line_end, last_row, last_column = "\n", row_no, 1
+                for column in sorted(cells):
+                    yield number, gap * (column - last_column - 1) + "\t" + cells[column]
+                    last_column = column
+                yield number, gap * (width - last_column)
+
+    def _filled_rows(self, sheet: str) -> tuple[int, Iterable[tuple[int, Cells]]]:
+        """A sheet's width, and its values by rising row. A large sheet is read again for those."""
+
+        def read() -> Iterator[tuple[int, Cells]]:
+            for row_no, cells in self.rows(sheet):
+                if values := {at: text for at, text in cells.items() if text is not None}:
+                    yield row_no, values
+
+        held, held_bytes, width, last_row, is_in_order = {}, 0, 0, 0, True
+        for row_no, values in read():
+            is_in_order &= row_no > last_row
+            width, last_row = max(width, *values), row_no
+            if held_bytes <= HELD_BYTES:
+                held[row_no] = values
+                held_bytes += _CELL_BYTES * (len(values) + 2) + sum(map(len, values.values()))
+        if width > MAX_COLUMNS:
+            raise ValueError(f"Column number {width} is outside the sheet")
+        if held_bytes <= HELD_BYTES:
+            return width, sorted(held.items())
+        return width, read() if is_in_order else sorted(dict(read()).items())
 
     def _rich_text(self, item: Element) -> str:
         pieces = [item, *item.findall(f"{self._ns}r")]
@@ -105,6 +150,32 @@ class Workbook:
         return stored
 
 
+class _SharedStrings:
+    """The texts that cells refer to by number. Beyond `HELD_BYTES` they are kept compressed."""
+
+    def __init__(self, texts: Iterator[str]):
+        self._plain, self._blocks = _leading(texts, HELD_BYTES), []
+        self._firsts, self._open_block = [len(self._plain)], (None, [])
+        while block := _leading(texts, _BLOCK_BYTES):
+            self._blocks.append(zlib.compress(marshal.dumps(block), 1))
+            self._firsts.append(self._firsts[-1] + len(block))
+
+    def __getitem__(self, number: int) -> str:
+        if number < len(self._plain):
+            return self._plain[number]
+        if (block := bisect_right(self._firsts, number) - 1) != self._open_block[0]:
+            self._open_block = block, marshal.loads(zlib.decompress(self._blocks[block]))
+        return self._open_block[1][number - self._firsts[block]]
+
+
+def _leading(texts: Iterator[str], room: int) -> list[str]:
+    taken = []
+    while room > 0 and (text := next(texts, None)) is not None:
+        taken.append(text)
+        room -= len(text) + _CELL_BYTES
+    return taken
+
+
 def _number_text(stored: str) -> str:
     if stored.lstrip("-").isdigit():
         return str(int(stored))

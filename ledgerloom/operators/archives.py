@@ -1,8 +1,11 @@
-"""Archives as tables of their member files. Every archive type is read as ZIP."""
+"""Archives as tables of their member files. Every archive type is read as ZIP.
+
+A member's row says where its packed bytes lie, and the task that decodes it reads just those. So
+the members of one archive spread over many tasks, and no unpacked byte is stored or shuffled.
+"""
 
 import hashlib
-import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 from typing import BinaryIO
@@ -10,11 +13,21 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.formats.limits import LARGEST_VALUE, TOO_LARGE
+from ledgerloom.formats.limits import HELD_BYTES, read_range
+from ledgerloom.formats.zip_entries import Entry, cut_out, directory, member_chunks
 from ledgerloom.functions.paths import ARCHIVE_TYPES, DOCUMENT_TYPES, file_type
 from ledgerloom.operators.columns import union_all
-from ledgerloom.operators.decoding import bare_files, decode_files
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators.decoding import CONTENT_COLUMNS, bare_files, decode_files, status_of
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.operators.ordering import keep_first
+from ledgerloom.operators.sizing import OPEN_COST_BYTES, tasks_for
+from ledgerloom.sources.scratch import materialize, materialize_and_measure
+
+# Neighbouring members stay together in shares of about this much work.
+SHARE_BYTES = 8 * 2**20
+
+_CONTENT = ", ".join(f"{name} {kind}" for name, kind in CONTENT_COLUMNS.items())
+_MEMBER = "name string, size_bytes bigint, sha256 string, entry_no bigint, share bigint"
 
 
 def is_archive() -> Column:
@@ -23,48 +36,106 @@ def is_archive() -> Column:
 
 
 def unpack(archives: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-    """One row per member of each archive, at the path 'archive/member'.
+    """A table of files with one row per member of each archive, at the path 'archive/member'.
 
     Every member has its `size_bytes` and `sha256`, whatever its size. Those of the file `types`,
-    or all, have their bytes in `body` too. Members inherit the archive's other columns and its
+    or all, can be decoded like any file. Members inherit the archive's other columns and its
     path as `archive_path`. Of a name that comes twice the last member wins. An archive that
     cannot be read in full gives one row at its own path, with the reason in `error`.
+
+    An archive that is given as a `body` is in one task already. Its members stay there, each with
+    its own packed bytes.
     """
+    endings = ("",) if types is None else tuple(f".{kind}" for kind in types)
     members = decode_files(
         archives.drop("archive_path", "error").withColumnRenamed("path", "archive_path"),
-        partial(_members, endings=("",) if types is None else tuple(f".{kind}" for kind in types)),
-        "name string, size_bytes bigint, sha256 string, body binary",
+        partial(_members, endings=endings),
+        f"{_MEMBER}, {_CONTENT}",
+        arguments=list(CONTENT_COLUMNS),
     )
-    is_wanted = F.lit(True) if types is None else file_type(F.col("name")).isin(*types)
-    refusal = F.when(is_wanted & F.col("body").isNull(), TOO_LARGE)
-    return members.withColumns(
-        {"path": F.concat_ws("/", "archive_path", "name"), "error": F.coalesce("error", refusal)}
-    ).drop("name")
-
-
-def _members(file: BinaryIO, endings: tuple[str, ...]) -> Iterator[tuple]:
-    starts_with_member = file.read(4) == b"PK\3\4"
-    archive = zipfile.ZipFile(file)
-    entries, latest = archive.infolist(), {}
-    # In a cut-off archive, the directory of an archive stored inside can pass for its own.
-    if entries and starts_with_member and all(entry.header_offset for entry in entries):
-        raise zipfile.BadZipFile("The archive is cut off")
-    # Checksums come first, so that members can then be given out one at a time.
-    for entry in entries:
-        with archive.open(entry) as member:
-            latest[entry.filename] = entry, hashlib.file_digest(member, "sha256").hexdigest()
-
-    def body(entry: zipfile.ZipInfo) -> bytes | None:
-        is_wanted = entry.filename.lower().endswith(endings)
-        return archive.read(entry) if is_wanted and entry.file_size <= LARGEST_VALUE else None
-
+    members = _shared_out(members) if "location" in archives.columns else members.drop("location")
     return (
-        (name, entry.file_size, checksum, body(entry))
-        for name, (entry, checksum) in latest.items()
-        if not entry.is_dir()
+        members.where(F.col("name").isNull() | ~F.col("name").endswith("/"))
+        .withColumn("path", F.concat_ws("/", "archive_path", "name"))
+        .drop("name", "entry_no", "share")
     )
 
 
+def _members(
+    file: BinaryIO,
+    body: bytes | None,
+    location: dict | None,
+    zip_entries: list[dict] | None,
+    endings: tuple[str, ...],
+) -> Iterator[tuple]:
+    """A stored archive of several shares is only listed. Any other is checked here and now."""
+    is_stored = body is None and not zip_entries
+    if is_stored and any(share for share, _, _ in _in_shares(file)):
+        for entry_no, (share, name, entry) in enumerate(_in_shares(file)):
+            yield name, entry.size_bytes, None, entry_no, share, None, location, [entry._asdict()]
+        return
+    entries = list(directory(file))
+    latest = {name: (entry, _sha256(member_chunks(file, entry))) for name, entry in entries}
+    for name, (entry, checksum) in latest.items():
+        # Inside another archive, a range can be reached only by unpacking all that precedes it.
+        if is_stored or (zip_entries and entry.packed_bytes > HELD_BYTES):
+            content = body, location, [*(zip_entries or ()), entry._asdict()]
+        elif name.lower().endswith(endings):
+            packed, own_entry = cut_out(file, entry)
+            content = packed, None, [own_entry._asdict()]
+        else:
+            content = None, None, None
+        yield name, entry.size_bytes, checksum, None, 0, *content
+
+
+def _in_shares(file: BinaryIO) -> Iterator[tuple[int, str, Entry]]:
+    work_bytes = 0
+    for name, entry in directory(file):
+        yield work_bytes // SHARE_BYTES, name, entry
+        work_bytes += entry.size_bytes + OPEN_COST_BYTES
+
+
+def _sha256(chunks: Iterable[bytes]) -> str:
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
+def _shared_out(members: DataFrame) -> DataFrame:
+    """Store the offsets, check the members that were only listed, and deal all out to tasks."""
+    is_listed, is_carried = F.col("entry_no").isNotNull(), F.col("location").isNull()
+    work = F.sum(F.col("size_bytes").cast("double") + OPEN_COST_BYTES)
+    members, sizes = materialize_and_measure(members, work, F.count("*"), F.count_if(is_listed))
+    work_bytes, n_members, n_listed = sizes
+    tasks = tasks_for(members.sparkSession, work_bytes, n_members)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        shares = rows.repartition(tasks, "location", "share")
+        return shares.sortWithinPartitions("location", "zip_entries")
+
+    if n_listed:
+        checked = _checked(dealt(members.where(is_listed)))
+        members = members.where(~is_listed).unionByName(checked, allowMissingColumns=True)
+    return dealt(members.where(~is_carried)).union(members.where(is_carried))
+
+
+def _checked(listed: DataFrame) -> DataFrame:
+    """Members with their checksums. One that is damaged leaves only an error of its archive."""
+    summed = decode_files(
+        listed.drop("sha256", "error").withColumn("content", F.struct(*CONTENT_COLUMNS)),
+        lambda member: [(_sha256(read_range(member)),)],
+        "sha256 string",
+    )
+    archive = F.struct("archive_path", "content.location").alias("archive")
+    summed = materialize(summed.select("*", "content.*", archive).drop("content"))
+    faults = keep_first(summed.where(F.col("error").isNotNull()), ["archive"], ["entry_no"])
+    faults = materialize(faults.drop("name", "size_bytes", *CONTENT_COLUMNS))
+    sound = lookup_join(summed, faults.select("archive"), "archive", salt_by="name", how="anti")
+    latest = keep_first(sound, ["archive", "name"], [F.desc("entry_no")])
+    return latest.unionByName(faults, allowMissingColumns=True).drop("archive")
+
+
 def describe_members(archives: DataFrame) -> DataFrame:
     """The type, size, checksum and status of each member, without moving any member's bytes."""
     return unpack(archives, types=()).select(
@@ -73,14 +144,29 @@ def describe_members(archives: DataFrame) -> DataFrame:
         file_type(F.col("path")).alias("file_type"),
         "size_bytes",
         "sha256",
-        F.when(F.col("error").isNull(), "ok").otherwise("error").alias("status"),
+        status_of(F.col("error")).alias("status"),
+    )
+
+
+def member_ranges(archives: DataFrame) -> DataFrame:
+    """Where each member lies in its stored archive, so that other tools can fetch it alone.
+
+    `offset` is that of the member's header, and `method` the format's number for its compression.
+    An unreadable archive has one row with the status 'error'.
+    """
+    return unpack(archives, types=()).select(
+        "path",
+        "archive_path",
+        F.inline_outer("zip_entries"),
+        "sha256",
+        status_of(F.col("error")).alias("status"),
     )
 
 
 def unpack_nested(archives: DataFrame) -> DataFrame:
-    """Open archives inside archives until none is left: `(path, depth, body, error)`.
+    """Open archives inside archives until none is left: a table of files with `depth` and `error`.
 
-    Gives the members that are not archives, with the bytes of those that are documents, and the
+    Gives the members that are not archives, of which the documents can be decoded, and the
     unreadable archives of every level. Each level is one Spark job over a stored table, so inner
     archives spread over the cluster. An archive equal to one around it is unreadable, which ends
     an archive that holds itself.
@@ -96,14 +182,13 @@ def unpack_nested(archives: DataFrame) -> DataFrame:
         members = unpack(pending, DOCUMENT_TYPES + ARCHIVE_TYPES)
         level = materialize(
             members.select(
-                "path",
+                *bare_files(members).columns,
                 F.when(F.col("sha256").isNull(), depth - 1).otherwise(depth).alias("depth"),
-                "body",
                 error.alias("error"),
                 F.array_append("around", F.col("sha256")).alias("around"),
-            ).hint("rebalance", "path")
+            )
         )
         levels.append(level.where(failed | ~is_archive()).drop("around"))
-        pending = level.where(~failed & is_archive()).select("path", "body", "around")
+        pending = level.where(~failed & is_archive()).drop("depth")
         if pending.isEmpty():
             return union_all(levels)

@@ -1,27 +1,37 @@
 """The one place where file bytes meet Python: a file goes in, rows or an error come out."""
 
 import io
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerloom.formats.limits import LARGEST_VALUE, TOO_LARGE, TooLarge
+from ledgerloom.formats.limits import HELD_BYTES, TOO_LARGE, TooLarge
+from ledgerloom.formats.zip_entries import Entry, open_member
+from ledgerloom.operators.sizing import largest_value
 from ledgerloom.sources.stored_files import StorageFault, open_stored, storage_of, storage_settings
 
-# A table of files has each one's bytes, or the place to read them from, in one of these columns.
-CONTENT_COLUMNS = ("body", "location")
+# A table of files has each one's bytes, or the place to read them from. For an archive's member
+# these are the archive's, and `zip_entries` leads from there to the member.
+CONTENT_COLUMNS = {
+    "body": "binary",
+    "location": "struct<root string, path binary>",
+    "zip_entries": f"array<struct<{', '.join(f'{name} bigint' for name in Entry._fields)}>>",
+}
 
 # Rows return to the JVM in batches of about this size, however much a file unpacks to.
 _BATCH_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 256
+# An error message may quote any amount of a file.
+_LONGEST_REASON = 1000
 
 
 @dataclass(frozen=True)
@@ -49,29 +59,45 @@ def decode_files(
 ) -> DataFrame:
     """Replace each file's content by the rows that `decode(stream, *arguments)` gives.
 
-    The rows have the DDL `columns`, the file's other columns and a null `error`. If the call
-    raises, the file gives one row with the reason in `error`. A decoder therefore checks the
-    whole file before it returns; what it returns may be lazy. A row that Spark could not hold
-    is replaced by one with the error `TOO_LARGE`.
+    The rows have the DDL `columns`, the file's other columns and a null `error`. A decoder may be
+    lazy and fail at any point: the file then gives just one row, with the reason in `error`. To
+    that end its rows are held back until the last has come, and a file with too many for that is
+    read twice. A row over the session's `largest_value` becomes one with the error `TOO_LARGE`.
     """
     added = StructType.fromDDL(f"{columns}, error string")
     inherited = files.drop(*CONTENT_COLUMNS).schema
-    inputs = [*(name for name in CONTENT_COLUMNS if name in files.columns), *arguments]
+    inputs = [name for name in files.columns if name in (*CONTENT_COLUMNS, *arguments)]
     schema, added_types = StructType([*inherited, *added]), to_arrow_schema(added).types
     nulls, settings = (None,) * (len(added) - 1), storage_settings(files.sparkSession)
-
-    def rows_of(file: dict, storages: Callable) -> Iterator[tuple]:
-        with ExitStack() as closing:
-            try:
-                stream = closing.enter_context(_open(file, storages))
-                rows = ((*row, None) for row in decode(stream, *map(file.get, arguments)))
-            except StorageFault:
-                raise
-            except TooLarge:
-                rows = [(*nulls, TOO_LARGE)]
-            except Exception as error:
-                rows = [(*nulls, f"{type(error).__name__}: {error}")]
-            yield from rows
+    largest_row = largest_value(files.sparkSession)
+
+    def sized_rows(file: dict, opener: _Opener) -> Iterator[tuple[tuple, int]]:
+        with opener.open(file) as stream:
+            for row in decode(stream, *map(file.get, arguments)):
+                fits = (size := _size_of(row) + _ROW_OVERHEAD_BYTES) <= largest_row
+                yield ((*row, None), size) if fits else failure(TOO_LARGE)
+
+    def failure(reason: str) -> tuple[tuple, int]:
+        return (*nulls, reason.encode(errors="replace").decode()), _ROW_OVERHEAD_BYTES
+
+    def all_or_nothing(file: dict, opener: _Opener) -> Iterable[tuple[tuple, int]]:
+        held, held_bytes, rows = [], 0, sized_rows(file, opener)
+        try:
+            for row in rows:
+                if held_bytes > HELD_BYTES:
+                    held.clear()
+                    deque(rows, maxlen=0)
+                    # Should this fail, the file has changed meanwhile, and the task is repeated.
+                    return sized_rows(file, opener)
+                held.append(row)
+                held_bytes += row[1]
+        except StorageFault:
+            raise
+        except TooLarge:
+            return [failure(TOO_LARGE)]
+        except Exception as error:
+            return [failure(f"{type(error).__name__}: {error}"[:_LONGEST_REASON])]
+        return held
 
     def to_batch(source: pa.RecordBatch, owners: list[int], rows: list[tuple]) -> pa.RecordBatch:
         kept = source.select(inherited.names).take(owners).columns
@@ -79,21 +105,20 @@ def decode_files(
         return pa.RecordBatch.from_arrays(kept + decoded, schema.names)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storages = cache(partial(storage_of, settings=settings))
-        for batch in batches:
-            owners, rows, size = [], [], 0
-            for owner, cells in enumerate(zip(*batch.select(inputs).columns)):
-                file = {name: cell.as_py() for name, cell in zip(inputs, cells)}
-                for row in rows_of(file, storages):
-                    row_bytes = _size_of(row)
-                    if rows and size + row_bytes > _BATCH_BYTES:
-                        yield to_batch(batch, owners, rows)
-                        owners, rows, size = [], [], 0
-                    owners.append(owner)
-                    rows.append(row if row_bytes <= LARGEST_VALUE else (*nulls, TOO_LARGE))
-                    size += row_bytes + _ROW_OVERHEAD_BYTES
-            if rows:
-                yield to_batch(batch, owners, rows)
+        with closing(_Opener(settings)) as opener:
+            for batch in batches:
+                owners, rows, size = [], [], 0
+                for owner, cells in enumerate(zip(*batch.select(inputs).columns)):
+                    file = {name: cell.as_py() for name, cell in zip(inputs, cells)}
+                    for row, row_bytes in all_or_nothing(file, opener):
+                        if rows and size + row_bytes > _BATCH_BYTES:
+                            yield to_batch(batch, owners, rows)
+                            owners, rows, size = [], [], 0
+                        owners.append(owner)
+                        rows.append(row)
+                        size += row_bytes
+                if rows:
+                    yield to_batch(batch, owners, rows)
 
     return files.mapInArrow(decode_batches, schema)
 
@@ -108,13 +133,46 @@ def bare_files(files: DataFrame) -> DataFrame:
     return files.select("path", *(name for name in CONTENT_COLUMNS if name in files.columns))
 
 
-def _open(file: dict, storages: Callable) -> BinaryIO:
-    if file.get("body") is not None:
-        return io.BytesIO(file["body"])
-    if file.get("location") is None:
-        raise FileNotFoundError("The file has no content")
-    storage, prefix = storages(file["location"]["root"])
-    return open_stored(storage, prefix + file["location"]["path"])
+def status_of(error: Column) -> Column:
+    """'ok', 'too_large' for what could not be held, or 'error' for what could not be read."""
+    return F.when(error.isNull(), "ok").when(error == TOO_LARGE, "too_large").otherwise("error")
+
+
+class _Opener:
+    """Opens the files of one task. An archive stays open while its members follow each other."""
+
+    def __init__(self, settings: dict[str, str]):
+        self._storages = cache(partial(storage_of, settings=settings))
+        self._location, self._archive, self._held = None, None, ExitStack()
+
+    def open(self, file: dict) -> BinaryIO:
+        """A file's own bytes as a seekable stream."""
+        body, location, zip_entries = map(file.get, CONTENT_COLUMNS)
+        if body is not None:
+            stream = io.BytesIO(body)
+        elif location is None:
+            raise FileNotFoundError("The file has no content")
+        else:
+            stream = self._open_archive(location) if zip_entries else self._open_stored(location)
+        for entry in zip_entries or ():
+            stream = open_member(stream, Entry(**entry))
+        return stream
+
+    def close(self) -> None:
+        """Let go of the latest archive."""
+        self._held.close()
+        self._location = None
+
+    def _open_archive(self, location: dict) -> BinaryIO:
+        if location != self._location:
+            self.close()
+            self._archive = self._held.enter_context(self._open_stored(location))
+            self._location = location
+        return self._archive
+
+    def _open_stored(self, location: dict) -> BinaryIO:
+        storage, prefix = self._storages(location["root"])
+        return open_stored(storage, prefix.encode() + location["path"])
 
 
 def _size_of(cells: Iterable) -> int:

@@ -1,19 +1,26 @@
-"""Text from tables of files. A damaged file gives a row, never a failure."""
+"""Text from tables of files. A damaged file gives a row, never a failure.
 
-import io
+Every decoder streams, and its text leaves the task as `text_pieces`. The operators that give each
+text as one value join those pieces again as their last step.
+"""
+
+from collections.abc import Iterator
 from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.formats import docx, pdf
-from ledgerloom.formats.limits import LARGEST_VALUE, TOO_LARGE, TooLarge
+from ledgerloom.formats.limits import TOO_LARGE, TooLarge
+from ledgerloom.formats.text_streams import in_pieces, on_one_line, utf8_text
 from ledgerloom.formats.xlsx import Workbook
 from ledgerloom.functions import paths
-from ledgerloom.functions.text import collapse_whitespace, decode_utf8
+from ledgerloom.functions.text import decode_utf8
 from ledgerloom.operators.archives import is_archive, unpack
-from ledgerloom.operators.decoding import CONTENT_COLUMNS, bare_files, decode_files
+from ledgerloom.operators.decoding import CONTENT_COLUMNS, bare_files, decode_files, status_of
+from ledgerloom.operators.sizing import largest_value
+from ledgerloom.operators.text_pieces import PIECE_BYTES, PIECE_COLUMNS, whole_texts
 
 # The content stored for a file without text, and the word that stands for an empty sheet cell.
 ERROR_CONTENT = "Error reading file:"
@@ -26,53 +33,66 @@ def with_file_type(files: DataFrame) -> DataFrame:
     return files.withColumn("file_type", paths.file_type(F.col("path")))
 
 
-def _status(failed: Column) -> Column:
-    return F.when(failed, "error").otherwise("ok").alias("status")
-
-
 def plain_texts(files: DataFrame) -> DataFrame:
     """The `body` of txt and csv files decoded as strict UTF-8, with every line end as LF."""
     text = F.regexp_replace(decode_utf8(F.col("body")), "\r\n?", "\n")
+    status = F.when(F.col("text").isNull(), "error").otherwise("ok")
     return (
         with_file_type(files)
         .where(F.col("file_type").isin(*paths.PLAIN_TYPES))
         .withColumn("text", text)
-        .select("path", "file_type", _status(F.col("text").isNull()), "text")
+        .select("path", "file_type", status.alias("status"), "text")
     )
 
 
-def office_texts(files: DataFrame, file_type: str, empty_cell: str = EMPTY_CELL) -> DataFrame:
-    """The `text` of the docx, xlsx or pdf files, with `n_parts` paragraphs, sheets or pages."""
+def office_pieces(
+    files: DataFrame,
+    file_type: str,
+    empty_cell: str = EMPTY_CELL,
+    largest_text: int | None = None,
+) -> DataFrame:
+    """The text of the docx, xlsx or pdf files in pieces, with its own lines; a PDF's on one line.
+
+    A text's last piece has the number of its paragraphs, sheets or pages in `n_parts`. A file
+    without text has one row with a null `content`. See `extract_pieces` for the rest.
+    """
     chosen = with_file_type(bare_files(files)).where(F.col("file_type") == file_type)
-    decoded = _decode_texts(chosen, empty_cell)
-    return decoded.select("path", _status(F.col("error").isNotNull()), "n_parts", "text")
+    pieces = _decode_pieces(chosen, empty_cell, largest_text, one_line=file_type == "pdf")
+    status = status_of(F.col("error")).alias("status")
+    return pieces.select("path", status, "n_parts", "content", *PIECE_COLUMNS)
 
 
-def extract(files: DataFrame, empty_cell: str = EMPTY_CELL) -> DataFrame:
-    """Replace each file by its `file_type`, `status`, one-line `content` and an error's `detail`.
+def office_texts(files: DataFrame, file_type: str, empty_cell: str = EMPTY_CELL) -> DataFrame:
+    """The `whole_texts` of `office_pieces`: `(path, status, n_parts, text)`."""
+    pieces = office_pieces(files, file_type, empty_cell, largest_value(files.sparkSession))
+    return whole_texts(pieces).withColumnRenamed("content", "text")
+
 
-    The status is 'ok', 'unsupported', 'error' for a file that is unreadable as its type, or
-    'too_large' for a text that no Spark value can hold. A file whose optional `error` column is
-    set has failed already and keeps that reason.
+def extract_pieces(
+    files: DataFrame, empty_cell: str = EMPTY_CELL, largest_text: int | None = None
+) -> DataFrame:
+    """Replace each file by its `file_type`, `status`, one-line `content` in pieces, and `detail`.
+
+    The status is 'ok', 'unsupported', or 'error' for a file that is unreadable as its type, whose
+    reason is the detail. A text may be of any length, unless you set `largest_text` in bytes to
+    keep a small file from filling your storage. Beyond that, and for a single cell, tag or string
+    far outside its format's limits, the status is 'too_large'. A file whose optional `error`
+    column is set has failed already and keeps that reason.
     """
     is_supported, detail = F.col("file_type").isin(*paths.DOCUMENT_TYPES), F.col("detail")
     earlier_error = F.col("error") if "error" in files.columns else F.lit(None).cast("string")
-    opened = {name: F.when(is_supported, F.col(name)) for name in bare_files(files).columns[1:]}
+    is_opened = is_supported & earlier_error.isNull()
+    opened = {name: F.when(is_opened, F.col(name)) for name in bare_files(files).columns[1:]}
     prepared = with_file_type(files).withColumns({"detail": earlier_error, **opened})
-    status = (
-        F.when(detail == TOO_LARGE, "too_large")
-        .when(detail.isNotNull(), "error")
-        .when(is_supported, "ok")
-        .otherwise("unsupported")
-    )
+    status = F.when(is_supported | detail.isNotNull(), status_of(detail)).otherwise("unsupported")
     content = (
         F.when(detail == TOO_LARGE, TOO_LARGE)
         .when(detail.isNotNull(), ERROR_CONTENT)
-        .when(is_supported, collapse_whitespace(F.col("text")))
+        .when(is_supported, F.col("content"))
         .otherwise(UNSUPPORTED_CONTENT)
     )
     return (
-        _decode_texts(prepared.drop("error"), empty_cell)
+        _decode_pieces(prepared.drop("error"), empty_cell, largest_text, one_line=True)
         .withColumn("detail", F.coalesce(detail, F.when(is_supported, F.col("error"))))
         .select(
             *files.drop(*CONTENT_COLUMNS, "error", "file_type").columns,
@@ -80,57 +100,68 @@ def extract(files: DataFrame, empty_cell: str = EMPTY_CELL) -> DataFrame:
             status.alias("status"),
             content.alias("content"),
             "detail",
+            *PIECE_COLUMNS,
         )
     )
 
 
-def crawl(files: DataFrame, empty_cell: str = EMPTY_CELL) -> DataFrame:
-    """`extract` every loose file and every member of an archive, one level deep.
+def extract(files: DataFrame, empty_cell: str = EMPTY_CELL) -> DataFrame:
+    """The `whole_texts` of `extract_pieces`: one row per file."""
+    return whole_texts(extract_pieces(files, empty_cell, largest_value(files.sparkSession)))
+
 
-    `source_path` is the file or archive that a row came from. Members are spread out before
-    extraction, so that a huge archive does not keep one task busy.
+def with_members(files: DataFrame) -> DataFrame:
+    """Every loose file and every member of an archive, one level deep, ready to be extracted.
+
+    `source_path` is the file or archive that a row came from.
     """
     sourced = files.withColumn("source_path", F.col("path"))
     members = unpack(sourced.where(is_archive()), paths.DOCUMENT_TYPES)
-    members = members.drop("archive_path", "size_bytes", "sha256").hint("rebalance", "path")
-    loose = sourced.where(~is_archive())
-    return extract(loose.unionByName(members, allowMissingColumns=True), empty_cell)
+    members = members.drop("archive_path", "size_bytes", "sha256")
+    return sourced.where(~is_archive()).unionByName(members, allowMissingColumns=True)
+
+
+def crawl(files: DataFrame, empty_cell: str = EMPTY_CELL) -> DataFrame:
+    """`extract` a tree's files `with_members`."""
+    return extract(with_members(files), empty_cell)
+
+
+def _decode_pieces(
+    files: DataFrame, empty_cell: str, largest_text: int | None, one_line: bool
+) -> DataFrame:
+    # Paths can repeat, so a text's pieces are held together by a number as well.
+    return decode_files(
+        files.withColumn("text_no", F.monotonically_increasing_id()),
+        partial(_pieces, empty_cell=empty_cell, largest_text=largest_text, one_line=one_line),
+        "n_parts bigint, content string, piece_no bigint, is_last boolean",
+        ["file_type"],
+    ).fillna({"piece_no": 0, "is_last": True})
+
+
+def _pieces(
+    file: BinaryIO, file_type: str, empty_cell: str, largest_text: int | None, one_line: bool
+) -> Iterator[tuple]:
+    n_parts = text_bytes = 0
 
+    def fragments() -> Iterator[str]:
+        nonlocal n_parts
+        for n_parts, fragment in _fragments(file, file_type, empty_cell):
+            yield fragment
 
-def _decode_texts(files: DataFrame, empty_cell: str) -> DataFrame:
-    decode = partial(_text_of, empty_cell=empty_cell)
-    return decode_files(files, decode, "n_parts bigint, text string", ["file_type"])
+    text = on_one_line(fragments()) if one_line else fragments()
+    for piece_no, (piece, is_last) in enumerate(in_pieces(text, PIECE_BYTES)):
+        text_bytes += len(piece)
+        if largest_text is not None and text_bytes > largest_text:
+            raise TooLarge
+        yield n_parts, piece, piece_no, is_last
 
 
-def _text_of(file: BinaryIO, file_type: str, empty_cell: str) -> list[tuple]:
+def _fragments(file: BinaryIO, file_type: str, empty_cell: str) -> Iterator[tuple[int, str]]:
     match file_type:
         case "docx":
-            paragraphs = docx.paragraphs(file)
-            return [(len(paragraphs), "\n".join(paragraphs))]
+            return docx.paragraph_texts(file)
         case "xlsx":
-            book = Workbook(file, as_written=True)
-            lines = [line for sheet in book.sheets for line in _lines(book, sheet, empty_cell)]
-            return [(len(book.sheets), "\n".join(lines))]
+            return Workbook(file, as_written=True).sheet_texts(empty_cell)
         case "pdf":
-            pages = pdf.page_runs(file.read())
-            words = [word for runs in pages for run in runs for word in run.text.split()]
-            return [(len(pages), " ".join(words))]
-    if (size := file.seek(0, io.SEEK_END)) > LARGEST_VALUE:
-        raise TooLarge
-    file.seek(0)
-    return [(None, file.read(size).decode())]
-
-
-def _lines(book: Workbook, sheet: str, empty_cell: str) -> list[str]:
-    """The rectangle from A1 to the last row and column with a value, as tab-separated lines."""
-    rows = {
-        row_no: values
-        for row_no, cells in book.rows(sheet)
-        if (values := {column: text for column, text in cells.items() if text is not None})
-    }
-    height, width = max(rows, default=0), max(map(max, rows.values()), default=0)
-    n_empty = height * width - sum(map(len, rows.values()))
-    if n_empty * (len(empty_cell) + 1) > LARGEST_VALUE:
-        raise TooLarge
-    grid = (map(rows.get(row_no, {}).get, range(1, width + 1)) for row_no in range(1, height + 1))
-    return ["\t".join([empty_cell if text is None else text for text in row]) for row in grid]
+            return pdf.page_texts(file)
+    return ((1, text) for text in utf8_text(file))

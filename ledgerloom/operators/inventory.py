@@ -18,22 +18,23 @@ def describe_files(listing: DataFrame) -> DataFrame:
     ).withColumn("route", paths.crawl_route(F.col("file_type")))
 
 
-def folder_report(documents: DataFrame) -> DataFrame:
+def folder_report(pieces: DataFrame) -> DataFrame:
     """Crawled files by status for every folder and file type, subfolders and archives included.
 
-    Files are counted in their own folder first; only those counts are passed up the tree.
+    Takes the crawl's `text_pieces`. Files are counted in their own folder first; only those counts
+    are passed up the tree.
     """
-    is_ok = F.col("status") == "ok"
+    status, is_file = F.col("status"), F.col("piece_no") == 0
     counters = {
-        "n_files": F.count("*"),
-        "n_ok": F.count_if(is_ok),
-        "n_error": F.count_if(F.col("status").isin("error", "too_large")),
-        "n_unsupported": F.count_if(F.col("status") == "unsupported"),
-        "n_empty": F.count_if(is_ok & (F.col("content") == "")),
-        "total_chars": F.sum(F.when(is_ok, F.length("content")).otherwise(0)),
+        "n_files": F.count_if(is_file),
+        "n_ok": F.count_if(is_file & (status == "ok")),
+        "n_error": F.count_if(status.isin("error", "too_large")),
+        "n_unsupported": F.count_if(status == "unsupported"),
+        "n_empty": F.count_if((status == "ok") & (F.col("content") == "")),
+        "total_chars": F.sum(F.when(status == "ok", F.length("content")).otherwise(0)),
     }
     return (
-        documents.groupBy(paths.parent_folder(F.col("path")).alias("parent"), "file_type")
+        pieces.groupBy(paths.parent_folder(F.col("path")).alias("parent"), "file_type")
         .agg(*(counter.alias(name) for name, counter in counters.items()))
         .withColumn("folder", F.explode(paths.folder_and_ancestors(F.col("parent"))))
         .groupBy("folder", "file_type")

@@ -1,117 +1,185 @@
-"""PDF text in reading order, worked out from where each run of text stands on its page.
+"""PDF text in reading order, worked out from where text and ruled lines stand on their page.
 
-Tasks only list the runs. Lines, table cells and columns are then found with windows over one
-page at a time, which all share a single shuffle.
+Tasks only list those marks. Sections, columns, table cells and lines are then found with windows
+over one page at a time, which all share a single shuffle. The order of drawing plays no part.
 """
 
+from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.formats import pdf
 from ledgerloom.functions.paths import file_type
 from ledgerloom.functions.text import collapse_whitespace
-from ledgerloom.operators.decoding import bare_files, decode_files
+from ledgerloom.operators.columns import union_all
+from ledgerloom.operators.decoding import CONTENT_COLUMNS, decode_files, status_of
+from ledgerloom.sources.folders import FolderTree
 from ledgerloom.sources.scratch import materialize
 
-# In font sizes: the step down that starts a new line, and the gap that starts a new cell.
+# In font sizes: the blank band that parts sections or columns, the step down that starts a new
+# line, and how far letters reach above their baseline. They reach below it by the rest of 1.
+BLANK_BAND = 2.0
 LINE_STEP = 0.5
-CELL_GAP = 1.5
-# A column needs this many cells that start at its left edge.
-MIN_COLUMN_CELLS = 3
-# Cells side by side are running text, not a table, from this many words on average.
-MIN_PROSE_WORDS = 4
+ASCENT = 0.8
 
-_PAGE = ("path", "page")
+_PAGE = ("file_no", "page")
+_BLOCK = ("section", "column")
+_MARK = "page int, kind string, left double, right double, top double, bottom double, text string"
 
 
 def layout_texts(files: DataFrame) -> DataFrame:
-    """`(path, status, n_pages, text)` for each PDF file.
+    """Each PDF file's own columns with its `status`, `n_pages` and `text`.
 
-    Columns of running text are read one after the other. A table is read by row, with a tab
-    between cells. LF separates lines, and an empty line separates pages.
+    Blank bands cut a page into sections, read downwards, and those into columns, read from left to
+    right. A ruled table gives a line per row, with a tab between its cells, empty ones too. LF
+    joins lines and pages, and a page without text is an empty line.
     """
-    pdfs = bare_files(files).where(file_type(F.col("path")) == "pdf")
-    runs = materialize(
-        decode_files(
-            pdfs, _runs, "page int, x double, y double, x_end double, size double, text string"
-        ).withColumn("text", collapse_whitespace(F.col("text")))
+    pdfs = files.where(file_type(F.col("path")) == "pdf")
+    numbered = pdfs.withColumn("file_no", F.monotonically_increasing_id())
+    marks = materialize(decode_files(numbered, _marks, _MARK))
+    pages = _page_texts(_with_cells(_with_blocks(marks.where(F.col("kind").isNotNull()))))
+    texts = pages.groupBy("file_no").agg(_joined("\n", "page"))
+    text = F.when(F.col("error").isNull(), F.coalesce("text", F.lit("")))
+    return (
+        marks.where(F.col("kind").isNull())
+        .drop("text")
+        .join(texts, "file_no", "left")
+        .select(
+            *files.drop(*CONTENT_COLUMNS).columns,
+            status_of(F.col("error")).alias("status"),
+            F.col("page").cast("bigint").alias("n_pages"),
+            text.alias("text"),
+        )
     )
-    documents = runs.where(F.col("x").isNull()).select(
-        "path",
-        F.when(F.col("error").isNull(), "ok").otherwise("error").alias("status"),
-        F.col("page").cast("bigint").alias("n_pages"),
+
+
+def layout_folders(spark: SparkSession, roots: Mapping[str, str]) -> DataFrame:
+    """The `layout_texts` of folder trees, each with its name in `roots` as the `source`."""
+    return layout_texts(
+        union_all(
+            FolderTree(spark, root).files().select(F.lit(name).alias("source"), "*")
+            for name, root in roots.items()
+        )
     )
-    texts = _assemble(_with_columns(_cells(runs.where(F.col("text") != ""))))
-    text = F.when(F.col("status") == "ok", F.coalesce("text", F.lit("")))
-    return documents.join(texts, "path", "left").withColumn("text", text)
 
 
-def _runs(file: BinaryIO) -> list[tuple]:
-    """Every run with its page number, and one row without a place that counts the pages."""
-    pages = pdf.page_runs(file.read())
-    runs = [(page, *run) for page, on_page in enumerate(pages, start=1) for run in on_page]
-    return [*runs, (len(pages), None, None, None, None, None)]
+def _marks(file: BinaryIO) -> Iterator[tuple]:
+    """The box of every run and rule, a row per page, and one without a kind that counts those."""
+    page = 0
+    for page, marks in enumerate(pdf.page_marks(file), start=1):
+        yield page, "page", None, None, None, None, None
+        for mark in marks:
+            if isinstance(mark, pdf.Rule):
+                is_level = mark.right - mark.left > mark.top - mark.bottom
+                yield page, "level" if is_level else "upright", *mark, None
+            elif mark.text.strip():
+                top = mark.y + ASCENT * mark.size
+                yield page, "text", mark.x, mark.x_end, top, top - mark.size, mark.text
+    yield page, None, None, None, None, None, None
+
+
+def _is(kind: str) -> Column:
+    return F.col("kind") == kind
+
+
+def _height() -> Column:
+    return F.col("top") - F.col("bottom")
+
+
+def _baseline() -> Column:
+    return F.col("top") - ASCENT * _height()
 
 
 def _within(*keys: str) -> WindowSpec:
     return Window.partitionBy(*_PAGE, *keys)
 
 
+def _before(order: WindowSpec) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _numbered(marks: DataFrame, name: str, starts_new: Column, order: WindowSpec) -> DataFrame:
+    """Number the groups of marks that follow each other in this order."""
+    return marks.withColumn(name, starts_new).withColumn(name, F.count_if(name).over(order))
+
+
 def _joined(separator: str, *order_by: str) -> Column:
-    """Aggregate: the group's texts in order."""
+    """Aggregate: the group's texts in order, without the nulls."""
     pieces = F.sort_array(F.collect_list(F.struct(*order_by, "text")))
     return F.array_join(pieces["text"], separator).alias("text")
 
 
-def _cells(runs: DataFrame) -> DataFrame:
-    """Group runs on one baseline into a `line`, and those close together on it into a cell."""
-    downwards, rightwards = _within().orderBy(F.desc("y")), _within("line").orderBy("x", "x_end")
-    new_line = F.lag("y").over(downwards) - F.col("y") > LINE_STEP * F.col("size")
-    new_cell = F.col("x") - F.lag("x_end").over(rightwards) > CELL_GAP * F.col("size")
-    return (
-        runs.withColumn("new_line", new_line)
-        .withColumn("line", F.count_if("new_line").over(downwards))
-        .withColumn("new_cell", new_cell)
-        .withColumn("cell", F.count_if("new_cell").over(rightwards))
-        .groupBy(*_PAGE, "line", "cell")
-        .agg(F.rint(F.min("x")).alias("left"), F.max("x_end").alias("right"), _joined(" ", "x"))
-    )
+def _with_blocks(marks: DataFrame) -> DataFrame:
+    """Number each mark's `section` and `column`. Its rules keep a table in one block."""
+    weight = F.length("text")
+    font_size = F.sum(weight * _height()).over(_within()) / F.sum(weight).over(_within())
+    marks = marks.withColumn("blank", BLANK_BAND * font_size)
+    downwards = _within().orderBy(F.desc("top"))
+    gap_above = F.min("bottom").over(_before(downwards)) - F.col("top")
+    marks = _numbered(marks, "section", gap_above > F.col("blank"), downwards)
+
+    # An upright rule in a gutter must not close it, and one on a table's edge belongs inside.
+    is_wide = ~_is("upright")
+    rightwards = _within("section").orderBy(F.col("left") + F.when(is_wide, 0).otherwise(pdf.HAIR))
+    gap_before = F.col("left") - F.max(F.when(is_wide, F.col("right"))).over(_before(rightwards))
+    return _numbered(marks, "column", is_wide & (gap_before > F.col("blank")), rightwards)
 
 
-def _with_columns(cells: DataFrame) -> DataFrame:
-    """Number the `column` that each cell starts in, and tell if it `spans` several.
+def _with_cells(marks: DataFrame) -> DataFrame:
+    """Number the `band` between level rules, and the `cell` between upright ones, of each text.
 
-    A sweep from left to right visits both edges of every cell. A column starts where more
-    cells start than run across.
+    A band with a rule above, a rule below and two upright ones `is_row` of a table. The upright
+    rules stay, once in every band that they cross, and stand for the cells that have no text.
     """
-    edges = cells.withColumn("step", F.explode(F.array(F.lit(1), F.lit(-1)))).withColumn(
-        "x", F.when(F.col("step") == 1, F.col("left")).otherwise(F.col("right"))
-    )
-    sweep = _within().orderBy("x")
-    starting = F.count_if(F.col("step") == 1).over(_within("x"))
-    crossing = F.sum("step").over(sweep) - starting
-    return (
-        edges.withColumn("starts_column", (starting >= MIN_COLUMN_CELLS) & (starting > crossing))
-        .withColumn("column", F.count_if("starts_column").over(sweep))
-        .groupBy(*_PAGE, "line", "cell", "left", "text")
-        .agg(F.min("column").alias("column"), (F.min("column") < F.max("column")).alias("spans"))
+    ends = F.array(F.col("top") - pdf.HAIR, F.col("bottom") + pdf.HAIR)
+    heights = F.when(_is("upright"), ends).otherwise(F.array(_baseline()))
+    points = _between_rules(marks.withColumn("y", F.explode(heights)), "band", "level", -F.col("y"))
+    is_enclosed = F.col("band").between(1, F.col("last_band") - 1)
+    banded = (
+        points.withColumn("last_band", F.max("band").over(_within(*_BLOCK)))
+        .groupBy(*_PAGE, *_BLOCK, "last_band", "kind", "left", "right", "top", "bottom", "text")
+        .agg(F.explode(F.sequence(F.min("band"), F.max("band"))).alias("band"))
+        .where(~_is("level") & (is_enclosed | ~_is("upright")))
     )
+    cells = _between_rules(banded, "cell", "upright", F.col("left"), "band")
+    n_borders = F.max("cell").over(_within(*_BLOCK, "band"))
+    is_inside = F.col("cell").between(1, n_borders - 1)
+    return cells.withColumns({"is_row": n_borders > 1, "is_inside": is_inside})
+
+
+def _between_rules(marks: DataFrame, name: str, kind: str, place: Column, *keys: str) -> DataFrame:
+    """Count the rules of one kind up to each mark. Rules within a hair of each other are one."""
+    order = _within(*_BLOCK, *keys).orderBy(place)
+    distance = place - F.max(F.when(_is(kind), place)).over(_before(order))
+    return _numbered(marks, name, _is(kind) & F.coalesce(distance > pdf.HAIR, F.lit(True)), order)
+
+
+def _page_texts(marks: DataFrame) -> DataFrame:
+    """Join runs into lines, lines into cells, cells into bands and bands into each page's text."""
+    band, text = (*_BLOCK, "band", "is_row"), F.col("text")
+    downwards = _within(*band, "cell", "kind").orderBy(_baseline().desc())
+    step = F.lag(_baseline()).over(downwards) - _baseline()
+    rightwards = _within(*band, "cell", "kind", "line").orderBy("left", "right")
+    gap = F.col("left") - F.lag("right").over(rightwards)
+    spaced = F.when(gap >= pdf.WORD_GAP * _height(), F.concat(F.lit(" "), text)).otherwise(text)
 
+    def joined(in_row: str, order_by: str) -> Column:
+        return F.when(F.col("is_row"), _joined(in_row, order_by)).otherwise(_joined("\n", order_by))
 
-def _assemble(cells: DataFrame) -> DataFrame:
-    """Join cells into each file's text. Lines that span columns cut a page into bands."""
-    spanning_so_far = F.count_if("spans").over(_within().orderBy("line"))
-    band = 2 * spanning_so_far - F.max("spans").over(_within("line")).cast("int")
-    is_prose = F.avg(F.size(F.split("text", " "))).over(_within("band")) >= MIN_PROSE_WORDS
     return (
-        cells.withColumn("band", band)
-        .withColumn("flow", F.when(is_prose, F.col("column")).otherwise(0))
-        .groupBy(*_PAGE, "band", "flow", "line")
-        .agg(_joined("\t", "left"))
+        _numbered(marks, "line", step > LINE_STEP * _height(), downwards)
+        .withColumn("text", spaced)
+        .groupBy(*_PAGE, *band, "cell", "is_inside", "line")
+        .agg(collapse_whitespace(_joined("", "left", "right")).alias("text"))
+        .groupBy(*_PAGE, *band, "cell", "is_inside")
+        .agg(joined(" ", "line").alias("text"))
+        .withColumn("text", F.when(F.col("is_inside") | (text != ""), text))
+        .groupBy(*_PAGE, *band)
+        .agg(joined("\t", "cell").alias("text"))
+        .withColumn("text", F.when(F.col("is_row") | (text != ""), text))
         .groupBy(*_PAGE)
-        .agg(_joined("\n", "band", "flow", "line"))
-        .groupBy("path")
-        .agg(_joined("\n\n", "page"))
+        .agg(_joined("\n", *band))
+        .withColumn("text", F.when(text.rlike("[^\t\n]"), text).otherwise(""))
     )

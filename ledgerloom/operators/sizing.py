@@ -1,10 +1,17 @@
 """Size checks that choose between the plan for small input and the plan for large input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # The stored data that one task handles comfortably, and the least that is worth another task.
 TASK_BYTES = 128 * 2**20
 _SMALLEST_TASK_BYTES = 64 * 2**10
+# Opening a file costs about as much as reading this many bytes.
+OPEN_COST_BYTES = 16 * 2**10
+
+# What one Arrow batch or Spark row can address, less room for its neighbours.
+_LARGEST_ROW_BYTES = 2**31 - 2**26
+# Spark copies a value into a row buffer of twice its size, and a next step does so again.
+_HEAP_PER_VALUE_BYTE = 4
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -22,6 +29,20 @@ def fits_broadcast(table: DataFrame, row_bytes: int | None = None) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
+def largest_value(spark: SparkSession) -> int:
+    """The bytes of the largest value that an executor can pass on: a quarter of its heap."""
+    context = spark.sparkContext._jsc
+    owner = "driver" if context.isLocal() else "executor"
+    heap_bytes = context.getConf().getSizeAsMb(f"spark.{owner}.memory", "1g") * 2**20
+    return min(heap_bytes // _HEAP_PER_VALUE_BYTE, _LARGEST_ROW_BYTES)
+
+
+def tasks_for(spark: SparkSession, work_bytes: float | None, n_files: int) -> int:
+    """How many tasks should read so many files of this size in all: enough to use every core."""
+    by_size = min(int(work_bytes or 0) // max(TASK_BYTES, _SMALLEST_TASK_BYTES), n_files)
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def cluster_by(table: DataFrame, key: str) -> DataFrame:
     """Partition a table by a unique key, over several cores even if it is small."""
     tasks = _tasks_if_small(table)

@@ -1,37 +1,54 @@
-"""Crawling a folder tree into a stored table, and keeping that table current."""
+"""Crawling a folder tree into a stored table, and keeping that table current.
 
-from pyspark.sql import DataFrame
+The table `document_pieces` holds `text_pieces`, so no step needs memory for a whole text.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.extraction import crawl
+from ledgerloom.operators.extraction import extract_pieces, with_members
 from ledgerloom.operators.joins import stored_matches
 from ledgerloom.operators.ordering import keep_first
 from ledgerloom.operators.sizing import spread
+from ledgerloom.operators.text_pieces import PIECE_COLUMNS, in_reading_order, whole_texts
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.crawl_csv import write_crawl_csv
 from ledgerloom.sources.folders import FolderTree
 from ledgerloom.sources.scratch import materialize
-from ledgerloom.sources.store import Change
+from ledgerloom.sources.store import Change, Snapshot
+
+DOCUMENT_COLUMNS = ("source_path", "path", "file_type", "status", "content", "detail", "change_id")
 
-_DOCUMENT_COLUMNS = ("source_path", "path", "file_type", "status", "content", "detail", "change_id")
 
+def crawl_folder(change: Change, root: str, largest_text: int | None = None) -> DataFrame:
+    """Replace `document_pieces` and the export `crawl_csv` with a crawl of a folder tree.
 
-def crawl_folder(change: Change, root: str) -> DataFrame:
-    """Replace the table `documents` and the export `crawl_csv` with a crawl of a folder tree."""
-    documents = store_crawl(change, FolderTree(change.spark, root).files())
-    write_crawl_csv(documents, change.new_export_folder("crawl_csv"))
-    return documents
+    Returns the stored pieces. See `extract_pieces` for `largest_text`.
+    """
+    pieces = store_crawl(change, FolderTree(change.spark, root).files(), largest_text)
+    write_crawl_csv(pieces, change.new_export_folder("crawl_csv"))
+    return pieces
 
 
-def store_crawl(change: Change, files: DataFrame) -> DataFrame:
-    """Replace the table `documents` with a crawl of a table of files, and return it."""
-    documents = crawl(files).withColumn("change_id", F.lit(None).cast("bigint"))
+def store_crawl(change: Change, files: DataFrame, largest_text: int | None = None) -> DataFrame:
+    """Replace `document_pieces` with a crawl of a table of files, and return it."""
     change.drop("decided_notices")
-    return change.replace("documents", documents.select(*_DOCUMENT_COLUMNS))
+    change.properties["largest_text"] = largest_text
+    unchanged = files.withColumn("change_id", F.lit(None).cast("bigint"))
+    return change.replace("document_pieces", _extracted(change, unchanged))
+
+
+def stored_documents(stored: Snapshot, *columns: Column | str) -> DataFrame:
+    """The `whole_texts` of the stored crawl, with these columns or all `DOCUMENT_COLUMNS`.
+
+    Name the columns here, `path` and `content` among them: each later step copies every text.
+    """
+    pieces = stored.read("document_pieces").select(*(columns or DOCUMENT_COLUMNS), *PIECE_COLUMNS)
+    return whole_texts(in_reading_order(pieces))
 
 
 def apply_notices(change: Change, notices: DataFrame) -> None:
-    """Update `documents` from 'put' and 'delete' notices, extracting only the files put.
+    """Update the stored crawl from 'put' and 'delete' notices, extracting only the files put.
 
     Per path the latest `changed_at` decides, then the greatest `change_id`. Decisions are
     remembered, so notices may come late or again. An archive's old members go with it.
@@ -50,10 +67,17 @@ def apply_notices(change: Change, notices: DataFrame) -> None:
     put_files = news.where(F.col("change_kind") == "put").select(
         "path", F.coalesce("body", F.lit(b"")).alias("body"), "change_id"
     )
-    extracted = crawl(spread(put_files, "path")).select(*_DOCUMENT_COLUMNS)
+    extracted = _extracted(change, spread(put_files, "path"))
     side_by_side(
         change.spark,
-        lambda: change.append("documents", extracted),
-        lambda: change.remove("documents", news.select(F.col("path").alias("source_path"))),
+        lambda: change.append("document_pieces", extracted),
+        lambda: change.remove("document_pieces", news.select(F.col("path").alias("source_path"))),
         lambda: change.upsert("decided_notices", news.select(*stamps.columns), ["path"]),
     )
+
+
+def _extracted(change: Change, files: DataFrame) -> DataFrame:
+    pieces = extract_pieces(with_members(files), largest_text=change.properties.get("largest_text"))
+    # Every job numbers its texts from 0.
+    across_versions = F.xxhash64("text_no", F.lit(change.version))
+    return pieces.withColumn("text_no", across_versions).select(*DOCUMENT_COLUMNS, *PIECE_COLUMNS)

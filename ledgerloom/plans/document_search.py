@@ -13,7 +13,7 @@ from ledgerloom.plans.index import open_index, write_index
 from ledgerloom.session import side_by_side
 from ledgerloom.sources.folders import read_data_files
 from ledgerloom.sources.scratch import materialize, scratch_scope
-from ledgerloom.sources.store import Snapshot, Store
+from ledgerloom.sources.store import Change, Snapshot, Store
 
 
 def _terms(stored: Snapshot, searches: DataFrame) -> DataFrame:
@@ -38,6 +38,30 @@ def search_store_phrases(stored: Snapshot, searches: DataFrame) -> DataFrame:
     return search.match_phrases(terms, open_index(stored, terms)).join(paths, "file_id")
 
 
+def index_crawl(change: Change, analyzer: Analyzer) -> int:
+    """Replace `files` and its index straight from the stored crawl; returns the number of files.
+
+    Unlike a load of the CSV, this never holds a text whole, and many tasks share a long one. The
+    index serves `search_store` and `search_store_ranked`. It has no positions for phrases, and
+    `files` has no content.
+    """
+    pieces = change.read("document_pieces").withColumnRenamed("text_no", "file_id")
+    keyed = pieces.select(F.struct("file_id", "piece_no").alias("piece"), "content")
+    postings = (
+        analyzer.tuned_to(pieces)
+        .occurrences(keyed, "piece", "content")
+        .groupBy("piece.file_id", "lexeme")
+        .agg(F.count("*").alias("occurrences"))
+    )
+    files = pieces.where("is_last").select("file_id", "path", "file_type")
+    side_by_side(
+        change.spark,
+        lambda: write_index(change, postings, sized_for=pieces),
+        lambda: change.replace_all({"files": files, "stop_words": analyzer.stop_words}),
+    )
+    return change.read("files").count()
+
+
 def index_with_compounds(store: Store, files: DataFrame, analyzer: Analyzer) -> None:
     """Make a store the index of these files' words and whole compounds, for `search_compounds`."""
     described = files.select("file_id", "path", "file_type")

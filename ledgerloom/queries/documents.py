@@ -1,8 +1,10 @@
 """Text from the files of a folder tree, held in the table `share_files`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import archives, extraction, inventory, pdf_layout
+from ledgerloom.operators.columns import union_all
 from ledgerloom.sources.tables import read_file_bodies
 
 
@@ -45,12 +47,16 @@ def extract_text_pdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_text_pdf_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every PDF file in reading order, keeping lines, columns and table cells."""
-    return pdf_layout.layout_texts(_share(spark, data_dir))
+    """The text of every PDF file of both trees in reading order, with its table as the `source`."""
+    trees = (
+        read_file_bodies(spark, data_dir, name).select(F.lit(name).alias("source"), "*")
+        for name in ("report_files", "share_files")
+    )
+    return pdf_layout.layout_texts(union_all(trees))
 
 
 def extract_report_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same for the typeset reports of `report_files`, with their columns and tables."""
+    """The same for just the typeset reports of `report_files`, with their columns and tables."""
     return pdf_layout.layout_texts(read_file_bodies(spark, data_dir, "report_files"))
 
 
@@ -61,4 +67,5 @@ def extract_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each folder became searchable text, and where extraction failed."""
-    return inventory.folder_report(extraction.crawl(_share(spark, data_dir)))
+    files = extraction.with_members(_share(spark, data_dir))
+    return inventory.folder_report(extraction.extract_pieces(files))

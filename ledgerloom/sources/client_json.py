@@ -29,8 +29,7 @@ def read_client_files(files: DataFrame, with_extras: bool = False) -> ParsedFile
 
 
 def _records(file: BinaryIO, with_extras: bool) -> Iterator[tuple]:
-    # A first reading checks all of the file before any record is given out.
-    has_client_id = sum("client_id" in record for record in objects(file))
+    has_client_id = any("client_id" in record for record in objects(file))
     keys = ("client_id" if has_client_id else "id", *CLIENT_VALUES)
 
     def row(record_no: int, record: dict) -> tuple:

@@ -1,21 +1,25 @@
 """Exports for other systems, which find the current files in a folder whose name never changes."""
 
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.sources.folders import EXPORT_MARKER, FolderTree, move_files
 from ledgerloom.sources.shared_path import SharedPath
 
-# An empty file by which an earlier export is told from a folder of somebody else's files.
-EXPORT_MARKER = "_EXPORT"
+# Object stores, where renaming a folder means copying each of its files.
+COPYING_SCHEMES = ("s3:", "s3a:", "gs:")
 
 
 @dataclass(frozen=True)
 class Export:
-    """The next `version` of the export at `location`.
+    """One `version` of the export at `location`.
 
-    It is written beside that folder, under `_<name>.versions`, and then takes its place. The
-    earlier export is kept there. Nothing is deleted, and a failed write changes nothing.
+    It is written as a draft beside that folder, under `_<name>.versions`, and sealed. Once the
+    version has been decided on, `finish` puts it in place, and keeps the earlier export beside it.
+    Nothing is deleted, and a draft that is never decided on changes nothing.
     """
 
     spark: SparkSession
@@ -28,13 +32,43 @@ class Export:
         parent, slash, name = self.location.rstrip("/").rpartition("/")
         return f"{parent}{slash}_{name}.versions/{self.version}"
 
-    def publish(self) -> None:
-        """Put the draft in place. Fails if the location holds anything but an earlier export."""
+    def seal(self) -> None:
+        """Mark the draft as complete. Fails if the location holds anything but an export."""
         current = SharedPath(self.spark, self.location)
-        if current.exists():
-            is_export = SharedPath(self.spark, f"{self.location}/{EXPORT_MARKER}").exists()
-            if not (is_export or current.is_empty_folder()):
-                raise FileExistsError(f"{self.location} exists and is not an earlier export")
-            current.move_to(SharedPath(self.spark, f"{self.draft}-replaced"))
-        SharedPath(self.spark, f"{self.draft}/{EXPORT_MARKER}").write_text("")
-        SharedPath(self.spark, self.draft).move_to(current)
+        if current.exists() and not (self._is_export(self.location) or current.is_empty_folder()):
+            raise FileExistsError(f"{self.location} exists and is not an earlier export")
+        self._marker(self.draft).write_text("")
+
+    def finish(self) -> None:
+        """Put the sealed draft in place, unless that is done.
+
+        The markers tell how far an earlier call got, so anybody may repeat it after a crash.
+        """
+        # This is asked first, as the location may hold this very version once the draft is gone.
+        has_earlier = self._is_export(self.location)
+        if not self._is_export(self.draft):
+            return
+        if has_earlier or SharedPath(self.spark, self.location).is_empty_folder():
+            with suppress(FileExistsError, FileNotFoundError):
+                self._move(self.location, f"{self.draft}-replaced")
+        try:
+            self._move(self.draft, self.location)
+        except (FileExistsError, FileNotFoundError):
+            if self._is_export(self.draft):
+                raise
+
+    def _move(self, source: str, target: str) -> None:
+        """Rename a folder, or have the executors copy its files and then move its marker."""
+        if not SharedPath(self.spark, source).uri().startswith(COPYING_SCHEMES):
+            SharedPath(self.spark, source).move_to(SharedPath(self.spark, target))
+            return
+        files = FolderTree(self.spark, source).files().where(F.col("path") != EXPORT_MARKER)
+        if not self._is_export(target):
+            move_files(files, source, target)
+        self._marker(source).move_to(self._marker(target))
+
+    def _marker(self, folder: str) -> SharedPath:
+        return SharedPath(self.spark, f"{folder}/{EXPORT_MARKER}")
+
+    def _is_export(self, folder: str) -> bool:
+        return self._marker(folder).exists()

@@ -2,14 +2,14 @@
 
 Spark's `binaryFile` source cannot serve here: it skips empty files and names that start with
 '.' or '_', holds the whole listing in one process, and refuses files over 2 GB. A file's row
-has only its `location`, from which the task that decodes it reads it as a stream.
+has only its `location`, from which the task that decodes it reads it as a stream. The location
+has the exact bytes of the file's name, and `path` is their `printable` form.
 """
 
-import os
+import posixpath
 from collections import deque
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from itertools import islice
 
 import pyarrow as pa
@@ -18,19 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.columns import union_all
-from ledgerloom.operators.sizing import TASK_BYTES
-from ledgerloom.sources.exports import EXPORT_MARKER
-from ledgerloom.sources.scratch import materialize
+from ledgerloom.operators.sizing import OPEN_COST_BYTES, tasks_for
+from ledgerloom.sources.listing import Child, lister, printable
+from ledgerloom.sources.scratch import materialize_and_measure
 from ledgerloom.sources.shared_path import SharedPath
 from ledgerloom.sources.stored_files import storage_of, storage_settings
 
 # A task lists this many folders, and hands all others that it finds back to be shared out.
 FOLDERS_PER_TASK = 4_000
-# Opening a file costs about as much as reading this many bytes.
-OPEN_COST_BYTES = 16 * 2**10
+# An empty file by which an export is told from a folder of somebody else's files.
+EXPORT_MARKER = "_EXPORT"
 
-_ENTRY = pa.struct({"path": pa.string(), "kind": pa.string(), "size_bytes": pa.int64()})
-_ENTRY_DDL = "path string, kind string, size_bytes bigint"
+_ENTRY = pa.struct(
+    {"path": pa.string(), "exact": pa.binary(), "kind": pa.string(), "size_bytes": pa.int64()}
+)
+_ENTRY_DDL = "path string, exact binary, kind string, size_bytes bigint"
 _BATCH_ROWS = 10_000
 
 
@@ -43,46 +45,51 @@ class FolderTree:
 
     def __init__(self, spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK):
         self._spark, self._uri = spark, SharedPath(spark, root).uri()
-        storage, prefix = storage_of(self._uri, storage_settings(spark))
+        storage, prefix = open_storage(spark, root)
         if storage.get_file_info(prefix).type != fs.FileType.Directory:
             raise NotADirectoryError(f"Not a folder: {root}")
-        self._work_bytes = 0
-        passes = self._list(partial(_walk, storage, prefix, folders_per_task), folders_per_task)
-        self.listing = union_all(passes).select("path", "size_bytes")
+        self._work_bytes = self._n_files = 0
+        open_root = partial(lister, self._uri, storage_settings(spark))
+        walk = partial(_walk, open_root, folders_per_task)
+        self._files = union_all(self._list(walk, folders_per_task))
+        self.listing = self._files.select("path", "size_bytes")
 
     def _list(self, walk: partial, folders_per_task: int) -> Iterator[DataFrame]:
         """List the tree in passes, each spreading the folders left over from the one before."""
         cores, kind = self._spark.sparkContext.defaultParallelism, F.col("kind")
-        pending = self._spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+        pending = self._spark.range(1, numPartitions=1).select(F.lit(b"").alias("exact"))
         while True:
-            entries = materialize(pending.mapInArrow(walk, _ENTRY_DDL))
-            folders, work_bytes, n_denied, denied = entries.agg(
+            entries, (folders, n_files, work_bytes, n_denied, denied) = materialize_and_measure(
+                pending.mapInArrow(walk, _ENTRY_DDL),
                 F.count_if(kind == "folder"),
+                F.count_if(kind == "file"),
                 F.sum(F.col("size_bytes") + OPEN_COST_BYTES),
                 F.count_if(kind == "denied"),
                 F.min(F.when(kind == "denied", F.col("path"))),
-            ).first()
+            )
             if n_denied:
                 raise PermissionError(f"{n_denied} folders may not be listed, such as {denied!r}")
+            self._n_files += n_files
             self._work_bytes += work_bytes or 0
             yield entries.where(kind == "file")
             if not folders:
                 return
             tasks = min(folders, max(cores, 10 * folders // folders_per_task))
-            pending = entries.where(kind == "folder").select("path").repartition(tasks, "path")
+            pending = entries.where(kind == "folder").select("exact").repartition(tasks, "exact")
 
     def files(self) -> DataFrame:
         """`(path, location)`, with `path` relative to the root, spread over enough tasks."""
-        tasks = max(self._spark.sparkContext.defaultParallelism, self._work_bytes // TASK_BYTES)
-        return _located(self.listing.select("path").repartition(tasks, "path"), self._uri)
+        tasks = tasks_for(self._spark, self._work_bytes, self._n_files)
+        return _located(self._files.repartition(tasks, "path"), self._uri)
 
 
 def read_data_files(spark: SparkSession, root: str) -> DataFrame:
     """One file, or those of a folder without the markers and checksums that writers leave there."""
     storage, prefix = open_storage(spark, root)
     if (single := storage.get_file_info(prefix.rstrip("/"))).is_file:
-        path = spark.range(1, numPartitions=1).select(F.lit(single.base_name).alias("path"))
-        return _located(path, SharedPath(spark, root).uri().rpartition("/")[0] + "/")
+        names = {"path": F.lit(single.base_name), "exact": F.lit(single.base_name.encode())}
+        file = spark.range(1, numPartitions=1).withColumns(names)
+        return _located(file, SharedPath(spark, root).uri().rpartition("/")[0] + "/")
     is_bookkeeping = F.col("path").rlike(rf"(?:\A|/)(?:_SUCCESS|{EXPORT_MARKER}|\.[^/]*\.crc)\z")
     return FolderTree(spark, root).files().where(~is_bookkeeping)
 
@@ -92,47 +99,58 @@ def open_storage(spark: SparkSession, root: str) -> tuple[fs.FileSystem, str]:
     return storage_of(SharedPath(spark, root).uri(), storage_settings(spark))
 
 
-def _located(paths: DataFrame, root_uri: str) -> DataFrame:
-    return paths.withColumn("location", F.struct(F.lit(root_uri).alias("root"), "path"))
+def move_files(files: DataFrame, source: str, target: str) -> int:
+    """Have the executors move each `path` from one folder to another, and count the files.
+
+    A file that has been moved already is passed over, so a task may be repeated.
+    """
+    storage, old = open_storage(files.sparkSession, source)
+    _, new = open_storage(files.sparkSession, target)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        create_folder = cache(storage.create_dir)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                create_folder(posixpath.dirname(new + path))
+                try:
+                    storage.move(old + path, new + path)
+                except OSError:
+                    stayed, arrived = storage.get_file_info([old + path, new + path])
+                    if stayed.is_file or not arrived.is_file:
+                        raise
+            yield batch
+
+    return files.select("path").mapInArrow(move, "path string").count()
+
+
+def _located(files: DataFrame, root_uri: str) -> DataFrame:
+    location = F.struct(F.lit(root_uri).alias("root"), F.col("exact").alias("path"))
+    return files.select("path", location.alias("location"))
 
 
 def _walk(
-    storage: fs.FileSystem, prefix: str, budget: int, batches: Iterator[pa.RecordBatch]
+    open_root: Callable[[], Callable], budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    queue = deque(path for batch in batches for path in batch["path"].to_pylist())
-    entries = _entries(storage, prefix, queue, budget - len(queue))
+    queue = deque(folder for batch in batches for folder in batch["exact"].to_pylist())
+    entries = _entries(open_root(), queue, budget - len(queue))
     while found := list(islice(entries, _BATCH_ROWS)):
         yield pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY))
 
 
-def _entries(storage: fs.FileSystem, prefix: str, queue: deque, budget: int) -> Iterator[tuple]:
+def _entries(
+    children: Callable[[bytes], Iterator[Child]], queue: deque, budget: int
+) -> Iterator[tuple]:
     """What the queued folders and `budget` more hold, breadth first, and which were denied."""
     while queue:
         folder = queue.popleft()
         try:
-            for path, kind, size in _children(storage, prefix + folder):
-                if kind == "folder" and budget > 0:
+            for name, kind, size in children(folder):
+                if kind == "file":
+                    yield printable(folder + name), folder + name, kind, size
+                elif budget > 0:
                     budget -= 1
-                    queue.append(path.removeprefix(prefix))
+                    queue.append(folder + name + b"/")
                 else:
-                    yield path.removeprefix(prefix), kind, size
+                    yield None, folder + name + b"/", kind, None
         except PermissionError:
-            yield folder, "denied", None
-
-
-def _children(storage: fs.FileSystem, folder: str) -> Iterator[tuple]:
-    """A mounted folder is read entry by entry; Arrow lists one in an object store at once."""
-    if not isinstance(storage, fs.LocalFileSystem):
-        for info in storage.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            yield info.path, "file" if info.is_file else "folder", info.size
-        return
-    with suppress(FileNotFoundError), os.scandir(folder) as listed:
-        for entry in listed:
-            # Only a link to a file is followed, as one to a folder could lead in a circle.
-            if entry.is_symlink() and not os.path.isfile(entry.path):
-                continue
-            with suppress(FileNotFoundError):
-                if entry.is_dir():
-                    yield entry.path, "folder", None
-                elif entry.is_file():
-                    yield entry.path, "file", entry.stat().st_size
+            yield printable(folder.rstrip(b"/")), folder, "denied", None

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from ledgerloom.sources.shared_path import SharedPath
 
@@ -35,6 +35,12 @@ def materialize(table: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(table.schema).parquet(location)
 
 
+def materialize_and_measure(table: DataFrame, *measures: Column) -> tuple[DataFrame, Row]:
+    """`materialize` a table, and aggregate what was stored into the figures that plan the rest."""
+    stored = materialize(table)
+    return stored, stored.agg(*measures).first()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch folders made inside the block when it ends, for jobs that run for ever."""

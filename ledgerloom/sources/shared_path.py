@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +38,11 @@ class SharedPath:
         """The full, percent-encoded URI, with the session's default file system filled in."""
         return self._files.makeQualified(self._path).toUri().toString()
 
+    def absolute(self) -> str:
+        """The location spelled so that it does not depend on the working folder."""
+        path = self._path if self._path.isAbsolute() else self._files.makeQualified(self._path)
+        return path.toString()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
@@ -56,8 +62,17 @@ class SharedPath:
     def move_to(self, target: "SharedPath") -> None:
         """Give this file or folder a name that is still free."""
         self._files.mkdirs(target._path.getParent())
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(f"{target._path.toString()} was written by another job")
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        # Unlike the plain rename, this one never moves a folder into another of the target's name.
+        no_options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
+        try:
+            hadoop.FileUtil.rename(self._files, self._path, target._path, no_options)
+        except Py4JJavaError as error:
+            if target.exists():
+                raise FileExistsError(f"{target.uri()} was written by another job") from error
+            if not self.exists():
+                raise FileNotFoundError(self.uri()) from error
+            raise
 
     def create_temporary(self) -> None:
         """Create this new folder and have it removed when the application ends."""

@@ -5,6 +5,9 @@ the folders of every table. Readers follow the latest manifest, so a failed run
 tables readable and no reader sees half a change. Nothing is overwritten or deleted; folders
 that no manifest in use names can be left to the storage's retention rules. A store has one
 writer at a time. The cost of a change does not grow with the number of changes before it.
+
+The manifest also decides which version of each export counts. The exports are put in place after
+it, by the writer or, if that has crashed, by whoever opens the store next.
 """
 
 import copy
@@ -35,6 +38,7 @@ class StoredTable:
     schema: dict
     partition_by: str | None = None
     sort_by: list[str] = field(default_factory=list)
+    parquet_options: dict[str, str] = field(default_factory=dict)
     layers: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     # Per folder, the layers whose keys hide the rows of all earlier layers.
@@ -72,6 +76,7 @@ class Snapshot:
         self.version: int = manifest.get("version", 0)
         self.properties: dict = manifest.get("properties", {})
         self.exports: dict[str, str | None] = manifest.get("exports", {})
+        self.export_versions: dict[str, str] = manifest.get("export_versions", {})
         self.tables = {
             name: StoredTable(**entry) for name, entry in manifest.get("tables", {}).items()
         }
@@ -90,6 +95,14 @@ class Snapshot:
             raise LookupError(f"No export {name!r} in {self.root}")
         return self.exports[name] or f"{self.root}/{name}"
 
+    def finish_exports(self) -> None:
+        """Put those exports of this published version in place that are not yet there."""
+        for name in self.export_versions:
+            self._export(name).finish()
+
+    def _export(self, name: str) -> Export:
+        return Export(self.spark, self.export_folder(name), self.export_versions[name])
+
     def _visible_rows(self, name: str, table: StoredTable) -> DataFrame:
         rows = self._read_layers(name, table, table.layers)
         if table.key_layers:
@@ -120,27 +133,24 @@ class Change(Snapshot):
         self.before = before
         self.version += 1
         self._layer = f"v{self.version:010d}-{uuid.uuid4().hex[:12]}"
-        self._new_exports: list[Export] = []
 
     def start_layer(self) -> None:
         """Let further writes go on top of those so far, as if they were the next change."""
         self._layer += "x"
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-    ) -> None:
-        """Add rows to a table. The first write creates it and fixes its columns and layout."""
-        new_table = StoredTable(rows.schema.jsonValue(), partition_by, list(sort_by))
+    def append(self, name: str, rows: DataFrame, **layout) -> None:
+        """Add rows to a table. The first write creates it and fixes its columns and layout.
+
+        The layout may give `partition_by`, `sort_by` and `parquet_options`.
+        """
+        new_table = StoredTable(rows.schema.jsonValue(), **layout)
         table = self.tables.setdefault(name, new_table)
         rows = rows.select(*(quoted(column["name"]) for column in table.schema["fields"]))
         folders = [table.partition_by] if table.partition_by else []
         if table.sort_by:
             rows = rows.sortWithinPartitions(*folders, *table.sort_by)
-        rows.write.partitionBy(folders).parquet(f"{self.root}/{name}/_layer={self._layer}")
+        writer = rows.write.options(**table.parquet_options).partitionBy(folders)
+        writer.parquet(f"{self.root}/{name}/_layer={self._layer}")
         table.layers.append(self._layer)
 
     def replace(self, name: str, rows: DataFrame, **layout) -> DataFrame:
@@ -192,19 +202,20 @@ class Change(Snapshot):
         When the change is published, it replaces the export at `location`, which by default is
         the store's subfolder of that name.
         """
-        self.exports[name] = location
-        self._new_exports.append(Export(self.spark, self.export_folder(name), self._layer))
-        return self._new_exports[-1].draft
+        self.exports[name] = location and SharedPath(self.spark, location).absolute()
+        self.export_versions[name] = self._layer
+        return self._export(name).draft
 
     def publish(self) -> None:
-        """Put the exports in place, and then make this version the current one."""
-        for export in self._new_exports:
-            export.publish()
+        """Make this version the current one, unless another writer was quicker."""
+        for name, _ in self.export_versions.items() - self.before.export_versions.items():
+            self._export(name).seal()
         draft = SharedPath(self.spark, f"{self.root}/_drafts/{self._layer}.json")
         draft.write_text(json.dumps(_manifest_of(self), ensure_ascii=False, indent=1))
         # A folder for each group of three digits keeps every listing short.
         number = f"{self.version:011,d}".replace(",", "/")
         draft.move_to(SharedPath(self.spark, f"{self.root}/_manifests/v{number}.json"))
+        self.finish_exports()
 
     def _hide_keys(self, name: str, folder: str, keys: Sequence[str]) -> None:
         table = self.tables[name]
@@ -222,10 +233,12 @@ class Store:
         self.root = root.rstrip("/")
 
     def snapshot(self) -> Snapshot:
-        """The current version. Tables read from one snapshot are consistent with each other."""
+        """The current version. Its tables agree with each other and with the exports."""
         latest = self._latest_manifest(f"{self.root}/_manifests")
         text = SharedPath(self.spark, latest).read_text() if latest else "{}"
-        return Snapshot(self.spark, self.root, json.loads(text))
+        current = Snapshot(self.spark, self.root, json.loads(text))
+        current.finish_exports()
+        return current
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now."""
@@ -261,5 +274,6 @@ def _manifest_of(snapshot: Snapshot) -> dict:
         "version": snapshot.version,
         "properties": snapshot.properties,
         "exports": snapshot.exports,
+        "export_versions": snapshot.export_versions,
         "tables": {name: asdict(table) for name, table in snapshot.tables.items()},
     }

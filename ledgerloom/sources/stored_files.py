@@ -5,7 +5,7 @@ import re
 from typing import BinaryIO
 from urllib.parse import unquote, urlsplit
 
-from pyarrow import NativeFile, fs
+from pyarrow import NativeFile, OSFile, fs
 from pyspark.sql import SparkSession
 
 _READ_AHEAD_BYTES = 2**18
@@ -48,29 +48,36 @@ def storage_of(uri: str, settings: dict[str, str]) -> tuple[fs.FileSystem, str]:
     return storage, path.rstrip("/") + "/"
 
 
-def open_stored(storage: fs.FileSystem, path: str) -> BinaryIO:
+def open_stored(storage: fs.FileSystem, path: bytes) -> BinaryIO:
     """A file as a seekable stream. Only its being gone or forbidden is an `OSError`."""
     try:
-        return io.BufferedReader(_StoredFile(storage.open_input_file(path)), _READ_AHEAD_BYTES)
+        # Only the name of a mounted file can be other than UTF-8.
+        is_mounted = isinstance(storage, fs.LocalFileSystem)
+        file = OSFile(path) if is_mounted else storage.open_input_file(path.decode())
+        return io.BufferedReader(_StoredFile(file), _READ_AHEAD_BYTES)
     except (FileNotFoundError, PermissionError):
         raise
     except OSError as error:
         raise StorageFault(path) from error
 
 
-def _configured_s3(bucket: str, settings: dict[str, str]) -> fs.FileSystem | None:
-    """S3 by the bucket's own settings or else the general ones; None if there are none."""
+def s3_options(bucket: str, settings: dict[str, str]) -> dict[str, str]:
+    """How to reach a bucket, by its own settings or else the general ones, in PyArrow's names."""
 
     def setting(name: str) -> str:
         return settings.get(f"fs.s3a.bucket.{bucket}.{name}", settings.get(f"fs.s3a.{name}", ""))
 
     options = {option: value for name, option in _S3_OPTIONS.items() if (value := setting(name))}
-    if not options:
+    is_plain = setting(_S3_ENCRYPTED).lower() == "false"
+    return options and {**options, "scheme": "http" if is_plain else "https"}
+
+
+def _configured_s3(bucket: str, settings: dict[str, str]) -> fs.FileSystem | None:
+    if not (options := s3_options(bucket, settings)):
         return None
     if not options.keys() & {"region", "endpoint_override"}:
         options["region"] = fs.resolve_s3_region(bucket)
-    is_plain = setting(_S3_ENCRYPTED).lower() == "false"
-    return fs.S3FileSystem(scheme="http" if is_plain else "https", **options)
+    return fs.S3FileSystem(**options)
 
 
 class _StoredFile(io.RawIOBase):

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.formats.xlsx import Workbook
+from ledgerloom.formats.xlsx import MAX_ROWS, Workbook
 from ledgerloom.operators.columns import quoted
 from ledgerloom.operators.decoding import ParsedFiles, decode_records, find_columns
 from ledgerloom.operators.transactions import TRANSACTION_COLUMNS
@@ -47,8 +48,8 @@ def read_workbooks(
 
     Row 1 names the columns, in any order. A file that is unreadable or lacks one of `columns`
     is rejected whole. `with_extras` adds the map `extras` of the other named columns. Blank rows
-    before the last filled one stay, so that the audit counts them. A workbook is read by one
-    task, and the format limits a sheet to about a million rows.
+    before the last filled one stay, so that the audit counts them. A workbook is streamed by
+    one task, and the format limits a sheet to about a million rows.
     """
     cells = ", ".join(f"{quoted(name)} string" for name in columns)
     rows = decode_records(
@@ -68,12 +69,11 @@ def _unmarked(cell: Column) -> Column:
 
 def _first_sheet_rows(file: BinaryIO, needed: Sequence[str], with_extras: bool) -> Iterator[tuple]:
     book = Workbook(file, as_written=False)
-    rows = {
-        row_no: cells
-        for row_no, cells in book.rows(book.sheets[0])
-        if any(text != "" for text in cells.values())
-    }
-    header = ((column, (name or "").strip()) for column, name in rows.get(1, {}).items())
+    rows = book.rows(book.sheets[0])
+    first_no, names = first = next(rows, (1, {}))
+    if first_no != 1:
+        names = next((cells for row_no, cells in book.rows(book.sheets[0]) if row_no == 1), {})
+    header = ((column, (name or "").strip()) for column, name in names.items())
     places = find_columns(header, needed)
     picked = [places.pop(name) for name in needed]
     others = {name: place for name, place in places.items() if name and with_extras}
@@ -81,4 +81,9 @@ def _first_sheet_rows(file: BinaryIO, needed: Sequence[str], with_extras: bool)
     def row(number: int, cells: dict) -> tuple:
         return number, *map(cells.get, picked), {name: cells.get(at) for name, at in others.items()}
 
-    return (row(number, rows.get(number, {})) for number in range(2, max(rows) + 1))
+    is_filled, last_filled = bytearray(MAX_ROWS + 1), 1
+    for number, cells in chain([first], rows):
+        if number > 1 and not is_filled[number] and any(text != "" for text in cells.values()):
+            is_filled[number], last_filled = True, max(last_filled, number)
+            yield row(number, cells)
+    yield from (row(number, {}) for number in range(2, last_filled) if not is_filled[number])

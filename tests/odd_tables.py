@@ -179,6 +179,7 @@ TABLES = {
     "transaction_workbooks": _WORKBOOKS,
     "client_exports": _JSON_FILES,
     "share_files": [(path, body, _NOON) for path, body in SHARE.items()],
+    "report_files": [("two.pdf", pdf_of(b"")), ("none.pdf", pdf_of()), ("note.txt", b"x")],
     "share_changes": _CHANGES,
     "file_texts": _TEXTS,
     "crawl_exports": _CSV_FILES,

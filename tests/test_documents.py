@@ -3,21 +3,22 @@
 import hashlib
 import zipfile
 from collections import defaultdict
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyarrow import fs
 
 from ledgerloom.operators.archives import describe_members
 from ledgerloom.operators.extraction import crawl, office_texts
-from ledgerloom.plans.crawl import crawl_folder
+from ledgerloom.plans.crawl import crawl_folder, stored_documents
 from ledgerloom.plans.document_search import crawl_load_and_search
 from ledgerloom.queries import documents, inputs
-from ledgerloom.sources import folders
+from ledgerloom.sources import folders, listing
 from ledgerloom.sources.folders import FolderTree
 from ledgerloom.sources.tables import read_file_bodies
 from tests.brute_force import files
+from tests.brute_force.layout import layout_rows
 from tests.builders import (
     bodies,
     docx_of,
@@ -58,12 +59,12 @@ def test_office_texts(spark, data_dir, tree, kind):
     assert_rows(query(spark, data_dir), _office_rows(tree, kind))
 
 
-def test_layout_of_one_column_is_the_drawing_order(spark, data_dir, tree):
-    found = [
-        (*row[:3], row.text and " ".join(row.text.split()))
-        for row in documents.extract_text_pdf_layout(spark, data_dir).collect()
-    ]
-    assert in_order(found) == in_order(_office_rows(tree, "pdf"))
+def test_layout_of_both_trees(spark, data_dir, tree):
+    found = documents.extract_text_pdf_layout(spark, data_dir).collect()
+    assert in_order(map(tuple, found)) == in_order(layout_rows(data_dir))
+    of_one_column = [row for row in found if row.source == "share_files"]
+    as_drawn = [(*row[1:4], row.text and " ".join(row.text.split())) for row in of_one_column]
+    assert in_order(as_drawn) == in_order(_office_rows(tree, "pdf"))
 
 
 def test_loose_files_keep_a_row_and_a_reason(spark, data_dir, tree):
@@ -117,7 +118,8 @@ def test_crawl_of_a_real_tree_replaces_the_csv(tree, store, tmp_path):
             crawl_folder(change, write_tree(tmp_path / name, content))
 
     expected = files.crawl(tree)
-    assert_rows(store.read("documents").select("path", "file_type", "status", "content"), expected)
+    stored = stored_documents(store.snapshot(), "path", "file_type", "status", "content")
+    assert_rows(stored, expected)
     parts = Path(store.snapshot().export_folder("crawl_csv")).glob("*.csv")
     written = {part.name: part.read_bytes() for part in parts}
     assert all(body.startswith(b"Path,Type,Content\r\n") for body in written.values())
@@ -138,25 +140,26 @@ def test_listing_in_many_passes_finds_every_file_once(spark, tmp_path):
 
 def test_a_folder_that_may_not_be_listed_leaves_the_old_crawl(store, tmp_path, monkeypatch):
     root = write_tree(tmp_path / "share", {"a.txt": b"", "hr/b.txt": b""})
-    children = folders._children
+    children = listing._entry_by_entry
 
-    def deny(storage: fs.FileSystem, folder: str):
-        if folder.endswith("/hr"):
+    def deny(prefix: bytes, folder: bytes):
+        if folder == b"hr/":
             raise PermissionError(folder)
-        return children(storage, folder)
+        return children(prefix, folder)
 
     with store.change() as change:
         crawl_folder(change, root)
-    monkeypatch.setattr(folders, "_children", deny)
+    monkeypatch.setattr(listing, "_entry_by_entry", deny)
     with pytest.raises(PermissionError, match="'hr'"), store.change() as change:
         crawl_folder(change, root)
-    assert store.read("documents").count() == 2
+    assert stored_documents(store.snapshot()).count() == 2
 
 
 def test_a_flat_folder_is_listed_a_batch_at_a_time(tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "_BATCH_ROWS", 10)
     root = write_tree(tmp_path, {f"{n}.txt": b"" for n in range(25)})
-    batches = folders._walk(fs.LocalFileSystem(), f"{root}/", 5, [pa.record_batch({"path": [""]})])
+    open_root = partial(listing.lister, f"file://{root}", {})
+    batches = folders._walk(open_root, 5, [pa.record_batch({"exact": [b""]})])
     assert [len(batch) for batch in batches] == [10, 10, 5]
 
 

@@ -8,7 +8,7 @@ import zlib
 
 import pytest
 
-from ledgerloom.formats import docx, json_array, pdf
+from ledgerloom.formats import docx, json_array, limits, pdf
 from ledgerloom.formats.xlsx import Workbook
 from ledgerloom.operators import archives
 from ledgerloom.operators.extraction import crawl
@@ -23,8 +23,19 @@ def _cells(body: bytes, as_written: bool) -> list[str | None]:
     return [text for _, cells in book.rows(book.sheets[0]) for text in cells.values()]
 
 
+def _page_runs(body: bytes) -> list[list[pdf.Run]]:
+    """A file's runs, which must not depend on where its chunks end."""
+    readings = []
+    for chunk_bytes in (1, 7, 2**18):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(limits, "CHUNK_BYTES", chunk_bytes)
+            readings.append([list(runs) for runs in pdf.page_marks(io.BytesIO(body))])
+    assert readings[0] == readings[1] == readings[2]
+    return readings[0]
+
+
 def _pdf_texts(body: bytes) -> list[str]:
-    return [run.text for page in pdf.page_runs(body) for run in page]
+    return [run.text for page in _page_runs(body) for run in page]
 
 
 def _layout(spark, body: bytes) -> str:
@@ -38,7 +49,8 @@ def test_docx_runs_links_tabs_and_breaks():
         "<w:hyperlink><w:r><w:t>link</w:t></w:r></w:hyperlink></w:p><w:p/>"
         f"<w:tbl><w:tr><w:tc>{paragraph('cell')}</w:tc></w:tr></w:tbl>"
     )
-    assert docx.paragraphs(io.BytesIO(body)) == ["Split &\t\nlink", ""]
+    counts, texts = zip(*docx.paragraph_texts(io.BytesIO(body)))
+    assert (counts[-1], "".join(texts)) == (2, "Split &\t\nlink\n")
 
 
 @pytest.mark.parametrize(
@@ -91,7 +103,7 @@ def test_pdf_filters_and_page_order():
     packed = zlib.compress(text_at(0, 0, "two"))
     filters = b"/Filter [/ASCII85Decode /FlateDecode]"
     body = pdf_of(text_at(0, 0, "one"), pdf_stream(base64.a85encode(packed) + b"~>", filters), b"")
-    assert [[run.text for run in page] for page in pdf.page_runs(body)] == [["one"], ["two"], []]
+    assert [[run.text for run in page] for page in _page_runs(body)] == [["one"], ["two"], []]
 
 
 def test_pdf_embedded_cyrillic_fonts():
@@ -115,6 +127,9 @@ def test_pdf_embedded_cyrillic_fonts():
         (b"Helvetica", b"/Oslash /germandbls /Euro", b"<010203>", ["Øß€"]),
         (b"Helvetica", b"", b"(\256nancial \261 it's)", ["financial – it’s"]),
         (b"Helvetica", b"", b"(Hel) Tj 18 0 Td (lo) Tj 12.7 0 Td (you)", ["Hello", "you"]),
+        (b"Helvetica-Bold", b"", b"(Hel) Tj 18.7 0 Td (lo) Tj 14 0 Td (you)", ["Hello", "you"]),
+        (b"Times-Bold", b"", b"(Hel) Tj 18 0 Td (lo) Tj 12.3 0 Td (you)", ["Hello", "you"]),
+        (b"Times-Italic", b"", b"(Hel) Tj 17.3 0 Td (lo)", ["Hello"]),
         (b"Courier-Bold", b"", b"(Hel) Tj 21.6 0 Td (lo)", ["Hello"]),
     ],
 )
@@ -139,10 +154,23 @@ def test_json_objects_keep_their_numbers_across_any_window(monkeypatch, window):
             list(json_array.objects(io.BytesIO(broken.encode())))
 
 
+@pytest.mark.parametrize("window", [3, 2**20])
+@pytest.mark.parametrize("depth", [600, 30_000])
+def test_json_values_of_any_depth(monkeypatch, window, depth):
+    monkeypatch.setattr(json_array, "_READ_BYTES", window)
+    deep = '{"a":[' * depth + '{},[],-1.50e+3,"]",null' + '],"b":true}' * depth
+    spaced = deep.replace(",", " , ").replace(":", " : ")
+    record, after = json_array.objects(io.BytesIO(f'[{{"deep": {spaced}}}, {{"n": 1}}]'.encode()))
+    assert (json_array.as_text(record["deep"]), after) == (deep, {"n": "1"})
+    for fault in ("null,", "nul", "{1:2}", "[}"):
+        with pytest.raises(ValueError):
+            list(json_array.objects(io.BytesIO(f"[{deep.replace('null', fault)}]".encode())))
+
+
 def test_pdf_form_that_draws_itself_is_drawn_once():
     form = pdf_stream(text_at(0, 0, "stamp") + b"/X Do", b"/Subtype /Form")
     body = pdf_of(b"q 2 0 0 2 5 7 cm /X Do Q", extra=form, resources=b"/XObject << /X 4 0 R >>")
-    assert pdf.page_runs(body) == [[pdf.Run(5, 7, pytest.approx(59.46), 20, "stamp")]]
+    assert _page_runs(body) == [[pdf.Run(5, 7, pytest.approx(59.46), 20, "stamp")]]
 
 
 def test_pdf_revision_in_an_object_stream_replaces_the_font():
@@ -162,14 +190,33 @@ def test_layout_reads_columns_one_after_the_other(spark):
     assert text == "\n".join([title, *left, *right, footer]) + "\n\nlast page"
 
 
-def test_layout_reads_tables_by_row(spark):
-    table = [["Service", "Fee"], ["Bond picks", "120"], ["Custody", "45"]]
-    page = b"".join(
-        text_at(50 + 150 * column, 700 - 14 * row, table[row][column])
-        for column in range(2)
-        for row in range(3)
-    )
-    assert _layout(spark, pdf_of(page)) == "Service\tFee\nBond picks\t120\nCustody\t45"
+@pytest.mark.parametrize("ruling", ["lines", "boxes", "bars"])
+def test_layout_reads_ruled_tables_by_row(spark, ruling):
+    table = [["Service", "", "Fee"], ["", "", ""], ["Bond\npicks", "120", ""]]
+    xs, ys = [50, 200, 350, 500], [700, 660, 620, 580]
+    drawn = [
+        text_at(x + 5, y - 14 - 13 * line, text)
+        for y, row in zip(ys, table)
+        for x, cell in zip(xs, row)
+        for line, text in enumerate(cell.split("\n"))
+    ]
+    drawn += [text_at(50, 706, "Prices"), text_at(50, 566, "in euros")]
+    drawn += {
+        "lines": [b"50 %d m 500 %d l %d 580 m %d 700 l S " % (y, y, x, x) for x, y in zip(xs, ys)],
+        "boxes": [b"q 2 0 0 2 %d %d cm 0 0 75 20 re S Q " % (x, y) for x in xs[:3] for y in ys[1:]],
+        "bars": [b"50 %d 450 .5 re %d 580 .5 120 re f " % (y, x) for x, y in zip(xs, ys)],
+    }[ruling]
+    expected = "Prices\nService\t\tFee\n\t\t\nBond picks\t120\t\nin euros"
+    both_ways = pdf_of(b"".join(drawn), b"".join(reversed(drawn)))
+    assert _layout(spark, both_ways) == f"{expected}\n{expected}"
+
+
+def test_layout_does_not_depend_on_how_a_line_is_drawn(spark):
+    backwards = b"BT /F1 10 Tf 65 700 Td (lo) Tj -15 0 Td (Hel) Tj 26 0 Td (you) Tj ET"
+    across = b" BT /F1 10 Tf 50 687 Td [(left) -20000 (right)] TJ ET"
+    shading, empty_grid = b" 0 0 600 800 re f 0 0 600 800 re W n", b"0 0 50 50 re 50 0 50 50 re S"
+    text = _layout(spark, pdf_of(backwards + across + shading, empty_grid))
+    assert text == "Hello you\nleft\nright\n"
 
 
 def test_a_document_reads_the_same_loose_and_in_any_archive(spark):
@@ -187,9 +234,9 @@ def test_a_document_reads_the_same_loose_and_in_any_archive(spark):
 
 
 def test_an_archive_that_holds_itself_ends_as_an_error(spark, monkeypatch):
-    def unpack_to_itself(file: io.BytesIO, endings: tuple) -> list[tuple]:
-        inside = {"again.zip": file.read(), "a.txt": b"x"}
-        return [(name, len(b), hashlib.sha256(b).hexdigest(), b) for name, b in inside.items()]
+    def unpack_to_itself(file: io.BytesIO, *content, endings: tuple):
+        for name, body in {"again.zip": file.read(), "a.txt": b"x"}.items():
+            yield name, len(body), hashlib.sha256(body).hexdigest(), None, 0, body, None, None
 
     monkeypatch.setattr(archives, "_members", unpack_to_itself)
     found = archives.unpack_nested(spark.createDataFrame([("q.zip", b"stand-in")], FILES))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgerloom.operators.transactions import TRANSACTION_COLUMNS
+from ledgerloom.plans.crawl import stored_documents
 from ledgerloom.queries import inputs
 from ledgerloom.queries.search import store_index
 from ledgerloom.queries.sql import sql_for
@@ -101,7 +102,7 @@ def test_quality_stream(run_stream, store, odd_dir):
 def test_crawl_stream(run_stream, store, direction):
     notices = TABLES["share_changes"][::direction]
     run_stream("share_changes", notices, lambda stream: documents.crawl_stream(stream, store))
-    assert_rows(store.read("documents").drop("detail"), files.crawl_of_notices(notices))
+    assert_rows(stored_documents(store.snapshot()).drop("detail"), files.crawl_of_notices(notices))
 
 
 def test_alert_stream(spark, run_stream, store, odd_dir):
