@@ -3,50 +3,84 @@
 Unlike columns, the keys of a map may differ only in case and may differ from file to file.
 """
 
-from collections.abc import Collection, Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.client_reports import enrich
+from ledgerloom.operators.columns import union_all
+from ledgerloom.operators.joins import lookup_join
+from ledgerloom.sources.scratch import materialize, materialize_and_measure
+
+# Every record names all extras as long as that takes no more than this.
+HEADER_BYTES = 2**20
+
+# The two maps of a joined row, and the suffix for a name of each that is not unique.
+_SUFFIXES = {"extras": "_x", "client_extras": "_y"}
+_ENTRY_BYTES = len('"":null,')
 
 
 def enrich_with_extras(transactions: DataFrame, clients: DataFrame) -> DataFrame:
     """`enrich` two clean tables that have `extras`, and merge those into one map.
 
-    The map has every name that either table knows, with null for what a row lacks. A name that
-    another joined column has too gets the suffix '_x' from a transaction and '_y' from a client.
+    A name that another joined column has too gets the suffix '_x' from a transaction and '_y' from
+    a client. The map has every name that either table knows, with null for what a row lacks. Only
+    where the names exceed `HEADER_BYTES`, as when files use ids as keys, it has just the row's own.
     """
     joined = enrich(transactions, clients)
-    known = joined.drop("extras", "client_extras").columns
-    sheet_names, client_names = _names(transactions), _names(clients)
-    taken = {*known, *sheet_names, *client_names}
-    titles = [
-        *_titles(sheet_names, {*known, *client_names}, "_x", taken),
-        *_titles(client_names, {*known, *sheet_names}, "_y", taken),
-    ]
-    values = F.concat(_picked("extras", sheet_names), _picked("client_extras", client_names))
-    return joined.select(*known, F.map_from_arrays(_strings(titles), values).alias("extras"))
+    known = joined.drop(*_SUFFIXES).columns
+    names = union_all(
+        table.select(F.lit(suffix).alias("suffix"), F.explode(F.map_keys("extras")).alias("name"))
+        for table, suffix in zip((transactions, clients), _SUFFIXES.values())
+    )
+    titles, header_bytes = _titles(names.distinct(), known)
+    merge = _with_every_name if (header_bytes or 0) <= HEADER_BYTES else _with_own_names
+    return merge(joined, titles).select(*known, "extras")
 
 
-def _names(table: DataFrame) -> list[str]:
-    """The header of the extras. As a part of the schema, it is gathered in one place."""
-    names = table.select(F.explode(F.map_keys("extras"))).distinct().collect()
-    return sorted(name for (name,) in names)
+def _titles(names: DataFrame, known: list[str]) -> tuple[DataFrame, int | None]:
+    """Give each name a `title` by adding its suffix until it is unique; also their size in all."""
+    titles = names.withColumn("title", F.col("name"))
+    title, n_added = F.col("title"), F.length("title") - F.length("name")
+    rivals = Window.partitionBy("title").orderBy(n_added)
+    while True:
+        # Of those that want one title, it goes to the name that is nearest to it, if there is one.
+        is_taken = title.isin(known) | (F.count("*").over(rivals) > 1)
+        longer = F.when(F.col("is_taken"), F.concat(title, "suffix")).otherwise(title)
+        titles, (n_taken, header_bytes) = materialize_and_measure(
+            titles.withColumn("is_taken", is_taken).withColumn("title", longer),
+            F.count_if("is_taken"),
+            F.sum(F.octet_length(title) + _ENTRY_BYTES),
+        )
+        if not n_taken:
+            return titles.drop("is_taken"), header_bytes
 
 
-def _titles(names: list[str], rivals: Collection[str], suffix: str, taken: set) -> Iterable[str]:
-    for name in names:
-        title = name
-        while name in rivals and title in taken:
-            title += suffix
-        taken.add(title)
-        yield title
+def _with_every_name(joined: DataFrame, titles: DataFrame) -> DataFrame:
+    header = titles.agg(F.sort_array(F.collect_list(F.struct("suffix", "name", "title")))).scalar()
 
+    def value(column: Column) -> Column:
+        return F.coalesce(
+            *(
+                F.when(column["suffix"] == suffix, F.try_element_at(extras, column["name"]))
+                for extras, suffix in _SUFFIXES.items()
+            )
+        )
 
-def _picked(extras: str, names: list[str]) -> Column:
-    return F.transform(_strings(names), lambda name: F.try_element_at(extras, name))
+    merged = F.map_from_arrays("header.title", F.transform("header", value))
+    return joined.withColumn("header", header).withColumn("extras", merged)
 
 
-def _strings(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")
+def _with_own_names(joined: DataFrame, titles: DataFrame) -> DataFrame:
+    joined, column = materialize(joined), F.struct("suffix", "name").alias("column")
+    entries = union_all(
+        joined.select("transaction_id", F.explode(extras).alias("name", "value"))
+        .withColumn("suffix", F.lit(suffix))
+        .select("transaction_id", column, "value")
+        for extras, suffix in _SUFFIXES.items()
+    )
+    merged = (
+        lookup_join(entries, titles.select(column, "title"), "column", salt_by="transaction_id")
+        .groupBy("transaction_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("title", "value"))).alias("extras"))
+    )
+    return joined.drop(*_SUFFIXES).join(merged, "transaction_id", "left")

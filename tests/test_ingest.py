@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.operators.extras import enrich_with_extras
 from ledgerloom.operators.transactions import TRANSACTION_COLUMNS
 from ledgerloom.plans import ingest
 from ledgerloom.plans.analytics_report import run_analytics
@@ -50,6 +51,23 @@ def test_single_files_with_further_columns(store, tmp_path):
     assert_rows(store.read("transactions").select("extras"), [({"note": "urgent"},)])
 
 
+def test_a_deeply_nested_value_is_an_extra_like_any_other(store, tmp_path):
+    deep = "[" * 600 + "]" * 600
+    records = [f'[{{"id": "{uuid_of(n)}", "x": {x}}}]' for n, x in enumerate([deep, 1])]
+    tree = {f"{n}.json": record.encode() for n, record in enumerate(records)}
+    with store.change() as change:
+        clients = ingest.ingest_clients(change, write_tree(tmp_path / "json", tree))
+    assert_rows(clients.select("client_id", "extras.x"), [(uuid_of(0), deep), (uuid_of(1), "1")])
+
+
+def test_workbook_rows_may_be_stored_in_any_order(spark):
+    rows = {5: "last", 1: "name", 2: "first", 7: ""}
+    spelled = "".join(sheet([text]).replace("<row>", f'<row r="{n}">') for n, text in rows.items())
+    books = spark.createDataFrame([("a.xlsx", xlsx_of(spelled))], ["path", "body"])
+    found = read_workbooks(books, ["name"]).records.select("sheet_row", "name")
+    assert_rows(found, [(2, "first"), (3, None), (4, None), (5, "last")])
+
+
 def test_joined_export_keeps_every_column_and_replaces_the_one_before(spark, store, tmp_path):
     header = [*TRANSACTION_COLUMNS, "note", " age ", "City", "", "note"]
     further = [" a\nb ", "N/A", "c", "unnamed", "repeated"]
@@ -80,6 +98,20 @@ def test_joined_export_keeps_every_column_and_replaces_the_one_before(spark, sto
     assert_rows(store.read("rejected_client_files").select("source_path"), [("cut.json",)])
 
 
+@pytest.mark.parametrize("header_bytes", [2**20, 0])
+def test_every_extra_keeps_a_name_of_its_own(spark, monkeypatch, header_bytes):
+    monkeypatch.setattr("ledgerloom.operators.extras.HEADER_BYTES", header_bytes)
+    of_sale, of_client = {"a": "1", "a_x": "2", "net_worth": "3"}, {"a": "4", "a_x_x": "5"}
+    sales = spark.createDataFrame(
+        [("t1", "c", of_sale), ("t2", "unknown", {})],
+        "transaction_id string, client_id string, extras map<string,string>",
+    )
+    clients = spark.createDataFrame([("c", 1.0, of_client)], ["client_id", "net_worth", "extras"])
+    found = dict(enrich_with_extras(sales, clients).select("transaction_id", "extras").collect())
+    assert found["t1"] == {"a_x_x_x": "1", "a_x": "2", "net_worth_x": "3", "a_y": "4", "a_x_x": "5"}
+    assert found["t2"] == (dict.fromkeys(found["t1"]) if header_bytes else None)
+
+
 def test_a_csv_file_of_over_a_gibibyte_is_read_as_a_stream(spark, tmp_path):
     with open(tmp_path / "large.csv", "wb") as file:
         file.write(b"Path,Type,Content,Padding")
