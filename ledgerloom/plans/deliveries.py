@@ -2,7 +2,8 @@
 
 The table `first_rows` holds the deciding row of every id, parsed. It keeps those with a bad
 date too, because they keep later copies out; `stored_transactions` leaves them aside. It has
-a folder per month, and the search for a delivery's ids reads only three of its columns.
+a folder per month, and the search for a delivery's ids reads only three of its columns. For a
+small delivery, Bloom filters narrow that to the row groups that hold one of its ids.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,18 @@ from ledgerloom.operators.transactions import CleanTransactions, with_accepted_d
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Change, Snapshot
 
+# A delivery of up to this many ids passes them to the scan as a filter.
+MOST_FILTERED_IDS = 20_000
+
 _ID = "transaction_id"
+# The filters take about 7 bytes an id, so that thousands of new ids still pass few of them.
+_BLOOM_FILTERS = {
+    f"parquet.bloom.filter.enabled#{_ID}": "true",
+    f"parquet.bloom.filter.fpp#{_ID}": "1e-7",
+    f"parquet.bloom.filter.candidates.number#{_ID}": "10",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(16 * 2**20),
+}
 
 
 def stored_transactions(stored: Snapshot) -> DataFrame:
@@ -35,7 +47,7 @@ def merge_delivery(change: Change, raw: DataFrame) -> DataFrame:
         return _append(change, incoming)
 
     incoming = materialize(incoming)
-    rivals = stored_matches(change.read("first_rows"), incoming, [_ID]).select(
+    rivals = stored_rivals(change, incoming).select(
         _ID, F.col("row_no").alias("stored_row_no"), "transaction_date"
     )
     contests = materialize(rivals.join(incoming.select(_ID, "row_no"), _ID))
@@ -46,10 +58,21 @@ def merge_delivery(change: Change, raw: DataFrame) -> DataFrame:
     return entered.unionByName(displaced.select("transaction_date"))
 
 
+def stored_rivals(stored: Snapshot, incoming: DataFrame) -> DataFrame:
+    """The stored deciding rows of the ids in a table of cleaned rows."""
+    history = stored.read("first_rows")
+    ids = incoming.select(F.quote(_ID)).take(MOST_FILTERED_IDS + 1)
+    if len(ids) > MOST_FILTERED_IDS:
+        return stored_matches(history, incoming, [_ID])
+    # One SQL text reaches Spark far sooner than thousands of literal columns.
+    return history.where(f"{_ID} IN ({', '.join(quoted for (quoted,) in ids) or 'NULL'})")
+
+
 def _append(change: Change, first_rows: DataFrame) -> DataFrame:
     moment = F.col("transaction_date")
     filed = first_rows.withColumn("month", F.when(in_date_range(moment), month_of(moment)))
-    change.append("first_rows", filed.hint("rebalance", "month"), partition_by="month")
+    by_month = filed.hint("rebalance", "month")
+    change.append("first_rows", by_month, partition_by="month", parquet_options=_BLOOM_FILTERS)
     return change.added("first_rows").select("transaction_date")
 
 

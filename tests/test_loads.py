@@ -126,8 +126,8 @@ def test_recrawl_twice(spark, data_dir, store):
     assert_rows(loads.recrawl_changed_files(spark, data_dir, store.root), expected)
     with store.change() as change:
         crawl.apply_notices(change, read_table(spark, data_dir, "share_changes"))
-    assert change.added("documents").isEmpty()
-    assert change.read("documents").count() == len(expected)
+    assert change.added("document_pieces").isEmpty()
+    assert crawl.stored_documents(change).count() == len(expected)
 
 
 def test_crawl_load_and_search_resumes_after_a_stop(spark, data_dir, store, tmp_path):
@@ -136,14 +136,14 @@ def test_crawl_load_and_search_resumes_after_a_stop(spark, data_dir, store, tmp_
     searches = read_table(spark, data_dir, "saved_searches")
     with pytest.raises(AttributeError):
         document_search.crawl_load_and_search(store, root, searches, analyzer=None)
-    first_crawl = store.snapshot().tables["documents"].layers
+    first_crawl = store.snapshot().tables["document_pieces"].layers
 
     found = document_search.crawl_load_and_search(store, root, searches, analyzer)
     vectors = {(path, kind): corpus.vector(text) for path, kind, _, text in files.crawl(tree)}
     hits = {query: corpus.hits(text, vectors) for query, text in corpus.searches.items()}
     expected = [(query, *hit) for query in hits for hit in hits[query]]
     assert_rows(found.drop("file_id"), expected)
-    assert store.snapshot().tables["documents"].layers == first_crawl
+    assert store.snapshot().tables["document_pieces"].layers == first_crawl
 
 
 def test_merged_deliveries_equal_one_cleaning(spark, data_dir, store):
@@ -202,3 +202,27 @@ def test_upsert_clients_twice(spark, data_dir, store, tmp_path):
         json_files = read_file_bodies(spark, data_dir, "client_exports")
         client_updates.upsert_client_files(change, json_files)
     assert change.added("clients").isEmpty()
+
+
+def test_a_small_delivery_reads_only_part_of_the_stored_ids(spark, sample_dir, store, configure):
+    def found_and_read(ids: list[str]) -> tuple[int, int]:
+        incoming = spark.createDataFrame([(one,) for one in ids], "transaction_id string")
+        rivals = deliveries.stored_rivals(change, incoming)
+        n_found = len(rivals.collect())
+        scan = rivals._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return n_found, scan.metrics().apply("numOutputRows").value()
+
+    with store.change() as change:
+        deliveries.merge_delivery(change, read_table(spark, sample_dir, "raw_transactions"))
+    configure("spark.sql.adaptive.enabled", False)
+    history = [row.transaction_id for row in change.read("first_rows").collect()]
+    unseen = [known[:-6] + "abcdef" for known in history[::20]]
+    assert found_and_read(unseen) == (0, 0)
+    n_found, n_read = found_and_read([*unseen, history[0]])
+    assert n_found == 1 and n_read < len(history) / 10
+
+
+def test_a_delivery_too_large_for_a_filter_merges_alike(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "MOST_FILTERED_IDS", 0)
+    merged = loads.merge_transaction_deliveries(spark, odd_dir)
+    assert_matches_sql(merged, odd_dir, sql_for("merge_transaction_deliveries"))
