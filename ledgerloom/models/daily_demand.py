@@ -19,9 +19,9 @@ HORIZON_DAYS = 28
 LEVEL_HALF_LIFE = 28
 SHARE_HALF_LIFE = 182
 TREND_HALF_LIFE = 730
-# The whole months of history needed to learn growth, and a season.
-GROWTH_MONTHS = 12
-SEASON_MONTHS = 24
+# Growth is half trusted after so many whole months, and the season after so many that repeat one.
+GROWTH_MONTHS = 9
+SEASON_MONTHS = 8
 # The common week weighs as much as this many of a city's own transactions.
 COMMON_WEEK_WEIGHT = 500
 
@@ -53,6 +53,12 @@ def _faded(start: date, half_life: int) -> Column:
     return F.when(age > 0, F.pow(0.5, age / half_life)).otherwise(0.0)
 
 
+def _trust(evidence: Column, half_trusted: int) -> Column:
+    """The share of an estimate that is used. It rises smoothly from 0 towards 1."""
+    squared = F.greatest(evidence, F.lit(0)) ** 2
+    return squared / (squared + half_trusted**2)
+
+
 def _predict(daily: DataFrame, start: date) -> DataFrame:
     """`(city, day, predicted_count)` for the days from `start`, using only earlier days."""
     totals = _overall_rates(daily.where(F.col("day") < start), start)
@@ -83,9 +89,9 @@ def _overall_rates(history: DataFrame, start: date) -> DataFrame:
         return F.try_divide(F.sum(weight * value).over(among), F.sum(weight).over(among))
 
     apart, excess = F.col("apart"), F.col("excess")
-    growth = F.when(n_months >= GROWTH_MONTHS, F.try_divide(mean(apart * excess), mean(apart**2)))
+    growth = _trust(n_months, GROWTH_MONTHS) * F.try_divide(mean(apart * excess), mean(apart**2))
     season = mean(excess - F.col("growth") * apart, Window.partitionBy(F.month("day")))
-    seasonal = F.coalesce(F.when(n_months >= SEASON_MONTHS, season), F.lit(0.0))
+    seasonal = F.coalesce(_trust(n_months - 12, SEASON_MONTHS) * season, F.lit(0.0))
     recency = _faded(start, LEVEL_HALF_LIFE)
     level = F.try_divide(*(F.sum(recency * part).over(everything) for part in (n, F.col("shape"))))
     return (

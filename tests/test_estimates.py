@@ -183,6 +183,21 @@ def test_old_transactions_still_move_a_forecast(spark):
     assert 0 < least["old"] < least["new"] / 100
 
 
+@pytest.mark.parametrize("months", [12, 24])
+def test_one_more_month_of_history_moves_a_forecast_little(spark, months):
+    def next_weeks(n_months: int) -> float:
+        """Forecast a January, in a growing business whose Januaries are twice as busy."""
+        first = f"add_months(date'2025-01-01', -{n_months})"
+        days = spark.sql(f"SELECT explode(sequence({first}, date'2024-12-31')) AS transaction_date")
+        growth = "exp(datediff(transaction_date, date'2025-01-01') / 500)"
+        per_day = f"int(60 * {growth} * if(month(transaction_date) = 1, 2, 1))"
+        sales = days.selectExpr("*", "'a' AS city", f"explode(sequence(1, {per_day}))")
+        future = forecast_daily_demand(sales).where("split = 'future'")
+        return future.agg(F.sum("predicted_count")).first()[0]
+
+    assert next_weeks(months) == pytest.approx(next_weeks(months - 1), rel=0.05)
+
+
 def test_rare_services_have_amounts_of_their_own(spark):
     sales = spark.range(20_000).selectExpr(
         "string(id) AS transaction_id",
