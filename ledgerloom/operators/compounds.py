@@ -65,12 +65,8 @@ def _compounds(files: DataFrame) -> DataFrame:
         _placed_compounds(files)
         .withColumn("kind", F.coalesce(*kinds))
         .select("file_id", "position", F.inline(F.array_compact(entries)))
-        .groupBy("file_id", "lexeme")
-        .agg(
-            F.min("kind").alias("kind"),
-            positions.alias("positions"),
-            F.size(positions).cast("bigint").alias("occurrences"),
-        )
+        .groupBy("file_id", "lexeme", "kind")
+        .agg(positions.alias("positions"), F.size(positions).cast("bigint").alias("occurrences"))
     )
 
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import compounds, mentions, search, search_log
+from ledgerloom.operators import compounds, mentions, search, search_log, spelling
 from ledgerloom.operators.search import Index
-from ledgerloom.operators.text_analysis import ExactWords, spelled_positions
+from ledgerloom.operators.text_analysis import Analyzer, ExactWords, spelled_positions
 from ledgerloom.plans import document_search
 from ledgerloom.plans.index import open_index, write_index
 from ledgerloom.queries import inputs
 from ledgerloom.session import side_by_side
+from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.store import Store
 from ledgerloom.sources.tables import read_table
 
@@ -134,6 +135,21 @@ def unmatched_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_log.unmatched_terms(_requests(spark, data_dir), analyzer, known)
 
 
+def suggest_search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 'did you mean' for every request with an unknown word, and how many files it would find."""
+    analyzer, vocabulary = inputs.analyzer(spark, data_dir), stem_vocabulary(spark, data_dir)
+    suggested = spelling.suggest_corrections(_requests(spark, data_dir), analyzer, vocabulary)
+    as_requests = materialize(suggested).withColumnRenamed("suggestion", "query_text")
+    batch = search_log.RequestBatch(as_requests, analyzer)
+    postings = Analyzer(analyzer.stop_words, vocabulary.dropna()).postings(_files(spark, data_dir))
+    return batch.hit_counts(Index.of(postings.select("lexeme", "file_id"), batch.terms)).select(
+        "request_id",
+        "n_unknown",
+        F.col("query_text").alias("suggestion"),
+        F.when(F.col("query_text").isNotNull(), F.col("n_hits")).alias("n_hits"),
+    )
+
+
 def client_document_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client ids that each stored document mentions."""
     return mentions.client_mentions(_files(spark, data_dir), inputs.clients(spark, data_dir))

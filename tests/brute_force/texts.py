@@ -1,7 +1,7 @@
 """Text analysis and search, one text at a time."""
 
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import groupby
 
@@ -29,6 +29,26 @@ def lexeme(word: str) -> str:
     return stemmers[kind(word)](word)
 
 
+def _edits(one: str, other: str) -> int:
+    row = list(range(len(other) + 1))
+    for done, letter in enumerate(one, start=1):
+        above, row = row, [done]
+        for at, rival in enumerate(other):
+            row.append(min(above[at] + (letter != rival), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
+
+
+def nearest(word: str, n_files: dict[str, int]) -> str | None:
+    """The nearest and then commonest word within two edits, leaving out words with numbers."""
+    ranked = [
+        (_edits(word, other), -count, other)
+        for other, count in n_files.items()
+        if abs(len(word) - len(other)) <= 2 and len(set(word) ^ set(other)) <= 4
+    ]
+    allowed = [entry for entry in ranked if entry[0] <= 2 and kind(word + entry[2]) != "number"]
+    return min(allowed)[2] if allowed else None
+
+
 class Corpus:
     """The stored texts, saved searches and stop words of a data folder."""
 
@@ -65,6 +85,18 @@ class Corpus:
             first.setdefault((query, path), (query, path, file_id, file_type))
         return list(first.values())
 
+    def suggestions(self) -> list[tuple]:
+        """Each request with unknown words: their number, the corrected text and its hits."""
+        n_files = Counter(word for row in self.files.values() for word in set(words(row[2])))
+        known, rows = set().union(*self.vectors.values()), []
+        correction = cache(lambda word: nearest(word, n_files))
+        for request_id, _, text in self.requests:
+            if unknown := {w for w in set(words(text)) - self.stop_words if lexeme(w) not in known}:
+                mended = [correction(word) if word in unknown else word for word in words(text)]
+                better = " ".join(mended) if all(mended) else None
+                rows.append((request_id, len(unknown), better, better and len(self.hits(better))))
+        return rows
+
     def traffic(self) -> list[tuple]:
         """Per hour: requests, those without terms, those without hits, and all hits."""
         hours = defaultdict(list)

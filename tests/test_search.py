@@ -1,11 +1,13 @@
 """Text vectors, the index and every kind of search, against a scan of each text."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from ledgerloom.operators.compounds import compound_postings
+from ledgerloom.operators.spelling import nearest_words
 from ledgerloom.operators.text_analysis import Analyzer
 from ledgerloom.plans.index import open_index
 from ledgerloom.queries import inputs, search
@@ -160,7 +162,7 @@ def test_compounds_stand_at_their_first_word_beside_the_plain_vectors(spark, dat
     rows = search.text_vectors_compound_tokens(spark, data_dir).collect()
     plain = [(r.file_id, r.lexeme, r.positions, r.occurrences) for r in rows if r.kind == "word"]
     assert sorted(plain) == sorted(_vector_rows(corpus))
-    assert len({(row.file_id, row.lexeme) for row in rows}) == len(rows) > len(plain)
+    assert len({(row.file_id, row.kind, row.lexeme) for row in rows}) == len(rows) > len(plain)
     for row in rows:
         if row.kind in ("email", "decimal", "hyphenated", "path"):
             words = texts.words(corpus.files[row.file_id][2].replace("ё", "е"))
@@ -218,3 +220,51 @@ def test_compounds_are_found_only_whole(spark, tmp_path):
     )
     expected = [(text, no, f"{no}.txt", "txt") for text in hits for no in hits[text]]
     assert_rows(search.search_addresses_and_paths(spark, folder), expected)
+
+
+def test_more_words_in_a_file_never_remove_a_match(spark, tmp_path):
+    # Made-up addresses, several of which give one lexeme in different kinds.
+    tokens = (
+        "http://10.0.0.1/x 10.0.0.1 back-desk http://back-desk/help a.example a.example/b "
+        "ftp://a.example ftp://srv/in srv/in desk@a.example http://desk@a.example 1.5 see"
+    ).split()
+    chance = random.Random(0)
+    starts = ["see http://10.0.0.1/x", "ask back-desk"]
+    starts += [" ".join(chance.sample(tokens, 2)) for _ in range(100)]
+    ends = ["on server 10.0.0.1", "at http://back-desk/help"]
+    ends += [" ".join(chance.sample(tokens, 4)) for _ in range(100)]
+    letters = [text for pair in zip(starts, ends) for text in (pair[0], " ".join(pair))]
+    folder = write_tables(
+        tmp_path,
+        letter_texts=[(no, "a.txt", "txt", text) for no, text in enumerate(letters)],
+        saved_searches=enumerate(tokens),
+        stop_words=[],
+    )
+    found = {row[:2] for row in search.search_addresses_and_paths(spark, folder).collect()}
+    assert {(text, no | 1) for text, no in found} <= found
+    for no, text in enumerate(letters):
+        assert {(token, no) for token in tokens if token in text.split()} <= found
+
+
+def test_suggested_corrections(spark, data_dir, corpus):
+    assert_rows(search.suggest_search_corrections(spark, data_dir), corpus.suggestions())
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_no_near_word_is_missed_wherever_the_edits_are(spark):
+    chance = random.Random(1)
+    n_files = {"".join(chance.choices("abя𐐨", k=n % 14 + 1)): n % 3 for n in range(150)}
+    n_files |= {"q" * 50_000: 1, "r2d2": 9}
+    typed = {"q" * 49_998, "r2d3", "rd"}
+    for word in chance.choices(list(n_files)[:-2], k=400):
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randrange(len(word) + 1)
+            word = word[:at] + chance.choice(["", "a", "z"]) + word[at + chance.randrange(2) :]
+        typed.add(word)
+    short = {word: count for word, count in n_files.items() if len(word) < 99}
+    expected = {word: texts.nearest(word, short) for word in typed} | {"q" * 49_998: "q" * 50_000}
+    found = nearest_words(
+        spark.createDataFrame([(word,) for word in typed], ["word"]),
+        spark.createDataFrame(list(n_files.items()), ["word", "n_files"]),
+    )
+    assert_rows(found, [pair for pair in expected.items() if pair[1]])
