@@ -7,7 +7,10 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 DEFAULT_SETTINGS = {
+    _FREE_SHUFFLES: "true",
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +33,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ledgerloom").config(map=chosen).getOrCreate()
 
 
+def free_shuffles_early(spark: SparkSession) -> None:
+    """Have a session that was started elsewhere free each query's shuffle files when it ends.
+
+    Spark would keep those until its next garbage collection, so a job of many steps would need
+    disk for all of them at once. A choice that the session's owner has made stands.
+    """
+    if spark.conf.get(_FREE_SHUFFLES, None) is None:
+        spark.conf.set(_FREE_SHUFFLES, True)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that their Spark jobs share the cluster.
 
