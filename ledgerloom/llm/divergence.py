@@ -1,9 +1,9 @@
 """An audit of how the sources of each language differ in their words, by exact chi-square sums.
 
 Each language has a matrix of counts with a row per source and a column per term, most of it zeros.
-Spark counts the other cells and deals them into tiles. A task builds its tile's k²-tree and descends
-it for all pairs of rows together. A quadrant that is empty for both rows is never entered: all its
-terms have one price, which is charged by a single multiplication.
+Spark counts the other cells and deals them into tiles. A task builds its tile's k²-tree and
+descends it for all pairs of rows together. A quadrant that is empty for both rows is never entered:
+all its terms have one price, which is charged by a single multiplication.
 """
 
 from collections.abc import Iterator
@@ -79,7 +79,7 @@ def audit_sources(
 
 
 def _kept_counts(rows: DataFrame, least_documents: int) -> DataFrame:
-    """The matrices' non-zero cells. A term's window has one row per source, however common it is."""
+    """The matrices' non-zero cells. A term's window has at most one row per source."""
     texts = spread(rows.withColumn("text", F.col("text").cast("binary")), "text")
     of_term = Window.partitionBy("lang", "term")
     return (

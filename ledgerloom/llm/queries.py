@@ -19,6 +19,7 @@ from ledgerloom.llm.support.tables import literal_table, unique_texts
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.url_filter import judge_urls
 from ledgerloom.operators.sizing import spread
+from ledgerloom.session import free_shuffles_early
 from ledgerloom.sources.scratch import scratch_folder
 from ledgerloom.sources.tables import read_table
 
@@ -51,44 +52,44 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, among all embeddings, for each id that 20 divides."""
-    embeddings = read_table(spark, data_dir, "embeddings")
+    embeddings = _input(spark, data_dir, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group and number of links, at 90% similarity of three-word shingles."""
-    return jaccard_groups(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    return jaccard_groups(_input(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     folder = output or scratch_folder(spark)
-    write_token_files(read_table(spark, data_dir, "documents"), folder, "word_bpe_49k.json", 2)
+    write_token_files(_input(spark, data_dir, "documents"), folder, "word_bpe_49k.json", 2)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether `URL_RULES` allow or block each page. One that no rule fits is allowed."""
     rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
-    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    pages = _input(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).drop("url")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, beside its source's target."""
-    usage = training_mix(read_table(spark, data_dir, "documents")).usage
+    usage = training_mix(_input(spark, data_dir, "documents")).usage
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards the good labels, and whether it is kept."""
-    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    documents, labels = (_input(spark, data_dir, name) for name in ("documents", "labels"))
     return select_by_importance(documents, labels)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of links at a cosine of 0.95, its group, and whether it is kept."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+    return near_duplicate_vectors(_input(spark, data_dir, "embeddings"), threshold=0.95)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     `grown_shard` that the id alone would decide.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    measured = read_table(spark, data_dir, "documents").select(
+    measured = _input(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(text).cast("bigint") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
@@ -110,7 +111,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
-    pieces = training_pieces(read_table(spark, data_dir, "documents")).select(
+    pieces = training_pieces(_input(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
     )
     return pack_pieces(pieces, SEQUENCE_TOKENS)
@@ -118,7 +119,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts and a checksum of the `COUNTED_KINDS`, and the spans of all kinds."""
-    texts = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    texts = spread(_input(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
     return find_personal_data(texts).select(
         "doc_id",
         *(F.size(_spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
@@ -129,21 +130,16 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source lies from the others of its language, and its 200 most overused terms."""
-    audit = audit_sources(read_table(spark, data_dir, "documents"), top_terms=200)
-    pairs, terms = (
-        rows.select("lang", "source", F.lit(part).alias("part"), item.alias("item"), "value", "rank")
-        for rows, part, item in (
-            (audit.pairs, "pair", F.col("other")),
-            (audit.terms, "term", F.col("term")),
-        )
-    )
-    return pairs.union(terms)
+    audit = audit_sources(_input(spark, data_dir, "documents"), top_terms=200)
+    pairs = audit.pairs.withColumnRenamed("other", "item").withColumn("part", F.lit("pair"))
+    terms = audit.terms.withColumnRenamed("term", "item").withColumn("part", F.lit("term"))
+    return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
 
 
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents with the highest BM25 score for each item of the benchmark."""
-    index = build_index(read_table(spark, data_dir, "documents"))
-    return search_index(index, read_table(spark, data_dir, "benchmark"), k=50)
+    index = build_index(_input(spark, data_dir, "documents"))
+    return search_index(index, _input(spark, data_dir, "benchmark"), k=50)
 
 
 def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +148,7 @@ def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     The edit puts the start of the next document, by id, in place of the second half. The first
     document follows the last. Rows without an id are left out, and a repeated id counts once.
     """
-    texts = unique_texts(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    texts = unique_texts(_input(spark, data_dir, "documents"), "doc_id", "text")
     lexicon, text = Lexicon.learn(texts), F.col("text")
     half = F.expr("n_chars div 2").cast("int")
     edited = F.concat(F.left(text, F.col("n_chars") - half), F.left(F.col("next_text"), half))
@@ -178,6 +174,12 @@ def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The start of every job here: its input table, in a session that suits many steps."""
+    free_shuffles_early(spark)
+    return read_table(spark, data_dir, name)
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span.kind.isin(*kinds))
 

@@ -15,6 +15,7 @@ from ledgerloom.llm.pii import redact_personal_data
 from ledgerloom.llm.quality import select_by_importance
 from ledgerloom.llm.support.tables import one_per_id, stage, text_hash
 from ledgerloom.operators.sizing import spread
+from ledgerloom.session import free_shuffles_early
 from ledgerloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
@@ -28,6 +29,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the least id of each group of near copies. A null or blank text is in no group."""
+    free_shuffles_early(spark)
     is_first = F.col("doc_id") == F.col("component_id")
     groups = jaccard_groups(docs, width=5, threshold=0.8, count_links=False)
     return _repeated(docs, groups.select("doc_id", is_first.cast("int").alias("times")))

@@ -12,23 +12,14 @@ from ledgerloom.operators.ordering import keep_first
 from ledgerloom.operators.sizing import fits_broadcast, spread
 from ledgerloom.sources.scratch import scratch_folder, scratch_scope
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BITMAP_WORDS = 2**19
 
 
 def stage(table: DataFrame, folder: str | None = None, **options) -> DataFrame:
-    """Store a step's result in the shared folder and free the shuffle files that led to it.
-
-    Spark would keep those until its next garbage collection, so a job of many steps would need
-    disk for all of them at once. `options` go to the Parquet writer.
-    """
+    """Store a step's result in the shared folder. `options` go to the Parquet writer."""
     spark = table.sparkSession
-    location, before = f"{folder or scratch_folder(spark)}/table", spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, True)
-    try:
-        table.write.options(**options).parquet(location, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    location = f"{folder or scratch_folder(spark)}/table"
+    table.write.options(**options).parquet(location, compression="zstd")
     return spark.read.schema(table.schema).parquet(location)
 
 
