@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.support.arrays import hash_ngrams, hash_words, text_slices
-from ledgerloom.llm.support.tables import one_per_id, stage, text_hash, texts_of
+from ledgerloom.llm.support.tables import stage, unique_texts
 from ledgerloom.operators.ordering import number_rows
 
 # Every document is weighed as a passage with this many n-grams, so that length does not decide.
@@ -48,11 +48,11 @@ def select_by_importance(
     nothing speaks against any text, and all are kept.
 
     A null or blank text has a null weight and is never kept. Rows without an id are left out,
-    and of rows that repeat an id the one with the least text hash counts. Null labels are
+    and of rows that repeat an id only the one with the least text hash counts. Null labels are
     ignored, and of conflicting ones the bad one counts. Ties go to the smaller id. Other columns
-    are ignored, and an empty table gives no rows.
+    are ignored, and an empty table gives no rows. One text is held whole, however long it is.
     """
-    texts = texts_of(docs, id_col, text_col)
+    texts = unique_texts(docs, id_col, text_col)
     sample = stage(
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
         .groupBy(F.col(id_col).cast("bigint").alias("doc_id"))
@@ -61,11 +61,8 @@ def select_by_importance(
         .limit(most_labels)
     )
     log_ratios = _fit(texts.join(F.broadcast(sample), "doc_id", "left"), buckets)
-    weighed = texts.withColumn("text_hash", text_hash("text")).mapInArrow(
-        partial(_weigh, log_ratios),
-        "doc_id bigint, text_hash bigint, n_ngrams bigint, log_weight double",
-    )
-    weighed = stage(one_per_id(weighed, "doc_id", ["text_hash"]).drop("text_hash"))
+    columns = "doc_id bigint, n_ngrams bigint, log_weight double"
+    weighed = stage(texts.mapInArrow(partial(_weigh, log_ratios), columns))
     if k is None:
         cut = _best_cut(weighed.join(F.broadcast(sample), "doc_id"))
         k = weighed.where(F.col("log_weight") > cut).count()

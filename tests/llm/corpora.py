@@ -3,10 +3,11 @@
 import random
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
+from xxhash import xxh64_intdigest
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 
@@ -65,13 +66,24 @@ def numbered(texts: Iterable[str | None]) -> list[tuple]:
     return [(number, text, "a") for number, text in enumerate(texts)]
 
 
-def winning_texts(rows: Iterable[tuple]) -> dict[int, str | None]:
-    """Each id's text with the least hash, which is Spark's signed `xxhash64` with its seed 42."""
+def spark_hash(*values: str | np.integer) -> int:
+    """Spark's `xxhash64` of texts and of integers, whose width matters."""
+    state = 42
+    for value in values:
+        spelled = value.encode() if isinstance(value, str) else value.tobytes()
+        state = xxh64_intdigest(spelled, state)
+    return state - (state >> 63 << 64)
+
 
-    def text_hash(row: tuple) -> int:
-        return int.from_bytes(xxh64_digest((row[1] or "").encode(), 42), signed=True)
+def winning_rows(rows: Iterable[tuple]) -> dict[int, tuple]:
+    """For each id, the row whose text has the least hash."""
+    in_order = sorted(rows, key=lambda row: spark_hash(row[1] or ""), reverse=True)
+    return {row[0]: row for row in in_order if row[0] is not None}
 
-    return {row[0]: row[1] for row in sorted(rows, key=text_hash)[::-1] if row[0] is not None}
+
+def winning_texts(rows: Iterable[tuple]) -> dict[int, str | None]:
+    """The texts of the `winning_rows`."""
+    return {doc_id: row[1] for doc_id, row in winning_rows(rows).items()}
 
 
 def column_by_id(data_dir: str, table: str, column: str) -> dict:

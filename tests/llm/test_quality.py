@@ -1,17 +1,71 @@
-"""Importance resampling, judged on labels that it has not seen."""
+"""Importance resampling, redone by hand and judged on labels that it has not seen."""
 
 import math
+import re
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.quality import select_by_importance
 from ledgerloom.sources.tables import read_table
-from tests.llm.corpora import ODD_ROWS, column_by_id, documents, numbered
+from tests.compare import assert_rows
+from tests.llm.corpora import ODD_ROWS, column_by_id, documents, numbered, spark_hash, winning_texts
 
 LABELS = "doc_id bigint, quality int"
 
 
+def features(text: str | None, buckets: int) -> Counter:
+    words = re.findall(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+", (text or "").encode())
+    tokens = [1 if a == b else xxh3_64_intdigest(b) for a, b in pairwise([None, *words])]
+    stirred = [token * 0x9E3779B97F4A7C15 % 2**64 for token in tokens]
+    pairs = [(first ^ first >> 29) + second for first, second in zip(stirred, tokens[1:])]
+    return Counter(ngram % buckets for ngram in tokens + pairs)
+
+
+def brute_force(texts: dict, is_good: dict, buckets: int = 2**14) -> list[tuple]:
+    bags = {doc_id: features(text, buckets) for doc_id, text in texts.items()}
+    raw, good = Counter(), Counter()
+    for doc_id, bag in bags.items():
+        raw.update(bag)
+        good.update(bag if is_good.get(doc_id) else ())
+    n_raw, n_good, prior = raw.total() + buckets, good.total(), 2 * buckets
+    in_raw = {bucket: (count + 1) / n_raw for bucket, count in raw.items()}
+    ratios = {b: math.log((good[b] + prior * p) / (n_good + prior) / p) for b, p in in_raw.items()}
+    weights = {
+        doc_id: 256 * sum(count * ratios[bucket] for bucket, count in bag.items()) / bag.total()
+        for doc_id, bag in bags.items()
+        if bag
+    }
+    judged = [(weights[doc_id], label) for doc_id, label in is_good.items() if doc_id in weights]
+    cuts = [-math.inf, *((a + b) / 2 for a, b in pairwise(sorted({w for w, _ in judged})))]
+    cut = min(cuts, key=lambda cut: sum((weight > cut) != label for weight, label in judged))
+
+    def draw(doc_id: int) -> tuple:
+        uniform = ((spark_hash(np.int32(0), "noise", np.int64(doc_id)) % 2**64 >> 12) + 0.5) / 2**52
+        return math.log(-math.log(uniform)) - weights.get(doc_id, -math.inf), doc_id
+
+    k = sum(weight > cut for weight in weights.values())
+    drawn = enumerate(sorted(texts, key=draw), start=1)
+    return [(n, bags[n].total(), weights.get(n), rank, rank <= k) for rank, n in drawn]
+
+
+def test_models_weights_and_draw_of_the_sample(spark, sample_dir):
+    texts = column_by_id(sample_dir, "documents", "text")
+    expected = brute_force(texts, column_by_id(sample_dir, "labels", "quality"))
+    assert_rows(queries.quality_selection(spark, sample_dir), expected)
+
+
+def test_a_losing_text_trains_nothing_and_a_bad_label_overrules(spark):
+    labels = documents(spark, [(12, 1), (9, 1), (4, 1), (4, 0), (4, None), (7, 0)], LABELS)
+    expected = brute_force(winning_texts(ODD_ROWS), {12: 1, 9: 1, 4: 0, 7: 0})
+    assert_rows(select_by_importance(documents(spark, ODD_ROWS), labels), expected)
+    assert {row[0]: row[-1] for row in expected if row[0] in (4, 12)} == {4: False, 12: True}
+
+
 def test_held_out_accuracy(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     drawn = select_by_importance(docs, labels.where("doc_id % 2 = 0"), most_labels=1000)
