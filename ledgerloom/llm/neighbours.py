@@ -5,15 +5,23 @@ for, merges their candidates and reranks them exactly. Either a task holds all t
 slice, so that every query meets every slice, or each table is cut into **cells** of buckets, and
 a query goes only to the cells that it probes. Both layouts find the same candidates, and the one
 that shuffles fewer rows is used.
+
+Hashing scales vectors by the longest, which crowds all much shorter ones into a few buckets. So
+**bands** of vectors of similar length have tables of their own, as in Yan et al., "Norm-Ranging
+LSH for Maximum Inner Product Search" (2018).
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -21,10 +29,21 @@ from ledgerloom.llm.stable_hashing import HashTables, tune
 from ledgerloom.llm.support.arrays import expand_ranges, offsets_of
 from ledgerloom.llm.support.tables import keeps_only_its_result, stage
 from ledgerloom.llm.support.vectors import to_matrix, unit_rows, vectors_of
+from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.joins import lookup_join
 
 _ROWS_PER_BATCH = 512
 _QUERIES_PER_PRODUCT = 32
+# A band begins where so many times as many vectors are at least that long as where the last began.
+_BAND_GROWTH = 4
+
+
+class _Band(NamedTuple):
+    """Stored vectors of similar length, and the tables that they are searched in."""
+
+    rows: DataFrame
+    count: int
+    tables: HashTables
 
 
 @keeps_only_its_result
@@ -46,7 +65,7 @@ def nearest_neighbours(
     """`(query_id, rank, vec_id, score)`: the `k` largest inner products found for each query.
 
     A query never finds its own id. Scores are exact, in doubles, and ties go to the smaller id.
-    Every vector is indexed. The numbers of hashes and probes are tuned to reach `recall` on at
+    Every vector is indexed. Each band's hashes and probes are tuned to reach `recall` on at
     most `tuning_queries` queries, which are searched exactly, and to meet few of
     `tuning_vectors` vectors. A query that meets fewer than `k` candidates is searched exactly,
     as is every query if `recall` is 1. A task holds about `task_rows` vectors, and a quarter as
@@ -58,14 +77,14 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
-    stored, asked = (
-        stage(vectors_of(table, id_col, vector_col).dropna()) for table in (vectors, queries)
-    )
     length = F.aggregate("vector", F.lit(0.0), lambda total, part: F.hypot(total, part))
-    n_stored, longest = stored.agg(F.count("*"), F.max(length)).first()
-    (dimensions,) = stored.union(asked).agg(F.max(F.size("vector"))).first()
-    one_bucket = HashTables.draw(dimensions or 1, longest or 1.0)
-    search = partial(_search, stored, n_stored=n_stored, k=k, task_rows=task_rows)
+    stored = stage(vectors_of(vectors, id_col, vector_col).dropna().withColumn("length", length))
+    asked = stage(vectors_of(queries, id_col, vector_col).dropna())
+    (dimensions,) = stored.drop("length").union(asked).agg(F.max(F.size("vector"))).first()
+    sizes = _band_sizes(stored)
+    everything = HashTables.draw(dimensions or 1, max(sizes, default=1.0))
+    one_bucket = [_Band(stored.drop("length"), sum(sizes.values()), everything)]
+    search = partial(_search, k=k, task_rows=task_rows)
     if recall == 1:
         return search(asked, one_bucket)
 
@@ -74,20 +93,24 @@ def nearest_neighbours(
         search(trial, one_bucket)
         .join(trial.toDF("query_id", "query"), "query_id")
         .hint("broadcast")
-        .join(stored.toDF("vec_id", "neighbour"), "vec_id")
+        .join(stored.toDF("vec_id", "neighbour", "length"), "vec_id")
         .toArrow()
     )
     if not len(known):
         return search(asked, one_bucket)
-    samples = known["query"], known["neighbour"], _sample(stored, tuning_vectors, seed).toArrow()[1]
-    tuned = tune(
-        *(to_matrix(sample, dimensions) for sample in samples),
-        n_stored=n_stored,
-        longest=longest,
-        tables=tables,
-        recall=recall,
-        seed=seed,
-    )
+
+    def tune_band(band: _Band, pairs: pa.Table) -> HashTables:
+        drawn = _sample(band.rows, tuning_vectors, seed).toArrow()["vector"]
+        return tune(
+            *(to_matrix(one, dimensions) for one in (pairs["query"], pairs["neighbour"], drawn)),
+            n_stored=band.count,
+            longest=band.tables.longest,
+            tables=tables,
+            recall=recall,
+            seed=seed,
+        )
+
+    tuned = _tuned_bands(stored, sizes, known, everything, tune_band)
     found = stage(search(asked, tuned))
     served = found.where(F.col("rank") == k).select("query_id")
     unserved = asked.join(served.toDF("id"), "id", "left_anti")
@@ -96,6 +119,37 @@ def nearest_neighbours(
     return found.join(served, "query_id", "left_semi").union(search(unserved, one_bucket))
 
 
+def _band_sizes(stored: DataFrame) -> dict[float, int]:
+    """Each band's number of vectors by its greatest length, from the longest band down.
+
+    Lengths are counted in steps of the root of 2, of which doubles have some four thousand.
+    """
+    steps = stored.groupBy(F.rint(2 * F.log2("length"))).agg(F.max("length"), F.count("*"))
+    sizes, so_far, at_start = {}, 0, 0
+    for _, longest, count in sorted(steps.collect(), reverse=True):
+        if (so_far := so_far + count) >= _BAND_GROWTH * at_start:
+            sizes[longest], at_start = 0, so_far
+        sizes[min(sizes)] += count
+    return sizes
+
+
+def _tuned_bands(
+    stored: DataFrame, sizes: dict, known: pa.Table, untuned: HashTables, tune_band: Callable
+) -> list[_Band]:
+    """The bands with tables tuned on their `known` neighbours, or else like the most fruitful."""
+    bands = []
+    for longest, next_longest in pairwise([*sizes, 0.0]):
+        rows = stored.where((F.col("length") <= longest) & (F.col("length") > next_longest))
+        pairs = known.filter((pc.field("length") <= longest) & (pc.field("length") > next_longest))
+        band = _Band(rows.drop("length"), sizes[longest], replace(untuned, longest=longest))
+        bands.append((band._replace(tables=tune_band(band, pairs)) if pairs else band, len(pairs)))
+    usual = max(bands, key=lambda entry: entry[1])[0].tables
+    return [
+        band if n_pairs else band._replace(tables=replace(usual, longest=band.tables.longest))
+        for band, n_pairs in bands
+    ]
+
+
 def _sample(vectors: DataFrame, rows: int, seed: int) -> DataFrame:
     return vectors.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(rows)
 
@@ -109,14 +163,33 @@ def cells_per_table(n_stored: int, n_asked: int, tables: int, probes: int, task_
     return cells if apart < n_stored * blocks + n_asked * slices else 0
 
 
-def _search(
-    stored: DataFrame, asked: DataFrame, tables: HashTables, n_stored: int, k: int, task_rows: int
-) -> DataFrame:
-    n_asked, shape = asked.count(), (len(tables.mixers), len(tables.perturbations))
+def _search(asked: DataFrame, bands: list[_Band], k: int, task_rows: int) -> DataFrame:
+    n_asked = asked.count()
+    scored = union_all(_search_band(band, asked, n_asked, k, task_rows) for band in bands)
+    # A vector is found at most once per table, so the k best are among this many.
+    among = k * max(len(band.tables.mixers) for band in bands)
+    merged = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("loss", "vec_id"))))
+    best = F.slice(F.array_distinct(F.slice(merged, 1, among)), 1, k)
+    return (
+        scored.groupBy("query_id")
+        .agg(best.alias("best"))
+        .select("query_id", F.posexplode("best").alias("place", "hit"))
+        .select(
+            "query_id",
+            (F.col("place") + 1).alias("rank"),
+            "hit.vec_id",
+            (0.0 - F.col("hit.loss")).alias("score"),
+        )
+    )
+
+
+def _search_band(band: _Band, asked: DataFrame, n_asked: int, k: int, task_rows: int) -> DataFrame:
+    stored, n_stored, tables = band
+    shape = len(tables.mixers), len(tables.perturbations)
     if cells := cells_per_table(n_stored, n_asked, *shape, task_rows):
         entries, probes = _in_cells(stored, asked, tables, cells, task_rows)
     else:
-        cores = stored.sparkSession.sparkContext.defaultParallelism
+        cores = min(stored.sparkSession.sparkContext.defaultParallelism, n_stored // k + 1)
         grid = {
             "cell": F.lit(0),
             "slices": F.lit(max(math.ceil(n_stored / task_rows), cores)).cast("bigint"),
@@ -127,26 +200,11 @@ def _search(
     def score(key: tuple[pa.Scalar, ...], held: pa.Table, asking: pa.Table) -> pa.Table:
         return _score(held, asking, tables.only(key[0].as_py() // cells) if cells else tables, k)
 
-    scored = (
+    return (
         _dealt(entries, own="slice", every="block")
         .cogroup(_dealt(probes, own="block", every="slice"))
         .applyInArrow(score, "query_id bigint, vec_id array<bigint>, loss array<double>")
     )
-    # A vector is found at most once per table, so the k best are among this many.
-    among = k * len(tables.mixers)
-    merged = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("loss", "vec_id"))))
-    best = F.slice(F.array_distinct(F.slice(merged, 1, among)), 1, k)
-    return (
-        scored.groupBy("query_id")
-        .agg(best.alias("best"))
-        .select("query_id", F.posexplode("best").alias("place", "hit"))
-        .select(
-            "query_id",
-            (F.col("place") + 1).alias("rank"),
-            "hit.vec_id",
-            (0.0 - F.col("hit.loss")).alias("score"),
-        )
-    )
 
 
 def _in_cells(
@@ -222,33 +280,33 @@ def _shortlists(
     Candidates are scored in single precision, and only those are dropped that are further below
     the k-th than rounding can explain.
     """
-    rounded = (vectors / tables.longest).astype(np.float32)
     margin = 2 * (tables.dimensions + 2) * np.finfo(np.float32).eps
-    for group, is_candidate in _candidates(vectors, queries, tables):
-        wanted = np.flatnonzero(is_candidate.any(axis=0))
-        products = unit_rows(group).astype(np.float32) @ rounded.take(wanted, axis=0).T
-        for is_own, scores in zip(is_candidate.take(wanted, axis=1), products):
-            places = np.flatnonzero(is_own)
-            if len(places) > k:
-                scores = scores[places]
-                places = places[scores >= np.partition(scores, -k)[-k] - margin]
-            yield wanted[places]
-
-
-def _candidates(
+    for rows, scores in _scored_candidates(vectors, queries, tables):
+        yield rows[scores >= np.partition(scores, -k)[-k] - margin] if len(rows) > k else rows
+
+
+def _scored_candidates(
     vectors: np.ndarray, queries: np.ndarray, tables: HashTables
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few queries at a time, and whether each finds each vector in some table."""
-    buckets = tables.buckets(vectors)
-    order = np.argsort(buckets, axis=None)
+    """For each query, the rows that it finds in some table, and their rough scores.
+
+    A query is multiplied with its own candidates only. Just where a few queries meet most of the
+    slice anyway, they share one product with all of it.
+    """
+    rounded, buckets = (vectors / tables.longest).astype(np.float32), tables.buckets(vectors)
     keys, sizes = np.unique(buckets, return_counts=True)
     # The index gives -1 for a bucket that holds nothing, which picks the added size of 0.
     index, starts, sizes = pd.Index(keys), offsets_of(sizes), np.append(sizes, 0)
-    rows = order // buckets.shape[1]
+    by_bucket = np.argsort(buckets, axis=None) // buckets.shape[1]
     for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
         group = queries[first : first + _QUERIES_PER_PRODUCT]
         visited = index.get_indexer(tables.probes(group).ravel()).reshape(len(group), -1)
-        is_candidate = np.zeros((len(group), len(vectors)), bool)
-        for marks, found in zip(is_candidate, visited):
-            marks[rows[expand_ranges(starts[found], sizes[found])]] = True
-        yield group, is_candidate
+        met = (by_bucket[expand_ranges(starts[found], sizes[found])] for found in visited)
+        units = unit_rows(group).astype(np.float32)
+        if sizes[visited].sum() < len(group) * len(vectors):
+            for unit, rows in zip(units, map(np.unique, met)):
+                yield rows, rounded[rows] @ unit
+            continue
+        for scores, with_repeats in zip(units @ rounded.T, met):
+            rows = np.flatnonzero(np.bincount(with_repeats))
+            yield rows, scores[rows]

@@ -10,12 +10,18 @@ run usually fits a window. One that does not is compared in full, tile by tile.
 that shares a run is found, and it is counted in the first pass where it does, without listing
 it. The few pairs that only meet across a run's border are listed and merged.
 
+Real embeddings often share a direction, so that planes through the origin hardly divide them. The
+planes therefore pass through a **centre** on the way to their mean. It is chosen on a sample,
+together with the length of a run's prefix and the number of passes that those two need.
+
 Most vectors have no near copy, and need not travel once per pass to show it. The passes are first
 run on **sketches**, a few hundred more signs per vector. Only the vectors whose sketch resembles
 another in its window or run, or whose run outgrows a tile, go through them again to be verified.
+Where the sample shows that sketches would clear hardly any vector, all are verified at once.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,6 +57,11 @@ SKETCH_BITS = 256
 # The greatest chance that the sketches of two linked vectors do not resemble each other.
 SKETCH_MISS = 1e-9
 
+# The passes are planned on this many distinct vectors, chosen by a hash.
+TUNING_VECTORS = 1024
+
+_CENTRE_SHARES = (0.0, 0.5, 0.75, 0.9, 1.0)
+_PASS_COUNTS = np.unique(np.geomspace(1, 2**16, 1000).round()).astype(int)
 _CENTRE_SAMPLE = 31
 _KEY_ORDER = [("key", "ascending"), ("id", "ascending")]
 
@@ -72,10 +83,11 @@ def near_duplicate_vectors(
     """`(vec_id, n_links, component_id, kept)`; of each component the least id is kept.
 
     Only pairs whose cosine in doubles is at least `threshold` are linked. There are as many
-    passes as it takes to find a pair at the threshold with the probability `recall`; closer
-    pairs are found more surely, and equal vectors always. `window` and `tile_rows` bound the
-    work of a task and drop no pair, however large a group of near copies is. The disk holds
-    `passes_at_once` copies of the sketches, and then of the vectors that need verifying.
+    passes as it takes to find the share `recall` of partners at the threshold, for a sample of
+    `TUNING_VECTORS`; closer pairs are found more surely, and equal vectors always. Every vector
+    goes through all passes. `window` and `tile_rows` bound the work of a task and drop no pair,
+    however large a group of near copies is. The disk holds `passes_at_once` copies of the
+    sketches, and then of the vectors that need verifying.
 
     A vector that is null, zero or not all finite is linked with nothing. Rows without an id are
     left out, and of rows that repeat an id the least vector counts. Shorter vectors are padded
@@ -94,10 +106,15 @@ def near_duplicate_vectors(
     )
     originals = everything.dropna().where(F.col("id") == F.col("representative"))
     count, dimensions = originals.agg(F.count("*"), F.max("dimensions")).first()
-    passes = Passes.draw(count, dimensions or 1, threshold, window, tile_rows, recall, seed)
+    drawn = originals.select("id").orderBy(F.xxhash64(F.lit(seed), "id")).limit(TUNING_VECTORS)
+    sample = rows.join(F.broadcast(drawn), "id").toArrow().sort_by("id")["vector"]
+    units = unit_rows(to_matrix(sample, dimensions or 1))
+    passes = Passes.draw(count, units, threshold, window, tile_rows, recall, seed)
 
     hashed = stage(_hashed(rows.dropna(), passes).join(originals.select("id", "copies"), "id"))
-    suspects = hashed.drop("sketch").join(_screen(hashed, passes, passes_at_once), "id")
+    suspects = hashed.drop("sketch")
+    if passes.false_alarms(units) < 1:
+        suspects = suspects.join(_screen(hashed, passes, passes_at_once), "id")
     keyed = stage(_with_cores(stage(rows.join(suspects, "id")), passes))
     found = _verify(keyed, passes, passes_at_once)
     findings = [
@@ -118,6 +135,7 @@ class Passes:
     """The random planes of all passes, and what a task does with the rows of one of them."""
 
     planes: np.ndarray
+    centre: np.ndarray
     sketch_planes: np.ndarray
     run_bits: int
     most_flips: int
@@ -129,21 +147,22 @@ class Passes:
     def draw(
         cls,
         count: int,
-        dimensions: int,
+        sample: np.ndarray,
         threshold: float,
         window: int,
         tile_rows: int,
         recall: float,
         seed: int,
     ) -> "Passes":
-        """Passes in which a run of `count` random vectors fills at most half a window."""
-        run_bits = min((2 * count // window).bit_length(), KEY_BITS) or 1
-        flip = math.acos(threshold) / math.pi
-        needed = math.ceil(math.log1p(-recall) / math.log1p(-((1 - flip) ** run_bits)))
-        random = np.random.default_rng(seed)
+        """The cheapest passes for `count` vectors that are like the unit vectors of the sample."""
+        random, dimensions = np.random.default_rng(seed), sample.shape[1]
+        partners = _at_cosine(sample, threshold, random)
+        plans = _plans(count, sample, partners, threshold, window, recall)
+        _, centre, run_bits, needed = min(plans, key=lambda plan: plan[0])
         planes = random.standard_normal((dimensions, needed, KEY_BITS))
         sketch_planes = random.standard_normal((dimensions, SKETCH_BITS))
-        return cls(planes, sketch_planes, run_bits, _most_flips(flip), threshold, window, tile_rows)
+        flips = _most_flips(math.acos(threshold) / math.pi)
+        return cls(planes, centre, sketch_planes, run_bits, flips, threshold, window, tile_rows)
 
     @property
     def numbers(self) -> range:
@@ -157,13 +176,20 @@ class Passes:
     def keys(self, units: np.ndarray, bits: int = KEY_BITS) -> np.ndarray:
         """The first `bits` of each vector's (rows) key in each pass (columns)."""
         values = 1 << np.arange(bits)[::-1]
-        of_passes = self.planes.swapaxes(0, 1)
-        return np.column_stack([(units @ planes[:, :bits] > 0) @ values for planes in of_passes])
+        of_passes, moved = self.planes.swapaxes(0, 1), units - self.centre
+        return np.column_stack([(moved @ planes[:, :bits] > 0) @ values for planes in of_passes])
 
     def sketches(self, units: np.ndarray) -> np.ndarray:
         """Each vector's sketch as a row of 64-bit words."""
         return np.packbits(units @ self.sketch_planes > 0, axis=1).view(np.int64)
 
+    def false_alarms(self, sample: np.ndarray) -> float:
+        """How many unlinked vectors with a resembling sketch a vector meets in all its windows."""
+        signs = np.where(sample @ self.sketch_planes > 0, 1.0, -1.0)
+        flips = (SKETCH_BITS - signs @ signs.T)[sample @ sample.T < self.threshold] / 2
+        share = (flips <= self.most_flips).sum() / max(len(sample), 1) ** 2
+        return share * 2 * self.window * len(self.numbers)
+
     def screen_windows(self, section: pa.Table) -> pa.Table:
         """The ids of a section's rows whose sketch resembles another in its window or run."""
         section = section.sort_by(_KEY_ORDER)
@@ -220,6 +246,50 @@ class Passes:
         return pa.concat_tables([counted, listed]).append_column("is_listed", pa.array(is_listed))
 
 
+def _plans(
+    count: int,
+    sample: np.ndarray,
+    partners: np.ndarray,
+    threshold: float,
+    window: int,
+    recall: float,
+) -> Iterator[tuple]:
+    """`(comparisons per vector, centre, run_bits, passes)` for each way to reach the recall.
+
+    A random plane through the centre parts two vectors with the chance of their angle there,
+    over pi. The shortest prefix is the one whose runs would half fill a window with random vectors.
+    """
+    fewest_bits, n_drawn = min((2 * count // window).bit_length(), KEY_BITS) or 1, len(sample) or 1
+    is_unlinked = np.triu(sample @ sample.T < threshold)
+    for share in _CENTRE_SHARES:
+        centre = share * sample.sum(axis=0) / n_drawn
+        own, other = _directions(sample - centre), _directions(partners - centre)
+        pairs, borders = np.histogram(_staying((own @ own.T)[is_unlinked]), 1000, (0, 1))
+        stays = _staying((own * other).sum(axis=1))
+        for bits in range(fewest_bits, KEY_BITS + 1):
+            misses = 1 - stays**bits
+            at = bisect_left(_PASS_COUNTS, recall, key=lambda n: 1 - (misses**n).sum() / n_drawn)
+            passes = _PASS_COUNTS[min(at, len(_PASS_COUNTS) - 1)]
+            strangers = count * 2 * (pairs @ borders[:-1] ** bits) / n_drawn**2
+            cost = passes * max(window, 2 * strangers) if at < len(_PASS_COUNTS) else math.inf
+            yield cost, centre, bits, passes
+
+
+def _at_cosine(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    """For each unit vector a random one at this cosine from it."""
+    aside = random.standard_normal(units.shape)
+    aside = _directions(aside - units * (units * aside).sum(axis=1, keepdims=True))
+    return cosine * units + math.sqrt(1 - cosine**2) * aside
+
+
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+
+
+def _staying(cosines: np.ndarray) -> np.ndarray:
+    return 1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi
+
+
 def _most_flips(flip: float) -> int:
     """How many bits of two sketches may differ, if each does so with the chance `flip`."""
     counts, stay = range(SKETCH_BITS, -1, -1), 1 - flip
@@ -301,6 +371,8 @@ def _with_cores(keyed: DataFrame, passes: Passes) -> DataFrame:
     counts = first_pass.groupBy("run").count().where(F.col("count") > passes.window)
     fullest = F.broadcast(counts.orderBy(F.desc("count"), "run").limit(CORES))
     inside, shuffled = first_pass.join(fullest, "run"), [F.xxhash64("id"), "id"]
+    # A hash thins out each run where it is read, so that no task gets much of a huge one.
+    inside = inside.where(F.pmod(F.xxhash64("id"), "count") < 2 * _CENTRE_SAMPLE)
     sampled = top_per_group(inside, ["run"], shuffled, _CENTRE_SAMPLE, "place")
     samples = sampled.orderBy(F.desc("count"), "run", "place").toArrow()
     if not len(samples):

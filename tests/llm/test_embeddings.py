@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import neighbours, queries
 from ledgerloom.llm.neighbours import cells_per_table, nearest_neighbours
 from ledgerloom.llm.sorted_projections import Passes, near_duplicate_vectors
 from ledgerloom.llm.stable_hashing import perturbation_order
@@ -18,6 +18,8 @@ USABLE = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [5.0, 0.1], 4: [-1.0, 2.0], 5: [3.0,
 ODD_ROWS = [
     *list(USABLE.items())[:4],
     (4, [-1.0, 2.0]),
+    (4, [1.0, 0.0]),
+    (4, None),
     (5, [3.0]),
     (None, [1.0, 0.0]),
     *enumerate(UNUSABLE, 10),
@@ -73,6 +75,29 @@ def test_both_layouts_agree_with_uneven_lengths_and_a_hot_vector(spark, as_if_hu
     assert sorted(in_cells.collect()) == sorted(found.collect())
 
 
+@pytest.mark.parametrize("stretch", [1, 10])
+def test_clustered_vectors_are_pruned_also_beside_a_long_one(spark, monkeypatch, stretch):
+    random = np.random.default_rng(6)
+    centres = random.normal(size=(200, 64))[random.integers(200, size=20_000)]
+    vectors = unit_rows(centres + 0.3 * random.normal(size=(20_000, 64)))
+    vectors[7] *= stretch
+    n_scored, scored_candidates = spark.sparkContext.accumulator(0), neighbours._scored_candidates
+
+    def counted(held: np.ndarray, asking: np.ndarray, tables):
+        for rows, scores in scored_candidates(held, asking, tables):
+            n_scored.add(len(rows) if tables.planes.size else 0)
+            yield rows, scores
+
+    monkeypatch.setattr(neighbours, "_scored_candidates", counted)
+    stored = table(spark, vectors)
+    found = nearest_neighbours(stored, stored.where("vec_id % 20 = 0"), 20)
+    assert 0 < n_scored.value < 0.05 * 1000 * len(vectors)
+    products = vectors[::20] @ vectors.T
+    np.fill_diagonal(products[:, ::20], -np.inf)
+    exact = {(20 * n, at) for n, row in enumerate(np.argsort(-products)[:, :20]) for at in row}
+    assert len({row[::2] for row in found.collect()} & exact) > 0.9 * len(exact)
+
+
 def test_tables_are_cut_into_cells_only_when_both_sides_are_large():
     assert cells_per_table(10**5, 5000, 8, 256, 2**15) == 0
     assert cells_per_table(10**10, 5000, 8, 256, 2**15) == 0
@@ -130,18 +155,49 @@ def test_sketches_keep_pairs_at_the_threshold_and_clear_unrelated_vectors(thresh
     aside = unit_rows(aside - one * (one * aside).sum(axis=1, keepdims=True))
     other = threshold * one + np.sqrt(1 - threshold**2) * aside
     units = np.stack([one, unrelated, other], axis=1).reshape(-1, 256)
-    passes, ids = Passes.draw(len(units), 256, threshold, 2, 64, 0.9, 0), np.arange(len(units))
+    passes, ids = Passes.draw(len(units), one[:99], threshold, 2, 64, 0.9, 0), np.arange(len(units))
     section = pa.table({"id": ids, "key": ids << 34, "sketch": list(passes.sketches(units))})
     assert passes.screen_windows(section)["id"].to_pylist() == ids[ids % 3 != 1].tolist()
 
 
 def test_a_run_is_screened_beyond_the_window():
     units = np.eye(50)[[*range(50), 0]]
-    passes, ids = Passes.draw(51, 50, 0.95, 4, 64, 0.9, 0), np.arange(51)
+    passes, ids = Passes.draw(51, units, 0.95, 4, 64, 0.9, 0), np.arange(51)
     section = pa.table({"id": ids, "key": ids, "sketch": list(passes.sketches(units))})
     assert passes.screen_windows(section)["id"].to_pylist() == [0, 50]
 
 
+def off_centre(count: int, n_pairs: int) -> np.ndarray:
+    """Vectors at a mean cosine of 0.75. Each of the first has one of the last just over 0.95."""
+    random = np.random.default_rng(count)
+    units = unit_rows(np.sqrt(3) * np.eye(64)[0] + unit_rows(random.normal(size=(count, 64))))
+    first, aside = units[:n_pairs], random.normal(size=(n_pairs, 64))
+    aside = unit_rows(aside - first * (first * aside).sum(axis=1, keepdims=True))
+    units[-n_pairs:] = 0.9501 * first + np.sqrt(1 - 0.9501**2) * aside
+    return units
+
+
+def test_work_grows_slowly_when_vectors_share_a_direction():
+    def comparisons(count: int) -> int:
+        units = off_centre(count, 2000)
+        passes = Passes.draw(count, units[:1024], 0.95, 128, 1024, 0.999, 0)
+        runs = passes.keys(units, passes.run_bits)
+        assert (runs[:2000] == runs[-2000:]).any(axis=1).mean() > 0.99
+        sizes = np.concatenate([np.unique_counts(of_pass).counts for of_pass in runs.T])
+        return (sizes * np.maximum(sizes // 2, passes.window)).sum()
+
+    assert comparisons(200_000) < min(6.8 * comparisons(50_000), 0.2 * 200_000**2 / 2)
+
+
+def test_the_query_finds_planted_pairs_among_off_centre_vectors(spark, tmp_path):
+    vectors = off_centre(4000, 300)
+    table(spark, vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = set(map(tuple, queries.near_duplicate_embeddings(spark, str(tmp_path)).collect()))
+    exact = set(exact_groups(vectors))
+    assert sum(row[1] for row in exact) >= 600 and len(found) == len(exact)
+    assert len(exact - found) <= 4 and all(row[1] == 0 for row in found - exact)
+
+
 def test_vectors_that_need_no_verifying_are_all_kept(spark):
     found = near_duplicate_vectors(table(spark, np.eye(20)))
     assert_rows(found, [(n, 0, n, True) for n in range(20)])
