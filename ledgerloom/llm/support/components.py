@@ -1,6 +1,7 @@
 """Connected components of a graph that is too large for one machine."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,18 @@ from ledgerloom.operators.joins import lookup_join
 # A task contracts about this many edges at a time.
 CHUNK_EDGES = 1_000_000
 
+_STARS = "id bigint, root bigint"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(id, root)` for each node of the edges `(id, other)` but the least of its component.
 
     Each pass contracts the edges within every partition to stars, and then lets each node skip
-    to its root's root, which halves every chain.
+    to its root's root, which halves every chain. The edges are first contracted where they are
+    read, so a hub brings only one edge per chunk into any shuffle.
     """
-    stars = _contract(edges.select("id", F.col("other").alias("root")))
+    named = edges.select("id", F.col("other").alias("root"))
+    stars = _contract(named.mapInArrow(partial(_stars, is_sorted=False), _STARS))
     while not _are_separate(stars):
         above = stars.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("above"))
         skipped = lookup_join(stars, above, "root", salt_by="id", how="left")
@@ -46,23 +51,24 @@ def _contract(edges: DataFrame) -> DataFrame:
         F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root")
     )
     gathered = downward.repartition("id").sortWithinPartitions("id")
-    return stage(gathered.mapInArrow(_stars, "id bigint, root bigint"))
+    return stage(gathered.mapInArrow(partial(_stars, is_sorted=True), _STARS))
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for edges in _chunks(batches):
+def _stars(batches: Iterator[pa.RecordBatch], is_sorted: bool) -> Iterator[pa.RecordBatch]:
+    for edges in _chunks(batches, is_sorted):
         nodes, ends = np.unique(edges.ravel(), return_inverse=True)
         roots = nodes[local_roots(len(nodes), ends[0::2], ends[1::2])]
         yield pa.record_batch({"id": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Edges that are sorted by `id`, in chunks that keep those of one id together."""
+def _chunks(batches: Iterator[pa.RecordBatch], is_sorted: bool) -> Iterator[np.ndarray]:
+    """Edges in chunks. If they are sorted by `id`, those of one id stay together."""
     held = np.empty((0, 2), np.int64)
     for batch in batches:
         held = np.concatenate([held, np.column_stack([batch["id"], batch["root"]])])
         if len(held) >= CHUNK_EDGES:
-            ready, held = np.split(held, [np.searchsorted(held[:, 0], held[-1, 0])])
+            end = np.searchsorted(held[:, 0], held[-1, 0]) if is_sorted else len(held)
+            ready, held = np.split(held, [end])
             yield ready
     yield held
 

@@ -36,6 +36,20 @@ def test_components_of_chains_and_stars(spark, as_if_huge, configure, monkeypatc
     )
 
 
+def test_a_hub_with_the_greatest_id_brings_few_edges_into_a_shuffle(spark, monkeypatch):
+    most_edges, contract = [], components._contract
+
+    def counted(edges):
+        by_greater_end = edges.selectExpr("greatest(id, root) AS id").groupBy("id").count()
+        most_edges.append(by_greater_end.groupBy().max("count").first()[0])
+        return contract(edges)
+
+    monkeypatch.setattr(components, "_contract", counted)
+    spokes = spark.range(5000, numPartitions=4).selectExpr("id", "9999L AS other")
+    assert components.connected_components(spokes).where("root = 0").count() == 5000
+    assert max(most_edges) <= 4
+
+
 def test_tiles_hold_each_pair_outside_the_core_once(spark):
     rows = [(n % 2, n, 1, 7 if n < 60 else 0) for n in range(100)]
     members = spark.createDataFrame(rows, "region long, id long, load long, core long")
