@@ -48,7 +48,8 @@ def jaccard_groups(
 
     A text of fewer words is one shingle. A null or blank text has none, and is linked with
     nothing. Rows without an id are left out, and of rows that repeat an id the one with the
-    least text hash counts. Other columns are ignored, and an empty table gives no rows.
+    least text hash counts. Other columns are ignored, and an empty table gives no rows. One text
+    is held whole by its task, however long it is.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")

@@ -40,7 +40,7 @@ def word_sizes(
     """`(doc_id, source, size)`, where the size counts the words between ASCII white space.
 
     A null text has none. Rows without an id are left out, and of rows that repeat an id the one
-    with the least text hash counts. Other columns are ignored.
+    with the least text hash counts. Other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(id_col, source_col, text_col).toDF("doc_id", "source", "text")
     words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))

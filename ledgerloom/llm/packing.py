@@ -31,7 +31,8 @@ def cut_pieces(
     """`(doc_id, start, length, doc_tokens, ids)`: each text and `end_id`, cut every `window` ids.
 
     Every row is a document, also one that repeats another or has no id. A null or empty text is
-    just `end_id`. Other columns are ignored.
+    just `end_id`. One text is held whole by its task, however long it is. Other columns are
+    ignored, and an empty table gives no pieces.
     """
     return texts_of(docs, id_col, text_col).mapInArrow(
         partial(_cut, Vocabulary(tokenizer), end_id, window),
@@ -71,6 +72,7 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
     """`(sequence_id, doc_ids, lengths, ids)`, with `ids` padded to the window.
 
     `doc_ids` and `lengths` describe the pieces in order, for masking attention between them.
+    Other columns are ignored, and an empty table gives no sequences.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

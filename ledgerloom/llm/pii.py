@@ -17,7 +17,7 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Spans are ordered by kind, as in `pii_anchors.KINDS`, and then by start. Those of one kind
     never overlap. A null or empty text has none, and the time is linear in a text's length.
     Nothing is shuffled: every row stays, repeated or not, and other columns pass through except
-    one of the added name.
+    one of the added name. An empty table stays empty.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
@@ -33,7 +33,7 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace each finding by a marker such as '[EMAIL]'; overlapping ones share the first's.
 
     A null text stays null, and bytes that are not UTF-8 become U+FFFD. All other text, all other
-    columns and all rows stay as they are.
+    columns and all rows stay as they are. An empty table stays empty.
     """
 
     @F.arrow_udf("string")

@@ -44,7 +44,8 @@ def write_token_files(
     Every row is a document: a null or empty text is just `end_id`, rows without an id come
     first, and rows that repeat an id follow each other in the order of their texts' hashes.
     Other columns are ignored, and an empty table gives an empty manifest. `parts` defaults to
-    Spark's choice for a shuffle. Fails if the folder holds a corpus already.
+    Spark's choice for a shuffle. One text is held whole by its task, however long it is. Fails
+    if the folder holds a corpus already.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary(tokenizer)
     if SharedPath(spark, f"{folder}/manifest").exists():

@@ -22,6 +22,7 @@ from tests.llm.corpora import (
     groups_and_degrees,
     numbered,
     prose,
+    winning_texts,
 )
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -67,6 +68,23 @@ def test_sample_documents(spark, sample_dir):
     assert_rows(queries.near_duplicate_documents(spark, sample_dir), expected)
 
 
+def test_the_querys_links_cross_voronoi_borders_through_windows(spark, tmp_path, monkeypatch):
+    words = prose(8, 700).split()
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 600, 4)]
+    documents(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected, assign = brute_force(dict(enumerate(texts)), 3, "0.9"), metric.assign
+    assert {group for _, _, group, _ in expected} == {0}
+    assert_rows(queries.near_duplicate_documents(spark, str(tmp_path)), expected)
+
+    def without_windows(*given):
+        placed = assign(*given)
+        return [column[~placed[2]] for column in placed]
+
+    monkeypatch.setattr(metric, "assign", without_windows)
+    torn = queries.near_duplicate_documents(spark, str(tmp_path))
+    assert torn.select("component_id").distinct().count() >= metric.PIVOTS
+
+
 @pytest.mark.parametrize("use_islands", [True, False])
 def test_regions_that_are_too_large_for_a_task(spark, use_islands):
     docs = documents(spark, numbered(families()))
@@ -93,7 +111,7 @@ def test_a_connected_family_is_not_compared_in_full(spark, monkeypatch):
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark, as_if_huge):
     rows = [*ODD_ROWS, (20, "a b c d e f g h", "a"), (21, "a b c d e f g h i", "a")]
-    expected = brute_force({doc_id: text for doc_id, text, _ in rows}, 5, "0.8")
+    expected = brute_force(winning_texts(rows), 5, "0.8")
     assert (21, 5, 20, 1) in expected
     assert_rows(jaccard_groups(documents(spark, rows)), expected)
 

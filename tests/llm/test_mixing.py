@@ -3,14 +3,15 @@
 import math
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle
+from itertools import count, cycle
 
+import numpy as np
 import pytest
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.mixing import mix_sources
 from ledgerloom.llm.stages import training_mix
-from tests.llm.corpora import ODD_ROWS, column_by_id, documents
+from tests.llm.corpora import ODD_ROWS, column_by_id, documents, spark_hash, winning_rows
 
 SIZES, WEIGHTS = "doc_id bigint, source string, size bigint", "source string, weight double"
 
@@ -27,6 +28,31 @@ def targets(sizes: Counter) -> dict:
         capped |= above
 
 
+def stream_by_hand(docs: dict) -> list[tuple]:
+    """`(slot, source, doc_id, epoch, word)` for each word of the mix, in order."""
+    sizes = {doc_id: len((text or "").encode().split()) for doc_id, (text, _) in docs.items()}
+    totals, blocks = Counter(), {}
+    for doc_id, (_, source) in docs.items():
+        totals[source] += sizes[doc_id]
+    for source, target in targets(totals).items():
+        showings = sorted(
+            (epoch, spark_hash(np.int32(0), np.int32(epoch), np.int64(doc_id)), doc_id)
+            for epoch in range(2)
+            for doc_id in docs
+            if docs[doc_id][1] == source
+        )
+        words = [(source, n, epoch, word) for epoch, _, n in showings for word in range(sizes[n])]
+        del words[math.floor(target) :]
+        blocks[source] = [words[first : first + 2048] for first in range(0, len(words), 2048)]
+    in_order = sorted(blocks, key=lambda name: (name is not None, name))
+    owners, stream = [source for source in in_order for _ in blocks[source]], []
+    for slot in count():
+        if not any(blocks.values()):
+            return stream
+        if waiting := blocks[owners[int(slot * (5**0.5 - 1) / 2 % 1 * len(owners))]]:
+            stream += [(slot, *word) for word in waiting.pop(0)]
+
+
 def assert_usage(usage, docs: dict) -> None:
     words = {doc_id: len((text or "").encode().split()) for doc_id, (text, _) in docs.items()}
     sizes, taken, rows = Counter(), Counter(), usage.collect()
@@ -34,7 +60,9 @@ def assert_usage(usage, docs: dict) -> None:
         sizes[source] += words[doc_id]
     wanted = targets(sizes)
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(words.items())
+    by_hand = Counter(doc_id for _, _, doc_id, *_ in stream_by_hand(docs))
     for row in rows:
+        assert row.taken == by_hand[row.doc_id]
         epochs = wanted[row.source] / max(sizes[row.source], 1)
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(wanted[row.source])
@@ -51,8 +79,14 @@ def test_sample_documents(spark, sample_dir):
 
 def test_odd_rows_and_none(spark):
     rows = [*ODD_ROWS, (30, None, "no words")]
-    docs = {doc_id: (text, source) for doc_id, text, source in rows if doc_id is not None}
-    assert_usage(training_mix(documents(spark, rows)).usage, docs)
+    docs = {doc_id: row[1:] for doc_id, row in winning_rows(rows).items()}
+    mix = training_mix(documents(spark, rows))
+    assert_usage(mix.usage, docs)
+    assert stream_by_hand(docs) == [
+        (span.slot, span.source, span.doc_id, span.epoch, span.start + word)
+        for span in mix.spans.sort("slot", "offset").collect()
+        for word in range(span.length)
+    ]
     assert training_mix(documents(spark, [])).usage.collect() == []
 
 

@@ -112,8 +112,10 @@ def test_sample_documents(spark, sample_dir):
         spans = by_patterns(text)
         listed = ",".join(":".join(map(str, span)) for span in spans).encode()
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
-        expected.append((doc_id, *counts, hashlib.sha256(listed).hexdigest()))
-    assert_rows(queries.personal_data_report(spark, sample_dir).drop("spans"), expected)
+        of_all_kinds = ",".join(":".join(map(str, span)) for span in Scanner().spans(text))
+        assert of_all_kinds.startswith(listed.decode())
+        expected.append((doc_id, *counts, hashlib.sha256(listed).hexdigest(), of_all_kinds))
+    assert_rows(queries.personal_data_report(spark, sample_dir), expected)
 
 
 def test_redaction_changes_nothing_else(spark):

@@ -7,10 +7,11 @@ import pytest
 import corpus_pipeline
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
-from tests.llm.corpora import ODD_ROWS, column_by_id, documents
+from tests.llm.corpora import ODD_ROWS, column_by_id, documents, winning_rows, winning_texts
 from tests.llm.test_jaccard import brute_force
-from tests.llm.test_mixing import targets
+from tests.llm.test_mixing import stream_by_hand, targets
 from tests.llm.test_pii import by_patterns
+from tests.llm.test_quality import brute_force as drawn_by_hand
 from tests.llm.test_tokens import BYTES, encoded, filled_sequences
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -65,12 +66,26 @@ def test_the_whole_run_packs_every_token_of_the_mix(spark, sample_dir, after):
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(after["packing"])
 
 
+def ids_by_hand(name: str, rows: list[tuple], labels: dict) -> list[int]:
+    if name == "quality":
+        return [row[0] for row in drawn_by_hand(winning_texts(rows), labels) if row[-1]]
+    if name == "near_duplicates":
+        return list({group for _, _, group, _ in brute_force(winning_texts(rows), 5, "0.8")})
+    stream = stream_by_hand({doc_id: row[1:] for doc_id, row in winning_rows(rows).items()})
+    return [doc_id for _, _, doc_id, _, word in stream if word == 0]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_odd_rows_and_none(spark, sample_dir, name):
-    docs = documents(spark, [*ODD_ROWS, (4, "another text under the same id", "b")])
+    rows = [*ODD_ROWS, (4, "another text under the same id", "b")]
+    docs = documents(spark, rows)
     result = STAGES[name](spark, docs, sample_dir)
     if name == "packing":
         assert result.where("start = 0").count() == docs.count()
     else:
-        assert result.dtypes == docs.dtypes and set() < set(result.collect()) <= set(docs.collect())
+        if name != "personal_data":
+            kept = ids_by_hand(name, rows, column_by_id(sample_dir, "labels", "quality"))
+            rows = list(map(winning_rows(rows).get, kept))
+        assert result.dtypes == docs.dtypes
+        assert Counter(result.collect()) == Counter(documents(spark, rows).collect())
     assert STAGES[name](spark, documents(spark, []), sample_dir).collect() == []

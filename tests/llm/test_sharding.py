@@ -2,14 +2,16 @@
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import queries
 from ledgerloom.llm.sharding import assign_shards
-from tests.llm.corpora import ODD_ROWS, column_by_id, documents
+from tests.llm.corpora import ODD_ROWS, column_by_id, documents, spark_hash
 
 
 def loads(rows: list, shards: int) -> list[int]:
@@ -19,6 +21,33 @@ def loads(rows: list, shards: int) -> list[int]:
     return [counts[shard] for shard in range(shards)]
 
 
+def ring_by_hand(keys: list[int], shards: int = 8) -> dict[int, tuple[int, int]]:
+    """Place one key at a time. One that finds its shard full goes on in the next turn."""
+    seed, ring_size = np.int32(0), shards * 256
+    nodes = sorted(
+        (spark_hash(seed, "node", np.int64(shard), np.int64(replica)), shard, replica)
+        for shard in range(shards)
+        for replica in range(256)
+    )
+    waiting = []
+    for key in keys:
+        home = bisect_left(nodes, (place := spark_hash(seed, np.int64(key)),))
+        waiting.append((nodes[home][2] if home < ring_size else -1, home, place, key))
+    members, placed = [[] for _ in range(shards)], {}
+
+    def has_room(shard: int) -> bool:
+        return len(members[shard]) < len(keys[shard::shards])
+
+    while len(placed) < len(keys):
+        still_open = set(filter(has_room, range(shards)))
+        for _, home, _, key in sorted(entry for entry in waiting if entry[-1] not in placed):
+            shard = next(s for _, s, _ in nodes[home:] + nodes[:home] if s in still_open)
+            if has_room(shard):
+                placed[key] = shard, len(members[shard])
+                members[shard].append(key)
+    return placed
+
+
 def test_sample_documents_without_python(spark, sample_dir):
     sharded = queries.document_shards(spark, sample_dir)
     rows, texts = sharded.collect(), column_by_id(sample_dir, "documents", "text")
@@ -27,9 +56,16 @@ def test_sample_documents_without_python(spark, sample_dir):
         (doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows")
         for doc_id, text in texts.items()
     }
+    assert {row.doc_id: (row.shard, row.slot) for row in rows} == ring_by_hand(list(texts))
     assert not re.search("Python|Arrow|Pandas|RDD", sharded._jdf.queryExecution().toString())
 
 
+def test_a_null_text_has_the_size_of_an_empty_one(spark, tmp_path):
+    documents(spark, ODD_ROWS[:2]).write.parquet(str(tmp_path / "documents.parquet"))
+    sharded = queries.document_shards(spark, str(tmp_path)).collect()
+    assert sorted(row[:3] for row in sharded) == [(1, 1, 0), (2, 1, 0)]
+
+
 def test_rows_go_clockwise_past_full_shards_only(spark):
     node = F.xxhash64(F.lit(0), F.lit("node"), F.col("id") % 5, F.floor(F.col("id") / 5))
     ring = sorted(spark.range(5 * 4).select(node, F.col("id") % 5).collect())

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -123,6 +124,21 @@ def test_least_squares_finds_a_perfect_packing_that_best_fit_misses():
     assert max(first + (end - rank) // each for rank, end, first, each in plan) <= 2001
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 24), st.integers(0, 24)), min_size=1, max_size=4))
+def test_a_plan_is_as_short_as_the_best_of_all_packings(cuts):
+    @cache
+    def fewest_windows(pieces: tuple, room: int) -> int:
+        rests = [(piece, pieces[:at] + pieces[at + 1 :]) for at, piece in enumerate(pieces)]
+        tried = [(p > room) + fewest_windows(r, (room if p <= room else 24) - p) for p, r in rests]
+        return min(tried, default=0)
+
+    lengths = [int(n) for pair in cuts for n in np.diff([0, *sorted(pair), 24]) if n]
+    plan = plan_packing(np.bincount(lengths, minlength=25) * 1000, 3, 256)
+    n_windows = max(first - (rank - end) // each for rank, end, first, each in plan)
+    assert 0 <= n_windows - 1000 * fewest_windows(tuple(sorted(lengths)), 0) <= 4
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=40), st.integers(1, 4), st.integers(1, 24))
 def test_a_plan_places_every_piece_once_within_the_window(counts, depth, bins):
