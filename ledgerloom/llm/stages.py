@@ -5,6 +5,8 @@ whatever their names. Where a stage decides by id, rows without one are dropped,
 repeat one count once. An empty table stays empty.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from ledgerloom.llm.mixing import Mix, cycled_weights, mix_sources, word_sizes
 from ledgerloom.llm.packing import cut_pieces, pack_pieces
 from ledgerloom.llm.pii import redact_personal_data
 from ledgerloom.llm.quality import select_by_importance
-from ledgerloom.llm.support.tables import one_per_id, stage, text_hash
-from ledgerloom.operators.sizing import spread
+from ledgerloom.llm.support.tables import stage, text_hash, without_repeats
+from ledgerloom.operators.sizing import fits_broadcast, spread
 from ledgerloom.session import free_shuffles_early
 from ledgerloom.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 
+_DECISION_BYTES = 16
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what importance resampling towards the good `labels` rejects, such as blank texts."""
@@ -70,13 +74,34 @@ def training_pieces(docs: DataFrame) -> DataFrame:
     return cut_pieces(docs, "byte_bpe_50k.json", 0, SEQUENCE_TOKENS)
 
 
+def needs_buckets(docs: DataFrame) -> bool:
+    """Whether there are too many documents to broadcast a decision about each."""
+    return not fits_broadcast(docs, _DECISION_BYTES)
+
+
+def store_in_buckets(docs: DataFrame, folder: str) -> DataFrame:
+    """Write documents as Parquet files per bucket of ids, and read them back as such.
+
+    Decisions are then shuffled to the texts, which stay where they are read. Only a catalog can
+    tell Spark of the buckets, so the folder is listed there for a moment.
+    """
+    spark, name = docs.sparkSession, f"stage_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    docs.write.bucketBy(buckets, "doc_id").saveAsTable(name, "parquet", path=folder)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _repeated(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each document as many `times` as was decided for its id."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     tie_break = ["row.source"] if "source" in docs.columns else []
+    decided = stage(decisions.where(F.col("times") > 0))
+    way = "shuffle_hash" if needs_buckets(docs) else "broadcast"
     return (
-        one_per_id(rows, "doc_id", [text_hash("row.text"), *tie_break])
-        .join(stage(decisions.where(F.col("times") > 0)), "doc_id")
+        without_repeats(rows, "doc_id", [text_hash("row.text"), *tie_break])
+        .join(decided.hint(way), "doc_id")
         .select("row", F.explode(F.sequence(F.lit(1), "times")))
         .select("row.*")
     )

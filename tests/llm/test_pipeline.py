@@ -1,10 +1,12 @@
 """Each stage of the corpus build, judged on what the stage before it kept."""
 
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from ledgerloom.llm import stages
 from ledgerloom.sources.scratch import materialize
 from ledgerloom.sources.tables import read_table
 from tests.llm.corpora import ODD_ROWS, column_by_id, documents, winning_rows, winning_texts
@@ -66,6 +68,20 @@ def test_the_whole_run_packs_every_token_of_the_mix(spark, sample_dir, after):
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(after["packing"])
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_large_corpus_is_shuffled_once_before_packing(spark, sample_dir, after, monkeypatch):
+    text_shuffles, store = [], stages.store_in_buckets
+
+    def counted(docs, folder):
+        plan = spark._jvm.PythonSQLUtils.explainString(docs._jdf.queryExecution(), "formatted")
+        text_shuffles.append(len(re.findall(r"Exchange\nInput .*(?:row|text)#", plan)))
+        return store(docs, folder)
+
+    monkeypatch.setattr(stages, "store_in_buckets", counted)
+    assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(after["packing"])
+    assert text_shuffles == [1, 0, 0, 0]
+
+
 def ids_by_hand(name: str, rows: list[tuple], labels: dict) -> list[int]:
     if name == "quality":
         return [row[0] for row in drawn_by_hand(winning_texts(rows), labels) if row[-1]]
