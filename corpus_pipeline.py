@@ -19,11 +19,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents` and return the packed pieces.
 
     Each stage's result is written as Parquet to the shared checkpoint folder and read again by
-    the next. The intermediate tables of a stage are freed as soon as its result is stored.
+    the next. The intermediate tables of a stage are freed as soon as its result is stored. A large
+    corpus is shuffled by id once, in the first stage, and stays in those buckets until packing.
     """
     docs, results = read_table(spark, sf_dir, "documents"), scratch_folder(spark)
+    bucketed = STAGES[:-1] if stages.needs_buckets(docs) else []
     for name, apply in STAGES:
         with scratch_scope():
-            apply(spark, docs, sf_dir).write.parquet(f"{results}/{name}")
-        docs = spark.read.parquet(f"{results}/{name}")
+            result, folder = apply(spark, docs, sf_dir), f"{results}/{name}"
+            if (name, apply) in bucketed:
+                docs = stages.store_in_buckets(result, folder)
+            else:
+                result.write.parquet(folder)
+                docs = spark.read.parquet(folder)
     return docs
