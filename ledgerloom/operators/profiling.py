@@ -1,12 +1,12 @@
 """Exact profiles of a table: frequencies, missing values, histograms and outliers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import EMPTY_LABEL, fill_label, fold_spelling
-from ledgerloom.operators.columns import quoted, union_all
+from ledgerloom.operators.columns import quoted
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import highest_first, number_rows, running_total
 from ledgerloom.sources.scratch import materialize
@@ -46,26 +46,25 @@ def spelling_variants(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return variants.select("column_name", "value", "n", "usual_value")
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The type and the filled and missing counts of every column, in one pass per table."""
-    return union_all(
-        _profile(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    )
+def profile(table: DataFrame, weight: str | None = None, first_column_no: int = 1) -> DataFrame:
+    """The type and the filled and missing counts of every column, in one pass.
+
+    With a `weight` column, each row stands for that many.
+    """
 
+    def count_if(holds: Column) -> Column:
+        return F.coalesce(F.sum(F.when(holds, F.col(weight) if weight else 1)), F.lit(0))
 
-def _profile(table: DataFrame) -> DataFrame:
-    n_rows = F.count("*")
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(place).alias("column_no"),
             F.lit(data_type).alias("data_type"),
-            F.count(quoted(name)).alias("non_null"),
-            (n_rows - F.count(quoted(name))).alias("n_null"),
-            n_rows.alias("n_rows"),
+            count_if(F.isnotnull(quoted(name))).alias("non_null"),
+            count_if(F.isnull(quoted(name))).alias("n_null"),
+            count_if(F.lit(True)).alias("n_rows"),
         )
-        for place, (name, data_type) in enumerate(table.dtypes, start=1)
+        for place, (name, data_type) in enumerate(table.drop(weight or "").dtypes, first_column_no)
     ]
     return table.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 

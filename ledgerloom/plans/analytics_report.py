@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.tiers import wealth_tier
 from ledgerloom.operators import client_reports, profiling, reports
 from ledgerloom.operators.clients import CLIENT_COLUMNS
 from ledgerloom.operators.columns import union_all
@@ -72,13 +73,20 @@ def store_forecast(change: Change, transactions: DataFrame) -> DataFrame:
 
 
 def profile_clean_tables(transactions: DataFrame, clients: DataFrame) -> DataFrame:
-    """The column profiles of the two clean tables and of their join."""
-    return profiling.profile_tables(
-        {
-            "clean_clients": clients,
-            "clean_transactions": transactions,
-            "enrich_transactions": client_reports.enrich(transactions, clients),
-        }
+    """The column profiles of the two clean tables and of their join, which is never made.
+
+    What a client adds to the join counts once for each of that client's transactions.
+    """
+    uses = transactions.groupBy("client_id").agg(F.count("*").alias("uses"))
+    added = uses.join(clients, "client_id", "left").drop("client_id")
+    added = added.withColumn(client_reports.TIER, wealth_tier(F.col("net_worth")))
+    parts = [
+        (["clean_clients"], profiling.profile(clients)),
+        (["clean_transactions", "enrich_transactions"], profiling.profile(transactions)),
+        (["enrich_transactions"], profiling.profile(added, "uses", len(transactions.columns) + 1)),
+    ]
+    return union_all(
+        rows.select(F.explode(F.lit(names)).alias("table_name"), "*") for names, rows in parts
     )
 
 
