@@ -118,7 +118,8 @@ class BestFirstSearch:
         while len(ranges.item):
             is_viable = ranges.bound >= best.entry_scores(ranges.item)
             if (found := is_viable & (ranges.size == 0)).any():
-                best.add(ranges.item[found], ranges.bound[found], self._doc_ids[ranges.first[found]])
+                doc_ids = self._doc_ids[ranges.first[found]]
+                best.add(ranges.item[found], ranges.bound[found], doc_ids)
                 is_viable = ~found & (ranges.bound >= best.entry_scores(ranges.item))
             is_next = _most_promising(ranges, is_viable, best.k)
             self.ranges_opened += is_next.sum()

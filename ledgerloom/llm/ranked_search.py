@@ -1,9 +1,9 @@
 """Exact BM25 search of a corpus, for instance to find where benchmark items leaked into it.
 
 The index is a table with one row per block of documents, made where the texts are read. A row has
-the block's vocabulary and its `impact_treap`. A search joins the items' terms to the vocabularies,
-which gives both the terms' weights and their rows in each block, and sends those to the treaps.
-Neither texts nor postings are shuffled.
+the block's vocabulary and its `impact_treap`. A search weighs the items' terms by one scan of the
+vocabularies, and then takes the items, in batches, to the blocks. Texts are never shuffled, and
+the index only if the items are too many to broadcast.
 """
 
 from collections import defaultdict
@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +27,20 @@ from ledgerloom.llm.support.terms import (
     counted_slices,
     text_lengths,
 )
-from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import top_per_group
-from ledgerloom.operators.sizing import fits_broadcast
 
 # A block ends at this much text or this many documents.
 BLOCK_BYTES = 8 * 2**20
 BLOCK_DOCUMENTS = 4096
 # Items descend a treap together in batches of about this many terms.
 BATCH_TERMS = 4096
+# Items are broadcast while they take no more memory than the one block that each task holds anyway.
+BROADCAST_BYTES = BLOCK_BYTES
 
 # A task passes its leaders on when it has those of this many batches.
-_HELD_BATCHES = 16
+_HELD_BATCHES = 64
+_BLOCKS_PER_TASK = 8
+_ASKED_TERM_BYTES = 48
 # An item's leaders from all tasks are first narrowed down in this many groups.
 _MERGE_GROUPS = 32
 _BLOCK = "n_docs int, terms array<binary>, frequencies array<int>, doc_ids binary, treap binary"
@@ -104,16 +107,8 @@ def search_index(
     """
     texts = unique_texts(items, id_col, text_col)
     asked = stage(texts.mapInArrow(_distinct_terms, "item_id bigint, term binary"))
-    paths = _row_paths(index, asked)
-    batch = F.pmod(F.xxhash64("item_id"), F.lit(asked.count() // BATCH_TERMS + 1))
-    visits = paths.groupBy("block", batch.alias("batch")).agg(
-        F.collect_list(F.struct("item_id", "row", "weight")).alias("paths")
-    )
-    visits = F.broadcast(visits) if fits_broadcast(paths, row_bytes=40) else visits.hint("merge")
-    found = (
-        index.select("block", "doc_ids", "treap")
-        .join(visits, "block")
-        .mapInArrow(partial(_search_blocks, k), "item_id bigint, doc_id bigint, score bigint")
+    found = _visits(index, stage(_weighted(asked, index))).mapInArrow(
+        partial(_search_blocks, k), "item_id bigint, doc_id bigint, score bigint"
     )
     best_first = [F.desc("score"), "doc_id"]
     grouped = found.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_GROUPS)))
@@ -122,26 +117,35 @@ def search_index(
     return ranked.select("item_id", "rank", "doc_id", "score")
 
 
-def _row_paths(index: DataFrame, asked: DataFrame) -> DataFrame:
-    """`(block, item_id, row, weight)` for each term of an item in each block that has it."""
-    entry = F.posexplode(F.arrays_zip("terms", "frequencies")).alias("row", "entry")
-    vocabularies = index.select("block", entry).select(
-        "block", "row", F.col("entry.terms").alias("term"), F.col("entry.frequencies").alias("df")
-    )
-    # A term has at most one row per block, so even the commonest is no hot key here.
-    known = stage(vocabularies.join(asked.select("term").distinct(), "term", "left_semi"))
+def _weighted(asked: DataFrame, index: DataFrame) -> DataFrame:
+    """The `(item_id, term)` that can add to a score, with their `weight`."""
+    vocabularies = index.select(F.inline(F.arrays_zip("terms", "frequencies"))).toDF("term", "df")
     n_docs = index.agg(F.sum("n_docs")).scalar()
+    # A term has at most one row per block, so even the commonest is no hot key here.
     weights = (
-        known.groupBy("term")
+        vocabularies.join(asked.select("term").distinct(), "term", "left_semi")
+        .groupBy("term")
         .agg(F.sum("df").alias("df"))
         .withColumn("weight", F.floor(1000 * F.ln((2 * n_docs + 2) / (2 * F.col("df") + 1))))
         .where(F.col("weight") > 0)
     )
-    demand = asked.groupBy("term").count()
-    paths = lookup_join(
-        known.join(weights, "term"), asked, "term", salt_by="block", key_counts=demand, row_bytes=48
+    return asked.join(weights, "term").select("item_id", "term", F.col("weight").cast("int"))
+
+
+def _visits(index: DataFrame, weighted: DataFrame) -> DataFrame:
+    """Each block with each `batch` of items. Every share of the index gets a copy of all those."""
+    size = F.sum(F.length("term") + _ASKED_TERM_BYTES)
+    n_terms, n_bytes = weighted.agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    batch = F.pmod(F.xxhash64("item_id"), F.lit(n_terms // BATCH_TERMS + 1))
+    batches = weighted.groupBy(batch.alias("batch")).agg(
+        F.sort_array(F.collect_list(F.struct("item_id", "term", "weight"))).alias("asked")
     )
-    return stage(paths.select("block", "item_id", "row", F.col("weight").cast("int")))
+    is_small = n_bytes <= BROADCAST_BYTES
+    n_shares = 1 if is_small else index.count() // _BLOCKS_PER_TASK + 1
+    copies = batches.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    shared_out = index.withColumn("share", F.pmod(F.hash("block"), F.lit(n_shares)))
+    visits = copies.hint("broadcast" if is_small else "merge").join(shared_out, "share")
+    return visits.select("batch", "asked", "terms", "doc_ids", "treap")
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,12 +208,12 @@ def _search_blocks(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.record_batch(columns)
 
     for visits in batches:
-        for ids, treap, batch, paths in zip(*visits.drop_columns("block").columns):
-            search = BestFirstSearch(
-                Treap.from_bytes(treap.as_py()), np.frombuffer(ids.as_py(), "<i8")
-            )
-            by_item = paths.values.sort(by="item_id").flatten()
-            search.run(*(column.to_numpy() for column in by_item), held[batch.as_py()])
+        for batch, asked, vocabulary, doc_ids, treap in zip(*visits.columns):
+            rows = pc.index_in(asked.values.field("term"), vocabulary.values)
+            items, _, weights = asked.values.filter(rows.is_valid()).flatten()
+            paths = (column.to_numpy() for column in (items, rows.drop_null(), weights))
+            block = Treap.from_bytes(treap.as_py()), np.frombuffer(doc_ids.as_py(), "<i8")
+            BestFirstSearch(*block).run(*paths, held[batch.as_py()])
             if len(held) >= _HELD_BATCHES:
                 yield from passed_on()
     yield from passed_on()

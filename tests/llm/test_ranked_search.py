@@ -57,7 +57,8 @@ def test_odd_documents_and_items(spark):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_stored_index_of_many_blocks_with_tied_copies(spark, tmp_path, monkeypatch):
-    for name, value in {"BLOCK_DOCUMENTS": 70, "BATCH_TERMS": 40, "_HELD_BATCHES": 3}.items():
+    limits = {"BLOCK_DOCUMENTS": 70, "BATCH_TERMS": 40, "_HELD_BATCHES": 3, "BROADCAST_BYTES": 0}
+    for name, value in limits.items():
         monkeypatch.setattr(ranked_search, name, value)
     rows = numbered(f"everywhere {prose(n if n % 3 else 0, 30)}" for n in range(600))[::-1]
     items = dict(enumerate(["everywhere", *(prose(n, 9) for n in range(30))]))
