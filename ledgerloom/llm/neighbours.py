@@ -34,6 +34,8 @@ from ledgerloom.operators.joins import lookup_join
 
 _ROWS_PER_BATCH = 512
 _QUERIES_PER_PRODUCT = 32
+# From this share of a slice on, picking a query's candidates out costs more than scoring them all.
+_DENSE_SHARE = 0.2
 # A band begins where so many times as many vectors are at least that long as where the last began.
 _BAND_GROWTH = 4
 
@@ -290,7 +292,7 @@ def _scored_candidates(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, the rows that it finds in some table, and their rough scores.
 
-    A query is multiplied with its own candidates only. Just where a few queries meet most of the
+    A query is multiplied with its own candidates only. Just where a few queries meet much of the
     slice anyway, they share one product with all of it.
     """
     rounded, buckets = (vectors / tables.longest).astype(np.float32), tables.buckets(vectors)
@@ -303,10 +305,12 @@ def _scored_candidates(
         visited = index.get_indexer(tables.probes(group).ravel()).reshape(len(group), -1)
         met = (by_bucket[expand_ranges(starts[found], sizes[found])] for found in visited)
         units = unit_rows(group).astype(np.float32)
-        if sizes[visited].sum() < len(group) * len(vectors):
-            for unit, rows in zip(units, map(np.unique, met)):
-                yield rows, rounded[rows] @ unit
+        if sizes[visited].sum() < _DENSE_SHARE * len(group) * len(vectors):
+            for unit, with_repeats in zip(units, map(np.sort, met)):
+                rows = with_repeats[np.diff(with_repeats, prepend=-1) > 0]
+                yield rows, rounded.take(rows, axis=0) @ unit
             continue
-        for scores, with_repeats in zip(units @ rounded.T, met):
-            rows = np.flatnonzero(np.bincount(with_repeats))
-            yield rows, scores[rows]
+        is_candidate = np.zeros((len(group), len(vectors)), bool)
+        for scores, marks, with_repeats in zip(units @ rounded.T, is_candidate, met):
+            marks[with_repeats] = True
+            yield (rows := np.flatnonzero(marks)), scores[rows]
