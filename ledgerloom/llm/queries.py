@@ -14,7 +14,7 @@ from ledgerloom.llm.ranked_search import build_index, search_index
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.sorted_projections import near_duplicate_vectors
 from ledgerloom.llm.stages import SEQUENCE_TOKENS, training_mix, training_pieces
-from ledgerloom.llm.support.succession import in_runs, of_next_row, without_guests
+from ledgerloom.llm.support.succession import in_runs, of_next_row
 from ledgerloom.llm.support.tables import literal_table, unique_texts
 from ledgerloom.llm.token_files import read_token_files, write_token_files
 from ledgerloom.llm.url_filter import judge_urls
@@ -158,16 +158,19 @@ def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("edited", edited)
     )
     signed = lexicon.fingerprint(lexicon.fingerprint(both, name="own"), "edited", "of_edited")
-    checksum = F.sha2("edited", 256).alias("edited_sha256")
-    narrow = signed.select("doc_id", "is_guest", "n_chars", checksum, "own", "of_edited")
-    return without_guests(narrow, "own", "of_next").select(
-        "doc_id",
-        F.col("n_chars").cast("bigint"),
-        "edited_sha256",
-        F.lower(F.hex("own")).alias("fingerprint"),
-        F.lower(F.hex("of_edited")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),
-        likeness(F.col("own"), F.col("of_next")).alias("near_next"),
+    return (
+        signed.withColumn("edited_sha256", F.sha2("edited", 256))
+        .withColumn("of_next", of_next_row("own", "doc_id"))
+        .where(~F.col("is_guest"))
+        .select(
+            "doc_id",
+            F.col("n_chars").cast("bigint"),
+            "edited_sha256",
+            F.lower(F.hex("own")).alias("fingerprint"),
+            F.lower(F.hex("of_edited")).alias("edited_fingerprint"),
+            likeness(F.col("own"), F.col("of_edited")).alias("near_edited"),
+            likeness(F.col("own"), F.col("of_next")).alias("near_next"),
+        )
     )
 
 

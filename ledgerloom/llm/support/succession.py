@@ -1,7 +1,5 @@
 """Reading the next row in order of ids, without putting a whole table into one window."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -37,20 +35,3 @@ def in_runs(table: DataFrame, id_col: str) -> DataFrame:
 def of_next_row(column: str, id_col: str) -> Column:
     """The value that a column has in the next row of a table `in_runs`."""
     return F.lead(column).over(Window.partitionBy("run").orderBy("is_guest", id_col))
-
-
-def without_guests(runs: DataFrame, column: str, name: str) -> DataFrame:
-    """Drop the guests, after giving each row the next one's `column` under this `name`.
-
-    The rows must still be as `of_next_row` has sorted them. Spark forgets that at a Python step,
-    and would shuffle them again for a second window.
-    """
-
-    def shift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_row = []
-        for batch in filter(len, batches):
-            rows, last_row = pa.Table.from_batches([*last_row, batch]), [batch[-1:]]
-            yield from rows[:-1].append_column(name, rows[column][1:]).combine_chunks().to_batches()
-
-    shifted = runs.mapInArrow(shift, runs.withColumn(name, F.col(column)).schema)
-    return shifted.where(~F.col("is_guest")).drop("is_guest")

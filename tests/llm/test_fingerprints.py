@@ -63,6 +63,14 @@ def test_odd_tables(spark, tmp_path, rows):
     assert_rows(fingerprint_sensitivity(spark, str(tmp_path)), brute_force(winning_texts(rows)))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_next_document_is_found_after_a_joined_lexicon_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fingerprints, "BROADCAST_TERMS", -1)
+    rows = numbered(prose(number // 2, 40 + number) for number in range(60))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(fingerprint_sensitivity(spark, str(tmp_path)), brute_force(winning_texts(rows)))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("broadcast_terms", [2**22, 0])
 def test_a_joined_lexicon_signs_like_a_broadcast_one(spark, monkeypatch, broadcast_terms):
