@@ -162,20 +162,23 @@ class Lexicon:
         )
 
 
-def likeness(one: Column, other: Column) -> Column:
-    """The share of equal signatures, among the subsets that either text has a term of.
+def likeness(one: Column, other: Column, subsets: Subsets = Subsets()) -> Column:
+    """An estimate, from two fingerprints, of the share of their lexicon terms that both texts have.
 
-    It is 1 for equal fingerprints, also those of two texts without terms, and null with a null.
+    Signatures agree in the subsets that are thin enough to miss every difference, but not yet all
+    terms. Each of those shows the differences to be rarer by one step between subsets. Texts with
+    many terms even in the thinnest subset are judged too low. The likeness is 1 for equal
+    fingerprints, also those of two texts without terms, and null with a null.
     """
-    starts = F.sequence(F.lit(1), F.length(one), F.lit(SIGNATURE_BYTES))
 
-    def signature(fingerprint: Column, start: Column) -> Column:
-        return F.substr(fingerprint, start, F.lit(SIGNATURE_BYTES))
+    def agrees(start: Column) -> Column:
+        own, theirs = (F.substr(side, start, F.lit(SIGNATURE_BYTES)) for side in (one, other))
+        return (own == theirs) & (own != bytes(SIGNATURE_BYTES))
 
-    equal = F.filter(starts, lambda start: signature(one, start) == signature(other, start))
-    n_shared = F.size(F.filter(equal, lambda at: signature(one, at) != bytes(SIGNATURE_BYTES)))
-    n_unequal = F.size(starts) - F.size(equal)
-    return F.when(one == other, 1.0).when(one != other, n_shared / (n_shared + n_unequal))
+    starts = F.sequence(F.lit(1), F.length(one), F.lit(SIGNATURE_BYTES))
+    step = subsets.thinnest ** (1 / max(subsets.count - 1, 1))
+    differing = F.pow(step, F.size(F.filter(starts, agrees)))
+    return F.when(one == other, 1.0).when(one != other, 1 - differing)
 
 
 def _as_bytes(text: Column) -> Column:

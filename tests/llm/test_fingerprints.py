@@ -38,13 +38,18 @@ def signatures(text: str | None, lexicon: set[int]) -> list[int]:
     ]
 
 
+def likeness_by_hand(one: list[int], other: list[int]) -> float:
+    n_agreeing = sum(0 != a == b for a, b in zip(one, other))
+    return 1.0 if one == other else 1 - 1024 ** (-n_agreeing / 63)
+
+
 def brute_force(texts: dict) -> list[tuple]:
     ids, lexicon, result = sorted(texts), lexicon_of(list(texts.values())), []
     for doc_id, next_id in zip(ids, ids[1:] + ids[:1]):
         text, following = texts[doc_id] or "", texts[next_id] or ""
         edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
         own, *others = (signatures(one, lexicon) for one in (text, edited, following))
-        near = [mean([float(a == b) for a, b in zip(own, o) if a or b] or [1.0]) for o in others]
+        near = [likeness_by_hand(own, other) for other in others]
         spelled = (struct.pack(">64I", *one).hex() for one in (own, others[0]))
         checksum = hashlib.sha256(edited.encode()).hexdigest()
         result.append((doc_id, len(text), checksum, *spelled, *near))
@@ -96,6 +101,20 @@ def test_likeness_ignores_noise_and_falls_with_real_edits(spark):
     assert near[0] == 1 and near[-1] == 0 and near == sorted(set(near), reverse=True)
 
 
+def test_likeness_estimates_the_overlap_of_terms(spark):
+    pairs = [
+        (shift, *(" ".join(f"p{pair}w{n}" for n in range(at, at + 100)) for at in (0, shift)))
+        for shift in (5, 25, 50, 80)
+        for pair in range(100)
+    ]
+    table = spark.createDataFrame(pairs, ["shift", "one", "other"])
+    lexicon = Lexicon.learn(documents(spark, []))
+    signed = lexicon.fingerprint(lexicon.fingerprint(table, "one", "one"), "other", "other")
+    estimates = signed.groupBy("shift").agg(F.avg(likeness(F.col("one"), F.col("other"))))
+    for shift, estimate in estimates.collect():
+        assert estimate == pytest.approx((100 - shift) / (100 + shift), abs=0.08)
+
+
 def test_subsets_are_independent_draws_of_falling_shares():
     drawn = np.array(list(Subsets(5, 1 / 16).memberships(np.arange(100_000, dtype=np.uint64))))
     assert drawn.mean(axis=1) == pytest.approx([1, 1 / 2, 1 / 4, 1 / 8, 1 / 16], rel=0.05)
