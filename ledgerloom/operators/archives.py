@@ -53,7 +53,10 @@ def unpack(archives: DataFrame, types: Sequence[str] | None = None) -> DataFrame
         f"{_MEMBER}, {_CONTENT}",
         arguments=list(CONTENT_COLUMNS),
     )
-    members = _shared_out(members) if "location" in archives.columns else members.drop("location")
+    if "location" in archives.columns:
+        members = _shared_out(members, may_carry_bytes="body" in archives.columns)
+    else:
+        members = members.drop("location")
     return (
         members.where(F.col("name").isNull() | ~F.col("name").endswith("/"))
         .withColumn("path", F.concat_ws("/", "archive_path", "name"))
@@ -102,7 +105,7 @@ def _sha256(chunks: Iterable[bytes]) -> str:
     return digest.hexdigest()
 
 
-def _shared_out(members: DataFrame) -> DataFrame:
+def _shared_out(members: DataFrame, may_carry_bytes: bool) -> DataFrame:
     """Store the offsets, check the members that were only listed, and deal all out to tasks."""
     is_listed, is_carried = F.col("entry_no").isNotNull(), F.col("location").isNull()
     work = F.sum(F.col("size_bytes").cast("double") + OPEN_COST_BYTES)
@@ -111,12 +114,14 @@ def _shared_out(members: DataFrame) -> DataFrame:
     tasks = tasks_for(members.sparkSession, work_bytes, n_members)
 
     def dealt(rows: DataFrame) -> DataFrame:
-        shares = rows.repartition(tasks, "location", "share")
+        shares = rows.repartition(tasks, "archive_path", "share")
         return shares.sortWithinPartitions("location", "zip_entries")
 
     if n_listed:
         checked = _checked(dealt(members.where(is_listed)))
         members = members.where(~is_listed).unionByName(checked, allowMissingColumns=True)
+    if not may_carry_bytes:
+        return dealt(members)
     return dealt(members.where(~is_carried)).union(members.where(is_carried))
 
 

@@ -29,7 +29,9 @@ def storage_settings(spark: SparkSession) -> dict[str, str]:
     """The session's logins and endpoints for S3. They travel with tasks, never in a table."""
     names = "|".join(map(re.escape, [*_S3_OPTIONS, _S3_ENCRYPTED]))
     pattern = rf"^fs\.s3a\.(?:bucket\..+\.)?(?:{names})$"
-    return dict(spark._jsc.hadoopConfiguration().getValByRegex(pattern))
+    found = spark._jsc.hadoopConfiguration().getValByRegex(pattern)
+    # Iterating over a Java map ends in an exception, which takes long to bring over.
+    return {name: found[name] for name in found.keySet().toArray()}
 
 
 def storage_of(uri: str, settings: dict[str, str]) -> tuple[fs.FileSystem, str]:
