@@ -11,6 +11,7 @@ _RUN_CHARACTERS = 2**16
 # Both end where a piece may end: before an ASCII character that no word has, or before any one.
 _WORD_END = re.compile(rb"(?s).+(?=[^0-9A-Za-z\x80-\xff])")
 _CHARACTER_END = re.compile(rb"(?s).+(?=[^\x80-\xbf])")
+_UNICODE_WORD_END = re.compile(r"(?s).+(?=\W)|.+")
 
 
 def utf8_text(file: BinaryIO) -> Iterator[str]:
@@ -40,14 +41,21 @@ def in_pieces(fragments: Iterable[str], piece_bytes: int) -> Iterator[tuple[byte
     for text in _even_runs(fragments):
         held, start = held + text.encode(), 0
         while len(held) - start > piece_bytes:
-            span = held, start, start + piece_bytes + 1
-            end = (_WORD_END.match(*span) or _CHARACTER_END.match(*span)).end()
+            end = _piece_end(held, start, piece_bytes)
             yield held[start:end], False
             start = end
         held = held[start:]
     yield held, True
 
 
+def _piece_end(held: bytes, start: int, piece_bytes: int) -> int:
+    span = held, start, start + piece_bytes + 1
+    if piece := _WORD_END.match(*span):
+        return piece.end()
+    characters = _CHARACTER_END.match(*span)[0].decode()
+    return start + len(_UNICODE_WORD_END.match(characters)[0].encode())
+
+
 def _even_runs(fragments: Iterable[str]) -> Iterator[str]:
     """Join short fragments and cut very long ones. No run is empty."""
     held, length = [], 0

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import search
+from ledgerloom.operators import long_texts, search
 from ledgerloom.operators.compounds import compound_terms
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.text_analysis import Analyzer
@@ -35,15 +35,18 @@ def search_store_ranked(stored: Snapshot, searches: DataFrame, k: int = 10) -> D
 def search_store_phrases(stored: Snapshot, searches: DataFrame) -> DataFrame:
     """The stored files that hold each search as a phrase."""
     terms, paths = _terms(stored, searches), stored.read("files").select("file_id", "path")
-    return search.match_phrases(terms, open_index(stored, terms)).join(paths, "file_id")
+    index = open_index(stored, terms)
+    found = search.match_phrases(terms, index)
+    if "long_texts" in stored.tables:
+        found = found.unionByName(long_texts.match_phrases(terms, index, stored.read("long_texts")))
+    return found.join(paths, "file_id")
 
 
 def index_crawl(change: Change, analyzer: Analyzer) -> int:
     """Replace `files` and its index straight from the stored crawl; returns the number of files.
 
-    Unlike a load of the CSV, this never holds a text whole, and many tasks share a long one. The
-    index serves `search_store` and `search_store_ranked`. It has no positions for phrases, and
-    `files` has no content.
+    This is cheaper than a load of the CSV, and serves `search_store` and `search_store_ranked`.
+    The index has no positions for phrases, and `files` has no content.
     """
     pieces = change.read("document_pieces").withColumnRenamed("text_no", "file_id")
     keyed = pieces.select(F.struct("file_id", "piece_no").alias("piece"), "content")
