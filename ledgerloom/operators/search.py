@@ -64,11 +64,11 @@ def match(terms: DataFrame, index: Index, *aggregates: Column) -> DataFrame:
     and its `offsets` from the search's first term.
     """
     known = lookup_join(terms, index.lexemes, "lexeme", salt_by="query_id", how="left")
-    rarest = F.array_min("terms")
+    rarest = F.col("terms")[0]
     searches = materialize(
         known.groupBy("query_id")
         .agg(
-            F.collect_list(F.struct("n_files", "lexeme", "positions")).alias("terms"),
+            F.sort_array(F.collect_list(F.struct("n_files", "lexeme", "positions"))).alias("terms"),
             F.min(F.array_min("positions")).alias("start"),
         )
         # A term that no file has sorts first, and rules its search out.
@@ -83,16 +83,20 @@ def match(terms: DataFrame, index: Index, *aggregates: Column) -> DataFrame:
             F.transform(term.positions, lambda place: place - F.col("start")).alias("offsets"),
         ),
     )
-    single = index.join_postings(searches.where(F.col("n_terms") == 1)).select(
-        "query_id", "n_terms", *index.postings.drop("lexeme").columns, F.inline(asked)
-    )
-    wanted = materialize(
-        index.join_postings(searches.where(F.col("n_terms") > 1)).select(
-            "query_id", "n_terms", "file_id", F.inline(asked)
+
+    def of_rarest(is_chosen: Column) -> DataFrame:
+        return index.join_postings(searches.where(is_chosen)).select(
+            "query_id", "n_terms", *index.postings.drop("lexeme").columns, asked.alias("asked")
         )
-    )
+
+    candidates = materialize(of_rarest(F.col("n_terms") > 1))
+    others = F.inline(F.slice("asked", 2, "n_terms"))
+    wanted = candidates.select("query_id", "n_terms", "file_id", others)
     return (
-        single.unionByName(_with_postings(wanted, index))
+        candidates.union(of_rarest(F.col("n_terms") == 1))
+        .select("*", F.inline(F.slice("asked", 1, 1)))
+        .drop("asked")
+        .unionByName(_with_postings(wanted, index))
         .groupBy("query_id", "file_id", "n_terms")
         .agg(F.count("*").alias("n_found"), *aggregates)
         .where(F.col("n_found") == F.col("n_terms"))
