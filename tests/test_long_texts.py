@@ -1,10 +1,16 @@
 """Texts that are loaded in pieces give the same table and hits as texts that are loaded whole."""
 
 import csv
+import hashlib
 import io
+import os
+import subprocess
+import sys
 import tracemalloc
 from itertools import chain, repeat
+from pathlib import Path
 
+import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -120,3 +126,35 @@ def test_an_upsert_moves_texts_into_pieces_and_out_of_them(spark, odd_dir, store
     outcomes = ["unchanged", "updated", "updated", "updated", "inserted"]
     assert_rows(store.read("file_outcomes"), list(zip(newer, outcomes)))
     _assert_store_holds(store, odd_dir, TEXTS | newer)
+
+
+def test_a_record_of_400_mib_is_loaded_on_a_heap_of_1800_mb(tmp_path):
+    # A log that is made up for the test: lines of 4 KiB with two words each, and a last word.
+    line, n_lines = "вклады loans ".encode().ljust(2**12, b"-"), 400 * 2**8
+    store, digest = tmp_path / "store", hashlib.sha256()
+    with open(tmp_path / "crawl.csv", "wb") as file:
+        file.write(b"Path,Type,Content\r\nlog.txt,txt,")
+        for chunk in [*repeat(line, n_lines), b"bonds"]:
+            file.write(chunk)
+            digest.update(chunk)
+        file.write(b"\r\nshort.txt,txt,bonds\r\n")
+    settings = f"--master local[4] --driver-memory 1800m --conf spark.checkpoint.dir={tmp_path}/tmp"
+    subprocess.run(
+        [sys.executable, "-m", "ledgerloom", "load", store, "--csv", file.name],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell"},
+        cwd=Path(__file__).parents[1],
+        check=True,
+        timeout=600,
+    )
+
+    def stored(columns: str, table: str) -> list[tuple]:
+        query = f"SELECT {columns} FROM '{store}/{table}/**/*.parquet' ORDER BY ALL"
+        return duckdb.sql(query).fetchall()
+
+    files = [(1, "log.txt", digest.hexdigest()), (2, "short.txt", None)]
+    assert stored("file_id, path, content_sha256", "files") == files
+    postings = [(1, "bond", 1), (1, "loan", n_lines), (1, "вклад", n_lines), (2, "bond", 1)]
+    assert stored("file_id, lexeme, occurrences", "postings") == postings
+    last_word = "max(words_before + try_cast(regexp_extract(content_tsv, 'bond:(\\d+)', 1) AS INT))"
+    measures = stored(f"sum(strlen(content)), {last_word}", "long_texts")
+    assert measures == [(n_lines * len(line) + len("bonds"), 2 * n_lines + 1)]
