@@ -5,26 +5,31 @@ the members of one archive spread over many tasks, and no unpacked byte is store
 """
 
 import hashlib
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.formats.limits import HELD_BYTES, read_range
+from ledgerloom.formats.limits import CHUNK_BYTES, read_range
 from ledgerloom.formats.zip_entries import Entry, cut_out, directory, member_chunks
 from ledgerloom.functions.paths import ARCHIVE_TYPES, DOCUMENT_TYPES, file_type
-from ledgerloom.operators.columns import union_all
 from ledgerloom.operators.decoding import CONTENT_COLUMNS, bare_files, decode_files, status_of
 from ledgerloom.operators.joins import lookup_join
 from ledgerloom.operators.ordering import keep_first
 from ledgerloom.operators.sizing import OPEN_COST_BYTES, tasks_for
-from ledgerloom.sources.scratch import materialize, materialize_and_measure
+from ledgerloom.sources.folders import open_storage
+from ledgerloom.sources.scratch import materialize, materialize_and_measure, scratch_folder
+from ledgerloom.sources.shared_path import SharedPath
+from ledgerloom.sources.stored_files import StorageFault
 
 # Neighbouring members stay together in shares of about this much work.
 SHARE_BYTES = 8 * 2**20
+# An archive that lies in a row or in another archive is unpacked by a single task up to this size.
+ENCLOSED_BYTES = 2**20
 
 _CONTENT = ", ".join(f"{name} {kind}" for name, kind in CONTENT_COLUMNS.items())
 _MEMBER = "name string, size_bytes bigint, sha256 string, entry_no bigint, share bigint"
@@ -43,25 +48,65 @@ def unpack(archives: DataFrame, types: Sequence[str] | None = None) -> DataFrame
     path as `archive_path`. Of a name that comes twice the last member wins. An archive that
     cannot be read in full gives one row at its own path, with the reason in `error`.
 
-    An archive that is given as a `body` is in one task already. Its members stay there, each with
-    its own packed bytes.
+    An archive that is given as a `body`, or lies in another, cannot be read by range. A small one's
+    members stay in its task, each with its own packed bytes. A large one is first copied to the
+    shared checkpoint folder, from where it spreads like any other.
     """
     endings = ("",) if types is None else tuple(f".{kind}" for kind in types)
+    archives = archives.drop("archive_path", "error").withColumnRenamed("path", "archive_path")
+    is_bulky = _enclosed_bytes(archives) > ENCLOSED_BYTES
+    members = _opened(archives.where(~is_bulky), endings)
+    if not (bulky := archives.where(is_bulky)).isEmpty():
+        members = _together(members, _opened(_as_own_files(bulky), endings))
+    return (
+        members.where(F.col("name").isNull() | ~F.col("name").endswith("/"))
+        .withColumn("path", F.concat_ws("/", "archive_path", "name"))
+        .drop("name", "entry_no", "share")
+    )
+
+
+def _enclosed_bytes(archives: DataFrame) -> Column:
+    """The size of an archive inside another or inside its row, and 0 for a file of its own."""
+    sizes = {
+        "zip_entries": F.try_element_at("zip_entries", F.lit(-1))["size_bytes"],
+        "body": F.length("body"),
+    }
+    return F.coalesce(*(sizes[name] for name in sizes if name in archives.columns), F.lit(0))
+
+
+def _as_own_files(archives: DataFrame) -> DataFrame:
+    """Archives with the `location` of a copy. Each attempt of a task uses names of its own."""
+    spark = archives.sparkSession
+    folder = scratch_folder(spark)
+    root, (storage, prefix) = SharedPath(spark, folder).uri(), open_storage(spark, folder)
+
+    def copy(archive: BinaryIO) -> Iterator[tuple]:
+        name = uuid.uuid4().hex
+        try:
+            with storage.open_output_stream(prefix + name, None, CHUNK_BYTES) as file:
+                file.writelines(read_range(archive))
+        except OSError as error:
+            raise StorageFault(prefix + name) from error
+        yield ({"root": root, "path": name.encode()},)
+
+    copies = decode_files(archives, copy, f"location {CONTENT_COLUMNS['location']}")
+    return materialize(copies.drop("error"))
+
+
+def _opened(archives: DataFrame, endings: tuple[str, ...]) -> DataFrame:
     members = decode_files(
-        archives.drop("archive_path", "error").withColumnRenamed("path", "archive_path"),
+        archives,
         partial(_members, endings=endings),
         f"{_MEMBER}, {_CONTENT}",
         arguments=list(CONTENT_COLUMNS),
     )
     if "location" in archives.columns:
-        members = _shared_out(members, may_carry_bytes="body" in archives.columns)
-    else:
-        members = members.drop("location")
-    return (
-        members.where(F.col("name").isNull() | ~F.col("name").endswith("/"))
-        .withColumn("path", F.concat_ws("/", "archive_path", "name"))
-        .drop("name", "entry_no", "share")
-    )
+        return _shared_out(members, may_carry_bytes="body" in archives.columns)
+    return members.drop("location")
+
+
+def _together(files: DataFrame, others: DataFrame) -> DataFrame:
+    return files.unionByName(others, allowMissingColumns=True)
 
 
 def _members(
@@ -80,9 +125,8 @@ def _members(
     entries = list(directory(file))
     latest = {name: (entry, _sha256(member_chunks(file, entry))) for name, entry in entries}
     for name, (entry, checksum) in latest.items():
-        # Inside another archive, a range can be reached only by unpacking all that precedes it.
-        if is_stored or (zip_entries and entry.packed_bytes > HELD_BYTES):
-            content = body, location, [*(zip_entries or ()), entry._asdict()]
+        if is_stored:
+            content = None, location, [entry._asdict()]
         elif name.lower().endswith(endings):
             packed, own_entry = cut_out(file, entry)
             content = packed, None, [own_entry._asdict()]
@@ -196,4 +240,4 @@ def unpack_nested(archives: DataFrame) -> DataFrame:
         levels.append(level.where(failed | ~is_archive()).drop("around"))
         pending = level.where(~failed & is_archive()).drop("depth")
         if pending.isEmpty():
-            return union_all(levels)
+            return reduce(_together, levels)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.formats import zip_entries
 from ledgerloom.operators import archives
-from ledgerloom.operators.extraction import crawl, extract
+from ledgerloom.operators.extraction import ERROR_CONTENT, crawl, extract
 from ledgerloom.sources.folders import FolderTree
 from ledgerloom.sources.tables import FILES
 from tests.brute_force import files
@@ -96,6 +96,44 @@ def test_one_archive_spreads_over_tasks_as_offsets(spark, tmp_path):
     assert len({row.task for row in found}) >= min(spark.sparkContext.defaultParallelism, 8)
 
 
+def _noisy_texts(count: int) -> dict[str, str]:
+    chance = random.Random(2)
+    return {f"{number}.txt": chance.randbytes(400).hex() for number in range(count)}
+
+
+def test_a_large_archive_in_a_row_spreads_over_tasks(spark):
+    inside = _noisy_texts(4000)
+    rows = [("a.zip", zip_of(*inside.items()), "kept"), ("b.zip", zip_of(("b.txt", "b")), "too")]
+    members = archives.unpack(spark.createDataFrame(rows, f"{FILES}, note string").coalesce(1))
+    assert_rows(members.where("body IS NOT NULL").select("path", "note"), [("b.zip/b.txt", "too")])
+    texts = extract(members.withColumn("task", F.spark_partition_id())).collect()
+    found = [row for row in texts if row.note == "kept"]
+    assert {row.path.removeprefix("a.zip/"): row.content for row in found} == inside
+    assert len(found) == len(inside) and len({row.task for row in found}) > 1
+
+
+def test_a_large_archive_in_another_is_read_by_its_own_ranges(spark):
+    inside = _noisy_texts(4000)
+    inner = zip_of(*inside.items())
+    small = zip_of(("s.txt", "s"))
+    outer = zip_of(("in.zip", inner), ("cut.zip", inner[:-30]), ("small.zip", small))
+    members = archives.unpack_nested(spark.createDataFrame([("out.zip", outer)], FILES))
+    of_inner = members.where(F.col("path").startswith("out.zip/in.zip/"))
+    assert_rows(of_inner.select("body", F.size("zip_entries")).distinct(), [(None, 1)])
+    expected = [(f"out.zip/in.zip/{name}", 2, "ok", text) for name, text in inside.items()]
+    expected += [("out.zip/cut.zip", 1, "error", ERROR_CONTENT)]
+    expected += [("out.zip/small.zip/s.txt", 2, "ok", "s")]
+    assert_rows(extract(members).select("path", "depth", "status", "content"), expected)
+
+
+@pytest.mark.usefixtures("small_shares")
+def test_archives_copied_from_rows_keep_every_rule(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(archives, "ENCLOSED_BYTES", 3)
+    tree = bodies(data_dir, "share_files")
+    found = crawl(spark.createDataFrame(list(tree.items()), FILES))
+    assert_rows(found.select("path", "file_type", "status", "content"), files.crawl(tree))
+
+
 @pytest.mark.usefixtures("small_shares", "as_if_huge")
 def test_shared_out_archives_keep_every_rule(spark, data_dir, tmp_path):
     many = [(f"{number}.txt", "intact") for number in range(9)]
@@ -124,6 +162,6 @@ def test_large_inner_members_are_reached_through_the_outer(spark, tmp_path, monk
     tree = {"outer.zip": zip_of(("inner.zip", zip_of(*SHARE.items())), ("a.txt", "beside"))}
     expected = texts(spark.createDataFrame(list(tree.items()), FILES))
     assert ("outer.zip/inner.zip/UP.ZIP/in.docx", 3, "docx", "ok", "packed loans") in expected
-    monkeypatch.setattr(archives, "HELD_BYTES", 100)
+    monkeypatch.setattr(archives, "ENCLOSED_BYTES", 100)
     monkeypatch.setattr(zip_entries, "HELD_BYTES", 100)
     assert texts(FolderTree(spark, write_tree(tmp_path, tree)).files()) == expected
