@@ -65,6 +65,14 @@ def run_crawl(store: Store, options: argparse.Namespace) -> DataFrame:
     return pieces.where("is_last").groupBy("status").count().orderBy("status")
 
 
+def run_recrawl(store: Store, options: argparse.Namespace) -> DataFrame:
+    """Update the crawl and its CSV from the files that changed since the last recrawl."""
+    with store.change() as change:
+        outcomes = crawl.recrawl_folder(change, options.root)
+    print(change.export_folder("crawl_csv"))
+    return outcomes.groupBy("outcome").count().orderBy("outcome")
+
+
 def run_layout(store: Store, options: argparse.Namespace) -> DataFrame:
     """Store a folder tree's PDF files in reading order, with their tables, as `pdf_texts`."""
     with store.change() as change:
@@ -173,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     command(run_crawl, "root").add_argument(
         "--largest-text", type=int, metavar="BYTES", help="mark longer texts as too large"
     )
+    command(run_recrawl, "root")
     command(run_layout, "root")
     load = command(run_load)
     load.add_argument("--csv", help="a folder of crawl CSV files; by default the store's own crawl")

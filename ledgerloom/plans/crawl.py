@@ -30,12 +30,36 @@ def crawl_folder(change: Change, root: str, largest_text: int | None = None) ->
     return pieces
 
 
+def recrawl_folder(change: Change, root: str) -> DataFrame:
+    """Bring the stored crawl and its CSV in line with a tree, opening only the files that changed.
+
+    The tree's listing is held against the one of the last recrawl. Without that one, or after the
+    crawl was written in another way, all files are read. Returns each `path` with its `outcome`:
+    'added', 'changed', 'deleted' or 'unchanged'. An archive counts as one file.
+    """
+    tree = FolderTree(change.spark, root)
+    is_first, now = "crawled_files" not in change.tables, tree.revisions()
+    outcomes = materialize(_outcomes(change.read("crawled_files", or_empty_like=now), now))
+    news = outcomes.where(F.col("outcome") != "unchanged").select("path")
+    if is_first:
+        store_crawl(change, tree.files(), change.properties.get("largest_text"))
+    elif news.isEmpty():
+        return outcomes.drop("revision")
+    else:
+        extracted = _extracted(change, _without_notice(tree.files_at(news)))
+        change.append("document_pieces", extracted)
+        change.remove("document_pieces", news.toDF("source_path"))
+    change.replace("crawled_files", outcomes.where(F.col("outcome") != "deleted").drop("outcome"))
+    write_crawl_csv(change.read("document_pieces"), change.new_export_folder("crawl_csv"))
+    return outcomes.drop("revision")
+
+
 def store_crawl(change: Change, files: DataFrame, largest_text: int | None = None) -> DataFrame:
     """Replace `document_pieces` with a crawl of a table of files, and return it."""
     change.drop("decided_notices")
+    change.drop("crawled_files")
     change.properties["largest_text"] = largest_text
-    unchanged = files.withColumn("change_id", F.lit(None).cast("bigint"))
-    return change.replace("document_pieces", _extracted(change, unchanged))
+    return change.replace("document_pieces", _extracted(change, _without_notice(files)))
 
 
 def stored_documents(stored: Snapshot, *columns: Column | str) -> DataFrame:
@@ -53,6 +77,7 @@ def apply_notices(change: Change, notices: DataFrame) -> None:
     Per path the latest `changed_at` decides, then the greatest `change_id`. Decisions are
     remembered, so notices may come late or again. An archive's old members go with it.
     """
+    change.drop("crawled_files")
     newest_first = [F.desc("changed_at"), F.desc("change_id")]
     relevant = notices.where(F.col("change_kind").isin("put", "delete"))
     stamps = relevant.select("path", "changed_at", "change_id")
@@ -76,6 +101,24 @@ def apply_notices(change: Change, notices: DataFrame) -> None:
     )
 
 
+def _outcomes(before: DataFrame, now: DataFrame) -> DataFrame:
+    old, new = (
+        listing.select("path", F.struct("revision").alias(name))
+        for name, listing in (("old", before), ("new", now))
+    )
+    outcome = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "deleted")
+        .when(F.col("old.revision") == F.col("new.revision"), "unchanged")
+        .otherwise("changed")
+    )
+    return new.join(old, "path", "full").select("path", outcome.alias("outcome"), "new.revision")
+
+
+def _without_notice(files: DataFrame) -> DataFrame:
+    return files.withColumn("change_id", F.lit(None).cast("bigint"))
+
+
 def _extracted(change: Change, files: DataFrame) -> DataFrame:
     pieces = extract_pieces(with_members(files), largest_text=change.properties.get("largest_text"))
     # Every job numbers its texts from 0.

@@ -30,9 +30,15 @@ FOLDERS_PER_TASK = 4_000
 EXPORT_MARKER = "_EXPORT"
 
 _ENTRY = pa.struct(
-    {"path": pa.string(), "exact": pa.binary(), "kind": pa.string(), "size_bytes": pa.int64()}
+    {
+        "path": pa.string(),
+        "exact": pa.binary(),
+        "kind": pa.string(),
+        "size_bytes": pa.int64(),
+        "stamp": pa.string(),
+    }
 )
-_ENTRY_DDL = "path string, exact binary, kind string, size_bytes bigint"
+_ENTRY_DDL = "path string, exact binary, kind string, size_bytes bigint, stamp string"
 _BATCH_ROWS = 10_000
 
 
@@ -82,6 +88,23 @@ class FolderTree:
         tasks = tasks_for(self._spark, self._work_bytes, self._n_files)
         return _located(self._files.repartition(tasks, "path"), self._uri)
 
+    def files_at(self, paths: DataFrame) -> DataFrame:
+        """Those `files` whose `path` is in a table, spread by their own size."""
+        work = F.sum(F.col("size_bytes") + OPEN_COST_BYTES)
+        chosen, sizes = materialize_and_measure(
+            self._files.join(paths, "path", "left_semi"), work, F.count("*")
+        )
+        return _located(chosen.repartition(tasks_for(self._spark, *sizes), "path"), self._uri)
+
+    def revisions(self) -> DataFrame:
+        """Each `path` once, with a `revision` that changes whenever a file there is written.
+
+        No file is opened. The revision is null where the storage keeps no time or tag.
+        """
+        of_file = F.xxhash64(F.lit(self._uri.rstrip("/")), "exact", "size_bytes", "stamp")
+        revision = F.when(F.every(F.col("stamp").isNotNull()), F.bit_xor(of_file))
+        return self._files.groupBy("path").agg(revision.alias("revision"))
+
 
 def read_data_files(spark: SparkSession, root: str) -> DataFrame:
     """One file, or those of a folder without the markers and checksums that writers leave there."""
@@ -144,13 +167,13 @@ def _entries(
     while queue:
         folder = queue.popleft()
         try:
-            for name, kind, size in children(folder):
+            for name, kind, size, stamp in children(folder):
                 if kind == "file":
-                    yield printable(folder + name), folder + name, kind, size
+                    yield printable(folder + name), folder + name, kind, size, stamp
                 elif budget > 0:
                     budget -= 1
                     queue.append(folder + name + b"/")
                 else:
-                    yield None, folder + name + b"/", kind, None
+                    yield None, folder + name + b"/", kind, None, None
         except PermissionError:
-            yield printable(folder.rstrip(b"/")), folder, "denied", None
+            yield printable(folder.rstrip(b"/")), folder, "denied", None, None

@@ -10,8 +10,9 @@ from pyarrow import fs
 
 from ledgerloom.sources.stored_files import s3_options, storage_of
 
-# An entry's name, whether it is a 'file' or a 'folder', and a file's size.
-Child = tuple[bytes, str, int | None]
+# An entry's name, whether it is a 'file' or a 'folder', and a file's size and stamp. The stamp
+# changes whenever the file is written, and is None where the storage does not tell.
+Child = tuple[bytes, str, int | None, str | None]
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -47,9 +48,12 @@ def _entry_by_entry(prefix: bytes, folder: bytes) -> Iterator[Child]:
                 continue
             with suppress(FileNotFoundError):
                 if entry.is_dir():
-                    yield entry.name, "folder", None
+                    yield entry.name, "folder", None, None
                 elif entry.is_file():
-                    yield entry.name, "file", entry.stat().st_size
+                    # Copying tools set the time of writing back, but not that of the last change.
+                    facts = entry.stat()
+                    stamp = f"{facts.st_mtime_ns} {facts.st_ctime_ns}"
+                    yield entry.name, "file", facts.st_size, stamp
 
 
 def _page_by_page(client, bucket: str, root_key: str, folder: bytes) -> Iterator[Child]:
@@ -57,17 +61,19 @@ def _page_by_page(client, bucket: str, root_key: str, folder: bytes) -> Iterator
     pages = client.get_paginator("list_objects_v2")
     for page in pages.paginate(Bucket=bucket, Prefix=start, Delimiter="/"):
         for inner in page.get("CommonPrefixes", ()):
-            yield inner["Prefix"][len(start) : -1].encode(), "folder", None
+            yield inner["Prefix"][len(start) : -1].encode(), "folder", None, None
         for stored in page.get("Contents", ()):
             # Some tools mark a folder by an empty object of its name.
             if stored["Key"] != start:
-                yield stored["Key"][len(start) :].encode(), "file", stored["Size"]
+                name = stored["Key"][len(start) :].encode()
+                yield name, "file", stored["Size"], stored.get("ETag")
 
 
 def _all_at_once(storage: fs.FileSystem, prefix: str, folder: bytes) -> Iterator[Child]:
     selector = fs.FileSelector(prefix + folder.decode(), allow_not_found=True)
     for info in storage.get_file_info(selector):
-        yield info.base_name.encode(), "file" if info.is_file else "folder", info.size
+        stamp = str(info.mtime_ns) if info.is_file and info.mtime_ns else None
+        yield info.base_name.encode(), "file" if info.is_file else "folder", info.size, stamp
 
 
 def _s3_client(options: dict[str, str]):

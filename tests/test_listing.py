@@ -57,7 +57,8 @@ def test_a_bucket_is_asked_for_one_page_at_a_time(monkeypatch):
         yield {"Contents": [marker], "CommonPrefixes": [inner]}
         for page in range(10**9):
             requests.append(request)
-            yield {"Contents": [{"Key": f"{start}{page}-{n}", "Size": n} for n in range(2)]}
+            keys = [f"{start}{page}-{n}" for n in range(2)]
+            yield {"Contents": [{"Key": key, "Size": n, "ETag": "e"} for n, key in enumerate(keys)]}
 
     def client(service: str, **login):
         logins.append(login)
@@ -69,8 +70,8 @@ def test_a_bucket_is_asked_for_one_page_at_a_time(monkeypatch):
     given = {"access.key": "reader", "secret.key": "made-up", "endpoint": "storage.example"}
     children = listing.lister("s3a://files/share", {f"fs.s3a.{k}": v for k, v in given.items()})
 
-    first_files = [(b"0-0", "file", 0), (b"0-1", "file", 1), (b"1-0", "file", 0)]
-    assert list(islice(children(b"2025/"), 4)) == [(b"d", "folder", None), *first_files]
+    first_files = [(b"0-0", "file", 0, "e"), (b"0-1", "file", 1, "e"), (b"1-0", "file", 0, "e")]
+    assert list(islice(children(b"2025/"), 4)) == [(b"d", "folder", None, None), *first_files]
     assert requests == [{"Bucket": "files", "Prefix": "share/2025/", "Delimiter": "/"}] * 2
     assert logins[0]["endpoint_url"] == "https://storage.example"
     assert logins[0]["aws_access_key_id"] == "reader"
@@ -81,5 +82,7 @@ def test_any_other_storage_lists_the_same_entries(tmp_path, monkeypatch):
     mounted = sorted(listing.lister(root, {})(b"d/"))
     other = fs.SubTreeFileSystem(str(tmp_path.parent), fs.LocalFileSystem()), f"{tmp_path.name}/"
     monkeypatch.setattr(listing, "storage_of", lambda *_: other)
-    assert sorted(listing.lister(root, {})(b"d/")) == mounted
-    assert mounted == [(b"e", "folder", None), ("я.txt".encode(), "file", 2)]
+    facts = (tmp_path / "d/я.txt").stat()
+    folder, file = (b"e", "folder", None, None), ("я.txt".encode(), "file", 2)
+    assert sorted(listing.lister(root, {})(b"d/")) == [folder, (*file, f"{facts.st_mtime_ns}")]
+    assert mounted == [folder, (*file, f"{facts.st_mtime_ns} {facts.st_ctime_ns}")]
