@@ -49,6 +49,71 @@ FROM located LEFT JOIN rules ON ends_with('.' || host, '.' || name) AND starts_w
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+# What `source_divergences` gives, by pricing every cell of the matrices, the zeros too.
+SOURCE_DIVERGENCES_SQL = r"""
+WITH named AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc_id, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM named
+), sources AS (
+    SELECT DISTINCT lang, source FROM named
+), kept AS (
+    SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 3
+), cells AS (
+    SELECT lang, source, term, lang_n, count(doc_id) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_n + 1) // sum(lang_n + 1) OVER own AS q
+    FROM cells WINDOW own AS (PARTITION BY lang, source)
+), sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN sources AS other(lang, item) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
+
+# What `benchmark_matches` gives, by scoring every document that shares a term with an item.
+BENCHMARK_MATCHES_SQL = r"""
+WITH uses AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), asked AS (
+    SELECT DISTINCT item_id, term FROM uses WHERE item_id IS NOT NULL
+), counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM uses WHERE doc_id IS NOT NULL GROUP BY ALL
+), postings AS (
+    SELECT *, (SELECT count(DISTINCT doc_id) FROM counts) AS n_docs, sum(tf) OVER () AS n_terms,
+           sum(tf) OVER (PARTITION BY doc_id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM counts
+), gains AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+           * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms))) AS gain
+    FROM postings
+), scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM asked JOIN gains USING (term) GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 50
+"""
+
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest inner products, among all embeddings, for each id that 20 divides."""
