@@ -155,7 +155,7 @@ def test_ranges_are_those_of_the_directory(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("small_shares")
-def test_large_inner_members_are_reached_through_the_outer(spark, tmp_path, monkeypatch):
+def test_inner_archives_give_the_same_texts_when_copied_out(spark, tmp_path, monkeypatch):
     def texts(outer) -> list[tuple]:
         return rows_of(extract(archives.unpack_nested(outer)).drop("detail"))
 
