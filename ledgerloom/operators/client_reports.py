@@ -4,9 +4,7 @@ One client may own a large share of all transactions. Wherever a report allows i
 are summed per client before the join; otherwise the join splits the hot clients.
 """
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import money
@@ -169,37 +167,55 @@ def revenue_cube(enriched: DataFrame) -> DataFrame:
     """Totals and exact distinct clients for all 16 subsets of month, city, service and tier.
 
     `level` has a bit for each dimension left out: 8 month, 4 city, 2 service, 1 tier. A client
-    is in one tier, so client counts add up across tiers, and only the eight subsets of the other
-    dimensions are expanded per client.
+    counts towards a subtotal in only one of its cells, so client counts add up like the other
+    measures. Only the cells' sums are expanded into subtotals, never the rows of each client.
     """
-    dimensions = ("month", "city", "service")
-    per_client = (
-        with_month(enriched)
-        .groupingSets(
-            [
-                [*subset, TIER, "client_id"]
-                for size in range(len(dimensions) + 1)
-                for subset in combinations(dimensions, size)
-            ],
-            "client_id",
-            *dimensions,
-            TIER,
-        )
-        .agg(F.grouping_id().alias("level"), *measures())
-    )
-    cell = ("level", *dimensions)
-    per_tier = per_client.groupBy(*cell, TIER).agg(
-        F.count("*").alias("n_clients"), *combined_measures()
+    cell = ("month", "city", "service", TIER)
+    # A client is in one tier, so the levels with and without the tier share a mark.
+    marks = [f"first_in_{level}" for level in range(0, 16, 2)]
+    cells = (
+        _mark_first_cells(totals_by(with_month(enriched), "client_id", *cell))
+        .groupBy(*cell)
+        .agg(*combined_measures(), *(F.count_if(mark).alias(mark) for mark in marks))
     )
     return (
-        per_tier.groupingSets([[*cell, TIER], list(cell)], *cell, TIER)
+        cells.cube(*cell)
         .agg(
-            F.grouping(TIER).alias("without_tier"),
-            F.sum("n_clients").alias("n_clients"),
+            F.grouping_id().cast("int").alias("level"),
+            F.array(*map(F.sum, marks)).alias("client_counts"),
             *combined_measures(),
         )
-        .withColumn("level", (F.col("level") + F.col("without_tier")).cast("int"))
-        .select(*cell, TIER, "transactions_count", "n_clients", "total_revenue", "avg_amount")
+        .withColumn("n_clients", F.get("client_counts", F.shiftright("level", 1)))
+        .select("level", *cell, "transactions_count", "n_clients", "total_revenue", "avg_amount")
+    )
+
+
+def _mark_first_cells(client_cells: DataFrame) -> DataFrame:
+    """Add `first_in_<level>` for each even level: true on one cell per client and subtotal.
+
+    No window holds all cells of a busy client: it has either the cities of one month and
+    service, or at most one row for each month and service.
+    """
+
+    def first_per(*keys: str) -> Column:
+        order = [name for name in ("month", "service", "city") if name not in keys]
+        window = Window.partitionBy("client_id", TIER, *keys).orderBy(*order)
+        return F.row_number().over(window) == 1
+
+    # Where the city is left out, only the first city of a month and service can count. Those
+    # cells meet in one window, and the others stay apart by their city.
+    is_first_city = F.col("first_in_4")
+    return (
+        client_cells.withColumn("first_in_0", F.lit(True))
+        .withColumn("first_in_10", first_per("city"))
+        .withColumn("first_in_2", first_per("city", "month"))
+        .withColumn("first_in_8", first_per("city", "service"))
+        .withColumn("first_in_4", first_per("month", "service"))
+        .withColumn("later_city", F.when(~is_first_city, F.xxhash64("city")))
+        .withColumn("first_in_14", is_first_city & first_per("later_city"))
+        .withColumn("first_in_6", is_first_city & first_per("later_city", "month"))
+        .withColumn("first_in_12", is_first_city & first_per("later_city", "service"))
+        .drop("later_city")
     )
 
 
