@@ -173,8 +173,12 @@ def revenue_cube(enriched: DataFrame) -> DataFrame:
     cell = ("month", "city", "service", TIER)
     # A client is in one tier, so the levels with and without the tier share a mark.
     marks = [f"first_in_{level}" for level in range(0, 16, 2)]
+    # One shuffle serves the sums per client and cell and the first window over them. It spreads
+    # a busy client by month and service. As a task both sums and sorts, it gets half the rows.
+    tasks = 2 * _shuffle_partitions(enriched)
+    rows = with_month(enriched).repartition(tasks, "client_id", TIER, "month", "service")
     cells = (
-        _mark_first_cells(totals_by(with_month(enriched), "client_id", *cell))
+        _mark_first_cells(totals_by(rows, "client_id", *cell))
         .groupBy(*cell)
         .agg(*combined_measures(), *(F.count_if(mark).alias(mark) for mark in marks))
     )
@@ -190,6 +194,10 @@ def revenue_cube(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _shuffle_partitions(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _mark_first_cells(client_cells: DataFrame) -> DataFrame:
     """Add `first_in_<level>` for each even level: true on one cell per client and subtotal.
 
@@ -203,15 +211,17 @@ def _mark_first_cells(client_cells: DataFrame) -> DataFrame:
         return F.row_number().over(window) == 1
 
     # Where the city is left out, only the first city of a month and service can count. Those
-    # cells meet in one window, and the others stay apart by their city.
+    # cells meet in one window, and the others stay apart by their city. That shuffle compresses
+    # so well that Spark, if left to merge partitions by size, would give a task too much to sort.
     is_first_city = F.col("first_in_4")
     return (
         client_cells.withColumn("first_in_0", F.lit(True))
+        .withColumn("first_in_4", first_per("month", "service"))
         .withColumn("first_in_10", first_per("city"))
         .withColumn("first_in_2", first_per("city", "month"))
         .withColumn("first_in_8", first_per("city", "service"))
-        .withColumn("first_in_4", first_per("month", "service"))
         .withColumn("later_city", F.when(~is_first_city, F.xxhash64("city")))
+        .repartition(_shuffle_partitions(client_cells), "client_id", TIER, "later_city")
         .withColumn("first_in_14", is_first_city & first_per("later_city"))
         .withColumn("first_in_6", is_first_city & first_per("later_city", "month"))
         .withColumn("first_in_12", is_first_city & first_per("later_city", "service"))

@@ -11,6 +11,11 @@ from ledgerloom.functions.identifiers import PLACEHOLDER_ID
 from ledgerloom.operators.client_reports import TIER, _mark_first_cells, revenue_cube
 from tests.compare import assert_rows
 
+ENRICHED = (
+    "client_id string, transaction_date timestamp_ntz, city string, service string, "
+    f"{TIER} string, amount double"
+)
+
 
 def _most_rows(step) -> int:
     """The most rows that an executed step, or any step before it, has given."""
@@ -77,8 +82,23 @@ def test_a_client_counts_once_in_each_of_its_subtotals(spark):
         mean = sum(amounts) / len(amounts) if amounts else None
         expected.append((*key, len(members), len(clients), sum(amounts, 0.0), mean))
 
-    schema = (
-        "client_id string, transaction_date timestamp_ntz, city string, service string, "
-        f"{TIER} string, amount double"
-    )
-    assert_rows(revenue_cube(spark.createDataFrame(rows, schema)), expected)
+    assert_rows(revenue_cube(spark.createDataFrame(rows, ENRICHED)), expected)
+
+
+def test_the_sums_per_client_need_no_shuffle_of_their_own(spark):
+    cube = revenue_cube(spark.createDataFrame([], ENRICHED))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(client_id") == 3
+    assert cube.collect() == []
+
+
+def test_the_last_windows_keep_all_their_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 5)
+    names = ("client_id", "month", "city", "service", TIER)
+    cells = spark.range(100).selectExpr(*(f"string(id) AS {name}" for name in names))
+    assert _mark_first_cells(cells).rdd.getNumPartitions() == 5
+
+
+def test_repeated_rows_of_nulls_are_one_client_at_every_level(spark):
+    cube = revenue_cube(spark.createDataFrame([(None,) * 6] * 2, ENRICHED))
+    assert_rows(cube, [(level, None, None, None, None, 2, 1, 0.0, None) for level in range(16)])
