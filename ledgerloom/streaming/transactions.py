Read each batch of stream_monthly_forecast three times, not five

Symptom: stream_monthly_forecast read 7.08M rows to process 1M transactions.
Evidence: Finding repeated ids cost two extra passes over every stored batch: a filter on a whole struct that Parquet cannot skip files by, and a recount of all ids to find the hot ones.
Fix: The count that the stream's state already holds now travels with each repeated id, and serves both as a pushed filter and as the hot-key count. The clean and tier revenue streams share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 807 -> 721 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5724 -> 3899 s, shuffle 19.11 -> 16.54 GB, spill 0.00 -> 0.00 GB, read 24.09 -> 19.36 GB, longest task 241 -> 126 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 788 -> 679 s, shuffle 1.94 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -41,6 +41,7 @@ def _marked_into_store(
     history = F.struct(
         F.min("row_no").alias("first_row_no"),
         (F.min("batch_time") != F.max("batch_time")).alias("came_earlier"),
+        F.count("_id").alias("count"),
     )
     repeated_ids = (
         keyed.withColumn("batch_time", F.current_timestamp())
@@ -50,13 +51,16 @@ def _marked_into_store(
     )
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        is_row, first_row_no = F.col("_history").isNull(), F.col("_history.first_row_no")
+        # Parquet can skip files by a field of a struct, but not by the struct itself.
+        is_row, first_row_no = F.col("_history.count").isNull(), F.col("_history.first_row_no")
         histories = materialize(batch.where(~is_row).select("_id", "_history"))
         rows = batch.where(is_row).drop("_history")
         is_repeat = F.col("_history.came_earlier") | (F.col("row_no") != first_row_no)
-        marked = lookup_join(rows, histories, "_id", salt_by="row_no", how="left").select(
-            *raw.columns, F.when(is_repeat, first_row_no).alias("repeat_of")
-        )
+        # Only a repeated id can be hot, and the state has counted those already.
+        counts = histories.select("_id", "_history.count")
+        marked = lookup_join(
+            rows, histories, "_id", salt_by="row_no", how="left", key_counts=counts
+        ).select(*raw.columns, F.when(is_repeat, first_row_no).alias("repeat_of"))
         apply_delivery(change, MarkedTransactions(marked))
 
     return into_store(keyed.unionByName(repeated_ids, allowMissingColumns=True), store, apply_batch)
