@@ -5,10 +5,12 @@ with that id, and only then is its date judged. A first row with a bad date ther
 whole transaction with it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -103,6 +105,17 @@ class MarkedTransactions:
         )
         return self.marked.withColumn("_moment", moment).withColumn("reason", reason)
 
+    @contextmanager
+    def judged_once(self) -> Iterator[None]:
+        """Within the block, `rows` and `rejected` share one pass, kept on the executors' disks."""
+        judged = self._with_reasons.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Readers that start side by side would otherwise each compute it.
+            judged.count()
+            yield
+        finally:
+            judged.unpersist()
+
     @property
     def rows(self) -> DataFrame:
         """The clean rows."""

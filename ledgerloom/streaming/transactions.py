@@ -70,11 +70,12 @@ def clean_stream(raw: DataFrame, store: Store) -> DataStreamWriter:
     """Append clean rows to the table `transactions`, and dropped ones to `quarantine`."""
 
     def apply_delivery(change: Change, delivery: MarkedTransactions) -> None:
-        side_by_side(
-            store.spark,
-            lambda: change.append("transactions", delivery.rows),
-            lambda: change.append("quarantine", delivery.rejected),
-        )
+        with delivery.judged_once():
+            side_by_side(
+                store.spark,
+                lambda: change.append("transactions", delivery.rows),
+                lambda: change.append("quarantine", delivery.rejected),
+            )
 
     return _marked_into_store(raw, store, apply_delivery)
 
